@@ -57,7 +57,8 @@ def _centres(buyers: DataFrame, point: list[Column], k: int, seed: int) -> list[
     cells = _pool(buyers, point)
     if cells.isEmpty():
         return [[0.0] * len(point)]
-    k_means = KMeans(k=k, seed=seed, weightCol="customers", maxIter=200, tol=2e-3)
+    # The default solver fails when there are fewer distinct points than centres.
+    k_means = KMeans(k=k, seed=seed, weightCol="customers", solver="row", maxIter=200, tol=2e-3)
     model = k_means.fit(cells.withColumn("features", array_to_vector(F.col("point"))))
     return [centre.tolist() for centre in model.clusterCenters()]
 

@@ -36,7 +36,8 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
         F.call_function("approx_top_k_accumulate", value, counters).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = partial.agg(
+    # Without a grouping key, empty tasks would emit blank sketches, which Spark cannot serialize.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

@@ -1,9 +1,12 @@
-"""Jobs that store stand-in tables as large as the shop's real ones."""
+"""Jobs that make stand-in tables, for demos and load tests without personal data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.functions.draws import SEED
 from tillscope.operators import generators
+from tillscope.operators.relational import union_all
+from tillscope.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillscope.sources.shop import Shop
 from tillscope.sources.warehouse import Warehouse
 
@@ -36,3 +39,22 @@ def generate_order_items(
     """Store stand-in lines for each of the shop's orders."""
     rows = generators.generate_order_items(Shop(spark, data_dir).orders(), lines_per_order, seed)
     return Warehouse(spark, output_dir).publish("stand_in_order_items", rows)
+
+
+def create_demo_shop(
+    spark: SparkSession, new_dir: str, customers: int = 100, orders: int = 700, seed: int = SEED
+) -> DataFrame:
+    """Write a made-up shop of any size that the analyses can read. Nothing is overwritten."""
+    shop = Shop(spark, new_dir)
+    order_rows = generators.generate_orders(spark, orders, customers, seed=seed)
+    tables = {
+        CUSTOMERS: generators.generate_customers(spark, customers),
+        ORDERS: order_rows,
+        ORDER_ITEMS: generators.generate_order_items(order_rows, seed=seed),
+    }
+    for table, rows in tables.items():
+        rows.select(*table.columns).write.parquet(shop.stored(table).path)
+    return union_all(
+        source.read().agg(F.lit(source.path).alias("path"), F.count("*").alias("row_count"))
+        for source in map(shop.stored, tables)
+    )

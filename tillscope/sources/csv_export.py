@@ -13,6 +13,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "dateFormat": "yyyy-MM-dd",
     # Left to itself, the parser would turn carriage returns inside values into line feeds.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -36,6 +38,6 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return (
         spark.read.schema(table.schema)
         .options(**_DIALECT, multiLine=True, nullValue=null_marker)
-        .options(mode="FAILFAST", enforceSchema=False)
+        .options(mode="FAILFAST", enforceSchema=False, enableDateTimeParsingFallback=False)
         .csv(path)
     )
