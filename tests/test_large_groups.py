@@ -52,8 +52,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, lopsided, request, c
 def test_running_totals_equal_a_window_but_are_balanced(as_if_large, lopsided, by):
     rows = lopsided.withColumn("value", F.col("id") % 7 - 3)
     order = [F.desc("value"), "id"]
-    group = Window.partitionBy(*by)
-    expected = rows.select("*", F.sum("value").over(group.orderBy(*order)), F.sum("value").over(group))
+    group, summed = Window.partitionBy(*by), F.sum("value")
+    expected = rows.select("*", summed.over(group.orderBy(*order)), summed.over(group))
     result = running_totals(rows, by, order, ["value"])
     assert in_order(rows_of(result)) == in_order(rows_of(expected))
     assert busiest_task_share(result) < 0.25

@@ -1,12 +1,12 @@
 """The predictive models beat simple rules on held-out data and never look ahead."""
 
-import random
 from collections import Counter
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, read_shop, rows_of, run_sql, write_shop
 from tillscope.models import affinity, forecasts, propensity
@@ -133,7 +133,8 @@ def test_the_stored_model_gives_the_same_scores(spark, small_shop, tmp_path):
     scores = predictions.churn_risk_model(spark, small_shop, str(tmp_path))
     (folder,) = Warehouse(spark, str(tmp_path)).folders("churn_risk_model")
     features = propensity.churn_features(Shop(spark, small_shop).orders(), [HALF_YEAR_AGO])
-    again = PipelineModel.load(folder).transform(features).select("customer_id", "probability")
+    rescored = PipelineModel.load(folder).transform(features)
+    again = rescored.select("customer_id", propensity.chance())
     expected = dict(rows_of(scores.select("customer_id", "churn_probability")))
     assert dict(rows_of(again)) == pytest.approx(expected)
 
@@ -144,6 +145,18 @@ def test_a_history_with_one_outcome_still_gives_probabilities(spark):
     assert all(0.5 < row.churn_probability < 1 for row in scores.collect())
 
 
+def test_the_fit_is_stable_when_many_customers_are_alike(spark, small_shop):
+    orders = Shop(spark, small_shop).orders()
+    twin = F.explode(F.sequence(F.lit(0), F.lit(199)))
+    orders = orders.withColumn("twin", twin).withColumn(
+        "customer_id", F.col("customer_id") * 200 + F.col("twin")
+    )
+    rows = propensity.churn_risk_model(orders, HALF_YEAR_AGO).scores.toArrow().to_pandas()
+    by_recency = area_under_roc(rows.recency_days, rows.churned)
+    assert area_under_roc(rows.churn_probability, rows.churned) > by_recency - 0.01
+    assert abs(rows.churn_probability.mean() - rows.churned.mean()) < 0.07
+
+
 def categories_by_customer(folder, condition):
     bought = f"""SELECT customer_id, list(DISTINCT product_category)
         FROM {PURCHASES} JOIN shop_order_items USING (order_id)

@@ -57,7 +57,8 @@ def test_one_narrow_scan(spark, as_if_large, small_shop, name, columns, shuffles
     (scan,) = scans(plan)
     assert list(scan.requiredSchema().fieldNames()) == columns.split()
     text = "\n".join(node.simpleString(100) for node in plan)
-    assert len(re.findall(r"Exchange hashpartitioning\(\S*customer_id", text)) == shuffles_by_customer
+    shuffles = re.findall(r"Exchange hashpartitioning\(\S*customer_id", text)
+    assert len(shuffles) == shuffles_by_customer
     assert not re.search("Cartesian|NestedLoop|Python", text)
 
 
@@ -67,7 +68,8 @@ def test_the_executive_summary_scans_the_orders_once(spark, small_shop):
 
 
 def test_a_filter_of_the_caller_reaches_the_files(spark, small_shop):
-    orders = Shop(spark, small_shop).orders().where("order_date >= DATE '2025-01-01'")
+    Shop(spark, small_shop).create_views()
+    orders = spark.sql("SELECT * FROM orders WHERE order_date >= DATE '2025-01-01'")
     (scan,) = scans(final_plan(revenue.monthly_revenue(orders)))
     assert "GreaterThanOrEqual(order_date,2025-01-01)" in scan.metadata().apply("PushedFilters")
 

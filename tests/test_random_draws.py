@@ -4,8 +4,6 @@ import math
 from collections import Counter
 from datetime import date
 
-import pytest
-
 from tests.support import SQL, frame, in_order, rows_of, run_sql
 from tillscope.operators import generators, win_back
 from tillscope.plans import AS_OF, reports, stand_ins
@@ -79,7 +77,8 @@ def test_stand_ins_are_as_large_as_the_shop(spark, small_shop):
 
 def test_a_tenth_of_each_city_is_held_back(spark, as_if_large, medium_shop):
     rows = reports.win_back_holdout(spark, medium_shop).collect()
-    audience = f"SELECT customer_id, city FROM ({SQL['at_risk_customers']}) NATURAL JOIN shop_customers"
+    at_risk = SQL["at_risk_customers"]
+    audience = f"SELECT customer_id, city FROM ({at_risk}) NATURAL JOIN shop_customers"
     assert in_order(row[:2] for row in rows) == in_order(rows_of(run_sql(medium_shop, audience)))
     sizes = Counter(row.city for row in rows)
     controls = Counter(row.city for row in rows if row.is_control)

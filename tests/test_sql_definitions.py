@@ -12,6 +12,7 @@ SORTED = {
     "cohort_retention",
     "customer_lifetime_value",
     "days_between_orders",
+    "monthly_refunds",
     "monthly_retention",
     "monthly_revenue",
     "repeat_customers",
@@ -19,6 +20,7 @@ SORTED = {
     "revenue_growth",
     "top_customers",
     "value_by_first_spend",
+    "year_over_year_growth",
 }
 
 each_job = pytest.mark.parametrize("name", SQL)
@@ -41,5 +43,5 @@ def test_empty_shop(spark, empty_shop, name):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in SQL])
 def test_jobs_without_sql_accept_an_empty_shop(spark, empty_shop, name):
-    fixed_sizes = {"analysis_report": 23, "retention_uplift_interval": 1}
+    fixed_sizes = {"analysis_report": 23, "retention_uplift_interval": 1, "win_back_readout": 1}
     assert len(JOBS[name](spark, empty_shop).collect()) == fixed_sizes.get(name, 0)

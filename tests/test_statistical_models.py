@@ -60,11 +60,12 @@ def test_state_values_solve_their_equations(spark, awkward_shop):
             if former:
                 moves[former].append((float(sum(a for m, a in months if m == month)), state))
         now[state] += 1
-    result = {row[:2]: row for row in predictions.lifecycle_state_value(spark, awkward_shop).collect()}
+    rows = predictions.lifecycle_state_value(spark, awkward_shop).collect()
+    result = {row[:2]: row for row in rows}
     assert set(result) == set(moves) | set(now)
     for state, row in result.items():
         assert (row.move_count, row.customers_now) == (len(moves[state]), now[state])
-        gains = [earned + 0.95 * result[following].state_value for earned, following in moves[state]]
+        gains = [earned + 0.95 * result[target].state_value for earned, target in moves[state]]
         assert row.state_value == pytest.approx(np.mean(gains) if gains else 0)
 
 

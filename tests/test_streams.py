@@ -50,7 +50,7 @@ def raw_orders_and_lines(feed):
 
 
 def checked_ingest(shop):
-    return CheckedIngest(shop.orders(), [shop.customers(), shop.incoming(CUSTOMERS).read()])
+    return CheckedIngest(shop.orders(), shop.customers(), shop.incoming(CUSTOMERS).read())
 
 
 VIEWS = {

@@ -1,5 +1,6 @@
 """Results worked out by hand for twelve orders that sit on the edges of the definitions."""
 
+import statistics
 from datetime import date
 from decimal import Decimal
 
@@ -88,7 +89,8 @@ def test_top_customers_cut_ties_and_concentration_keeps_them(orders, accounts):
 
 
 def test_same_day_orders_are_a_gap_of_zero(orders):
-    assert lines(customers.days_between_orders(orders)) == ["2 0.00", "1 1.00", "3 15.00", "4 30.50"]
+    gaps = customers.days_between_orders(orders)
+    assert lines(gaps) == ["2 0.00", "1 1.00", "3 15.00", "4 30.50"]
 
 
 def test_same_day_orders_do_not_make_a_returning_customer(orders):
@@ -126,3 +128,12 @@ def test_exactly_sixty_idle_days_are_not_a_risk(orders):
 
 def test_at_risk_goes_by_the_clock_without_a_date(orders):
     assert [row.customer_id for row in win_back.at_risk_customers(orders).collect()] == [4, 3]
+
+
+def test_campaign_readout_counts_only_the_days_after_the_start(spark, orders):
+    groups = [(1, True), (5, True), (3, False), (4, False), (7, False)]
+    assignment = frame(spark, "customer_id bigint, is_control boolean", groups)
+    readout = win_back.win_back_readout(assignment, orders, date(2024, 1, 5), days=27)
+    assert lines(readout.select(readout.columns[:6])) == ["3 66.67 1666.67 2 50.00 1000.01"]
+    variance = statistics.variance([2000, 3000.01, 0]) / 3 + statistics.variance([0, 2000.01]) / 2
+    assert readout.first()[6:] == pytest.approx((666.665, variance**0.5))

@@ -1,4 +1,6 @@
-"""The customer classes that several reports share."""
+"""The labels that several reports share, and how names are compared."""
+
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +22,8 @@ def spend_band(spend: Column, suffix: str, mid_spend: tuple[int, int] = MID_SPEN
 def has_reordered() -> Column:
     """Whether a customer's rollup row has more than one order, on whatever dates."""
     return F.col("order_count") > 1
+
+
+def comparable(text: Column | str) -> Column:
+    """Text without outer spaces and with A to Z in lower case. Other letters stay as they are."""
+    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)

@@ -33,6 +33,11 @@ def mean(amount: Column, count: Column) -> Column:
     return F.try_divide(amount.cast(MONEY), count.cast("bigint")).cast(MONEY)
 
 
+def mean_rounded_down(amount: Column, count: Column) -> Column:
+    """The greatest whole cent up to `amount / count`: to exceed it is to exceed the exact mean."""
+    return F.floor(F.try_divide(amount.cast(MONEY), count.cast("bigint")), 2).cast(MONEY)
+
+
 def ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """Quotient of two integers or decimals of any size; null if the denominator is 0.
 

@@ -1,12 +1,13 @@
 """Which categories go together: in one basket, and in one customer's history."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,50 +53,45 @@ def frequent_category_sets(
     )
 
 
-def _with_positions(histories: DataFrame, modelled: Sequence[str]) -> DataFrame:
-    """Add `owned`: the positions in `modelled` of the categories that a customer has bought."""
-    catalogue = F.lit(list(modelled)).cast("array<string>")
-    positions = F.transform("known", lambda category: F.array_position(catalogue, category) - 1)
-    return histories.withColumn("owned", F.array_remove(positions, -1))
+def _suggester(histories: DataFrame, modelled: Sequence[str], count: int) -> Callable:
+    """Learn a column function from a history to the `count` untried categories most like it.
 
+    The functions that run in tasks are nested here, so executors need not have this package.
+    """
+    names, size = pa.array(modelled, pa.string()), len(modelled)
 
-def _cosine_similarity(histories: DataFrame, size: int) -> np.ndarray:
-    """How much the buyers of any two categories overlap. Each task sums one matrix product."""
+    def bought(known: pa.Array) -> np.ndarray:
+        matrix = np.zeros((len(known), size + 1))
+        columns = pc.index_in(known.flatten(), names).fill_null(size)
+        matrix[known.value_parent_indices().to_numpy(), columns.to_numpy()] = 1
+        return matrix[:, :size]
 
-    def shared_buyers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_shared_buyers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((size, size))
         for batch in batches:
-            owned = batch.column("owned")
-            bought = np.zeros((len(owned), size))
-            bought[owned.value_parent_indices().to_numpy(), owned.flatten().to_numpy()] = 1
-            counts += bought.T @ bought
+            matrix = bought(batch.column("known"))
+            counts += matrix.T @ matrix
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "buyers": counts.ravel()[cells]})
 
-    partial = histories.select("owned").mapInArrow(shared_buyers, "cell bigint, buyers double")
-    summed = partial.groupBy("cell").agg(F.sum("buyers").alias("buyers")).toArrow()
-    counts = np.zeros((size, size))
-    counts.flat[summed["cell"].to_numpy()] = summed["buyers"].to_numpy()
-    norms = np.sqrt(np.diag(counts))
-    return counts / np.outer(norms, norms)
-
-
-def _best_untried(similarity: np.ndarray, count: int):
-    """A function from `owned` to the positions of the most similar others, padded with -1."""
+    parts = histories.select("known").mapInArrow(count_shared_buyers, "cell long, buyers double")
+    summed = parts.groupBy("cell").agg(F.sum("buyers").alias("buyers")).toArrow()
+    shared = np.zeros((size, size))
+    shared.flat[summed["cell"].to_numpy()] = summed["buyers"].to_numpy()
+    norms = np.sqrt(np.diag(shared))
     # Whole numbers add up alike in any order, so equal histories get equal suggestions.
-    weights = np.round(similarity * 2**30)
+    similarity = np.round(shared / np.outer(norms, norms) * 2**30)
 
-    @F.arrow_udf("array<int>")
-    def best(owned: pa.Array) -> pa.Array:
-        bought = np.zeros((len(owned), len(weights)), dtype=bool)
-        bought[owned.value_parent_indices().to_numpy(), owned.flatten().to_numpy()] = True
-        costs = np.where(bought, np.inf, -(bought @ weights))
+    @F.arrow_udf("array<string>")
+    def suggest(known: pa.Array) -> pa.Array:
+        matrix = bought(known)
+        costs = np.where(matrix, np.inf, -(matrix @ similarity))
         picks = np.argsort(costs, axis=1, kind="stable")[:, :count]
-        picks[np.take_along_axis(bought, picks, axis=1)] = -1
-        offsets = np.arange(len(picks) + 1, dtype=np.int32) * picks.shape[1]
-        return pa.ListArray.from_arrays(offsets, picks.ravel().astype(np.int32))
+        untried = np.take_along_axis(matrix, picks, axis=1) == 0
+        offsets = np.append(0, untried.sum(axis=1).cumsum()).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, names.take(picks[untried]))
 
-    return best
+    return suggest
 
 
 def category_recommendations(
@@ -129,14 +125,11 @@ def category_recommendations(
         longest = histories.agg(F.max(F.size("known"))).first()[0]
         rare = [row.category for row in by_popularity.take(longest + count)[len(modelled) :]]
 
-    histories = _with_positions(histories, modelled)
-    best = _best_untried(_cosine_similarity(histories, len(modelled)), count)
-    names = F.lit(modelled).cast("array<string>")
-    similar = F.transform(F.array_remove("picks", -1), lambda position: F.get(names, position))
+    suggest = _suggester(histories, modelled, count)
     fallback = F.array_except(F.lit(rare).cast("array<string>"), "known")
-    suggestions = F.slice(F.concat(similar, fallback), 1, count)
+    suggestions = F.slice(F.concat("similar", fallback), 1, count)
     return (
-        histories.withColumn("picks", best("owned"))
+        histories.withColumn("similar", suggest("known"))
         .select("customer_id", F.size("known").alias("known_categories"), F.posexplode(suggestions))
         .select(
             "customer_id",

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import month_number
 from tillscope.functions.money import MONEY, or_zero
-from tillscope.operators.products import main_categories
 from tillscope.operators.rollups import as_rollup, measures, purchases
 
 
@@ -46,12 +45,10 @@ def days_before(cutoff: date) -> Column:
     return F.when(age >= 0, age)
 
 
-def first_month_facts(
-    customers: DataFrame, orders: DataFrame, items: DataFrame, horizon_months: int
-) -> DataFrame:
+def first_month_facts(customers: DataFrame, orders: DataFrame, horizon_months: int) -> DataFrame:
     """Each buyer's account and first month, and their orders in the `horizon_months` after it.
 
-    `payment_method` and `main_category` are those of the very first order.
+    `order_id` and `payment_method` are those of the very first order.
     """
     first_order = F.min(F.struct("order_date", "order_id", "payment_method"))
     history = Window.partitionBy("customer_id").orderBy("month_number")
@@ -75,9 +72,6 @@ def first_month_facts(
             F.row_number().over(history).alias("position"),
         )
         .where(F.col("position") == 1)
+        .drop("position")
     )
-    return (
-        first_months.join(customers.drop("customer_name"), "customer_id", "left")
-        .join(main_categories(items), "order_id", "left")
-        .drop("position", "order_id")
-    )
+    return first_months.join(customers.drop("customer_name"), "customer_id", "left")

@@ -2,16 +2,18 @@
 
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillscope.functions.dates import month_end
 from tillscope.functions.labels import MID_SPEND
 from tillscope.functions.money import or_zero
 from tillscope.models.features import first_month_facts
+from tillscope.models.propensity import chance
+from tillscope.operators.products import main_categories
 from tillscope.operators.relational import union_all
 from tillscope.operators.rollups import cohort_months, purchases
 from tillscope.sources.scratch import materialize
@@ -108,8 +110,9 @@ def first_spend_causal_effect(
     outcomes = {name: F.col(name).cast("double") for name in ("later_revenue", "returned")}
     treated = (F.col("first_month_spend") > high_spend).cast("double")
     cells = materialize(
-        first_month_facts(customers, orders, items, horizon_months)
+        first_month_facts(customers, orders, horizon_months)
         .where(_is_complete("first_month", as_of, horizon_months))
+        .join(main_categories(items), "order_id", "left")
         .groupBy(*_CONFOUNDERS, treated.alias("treated"))
         .agg(
             F.count("*").alias("n"),
@@ -120,22 +123,17 @@ def first_spend_causal_effect(
     group_sizes = dict(cells.groupBy("treated").sum("n").collect())
     if len(group_sizes) < 2:
         return no_rows(cells.sparkSession, StructType.fromDDL(_EFFECTS))
-    # As much shrinkage as one more customer per coefficient: enough to make the fits well posed.
-    penalty = 1 / sum(group_sizes.values())
 
     levels = F.array(*(F.concat_ws("=", F.lit(name), name) for name in _CONFOUNDERS))
     cells = cells.withColumn("levels", levels)
     encoder = CountVectorizer(inputCol="levels", outputCol="traits", vocabSize=_LEVELS)
     cells = encoder.fit(cells).transform(cells)
-    selection = GeneralizedLinearRegression(
-        family="binomial",
-        featuresCol="traits",
-        labelCol="treated",
-        weightCol="n",
-        predictionCol="chance",
-        regParam=penalty,
-        tol=1e-3,
+    selection = LogisticRegression(
+        featuresCol="traits", labelCol="treated", weightCol="n", regParam=1e-3, tol=1e-3
     )
-    bounded = F.least(F.greatest("chance", F.lit(_LEAST_PROPENSITY)), F.lit(1 - _LEAST_PROPENSITY))
-    cells = selection.fit(cells).transform(cells).withColumn("propensity", bounded)
+    bounded = F.least(F.greatest(chance(), F.lit(_LEAST_PROPENSITY)), F.lit(1 - _LEAST_PROPENSITY))
+    scored = selection.fit(cells).transform(cells)
+    cells = scored.select(*cells.columns, bounded.alias("propensity"))
+    # As much shrinkage as one more customer per coefficient: enough to make the fits well posed.
+    penalty = 1 / sum(group_sizes.values())
     return union_all(_doubly_robust_effect(cells, name, penalty) for name in outcomes)

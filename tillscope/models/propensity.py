@@ -2,51 +2,73 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import month_end
+from tillscope.functions.labels import MID_SPEND
 from tillscope.models.features import days_before, first_month_facts, snapshots
 from tillscope.operators.relational import union_all
 from tillscope.sources.scratch import materialize
 
 # Precision of the normal prior on each coefficient. It keeps rare labels from being overfitted.
-_PRIOR_PRECISION = 20.0
+_PRIOR_PRECISION = 30
 _HASHED_LABELS = 256
 
+# For fitting, examples whose numbers agree to this many places are pooled into one weighted row.
+_POOLED_PLACES = 1
+
 
 class Scored(NamedTuple):
-    """A fitted model, which adds a `probability` column, and the customers it has scored."""
+    """A fitted model and the customers that it has scored."""
 
     model: PipelineModel
     scores: DataFrame
 
 
+def chance() -> Column:
+    """The probability of the outcome, in rows that a logistic model has transformed."""
+    return vector_to_array(F.col("probability"))[1]
+
+
 def _fit_logistic(
     examples: DataFrame, outcome: str, numbers: Sequence[str], labels: Sequence[str] = ()
 ) -> PipelineModel:
-    """Fit by reweighted least squares, which needs only a handful of passes over the examples."""
-    examples = examples.select(*numbers, *labels, F.col(outcome).cast("double").alias("label"))
+    """Fit to pooled examples, so that the iterations hardly grow with the number of customers."""
+    pooled = materialize(
+        examples.groupBy(
+            *(F.round(name, _POOLED_PLACES).alias(name) for name in numbers),
+            *labels,
+            F.col(outcome).cast("double").alias("label"),
+        ).count()
+    )
     # Laplace's rule: one neutral example of each outcome keeps a short history's odds finite.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), *(F.lit(0.0).alias(name) for name in numbers)
+        F.col("id").cast("double").alias("label"),
+        F.lit(1).alias("count"),
+        *(F.lit(0.0).alias(name) for name in numbers),
     )
-    hashers = [FeatureHasher(inputCols=labels, outputCol="hashed", numFeatures=_HASHED_LABELS)]
-    hashers = hashers if labels else []
-    inputs = [*numbers, *(hasher.getOutputCol() for hasher in hashers)]
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        regParam=_PRIOR_PRECISION / max(examples.count(), 1),
-        tol=1e-3,
-        predictionCol="probability",
+    training = union_all([pooled, prior])
+
+    stages, inputs = [], list(numbers)
+    if labels:
+        stages += [FeatureHasher(inputCols=labels, outputCol="hashed", numFeatures=_HASHED_LABELS)]
+        inputs += ["hashed"]
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=_PRIOR_PRECISION / training.agg(F.sum("count")).first()[0],
+        standardization=False,
+        tol=1e-4,
     )
-    stages = [*hashers, VectorAssembler(inputCols=inputs, outputCol="features"), regression]
-    return Pipeline(stages=stages).fit(union_all([examples, prior]))
+    stages += [VectorAssembler(inputCols=inputs, outputCol="features"), regression]
+    return Pipeline(stages=stages).fit(training)
 
 
 def _log(value: Column) -> Column:
@@ -55,29 +77,33 @@ def _log(value: Column) -> Column:
 
 
 def _first_month_numbers() -> Mapping[str, Column]:
+    """Spend is measured against a middling one, which also stands in where there is none."""
     spend = F.col("first_month_spend")
     return {
-        "log_spend": _log(spend),
+        "log_spend": F.when(spend > 0, F.log(spend / fmean(MID_SPEND))).otherwise(0.0),
         "spent_nothing": (spend <= 0).cast("double"),
         "log_orders": F.log("order_count"),
-        "log_span": _log(F.datediff("last_order_date", "first_order_date")),
-        "log_signup_delay": _log(F.datediff("first_order_date", "signup_date")),
         "month_elapsed": F.dayofmonth("last_order_date") / 31,
     }
 
 
 def new_buyer_features(
-    customers: DataFrame, orders: DataFrame, items: DataFrame, horizon_months: int = 6
+    customers: DataFrame, orders: DataFrame, horizon_months: int = 6
 ) -> DataFrame:
-    """The input of the repeat purchase model: facts of each buyer's account and first month."""
-    facts = first_month_facts(customers, orders, items, horizon_months)
-    return facts.withColumns(_first_month_numbers())
+    """The input of the repeat purchase model for each buyer, and whether they then `returned`."""
+    return first_month_facts(customers, orders, horizon_months).select(
+        "customer_id",
+        "first_month",
+        "first_month_spend",
+        "returned",
+        "city",
+        *(number.alias(name) for name, number in _first_month_numbers().items()),
+    )
 
 
 def repeat_purchase_model(
     customers: DataFrame,
     orders: DataFrame,
-    items: DataFrame,
     learn_through: date,
     score_through: date,
     horizon_months: int = 6,
@@ -87,18 +113,17 @@ def repeat_purchase_model(
     It is learned from the cohorts whose outcome was known at the month end `learn_through`, and
     given to the cohorts after that day, up to the month of `score_through`.
     """
-    buyers = materialize(new_buyer_features(customers, orders, items, horizon_months))
+    buyers = materialize(new_buyer_features(customers, orders, horizon_months))
     cohort = F.col("first_month")
     known = buyers.where(cohort <= F.lit(month_end(learn_through, -horizon_months)))
-    numbers, labels = list(_first_month_numbers()), ["payment_method", "main_category"]
-    model = _fit_logistic(known, "returned", numbers, labels)
+    model = _fit_logistic(known, "returned", list(_first_month_numbers()), ["city"])
     newer = buyers.where((cohort > F.lit(learn_through)) & (cohort <= F.lit(score_through)))
     scores = model.transform(newer).select(
         "customer_id",
         "first_month",
         "first_month_spend",
         "returned",
-        F.col("probability").alias("return_probability"),
+        chance().alias("return_probability"),
     )
     return Scored(model, scores)
 
@@ -146,6 +171,6 @@ def churn_risk_model(orders: DataFrame, cutoff: date, horizon_days: int = 60) ->
         "recency_days",
         "order_count",
         "churned",
-        F.col("probability").alias("churn_probability"),
+        chance().alias("churn_probability"),
     )
     return Scored(model, scores)

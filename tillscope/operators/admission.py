@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.conform import bad_columns, typed_rows
-from tillscope.operators.integrity import flag_orphans
+from tillscope.operators.integrity import flag_orphans, keys_in_use
 from tillscope.operators.relational import filled, greatest_per_key, union_all
 from tillscope.operators.skew import Lookup
 from tillscope.sources.schemas import Table
@@ -40,11 +40,6 @@ def _flag_duplicates(rows: DataFrame, claims: DataFrame, taken: DataFrame, key:
     )
 
 
-def _taken_keys(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The stored keys that a delivery names. For a small one, the stored are not shuffled."""
-    return stored.select(key).join(incoming.select(key).distinct(), key, "left_semi")
-
-
 def row_statuses(
     incoming: DataFrame, table: Table, stored: DataFrame, parents: Sequence[DataFrame]
 ) -> DataFrame:
@@ -55,7 +50,7 @@ def row_statuses(
     fault = own_fault(incoming, table).when(F.col("is_orphan"), "orphan")
     screened = flag_orphans(incoming, table, parents, "arrival_id").withColumn("fault", fault)
     sound = screened.where(F.col("fault").isNull())
-    flagged = _flag_duplicates(screened, sound, _taken_keys(incoming, stored, table.key), table.key)
+    flagged = _flag_duplicates(screened, sound, keys_in_use(incoming, stored, table.key), table.key)
     status = F.coalesce("fault", F.when(F.col("is_duplicate"), DUPLICATE).otherwise(LOADED))
     return flagged.select(*incoming.columns, status.alias("status"))
 
@@ -70,7 +65,7 @@ def batch_verdicts(
     screened = flag_orphans(incoming, table, parents, "arrival_id")
     is_bad = own_fault(incoming, table).isNotNull() | F.col("is_orphan") | F.col("is_duplicate")
     return (
-        _flag_duplicates(screened, incoming, _taken_keys(incoming, stored, table.key), table.key)
+        _flag_duplicates(screened, incoming, keys_in_use(incoming, stored, table.key), table.key)
         .groupBy("batch_id")
         .agg(F.count("*").alias("row_count"), F.count_if(is_bad).alias("bad_rows"))
         .withColumn("accepted", F.col("bad_rows") == 0)

@@ -1,12 +1,15 @@
 """How much of the revenue rests on a few customers."""
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.money import MONEY, percent, ratio, total
-from tillscope.operators.ordering import running_totals
+from tillscope.functions.money import MONEY, or_zero, percent, ratio, total
+from tillscope.operators.ordering import level_bounds, level_of, running_totals
 from tillscope.operators.relational import overall
 from tillscope.operators.rollups import purchases, roll_up
+from tillscope.sources.scratch import materialize
 
 
 def with_top_revenue(customers: DataFrame, n: int) -> DataFrame:
@@ -76,3 +79,38 @@ def monthly_concentration(orders: DataFrame) -> DataFrame:
         F.max(F.when(reaches_half, ahead + needed)).alias("buyers_for_half"),
         ratio(inequality, F.sum(buyers) * total(revenue), 4).cast("decimal(5,4)").alias("gini"),
     )
+
+
+def value_tier_migration(orders: DataFrame, as_of: date, tiers: int = 5) -> DataFrame:
+    """Where each year's buyers stood a year later, which shows whether the top tier holds.
+
+    A year's buyers are cut by spend into `tiers` equal groups, 1 the lowest; a `next_tier` of 0
+    means no order in the next year. Only years whose next year is over by `as_of` are reported.
+    """
+    years = materialize(
+        purchases(orders, as_of)
+        .groupBy("customer_id", F.year("order_date").alias("year"))
+        .agg(total("order_amount").alias("revenue"))
+    )
+    tier = level_of(F.col("revenue"), (F.col("bounds")[k] for k in range(tiers - 1)))
+    next_year = Window.partitionBy("customer_id").orderBy("year").rangeBetween(1, 1)
+    # The broadcast side has one row per year.
+    moves = (
+        years.join(F.broadcast(level_bounds(years, ["year"], "revenue", tiers)), "year")
+        .select(
+            "year",
+            tier.alias("tier"),
+            or_zero(F.max(tier).over(next_year)).alias("next_tier"),
+            "revenue",
+            or_zero(F.max("revenue").over(next_year)).alias("next_revenue"),
+        )
+        .where(F.col("year") + 1 < (as_of + timedelta(days=1)).year)
+        .groupBy("year", "tier", "next_tier")
+        .agg(
+            F.count("*").alias("customer_count"),
+            total("revenue").alias("revenue"),
+            total("next_revenue").alias("next_revenue"),
+        )
+    )
+    tier_size = F.sum("customer_count").over(Window.partitionBy("year", "tier"))
+    return moves.withColumn("tier_percent", percent(F.col("customer_count"), tier_size))

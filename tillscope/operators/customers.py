@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import month_number
 from tillscope.functions.labels import has_reordered
 from tillscope.functions.money import MONEY, line_value, mean, or_zero, ratio, total
-from tillscope.operators.ordering import running_totals
+from tillscope.operators.ordering import level_bounds, level_of
 from tillscope.operators.products import lines_with_orders
 from tillscope.operators.relational import filled
 from tillscope.operators.rollups import measures, purchases, roll_up
@@ -121,8 +121,7 @@ def recency_frequency_spend(orders: DataFrame, as_of: date) -> DataFrame:
 def rfm_scores(orders: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
     """Score buyers from 1 to `levels` by the exact share of buyers who are strictly worse.
 
-    A score only changes at `levels - 1` values. Those are found from the counts of distinct
-    values, so the customers themselves are never sorted or joined.
+    A score only changes at `levels - 1` values, so the customers are never sorted or joined.
     """
     buyers = materialize(recency_frequency_spend(orders, as_of))
     merits = {
@@ -130,27 +129,11 @@ def rfm_scores(orders: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
         "frequency_score": F.col("order_count"),
         "monetary_score": F.col("revenue"),
     }
-    counts = (
-        buyers.select(*(merit.cast(MONEY).alias(score) for score, merit in merits.items()))
-        .unpivot([], list(merits), "score", "merit")
-        .groupBy("score", "merit")
-        .agg(F.count("*").alias("buyers"))
-    )
-    steps = [
-        F.min(F.when(F.col("running_buyers") * levels >= F.col("total_buyers") * k, F.col("merit")))
-        for k in range(1, levels)
-    ]
-    bounds = dict(
-        running_totals(counts, ["score"], ["merit"], ["buyers"])
-        .groupBy("score")
-        .agg(F.array(*steps))
-        .collect()
-    )
+    comparable = buyers.select(*(merit.cast(MONEY).alias(score) for score, merit in merits.items()))
+    long_form = comparable.unpivot([], list(merits), "score", "merit")
+    bounds = dict(level_bounds(long_form, ["score"], "merit", levels).collect())
     return buyers.withColumns(
-        {
-            score: sum(((merit > bound).cast("int") for bound in bounds.get(score, ())), F.lit(1))
-            for score, merit in merits.items()
-        }
+        {score: level_of(merit, bounds.get(score, ())) for score, merit in merits.items()}
     )
 
 

@@ -27,6 +27,9 @@ QUANTITIES = {1: 25, 2: 50, 3: 25}
 ORDER_AMOUNTS = (700, 5700)
 PRICES = (300, 3300)
 
+# With fewer, no customer would be a power user.
+FEWEST_CUSTOMERS = 5
+
 _ROWS_PER_TASK = 5_000_000
 _LARGEST_ID = 2**63 - 1
 
@@ -57,8 +60,8 @@ def generate_orders(
     seed: int = SEED,
 ) -> DataFrame:
     """Orders 1 to `count`, of which the first fifth of the customers place `power_share`."""
-    if count and customer_count < 5:
-        raise ValueError("at least 5 customers are needed for a fifth of them to be power users")
+    if customer_count < FEWEST_CUSTOMERS:
+        raise ValueError(f"orders need at least {FEWEST_CUSTOMERS} customers")
 
     def draw(name: str) -> Column:
         return uniform(seed, name, "order_id")

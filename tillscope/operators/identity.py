@@ -1,15 +1,15 @@
 """Finding the accounts that one person opened under nearly the same name.
 
-No two accounts are ever compared. Each name is expanded to the patterns that have one wildcard in
-place of a character or between two. Names are at most one edit apart exactly when they share a
-pattern, so within a pattern only the signup dates are left to check, and sorting does that.
+No two names are ever compared. A name's stems are the name itself and what is left when one
+character is cut out. Two names are at most one edit apart exactly when they have the same stem
+from the same cut, or one is a stem of the other. Among such names only the signup dates are left
+to check, and sorting does that.
 """
 
-import string
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.functions.labels import comparable
 from tillscope.functions.money import or_zero
 from tillscope.operators.components import connected_components
 from tillscope.operators.relational import filled
@@ -21,21 +21,43 @@ from tillscope.sources.scratch import materialize
 _SIGNUP = ["city", "name", "signup_date"]
 
 
-def _comparable(text: str) -> Column:
-    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
+def _stems(signups: DataFrame) -> DataFrame:
+    """One row per signup and stem, with the cuts that it stands for: all of them for a whole name.
 
+    City and stem are shortened to a 128-bit hash.
+    """
+    cut, end = F.col("cut"), F.length("name") + 1
+    return (
+        signups.withColumn("cut", F.explode(F.sequence(F.lit(1), end)))
+        .withColumn("stem", F.overlay("name", F.lit(""), cut, 1))
+        .select(
+            F.xxhash64(F.lit(1), "city", "stem").alias("stem_high"),
+            F.xxhash64(F.lit(2), "stem", "city").alias("stem_low"),
+            cut,
+            (cut == end).alias("is_whole"),
+            "signup_date",
+            "first_id",
+        )
+    )
 
-def _patterns(signups: DataFrame) -> DataFrame:
-    """One row per signup and pattern, with city and pattern shortened to a 128-bit hash."""
-    name, cut = F.col("name"), F.col("cut")
-    # An even cut lies between two characters and an odd one covers a character.
-    head = F.substring(name, 1, F.shiftright(cut, 1))
-    tail = F.substr(name, F.shiftright(cut + 1, 1) + 1)
-    return signups.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name) * 2))).select(
-        F.xxhash64(F.lit(1), "city", head, tail).alias("pattern_high"),
-        F.xxhash64(F.lit(2), tail, head, "city").alias("pattern_low"),
-        "signup_date",
-        "first_id",
+
+def _link_to_run_starts(stems: DataFrame, max_days: int) -> DataFrame:
+    """Link each signup to the first in its run of close dates among those with its stem and cut."""
+    day = F.col("signup_date")
+    same_stem = Window.partitionBy("stem_high", "stem_low").orderBy(day)
+    nearest = F.least(
+        F.datediff(day, F.lag(day).over(same_stem)), F.datediff(F.lead(day).over(same_stem), day)
+    )
+    cuts = F.sequence(F.when(F.col("is_whole"), 1).otherwise(F.col("cut")), "cut")
+    same_cut = Window.partitionBy("stem_high", "stem_low", "cut").orderBy(day, "first_id")
+    gap = F.datediff(day, F.lag(day).over(same_cut))
+    so_far = same_cut.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        stems.withColumn("nearest", nearest)
+        .where(F.col("nearest") <= max_days)
+        .withColumn("cut", F.explode(cuts))
+        .withColumn("opens_run", F.when(gap.isNull() | (gap > max_days), F.col("first_id")))
+        .select(F.last("opens_run", ignorenulls=True).over(so_far).alias("customer_id"), "first_id")
     )
 
 
@@ -48,27 +70,19 @@ def account_links(customers: DataFrame, max_days: int = 30, min_length: int = 6)
     """
     accounts = customers.select(
         "customer_id",
-        _comparable("city").alias("city"),
-        _comparable("customer_name").alias("name"),
+        comparable("city").alias("city"),
+        comparable("customer_name").alias("name"),
         "signup_date",
     ).where(
         (F.col("city") != "") & (F.length("name") >= min_length) & F.col("signup_date").isNotNull()
     )
-    # Identical signups go on as one, which leaves a pattern one row per day and character.
+    # Identical signups go on as one, which leaves a stem one row per day, cut and character.
     signups = accounts.groupBy(*_SIGNUP).agg(
         F.min("customer_id").alias("first_id"), F.count("*").alias("accounts")
     )
     twins = Lookup(signups.where(F.col("accounts") > 1)).join(accounts, _SIGNUP, "customer_id")
-
-    by_date = Window.partitionBy("pattern_high", "pattern_low").orderBy("signup_date", "first_id")
-    gap = F.datediff("signup_date", F.lag("signup_date").over(by_date))
-    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spread = signups.repartition(shuffle_partitions(customers.sparkSession), "first_id")
-    similar = (
-        _patterns(spread)
-        .withColumn("opens_run", F.when(gap.isNull() | (gap > max_days), F.col("first_id")))
-        .select(F.last("opens_run", ignorenulls=True).over(so_far).alias("customer_id"), "first_id")
-    )
+    similar = _link_to_run_starts(_stems(spread), max_days)
     links = similar.unionByName(twins.select("customer_id", "first_id"))
     return links.where(F.col("customer_id") != F.col("first_id")).toDF("customer_id", "other_id")
 

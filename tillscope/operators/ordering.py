@@ -5,7 +5,7 @@ of them. Here the sorted rows are cut into slices of even size. Windows run insi
 only subtotals pass between them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,3 +61,22 @@ def running_totals(
         added += [running.alias(f"running_{name}"), group_total.alias(f"total_{name}")]
     joined = join_null_safe(one_task_per_slice(sliced), F.broadcast(spanning), [SLICE, *by], "left")
     return joined.select(*rows.columns, *added)
+
+
+def level_bounds(rows: DataFrame, by: Sequence[str], value: str, levels: int) -> DataFrame:
+    """Per group, the exact quantiles, `bounds`, that divide its rows into `levels` equal parts.
+
+    Only the counts of distinct values are sorted, not the rows.
+    """
+    counts = rows.groupBy(*by, value).agg(F.count("*").alias("rows"))
+    bounds = [
+        F.min(F.when(F.col("running_rows") * levels >= F.col("total_rows") * k, F.col(value)))
+        for k in range(1, levels)
+    ]
+    ranked = running_totals(counts, by, [value], ["rows"])
+    return ranked.groupBy(*by).agg(F.array(*bounds).alias("bounds"))
+
+
+def level_of(value: Column, bounds: Iterable) -> Column:
+    """The level, from 1, that `level_bounds` give a value. Equal values share a level."""
+    return sum(((value > bound).cast("int") for bound in bounds), F.lit(1))

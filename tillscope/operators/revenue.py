@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.dates import months_apart
-from tillscope.functions.money import MONEY, mean, percent, ratio, total
-from tillscope.operators.relational import filled
+from tillscope.functions.dates import month_number, month_of, months_apart
+from tillscope.functions.money import MONEY, mean, or_zero, percent, ratio, total
+from tillscope.operators.relational import filled, overall
 from tillscope.operators.rollups import as_rollup, measures, roll_up
 
 
@@ -47,6 +47,42 @@ def revenue_growth(orders: DataFrame) -> DataFrame:
     )
 
 
+def year_over_year_growth(orders: DataFrame) -> DataFrame:
+    """Each month against the same month a year before, which takes the season out of growth."""
+    a_year_before = Window.orderBy(month_number("month")).rangeBetween(-12, -12)
+    months = filled(roll_up(orders, "month"), "month").select(
+        "month",
+        "order_count",
+        "revenue",
+        F.max("order_count").over(a_year_before).alias("prior_year_orders"),
+        F.max("revenue").over(a_year_before).alias("prior_year_revenue"),
+    )
+    prior_orders, prior_revenue = F.col("prior_year_orders"), F.col("prior_year_revenue")
+    return months.select(
+        "*",
+        percent(F.col("order_count") - prior_orders, prior_orders).alias("order_growth_percent"),
+        percent(F.col("revenue") - prior_revenue, prior_revenue).alias("revenue_growth_percent"),
+    ).orderBy("month")
+
+
+def monthly_refunds(orders: DataFrame) -> DataFrame:
+    """Each month's sales and refunds apart. Refunds are the orders with a negative amount."""
+    amount = F.col("order_amount")
+    sale, refund = F.when(amount > 0, amount), F.when(amount < 0, -amount)
+    return (
+        orders.groupBy(month_of("order_date").alias("month"))
+        .agg(
+            F.count(sale).alias("sale_count"),
+            or_zero(total(sale)).alias("gross_revenue"),
+            mean(F.sum(sale), F.count(sale)).alias("avg_sale_value"),
+            F.count(refund).alias("refund_count"),
+            or_zero(total(refund)).alias("refunded"),
+            percent(or_zero(total(refund)), total(sale)).alias("refund_percent"),
+        )
+        .orderBy(F.asc_nulls_last("month"))
+    )
+
+
 def monthly_growth_drivers(orders: DataFrame) -> DataFrame:
     """Split each month's revenue change into the effect of order volume and of order value.
 
@@ -83,7 +119,7 @@ def city_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("city")
         .agg(total("revenue").alias("revenue"))
     )
-    share = percent(F.col("revenue"), F.sum("revenue").over(Window.partitionBy()))
+    share = percent(F.col("revenue"), overall(cities, revenue=F.sum("revenue")).revenue)
     return cities.withColumn("revenue_percent", share).orderBy(
         F.desc_nulls_first("revenue"), F.asc_nulls_last("city")
     )

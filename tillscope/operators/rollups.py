@@ -11,15 +11,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.dates import month_of, months_apart
-from tillscope.functions.money import or_zero, total
+from tillscope.functions.dates import months_apart
+from tillscope.functions.money import MONEY, or_zero
+from tillscope.operators.relational import filled
 
 _GRAIN = {"order_id", "customer_id", "month", "payment_method"}
 
 
 def dated_purchases(orders: DataFrame, through: date | None = None) -> DataFrame:
     """The orders that have a customer and a date, optionally only up to a day."""
-    known = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    known = filled(orders, "customer_id", "order_date")
     return known if through is None else known.where(F.col("order_date") <= F.lit(through))
 
 
@@ -32,28 +33,27 @@ def as_rollup(orders: DataFrame) -> DataFrame:
     """Give each order the columns of a rollup of one order. A rollup passes unchanged."""
     if "order_count" in orders.columns:
         return orders
-    return orders.withColumns(
-        {
-            "month": month_of("order_date"),
-            "order_count": F.lit(1).cast("bigint"),
-            "revenue": F.col("order_amount"),
-            "priced_orders": F.col("order_amount").isNotNull().cast("bigint"),
-            "dated_orders": F.col("order_date").isNotNull().cast("bigint"),
-            "first_order_date": F.col("order_date"),
-            "last_order_date": F.col("order_date"),
-        }
+    return orders.selectExpr(
+        "*",
+        "trunc(order_date, 'month') AS month",
+        "1L AS order_count",
+        "order_amount AS revenue",
+        "bigint(order_amount IS NOT NULL) AS priced_orders",
+        "bigint(order_date IS NOT NULL) AS dated_orders",
+        "order_date AS first_order_date",
+        "order_date AS last_order_date",
     )
 
 
 def measures() -> list[Column]:
     """The aggregates that merge rollup rows. Spark drops those that a query does not use."""
     return [
-        or_zero(F.sum("order_count")).alias("order_count"),
-        total("revenue").alias("revenue"),
-        or_zero(F.sum("priced_orders")).alias("priced_orders"),
-        or_zero(F.sum("dated_orders")).alias("dated_orders"),
-        F.min("first_order_date").alias("first_order_date"),
-        F.max("last_order_date").alias("last_order_date"),
+        F.expr("coalesce(sum(order_count), 0) AS order_count"),
+        F.expr(f"CAST(sum(revenue) AS {MONEY}) AS revenue"),
+        F.expr("coalesce(sum(priced_orders), 0) AS priced_orders"),
+        F.expr("coalesce(sum(dated_orders), 0) AS dated_orders"),
+        F.expr("min(first_order_date) AS first_order_date"),
+        F.expr("max(last_order_date) AS last_order_date"),
     ]
 
 
@@ -69,7 +69,7 @@ def roll_up(orders: DataFrame, *keys: str) -> DataFrame:
 
 def with_first_month(orders: DataFrame) -> DataFrame:
     """The rollup of each known customer, with `first_month` and `first_month_spend`."""
-    months = roll_up(orders, "customer_id", "month").where(F.col("customer_id").isNotNull())
+    months = filled(roll_up(orders, "customer_id", "month"), "customer_id")
     return months.groupBy("customer_id").agg(
         *measures(),
         F.min("month").alias("first_month"),

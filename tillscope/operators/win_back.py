@@ -1,16 +1,16 @@
 """Valuable customers who have gone quiet: who they are, whom to contact, and whether it works."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import month_from_number, month_number
 from tillscope.functions.draws import SEED, integer_between, uniform
-from tillscope.functions.money import or_zero, percent, total
+from tillscope.functions.money import mean, mean_rounded_down, or_zero, percent, total
 from tillscope.operators.ordering import running_totals
 from tillscope.operators.products import main_categories
-from tillscope.operators.relational import overall, union_all
+from tillscope.operators.relational import join_null_safe, overall, union_all
 from tillscope.operators.rollups import as_rollup, measures, purchases, roll_up
 from tillscope.operators.skew import Lookup
 from tillscope.sources.scratch import materialize
@@ -20,12 +20,12 @@ IDLE_DAYS = 60
 
 def _at_risk(buyers: DataFrame, as_of: date | None, idle_days: int) -> DataFrame:
     """The buyers idle for more than `idle_days` whose revenue is above the mean of all buyers."""
-    everyone = overall(buyers, revenue=total("revenue"), valued=F.count("revenue"))
+    everyone = overall(buyers, mean=mean_rounded_down(F.sum("revenue"), F.count("revenue")))
     today = F.current_date() if as_of is None else F.lit(as_of)
     return (
         buyers.withColumn("days_since_last_order", F.datediff(today, "last_order_date"))
         .where(F.col("days_since_last_order") > idle_days)
-        .where(F.col("revenue") * everyone.valued > everyone.revenue)
+        .where(F.col("revenue") > everyone.mean)
         .withColumnRenamed("revenue", "lifetime_revenue")
         .drop("last_order_date")
     )
@@ -35,6 +35,12 @@ def _buyers(orders: DataFrame) -> DataFrame:
     return roll_up(orders, "customer_id").select("customer_id", "revenue", "last_order_date")
 
 
+def _with_accounts(at_risk: DataFrame, customers: DataFrame) -> DataFrame:
+    # From a plain join Spark would infer a not-null filter and push it into the scan of the
+    # orders, which could then no longer be shared with the mean's.
+    return join_null_safe(at_risk, customers, ["customer_id"], "inner")
+
+
 def at_risk_customers(
     orders: DataFrame, as_of: date | None = None, idle_days: int = IDLE_DAYS
 ) -> DataFrame:
@@ -66,8 +72,7 @@ def win_back_list(
     # Spark keeps only the leaders of each city in every map task before it shuffles them.
     in_city = Window.partitionBy("city").orderBy(F.desc("lifetime_revenue"), "customer_id")
     chosen = Lookup(
-        _at_risk(buyers, as_of, idle_days)
-        .join(customers.drop("signup_date"), "customer_id")
+        _with_accounts(_at_risk(buyers, as_of, idle_days), customers.drop("signup_date"))
         .withColumn("city_position", F.row_number().over(in_city))
         .where(F.col("city_position") <= per_city)
     )
@@ -104,15 +109,11 @@ def win_back_holdout(
     Customers are lined up in random order and taken at a fixed step from a random start, so that
     everyone has exactly the same chance, even in a city with fewer customers than one step.
     """
-    audience = (
-        _at_risk(_buyers(orders), as_of, idle_days)
-        .join(customers, "customer_id")
-        .select(
-            "customer_id",
-            "city",
-            uniform(seed, "holdout_order", "customer_id").alias("lot"),
-            F.lit(1).alias("customers"),
-        )
+    audience = _with_accounts(_at_risk(_buyers(orders), as_of, idle_days), customers).select(
+        "customer_id",
+        "city",
+        uniform(seed, "holdout_order", "customer_id").alias("lot"),
+        F.lit(1).alias("customers"),
     )
     lined_up = running_totals(audience, ["city"], ["lot", "customer_id"], ["customers"])
     start = integer_between(uniform(seed, "holdout_start", "city"), 0, one_in - 1)
@@ -124,14 +125,43 @@ def win_back_holdout(
     )
 
 
+def win_back_readout(
+    assignment: DataFrame, orders: DataFrame, started: date, days: int = 90
+) -> DataFrame:
+    """Compare the contacted and the control customers over the `days` after a campaign `started`.
+
+    `assignment` is a `win_back_holdout`. The gain is the difference in revenue per customer.
+    """
+    first_day, last_day = started + timedelta(days=1), started + timedelta(days=days)
+    during = orders.where(F.col("order_date").between(first_day, last_day))
+    outcomes = assignment.join(roll_up(during, "customer_id"), "customer_id", "left")
+    figures, means, variances = [], [], []
+    for arm, is_member in (("contacted", ~F.col("is_control")), ("control", F.col("is_control"))):
+        spend = F.when(is_member, or_zero("revenue"))
+        returned = F.count_if(is_member & F.col("order_count").isNotNull())
+        figures += [
+            F.count(spend).alias(f"{arm}_customers"),
+            percent(returned, F.count(spend)).alias(f"{arm}_return_percent"),
+            mean(F.sum(spend), F.count(spend)).alias(f"{arm}_avg_revenue"),
+        ]
+        means.append(F.avg(spend.cast("double")))
+        variances.append(F.try_divide(F.var_samp(spend), F.count(spend)))
+    return outcomes.agg(
+        *figures,
+        (means[0] - means[1]).alias("gain_per_customer"),
+        F.sqrt(variances[0] + variances[1]).alias("standard_error"),
+    )
+
+
 def _known_at_cutoffs(known: DataFrame, first: Column, last: Column) -> DataFrame:
-    """For each month number from `first` to `last`, the customers and revenue up to its end."""
+    """Per month number from `first` to `last`, the customers so far and their mean revenue."""
     cutoffs = known.sparkSession.tvf.explode(F.sequence(first, last)).toDF("cutoff")
     arrivals = roll_up(known, "customer_id").select(
         month_number("first_order_date").alias("cutoff"), F.lit(1).alias("customers")
     )
     sales = known.select(month_number("order_date").alias("cutoff"), "order_amount")
-    so_far = Window.orderBy("cutoff")
+    customer_count = F.sum("customers").over(Window.orderBy("cutoff"))
+    all_revenue = F.sum("revenue").over(Window.orderBy("cutoff"))
     return (
         union_all([cutoffs, arrivals, sales])
         .where(F.col("cutoff") <= last)
@@ -140,8 +170,8 @@ def _known_at_cutoffs(known: DataFrame, first: Column, last: Column) -> DataFram
         .select(
             "cutoff",
             F.last_day(month_from_number(F.col("cutoff"))).alias("cutoff_date"),
-            F.sum("customers").over(so_far).alias("customer_count"),
-            F.sum("revenue").over(so_far).alias("all_revenue"),
+            customer_count.alias("customer_count"),
+            mean_rounded_down(all_revenue, customer_count).alias("mean_revenue"),
         )
     )
 
@@ -177,7 +207,7 @@ def at_risk_backtest(
         idle_spans.where(F.col("idle_from") <= F.col("idle_to"))
         .withColumn("cutoff", F.explode(F.sequence("idle_from", "idle_to")))
         .join(F.broadcast(cutoffs), "cutoff")
-        .where(F.col("known_revenue") * F.col("customer_count") > F.col("all_revenue"))
+        .where(F.col("known_revenue") > F.col("mean_revenue"))
         .groupBy("cutoff")
         .agg(
             F.count("*").alias("flagged_customers"),

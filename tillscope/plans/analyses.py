@@ -63,6 +63,16 @@ def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_growth(Shop(spark, data_dir).orders())
 
 
+def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's orders and revenue against the same month a year before."""
+    return revenue.year_over_year_growth(Shop(spark, data_dir).orders())
+
+
+def monthly_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's gross revenue and how much of it went back in refunds."""
+    return revenue.monthly_refunds(Shop(spark, data_dir).orders())
+
+
 def monthly_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue change, split into order volume and order value."""
     return revenue.monthly_growth_drivers(Shop(spark, data_dir).orders())
@@ -148,6 +158,11 @@ def monthly_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration.monthly_concentration(Shop(spark, data_dir).orders())
 
 
+def value_tier_migration(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How buyers move between the fifths of yearly spend from one year to the next."""
+    return concentration.value_tier_migration(Shop(spark, data_dir).orders(), as_of)
+
+
 def revenue_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue split between repeat and one-time customers."""
     return retention.revenue_by_customer_type(Shop(spark, data_dir).orders())

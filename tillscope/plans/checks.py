@@ -1,9 +1,9 @@
-"""Looking at deliveries before they are loaded."""
+"""Looking for faults in the stored tables and in the deliveries, without changing either."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators import integrity
+from tillscope.operators import hygiene, integrity
 from tillscope.operators.conform import conform
 from tillscope.operators.relational import union_all
 from tillscope.session import side_by_side
@@ -49,7 +49,8 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def orphans(table: Table) -> DataFrame:
         key = table.parent.key
-        parents = [shop.stored(table.parent).read(), shop.incoming(table.parent).read()]
+        announced = shop.incoming(table.parent).read().select(key).distinct()
+        parents = [shop.stored(table.parent).read(), announced]
         children = union_all(
             source.read().select(
                 F.lit(source.name).alias("source_table"),
@@ -62,3 +63,18 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         return found.withColumnRenamed(key, "missing_id")
 
     return union_all(side_by_side(spark, orphans, (ORDERS, ORDER_ITEMS)))
+
+
+def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that were likely submitted more than once."""
+    return hygiene.double_submitted_orders(Shop(spark, data_dir).orders())
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The odd spellings of cities, payment methods and categories, each with the usual one."""
+    shop = Shop(spark, data_dir)
+    labels = {CUSTOMERS: "city", ORDERS: "payment_method", ORDER_ITEMS: "product_category"}
+    return union_all(
+        hygiene.spelling_variants(shop.stored(table).read(), column)
+        for table, column in labels.items()
+    )

@@ -77,7 +77,7 @@ def repeat_purchase_model(
     """Store a model of which new buyers come back, and score the newer cohorts with it."""
     shop = Shop(spark, data_dir)
     scored = propensity.repeat_purchase_model(
-        shop.customers(), shop.orders(), shop.order_items(), learn_through, score_through
+        shop.customers(), shop.orders(), learn_through, score_through
     )
     return _keep_model(Warehouse(spark, output_dir), "repeat_purchase_model", scored)
 

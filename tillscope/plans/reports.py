@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType, IntegralType
 
 from tillscope.functions.money import or_zero
 from tillscope.operators import (
+    changes,
     cohorts,
     concentration,
     customers,
@@ -21,7 +22,7 @@ from tillscope.operators import (
 from tillscope.operators.relational import union_all
 from tillscope.operators.rollups import roll_up
 from tillscope.plans import AS_OF
-from tillscope.session import side_by_side
+from tillscope.session import shuffle_partitions, side_by_side
 from tillscope.sources.shop import Shop
 from tillscope.sources.warehouse import Warehouse
 
@@ -122,6 +123,7 @@ def win_back_list(
     chosen = win_back.win_back_list(shop.customers(), shop.orders(), shop.order_items(), as_of)
     # Partitioning by the city itself would put null and empty text into one folder.
     filed = chosen.withColumn("city_folder", win_back.city_folder(F.col("city")))
+    filed = filed.repartition(shuffle_partitions(spark), "city_folder")
     export = Warehouse(spark, output_dir).publish("win_back_list", filed, ["city_folder"])
     return export.drop("city_folder")
 
@@ -135,6 +137,22 @@ def win_back_holdout(
     return Warehouse(spark, output_dir).publish("win_back_holdout", assignment)
 
 
+def win_back_readout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Publish what contacted customers spent beyond the control group in the following 90 days.
+
+    The groups are the warehouse's `win_back_holdout`, which is drawn first if there is none.
+    """
+    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
+    if "win_back_holdout" not in warehouse:
+        drawn = win_back.win_back_holdout(shop.customers(), shop.orders(), as_of)
+        warehouse.publish("win_back_holdout", drawn)
+    orders = changes.merge_order_changes(shop.orders(), shop.change_log().read())
+    readout = win_back.win_back_readout(warehouse.read("win_back_holdout"), orders, as_of)
+    return warehouse.publish("win_back_readout", readout)
+
+
 def _stored_sketches(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     months = sketches.monthly_buyer_sketches(Shop(spark, data_dir).orders())
     return Warehouse(spark, output_dir).publish("monthly_buyer_sketches", months)

@@ -24,8 +24,8 @@ def generate_orders(
 ) -> DataFrame:
     """Store as many stand-in orders as the shop has real ones, skewed towards power users."""
     shop = Shop(spark, data_dir)
-    sizes = shop.orders().count(), shop.customers().count()
-    rows = generators.generate_orders(spark, *sizes, seed=seed)
+    customers = max(shop.customers().count(), generators.FEWEST_CUSTOMERS)
+    rows = generators.generate_orders(spark, shop.orders().count(), customers, seed=seed)
     return Warehouse(spark, output_dir).publish("stand_in_orders", rows)
 
 

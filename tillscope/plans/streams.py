@@ -24,7 +24,7 @@ def stream_checked_ingest(
 ) -> DataFrame:
     """Load raw orders as they arrive and set the bad ones aside."""
     shop = Shop(spark, data_dir)
-    view = CheckedIngest(shop.orders(), [shop.customers(), shop.incoming(CUSTOMERS).read()])
+    view = CheckedIngest(shop.orders(), shop.customers(), shop.incoming(CUSTOMERS).read())
     return view.catch_up(shop.incoming(ORDERS).stream(), Warehouse(spark, output_dir))
 
 

@@ -21,13 +21,19 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file with line breaks inside values cannot be split among tasks, so files are kept small.
-_ROWS_PER_FILE = 2_000_000
+_FEWEST_ROWS_PER_FILE = 50_000
+_MOST_ROWS_PER_FILE = 2_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows to a new folder of CSV files."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    """Write the rows to a new folder of CSV files.
+
+    A file with line breaks inside values can only be read by one task, so files are cut small
+    enough to give every core one.
+    """
+    per_core = rows.count() // rows.sparkSession.sparkContext.defaultParallelism + 1
+    per_file = min(max(per_core, _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
+    rows.write.options(**_DIALECT, maxRecordsPerFile=per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:

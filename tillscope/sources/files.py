@@ -20,12 +20,6 @@ class Location:
         """Bytes in the file, or in everything below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def stamp(self) -> str:
-        """Text that changes when files are added, removed or rewritten here."""
-        content = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{self}:{content.getFileCount()}:{content.getLength()}:{modified}"
-
     def matches(self) -> list[str]:
         """The paths that match this glob pattern, in ascending order."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path) or ()]

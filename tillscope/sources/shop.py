@@ -1,16 +1,15 @@
 """Reading a shop's data folder, as tables or as streams, with declared schemas."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
-from tillscope.sources.files import Location
 from tillscope.sources.schemas import (
     CUSTOMERS,
     ORDER_CHANGES,
     ORDER_ITEMS,
     ORDERS,
+    TABLES,
     SchemaMismatch,
     Table,
 )
@@ -77,8 +76,15 @@ class Shop:
     def order_items(self) -> DataFrame:
         return self.stored(ORDER_ITEMS).read()
 
+    def create_views(self) -> None:
+        """Make `customers`, `orders` and `order_items` available to `spark.sql`."""
+        for table in TABLES:
+            self.stored(table).read().createOrReplaceTempView(table.name)
+
 
 def fingerprint(*sources: Source) -> str:
-    """A short name for the present content of the sources, by which a rerun is recognised."""
-    stamps = "\n".join(Location(source.spark, source.path).stamp() for source in sources)
-    return hashlib.sha256(stamps.encode()).hexdigest()[:24]
+    """A short name for the sources' present files, by which a rerun is recognised."""
+    reader = sources[0].spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([source.path for source in sources])
+    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{(digest or 0) % 2**64:016x}"

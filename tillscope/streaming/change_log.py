@@ -12,7 +12,6 @@ from tillscope.operators.changes import (
     order_states,
     transitions,
 )
-from tillscope.operators.relational import greatest_per_key
 from tillscope.operators.rollups import roll_up
 from tillscope.session import default_setting
 from tillscope.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -102,39 +101,56 @@ class MonthlyRevenue(LiveView):
         self._months.rewrite(transaction, months.withColumnRenamed("revenue", "monthly_revenue"))
 
 
+def _add_up_windows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "payment_method").agg(
+        F.sum("order_count").alias("order_count"), total("revenue").alias("revenue")
+    )
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it, for a query in update mode.
+
+    `dropDuplicates` would send all copies of a row to one task; an aggregate merges them first.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 class HourlySales(LiveView):
     """New orders per payment method in one-hour windows that start every quarter hour."""
 
     name = "hourly_sales"
     output_mode = "update"
-    # A window's count only grows, so the greatest count marks its latest figures.
     _windows = LiveTable(
         name,
         "window_start timestamp_ntz, payment_method string, order_count bigint, "
         "revenue decimal(20,2)",
-        lambda rows: greatest_per_key(rows, ["window_start", "payment_method"], "order_count"),
+        _add_up_windows,
     )
 
     def start(
         self, stream: DataFrame, warehouse: Warehouse, interval: str | None = None
     ) -> StreamingQuery:
-        # Every change id ever seen is remembered, which calls for a state store on disk.
-        with default_setting(stream.sparkSession, _STATE_STORE, _ROCKSDB):
-            return super().start(stream, warehouse, interval)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(F.col("change_type") == "insert")
-            .select("change_id", "changed_at", "payment_method", "order_amount")
-            .dropDuplicates(["change_id"])
-            .groupBy(F.window("changed_at", "1 hour", "15 minutes"), "payment_method")
-            .agg(F.count("*").alias("order_count"), total("order_amount").alias("revenue"))
-            .select(F.col("window.start").alias("window_start"), "*")
-            .drop("window")
+        inserts = stream.where(F.col("change_type") == "insert").select(
+            "change_id", "changed_at", "payment_method", "order_amount"
         )
+        # Every insert ever seen is remembered, which calls for a state store on disk.
+        with default_setting(stream.sparkSession, _STATE_STORE, _ROCKSDB):
+            return super().start(first_sightings(inserts), warehouse, interval)
 
     def update(self, batch: DataFrame, transaction: Transaction) -> None:
-        self._windows.add(transaction, batch)
+        intake = batch.select(
+            F.window("changed_at", "1 hour", "15 minutes").start.alias("window_start"),
+            "payment_method",
+            F.lit(1).alias("order_count"),
+            F.col("order_amount").alias("revenue"),
+        )
+        self._windows.add(transaction, _add_up_windows(intake))
 
     def read(self, warehouse: Snapshot) -> DataFrame:
         return self._windows.read(warehouse)

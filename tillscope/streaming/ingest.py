@@ -1,7 +1,5 @@
 """Loading raw orders as they arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +33,9 @@ class CheckedIngest(LiveView):
 
     name = "checked_ingest"
 
-    def __init__(self, stored_orders: DataFrame, customers: Sequence[DataFrame]):
-        self._stored_orders = stored_orders
-        self._customers = customers
+    def __init__(self, orders: DataFrame, customers: DataFrame, incoming_customers: DataFrame):
+        self._stored_orders = orders
+        self._customers = [customers, incoming_customers.select("customer_id").distinct()]
 
     def update(self, batch: DataFrame, transaction: Transaction) -> None:
         checked = row_statuses(batch, ORDERS, self._stored_orders, self._customers)

@@ -72,10 +72,6 @@ class LiveView(ABC):
     name: str
     output_mode = "append"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run on the stream itself, before it is cut into batches."""
-        return stream
-
     @abstractmethod
     def update(self, batch: DataFrame, transaction: Transaction) -> None:
         """Bring the stored tables up to date with one micro-batch."""
@@ -90,8 +86,7 @@ class LiveView(ABC):
         """Run every `interval`, such as "1 minute", or without one until the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
+            stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, number: self._commit(batch, number, warehouse))
             .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{self.name}")
             .trigger(**trigger)
