@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_shop import awkward_tables
-from tests.support import settings, write_shop
+from tests.support import AS_IF_LARGE, settings, write_shop
 from tillscope.session import start_session
 
 
@@ -26,15 +26,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plans as they are for large tables, with many tasks and no broadcast, in a zone with DST."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    ):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -23,6 +23,13 @@ SCHEMAS = {
 }
 NOON = datetime(2026, 1, 5, 12)
 
+# Plans as they are for large tables, with many tasks and no broadcast, in a zone with summer time.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 def arrow_table(schema, rows):
     """Rows as a table. Dates and decimals may be written as text."""

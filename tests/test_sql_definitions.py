@@ -1,8 +1,10 @@
 """Every job with an SQL definition returns exactly what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import SQL, assert_matches_sql
+from tests.support import AS_IF_LARGE, SQL, assert_matches_sql, settings
 from tillscope.plans.catalog import JOBS
 
 SORTED = {
@@ -23,22 +25,28 @@ SORTED = {
     "year_over_year_growth",
 }
 
-each_job = pytest.mark.parametrize("name", SQL)
-
 
-@each_job
-def test_sample_shop(spark, small_shop, name):
-    assert_matches_sql(JOBS[name](spark, small_shop), small_shop, name, name in SORTED)
+@pytest.fixture(scope="module", params=["small_shop", "awkward_shop", "empty_shop"])
+def comparisons(request, spark):
+    """The outcome of each selected job's comparison. They run together, as each is tiny."""
+    folder = request.getfixturevalue(request.param)
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    }
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), folder, name, name in SORTED)
 
-@each_job
-def test_awkward_shop_with_large_table_plans(spark, as_if_large, awkward_shop, name):
-    assert_matches_sql(JOBS[name](spark, awkward_shop), awkward_shop, name, name in SORTED)
+    plans = AS_IF_LARGE if request.param == "awkward_shop" else {}
+    with settings(spark, plans), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
-@each_job
-def test_empty_shop(spark, empty_shop, name):
-    assert_matches_sql(JOBS[name](spark, empty_shop), empty_shop, name)
+@pytest.mark.parametrize("name", SQL)
+def test_the_job_returns_what_its_sql_states(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in SQL])

@@ -2,8 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from tillscope.sources.files import Location
 from tillscope.sources.schemas import SchemaMismatch
-from tillscope.sources.scratch import materialize, scratch_path
+from tillscope.sources.scratch import materialize, scratch_block, scratch_path
 from tillscope.sources.warehouse import Warehouse
 
 
@@ -76,6 +77,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_block_removes_only_its_own_tables(spark):
+    before = materialize(spark.range(1))
+    with scratch_block(spark):
+        inside = materialize(spark.range(1))
+    assert all(Location(spark, file).matches() for file in before.inputFiles())
+    assert not any(Location(spark, file).matches() for file in inside.inputFiles())
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     # A made-up session that claims to run on a cluster.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

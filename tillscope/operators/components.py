@@ -1,11 +1,14 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020)."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.skew import Lookup
 from tillscope.sources.scratch import materialize
 
+FINISH_AT = 100_000
+
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     ends = links.columns
@@ -20,25 +23,42 @@ def _choose_hosts(links: DataFrame, step: int) -> Lookup:
     return Lookup(links.select(choices).groupBy("node").agg(F.min_by("host", lot).alias("host")))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _finish(links: DataFrame) -> DataFrame:
+    """Give each `node` of a small graph the `host` of its whole component, by union-find."""
+    hosts: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while hosts.setdefault(node, node) != node:
+            hosts[node] = hosts[hosts[node]]
+            node = hosts[node]
+        return node
+
+    for a, b in links.collect():
+        first, second = sorted((root(a), root(b)))
+        hosts[second] = first
+    columns = {"node": list(hosts), "host": [root(node) for node in hosts]}
+    table = pa.table({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
+    return links.sparkSession.createDataFrame(table)
+
+
+def connected_components(links: DataFrame, finish_at: int = FINISH_AT) -> DataFrame:
     """Label each `node` of a two-column table of links with its `component`, one of its members.
 
     In every step each node merges into a neighbour, which shrinks the graph by a constant factor
-    on average. Even one long chain is therefore gone after a logarithmic number of steps.
+    on average, so even one long chain takes a logarithmic number of steps. The last `finish_at`
+    links are not worth further passes over the cluster and are resolved in memory.
     """
     links = _distinct_links(links)
     merges = []
-    while not links.isEmpty():
+    while links.count() > finish_at:
         hosts = _choose_hosts(links, len(merges))
-        merges.append(hosts)
+        merges.append(hosts.table)
         moved = hosts.join(links, ["a"], "b", columns=["a", "host_a"])
         moved = hosts.join(moved, ["b"], "a", columns=["b", "host_b"])
         links = _distinct_links(moved.select("host_a", "host_b"))
-    if not merges:
-        return links.toDF("node", "component")
-
-    labels = merges.pop()
-    for hosts in reversed(merges):
-        traced = labels.join(hosts.table, ["host"], "node", "left", columns=["host", "last_host"])
-        labels = Lookup(traced.select("node", F.coalesce("last_host", "host").alias("host")))
-    return labels.table.toDF("node", "component")
+
+    labels = _finish(links)
+    for merged in reversed(merges):
+        traced = Lookup(labels.toDF("host", "last_host")).join(merged, ["host"], "node", "left")
+        labels = traced.select("node", F.coalesce("last_host", "host"))
+    return labels.toDF("node", "component")

@@ -77,9 +77,8 @@ def account_links(customers: DataFrame, max_days: int = 30, min_length: int = 6)
         (F.col("city") != "") & (F.length("name") >= min_length) & F.col("signup_date").isNotNull()
     )
     # Identical signups go on as one, which leaves a stem one row per day, cut and character.
-    signups = accounts.groupBy(*_SIGNUP).agg(
-        F.min("customer_id").alias("first_id"), F.count("*").alias("accounts")
-    )
+    twin_figures = F.min("customer_id").alias("first_id"), F.count("*").alias("accounts")
+    signups = materialize(accounts.groupBy(*_SIGNUP).agg(*twin_figures))
     twins = Lookup(signups.where(F.col("accounts") > 1)).join(accounts, _SIGNUP, "customer_id")
     spread = signups.repartition(shuffle_partitions(customers.sparkSession), "first_id")
     similar = _link_to_run_starts(_stems(spread), max_days)

@@ -28,17 +28,20 @@ def primary_key_violations(stored: DataFrame, incoming: DataFrame, key: str) ->
     )
 
 
-def keys_in_use(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The table's keys that the rows name. If the rows are few, the table is only scanned."""
-    return table.select(key).join(filled(rows, key).select(key).distinct(), key, "left_semi")
+def keys_in_use(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The stored primary keys that the rows name. For few rows, the stored are only scanned."""
+    return stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
 
 
 def _missing_parents(children: DataFrame, parents: Sequence[DataFrame], key: str) -> Lookup:
-    """The non-null keys that children name and no parent has. No parent may repeat a key."""
-    missing = filled(children, key).select(key).distinct()
-    for parent in parents:
-        missing = missing.join(keys_in_use(children, parent, key), key, "left_anti")
-    return Lookup(missing.withColumn("is_orphan", F.lit(True)))
+    """The non-null keys that children name and no parent has.
+
+    An anti join would do, but Spark may move it below the aggregate that tames a hot key.
+    """
+    named = children.select(key, F.lit(True).alias("is_orphan"))
+    present = [parent.select(key, F.lit(False).alias("is_orphan")) for parent in parents]
+    keys = filled(union_all([named, *present]), key)
+    return Lookup(keys.groupBy(key).agg(F.min("is_orphan").alias("is_orphan")).where("is_orphan"))
 
 
 def foreign_key_violations(

@@ -20,7 +20,7 @@ from tillscope.operators.skew import Lookup
 from tillscope.session import side_by_side
 from tillscope.sources.csv_export import read_csv, write_csv
 from tillscope.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Table
-from tillscope.sources.scratch import materialize, scratch_path
+from tillscope.sources.scratch import materialize, scratch_block, scratch_path
 from tillscope.sources.shop import Shop, fingerprint
 from tillscope.sources.warehouse import Transaction, Warehouse
 from tillscope.streaming.change_log import record_changes
@@ -62,14 +62,16 @@ def _once(
 ) -> DataFrame:
     """Run a load unless this delivery is in already, and return its report from the table `log`."""
     if not warehouse.mark(f"{log}:{delivery}"):
-        with warehouse.transaction() as transaction:
+        with scratch_block(warehouse.spark), warehouse.transaction() as transaction:
             transaction.append(log, load(transaction).withColumn("delivery", F.lit(delivery)))
             transaction.set_mark(f"{log}:{delivery}", transaction.version)
     return warehouse.read(log).where(F.col("delivery") == delivery).drop("delivery")
 
 
-def _parents(transaction: Transaction, table: Table) -> list[DataFrame]:
-    return [transaction.read(table.parent.name)] if table.parent else []
+def _parents(transaction: Transaction, table: Table, incoming: DataFrame) -> list[DataFrame]:
+    if table.parent is None:
+        return []
+    return [integrity.keys_in_use(incoming, transaction.read(table.parent.name), table.parent.key)]
 
 
 def audit_tables(spark: SparkSession, inputs: Mapping[Table, DataFrame]) -> dict[Table, Audit]:
@@ -124,7 +126,7 @@ def replace_tables(
 
 def admit_batches(transaction: Transaction, table: Table, incoming: DataFrame) -> DataFrame:
     """Append the batches that have no bad row, and return the verdict on every batch."""
-    stored, parents = transaction.read(table.name), _parents(transaction, table)
+    stored, parents = transaction.read(table.name), _parents(transaction, table, incoming)
     verdicts = Lookup(admission.batch_verdicts(incoming, table, stored, parents))
     accepted = verdicts.join(incoming, ["batch_id"], "arrival_id").where("accepted")
     transaction.append(table.name, typed_rows(accepted, table))
@@ -150,8 +152,8 @@ def append_batches(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def admit_rows(transaction: Transaction, table: Table, incoming: DataFrame) -> Admitted:
     """Append the sound, new rows to the table and all others to its quarantine."""
-    stored, parents = transaction.read(table.name), _parents(transaction, table)
-    checked = admission.row_statuses(incoming, table, stored, parents)
+    stored, parents = transaction.read(table.name), _parents(transaction, table, incoming)
+    checked = materialize(admission.row_statuses(incoming, table, stored, parents))
     is_loaded = F.col("status") == admission.LOADED
     writes = {
         table.name: typed_rows(checked.where(is_loaded), table),

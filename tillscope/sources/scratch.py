@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.sources.files import OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
-_working_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,14 +26,30 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path whose content lasts until the application ends."""
+def _working_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
-    if shared not in _working_folders:
+    if shared not in _application_folders:
         folder = OwnFolder(spark, shared, "tillscope")
         folder.remove_on_exit()
-        _working_folders[shared] = str(folder)
-    return f"{_working_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+        _application_folders[shared] = str(folder)
+    return _block_folder.get() or _application_folders[shared]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path whose content lasts until the application or the `scratch_block` ends."""
+    return f"{_working_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block the scratch tables that were written inside it."""
+    folder = OwnFolder(spark, _working_folder(spark), "block")
+    outer = _block_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.admission import DUPLICATE, LOADED, row_statuses
 from tillscope.operators.conform import typed_rows
+from tillscope.operators.integrity import keys_in_use
 from tillscope.operators.relational import greatest_per_key
 from tillscope.sources.schemas import ORDERS
+from tillscope.sources.scratch import materialize
 from tillscope.sources.warehouse import Snapshot, Transaction
 from tillscope.streaming.live import LiveTable, LiveView
 
@@ -35,10 +37,13 @@ class CheckedIngest(LiveView):
 
     def __init__(self, orders: DataFrame, customers: DataFrame, incoming_customers: DataFrame):
         self._stored_orders = orders
-        self._customers = [customers, incoming_customers.select("customer_id").distinct()]
+        self._stored_customers = customers
+        self._incoming_customers = incoming_customers
 
     def update(self, batch: DataFrame, transaction: Transaction) -> None:
-        checked = row_statuses(batch, ORDERS, self._stored_orders, self._customers)
+        buyers = keys_in_use(batch, self._stored_customers, "customer_id")
+        parents = [buyers, self._incoming_customers]
+        checked = materialize(row_statuses(batch, ORDERS, self._stored_orders, parents))
         is_loaded = F.col("status") == LOADED
         sound = checked.where(is_loaded).withColumn("as_sent", F.struct(*batch.columns))
         holders = ACCEPTED.read(transaction, only=batch.select("order_id").distinct())

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillscope.operators.relational import union_all
 from tillscope.sources.files import Location
+from tillscope.sources.scratch import scratch_block
 from tillscope.sources.warehouse import Snapshot, Transaction, Warehouse, no_rows
 
 MAX_FOLDERS = 8
@@ -102,7 +103,7 @@ class LiveView(ABC):
         progress = f"{self.name}:next_batch"
         expected = warehouse.mark(progress) or 0
         if number == expected:
-            with warehouse.transaction() as transaction:
+            with scratch_block(warehouse.spark), warehouse.transaction() as transaction:
                 self.update(batch, transaction)
                 transaction.set_mark(progress, number + 1)
         elif number == expected - 1:

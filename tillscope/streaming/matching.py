@@ -71,11 +71,16 @@ class OrderItemMatch(LiveView):
         lines = filled(batch, "item_arrival_id").select(
             "order_id", "item_arrival_id", "item_at", "product_category"
         )
-        earlier_orders = self._orders.read(transaction, only=lines.select("order_id").distinct())
-        matches = self._match(lines, orders.unionByName(earlier_orders), "left")
-        if self._lines.name in transaction:
-            earlier_lines = self._lines.read(transaction, only=orders.select("order_id").distinct())
-            matches = matches.unionByName(self._match(earlier_lines, orders, "inner"))
+        if self._matches.name in transaction:
+            named = lines.select("order_id").distinct()
+            earlier_orders = salted_join(
+                self._orders.read(transaction), named, ["order_id"], "order_arrival_id", "left_semi"
+            )
+            of_new_lines = self._match(lines, orders.unionByName(earlier_orders), "left")
+            of_earlier_lines = self._match(self._lines.read(transaction), orders, "inner")
+            matches = of_new_lines.unionByName(of_earlier_lines)
+        else:
+            matches = self._match(lines, orders, "left")
 
         writes = {self._orders: orders, self._lines: lines, self._matches: matches}
         side_by_side(transaction.spark, lambda table: table.add(transaction, writes[table]), writes)
