@@ -12,6 +12,7 @@ from tests.support import (
     NOON,
     SQL,
     assert_matches_sql,
+    frame,
     in_order,
     read_shop,
     rows_of,
@@ -21,7 +22,7 @@ from tests.support import (
 from tillscope.plans import loads, reports
 from tillscope.plans.catalog import JOBS
 from tillscope.sources.files import Location
-from tillscope.sources.schemas import TABLES
+from tillscope.sources.schemas import CUSTOMERS, ORDERS, TABLES
 from tillscope.sources.warehouse import Warehouse
 
 # A made-up shop and delivery. The second batch of each table holds a fault.
@@ -85,6 +86,23 @@ def test_refused_rows_are_kept_as_sent_and_can_be_sent_again(spark, shop, output
     assert stored_keys(spark, output)[0] == [1, 2, 3, 4]
 
 
+def test_a_plain_insert_stores_all_rows_or_none(spark, output):
+    def insert(table, *rows):
+        as_text = ", ".join(f"{name} string" for name in table.columns)
+        return loads.append_rows(Warehouse(spark, output), table, frame(spark, as_text, rows))
+
+    insert(CUSTOMERS, ("1", "Ann"))
+    assert rows_of(insert(ORDERS, ("10", "1", None, "2.345"))) == [
+        (10, 1, None, Decimal("2.35"), None)
+    ]
+    for faulty in [("10",), ("11",), (None,), ("12", "2")]:
+        with pytest.raises(loads.KeyViolation):
+            insert(ORDERS, ("11",), faulty)
+    with pytest.raises(Exception, match="misfit order_date"):
+        insert(ORDERS, ("11", "1", "never"))
+    assert stored_keys(spark, output) == [[1], [10], []]
+
+
 def test_a_reload_replaces_everything_or_nothing(spark, shop, output, empty_shop, tmp_path):
     loads.replace_tables(spark, shop, output)
     tables = read_shop(shop)

@@ -41,14 +41,14 @@ def test_buyers_of_periods_and_of_pairs_of_months(orders, by_month):
         starts = {"month": month, "quarter": quarter, "year": month.replace(month=1), "all": None}
         for period in starts.items():
             periods.setdefault(period, []).extend(customers)
-    stored = materialize(sketches.monthly_buyer_sketches(orders))
 
-    estimates = rows_of(sketches.approx_active_buyers(stored))
+    estimates = rows_of(sketches.approx_active_buyers(sketches.monthly_buyer_counters(orders)))
     assert len(estimates) == len(periods)
     for kind, start, order_count, estimate in estimates:
         assert order_count == len(periods[kind, start])
         assert estimate == pytest.approx(len(set(periods[kind, start])), rel=0.02)
 
+    stored = materialize(sketches.monthly_buyer_sets(orders))
     overlaps = rows_of(sketches.approx_month_overlap(stored))
     assert len(overlaps) == len(buyers) * (len(buyers) - 1) // 2
     for earlier, later, apart, estimate in overlaps:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +46,16 @@ def days_before(cutoff: date) -> Column:
     return F.when(age >= 0, age)
 
 
+def levels(*labels: str) -> Column:
+    """The values of categorical columns as an array of tokens. Null is a level of its own."""
+    return F.array(*(F.concat_ws("=", F.lit(name), name) for name in labels))
+
+
+def chance() -> Column:
+    """The probability of the outcome, in rows that a logistic model has transformed."""
+    return vector_to_array(F.col("probability"))[1]
+
+
 def first_month_facts(customers: DataFrame, orders: DataFrame, horizon_months: int) -> DataFrame:
     """Each buyer's account and first month, and their orders in the `horizon_months` after it.
 

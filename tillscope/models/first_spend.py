@@ -11,8 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillscope.functions.labels import MID_SPEND
 from tillscope.functions.money import or_zero
-from tillscope.models.features import first_month_facts
-from tillscope.models.propensity import chance
+from tillscope.models.features import chance, first_month_facts, levels
 from tillscope.operators.products import main_categories
 from tillscope.operators.relational import union_all
 from tillscope.operators.rollups import cohort_months, purchases
@@ -124,8 +123,7 @@ def first_spend_causal_effect(
     if len(group_sizes) < 2:
         return no_rows(cells.sparkSession, StructType.fromDDL(_EFFECTS))
 
-    levels = F.array(*(F.concat_ws("=", F.lit(name), name) for name in _CONFOUNDERS))
-    cells = cells.withColumn("levels", levels)
+    cells = cells.withColumn("levels", levels(*_CONFOUNDERS))
     encoder = CountVectorizer(inputCol="levels", outputCol="traits", vocabSize=_LEVELS)
     cells = encoder.fit(cells).transform(cells)
     selection = LogisticRegression(

@@ -7,20 +7,21 @@ from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import month_end
 from tillscope.functions.labels import MID_SPEND
-from tillscope.models.features import days_before, first_month_facts, snapshots
+from tillscope.models.features import chance, days_before, first_month_facts, levels, snapshots
 from tillscope.operators.relational import union_all
 from tillscope.sources.scratch import materialize
 
-# Precision of the normal prior on each coefficient. It keeps rare labels from being overfitted.
+# Precision of the normal prior on each coefficient. It keeps small groups from being overfitted.
 _PRIOR_PRECISION = 30
-_HASHED_LABELS = 256
+
+# A level gets a coefficient if it is in this share of the pooled rows; the rest share the baseline.
+_RAREST_LEVEL = 0.01
 
 # For fitting, examples whose numbers agree to this many places are pooled into one weighted row.
 _POOLED_PLACES = 1
@@ -33,34 +34,27 @@ class Scored(NamedTuple):
     scores: DataFrame
 
 
-def chance() -> Column:
-    """The probability of the outcome, in rows that a logistic model has transformed."""
-    return vector_to_array(F.col("probability"))[1]
-
+def _fit_logistic(examples: DataFrame, outcome: str, numbers: Sequence[str]) -> PipelineModel:
+    """Fit to the `numbers` and, if the examples have them, their `levels`.
 
-def _fit_logistic(
-    examples: DataFrame, outcome: str, numbers: Sequence[str], labels: Sequence[str] = ()
-) -> PipelineModel:
-    """Fit to pooled examples, so that the iterations hardly grow with the number of customers."""
-    pooled = materialize(
-        examples.groupBy(
-            *(F.round(name, _POOLED_PLACES).alias(name) for name in numbers),
-            *labels,
-            F.col(outcome).cast("double").alias("label"),
-        ).count()
-    )
+    The examples are pooled first, so the iterations hardly grow with the number of customers.
+    """
+    keys = [F.round(name, _POOLED_PLACES).alias(name) for name in numbers]
+    keys += [F.col(outcome).cast("double").alias("label")]
     # Laplace's rule: one neutral example of each outcome keeps a short history's odds finite.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"),
         F.lit(1).alias("count"),
         *(F.lit(0.0).alias(name) for name in numbers),
     )
-    training = union_all([pooled, prior])
-
     stages, inputs = [], list(numbers)
-    if labels:
-        stages += [FeatureHasher(inputCols=labels, outputCol="hashed", numFeatures=_HASHED_LABELS)]
-        inputs += ["hashed"]
+    if "levels" in examples.columns:
+        keys += ["levels"]
+        prior = prior.withColumn("levels", F.array(F.lit("neutral")))
+        stages += [CountVectorizer(inputCol="levels", outputCol="dummies", minDF=_RAREST_LEVEL)]
+        inputs += ["dummies"]
+
+    training = union_all([materialize(examples.groupBy(*keys).count()), prior])
     regression = LogisticRegression(
         weightCol="count",
         regParam=_PRIOR_PRECISION / training.agg(F.sum("count")).first()[0],
@@ -96,7 +90,7 @@ def new_buyer_features(
         "first_month",
         "first_month_spend",
         "returned",
-        "city",
+        levels("city").alias("levels"),
         *(number.alias(name) for name, number in _first_month_numbers().items()),
     )
 
@@ -116,7 +110,7 @@ def repeat_purchase_model(
     buyers = materialize(new_buyer_features(customers, orders, horizon_months))
     cohort = F.col("first_month")
     known = buyers.where(cohort <= F.lit(month_end(learn_through, -horizon_months)))
-    model = _fit_logistic(known, "returned", list(_first_month_numbers()), ["city"])
+    model = _fit_logistic(known, "returned", list(_first_month_numbers()))
     newer = buyers.where((cohort > F.lit(learn_through)) & (cohort <= F.lit(score_through)))
     scores = model.transform(newer).select(
         "customer_id",

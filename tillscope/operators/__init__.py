@@ -1 +1,5 @@
-"""Functions from DataFrames to DataFrames. They know nothing of where the tables are stored."""
+"""Functions from DataFrames to DataFrames, whatever their source.
+
+Most only build a plan. Those that rank large groups, iterate or measure a table before joining it
+run Spark jobs when they are called, and keep what they compute in scratch space.
+"""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import month_of, months_apart
@@ -10,6 +10,9 @@ from tillscope.operators.relational import filled
 from tillscope.operators.rollups import dated_purchases
 from tillscope.operators.skew import frequent_values, merge_group
 
+# A HyperLogLog sketch of 2^14 registers takes 16 KB and has a standard error of 0.8%.
+_LOG_REGISTERS = 14
+
 # A theta sketch of 2^16 entries takes under 1 MB. It is exact up to that many customers and has a
 # standard error of 0.4% beyond.
 _LOG_ENTRIES = 16
@@ -18,30 +21,36 @@ _LOG_ENTRIES = 16
 _QUANTILE_ACCURACY = 2000
 
 
-def monthly_buyer_sketches(orders: DataFrame) -> DataFrame:
-    """Per month, the exact order count and a theta sketch of the buyers."""
+def _per_month(orders: DataFrame, sketch: Column, merged: Column) -> DataFrame:
     return (
         dated_purchases(orders)
         .groupBy(month_of("order_date").alias("month"), merge_group())
-        .agg(
-            F.count("*").alias("order_count"),
-            F.theta_sketch_agg("customer_id", _LOG_ENTRIES).alias("buyers"),
-        )
+        .agg(F.count("*").alias("order_count"), sketch.alias("buyers"))
         .groupBy("month")
-        .agg(
-            F.sum("order_count").alias("order_count"),
-            F.theta_union_agg("buyers", _LOG_ENTRIES).alias("buyers"),
-        )
+        .agg(F.sum("order_count").alias("order_count"), merged.alias("buyers"))
+    )
+
+
+def monthly_buyer_counters(orders: DataFrame) -> DataFrame:
+    """Per month, the order count and a HyperLogLog sketch of the buyers, which can be united."""
+    return _per_month(
+        orders, F.hll_sketch_agg("customer_id", _LOG_REGISTERS), F.hll_union_agg("buyers")
     )
 
 
+def monthly_buyer_sets(orders: DataFrame) -> DataFrame:
+    """Per month, the order count and a theta sketch of the buyers, which can be intersected."""
+    sketch = F.theta_sketch_agg("customer_id", _LOG_ENTRIES)
+    return _per_month(orders, sketch, F.theta_union_agg("buyers", _LOG_ENTRIES))
+
+
 def approx_active_buyers(sketches: DataFrame) -> DataFrame:
-    """Distinct buyers per month, quarter, year and overall, from `monthly_buyer_sketches`."""
+    """Distinct buyers per month, quarter, year and overall, from `monthly_buyer_counters`."""
     periods = F.array(
         *(F.struct(F.lit(unit), F.trunc("month", unit)) for unit in ("month", "quarter", "year")),
         F.struct(F.lit("all"), F.lit(None).cast("date")),
     )
-    buyers = F.theta_sketch_estimate(F.theta_union_agg("buyers", _LOG_ENTRIES))
+    buyers = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
     return (
         sketches.select(F.inline(periods).alias("period_type", "period_start"), "*")
         .groupBy("period_type", "period_start")
@@ -50,7 +59,7 @@ def approx_active_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def approx_month_overlap(sketches: DataFrame) -> DataFrame:
-    """Buyers shared by each month and each later one, from `monthly_buyer_sketches`."""
+    """Buyers shared by each month and each later one, from `monthly_buyer_sets`."""
     after = Window.orderBy("month").rowsBetween(1, Window.unboundedFollowing)
     wanted = sketches.select("month", F.collect_list("month").over(after).alias("later")).select(
         F.col("month").alias("earlier_month"), F.explode("later").alias("later_month")

@@ -1,6 +1,7 @@
 """Analyses that read the shop tables and store nothing."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,10 +102,10 @@ def order_item_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.order_item_reconciliation(shop.orders(), shop.order_items())
 
 
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ten known customers who spent the most."""
     shop = Shop(spark, data_dir)
-    return customers.top_customers(shop.orders(), shop.customers())
+    return customers.top_customers(shop.orders(), shop.customers(), n)
 
 
 def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,9 +194,11 @@ def retention_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_uplift(Shop(spark, data_dir).orders())
 
 
-def growth_lever_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_lever_comparison(
+    spark: SparkSession, data_dir: str, lift: Decimal = retention.LIFT
+) -> DataFrame:
     """What five percent more order value, retention or acquisition would add."""
-    return retention.growth_lever_comparison(Shop(spark, data_dir).orders())
+    return retention.growth_lever_comparison(Shop(spark, data_dir).orders(), lift)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,18 +273,20 @@ def second_order_survival(spark: SparkSession, data_dir: str, as_of: date = AS_O
     return sequences.second_order_survival(Shop(spark, data_dir).orders(), as_of)
 
 
-def at_risk_customers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def at_risk_customers(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, idle_days: int = win_back.IDLE_DAYS
+) -> DataFrame:
     """High-value customers who have not ordered for more than 60 days."""
-    return win_back.at_risk_customers(Shop(spark, data_dir).orders(), as_of)
+    return win_back.at_risk_customers(Shop(spark, data_dir).orders(), as_of, idle_days)
 
 
 def at_risk_backtest(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, months: int = 33
 ) -> DataFrame:
     """How many customers flagged at past month ends came back within 90 days anyway."""
-    return win_back.at_risk_backtest(
-        Shop(spark, data_dir).orders(), month_end(as_of, -2 - months), month_end(as_of, -3)
-    )
+    last_cutoff = month_end(as_of, -3)
+    first_cutoff = month_end(last_cutoff, 1 - months)
+    return win_back.at_risk_backtest(Shop(spark, data_dir).orders(), first_cutoff, last_cutoff)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

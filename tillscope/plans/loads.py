@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.money import MONEY, total
 from tillscope.operators import admission, changes, integrity
 from tillscope.operators.cohorts import monthly_load_figures
-from tillscope.operators.conform import typed_rows
+from tillscope.operators.conform import conform, typed_rows
 from tillscope.operators.customers import account_totals
 from tillscope.operators.relational import filled, union_all
 from tillscope.operators.skew import Lookup
@@ -28,6 +28,10 @@ from tillscope.streaming.change_log import record_changes
 ROLLUP = "customer_months"
 
 
+class KeyViolation(ValueError):
+    """Rows break a primary or a foreign key."""
+
+
 class Audit(NamedTuple):
     input_rows: int
     bad_rows: int
@@ -45,6 +49,12 @@ def quarantine_of(table: Table) -> str:
     return f"{table.name}_quarantine"
 
 
+def _define_tables(transaction: Transaction) -> None:
+    for table in TABLES:
+        if table.name not in transaction:
+            transaction.create(table.name, table.schema)
+
+
 def _open(
     spark: SparkSession, shop: Shop, output_dir: str | None, tables: Sequence[Table]
 ) -> Warehouse:
@@ -101,9 +111,7 @@ def replace_tables(
     """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
     with warehouse.transaction() as transaction:
-        for table in TABLES:
-            if table.name not in transaction:
-                transaction.create(table.name, table.schema)
+        _define_tables(transaction)
 
     inputs = {table: shop.stored(table).read_checked() for table in TABLES}
     audits = audit_tables(spark, inputs)
@@ -124,6 +132,23 @@ def replace_tables(
     )
 
 
+def append_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Insert any DataFrame with the table's columns, all rows or none, and return the table."""
+    with scratch_block(warehouse.spark), warehouse.transaction() as transaction:
+        _define_tables(transaction)
+        typed = materialize(typed_rows(conform(rows, table, strict=True), table))
+        parents = _parents(transaction, table, typed)
+        bad_rows = integrity.audit(typed, table, parents).first().bad_rows
+        taken = integrity.keys_in_use(typed, transaction.read(table.name), table.key).count()
+        if bad_rows or taken:
+            raise KeyViolation(
+                f"{table.name}: {bad_rows} rows have a null or repeated key or an unknown parent, "
+                f"and {taken} keys are stored already"
+            )
+        transaction.append(table.name, typed)
+    return warehouse.read(table.name)
+
+
 def admit_batches(transaction: Transaction, table: Table, incoming: DataFrame) -> DataFrame:
     """Append the batches that have no bad row, and return the verdict on every batch."""
     stored, parents = transaction.read(table.name), _parents(transaction, table, incoming)

@@ -153,20 +153,19 @@ def win_back_readout(
     return warehouse.publish("win_back_readout", readout)
 
 
-def _stored_sketches(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    months = sketches.monthly_buyer_sketches(Shop(spark, data_dir).orders())
-    return Warehouse(spark, output_dir).publish("monthly_buyer_sketches", months)
-
-
 def approx_active_buyers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store monthly buyer sketches and estimate from them the buyers of every longer period."""
-    return sketches.approx_active_buyers(_stored_sketches(spark, data_dir, output_dir))
+    months = sketches.monthly_buyer_counters(Shop(spark, data_dir).orders())
+    stored = Warehouse(spark, output_dir).publish("monthly_buyer_counters", months)
+    return sketches.approx_active_buyers(stored)
 
 
 def approx_month_overlap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store monthly buyer sketches and estimate from them the buyers that two months share."""
-    return sketches.approx_month_overlap(_stored_sketches(spark, data_dir, output_dir))
+    months = sketches.monthly_buyer_sets(Shop(spark, data_dir).orders())
+    stored = Warehouse(spark, output_dir).publish("monthly_buyer_sets", months)
+    return sketches.approx_month_overlap(stored)
