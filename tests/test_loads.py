@@ -19,6 +19,7 @@ from tests.support import (
     run_sql,
     write_shop,
 )
+from tillscope.operators import loading
 from tillscope.plans import loads, reports
 from tillscope.plans.catalog import JOBS
 from tillscope.sources.files import Location
@@ -86,17 +87,33 @@ def test_refused_rows_are_kept_as_sent_and_can_be_sent_again(spark, shop, output
     assert stored_keys(spark, output)[0] == [1, 2, 3, 4]
 
 
+def test_analyses_read_a_warehouse_like_a_data_folder(spark, shop, output):
+    loads.merge_order_changes(spark, shop, output)
+    assert rows_of(JOBS["monthly_revenue"](spark, output)) == [(date(2025, 2, 1), Decimal("6.00"))]
+
+
+def test_a_broken_csv_export_replaces_nothing(spark, shop, output, tmp_path):
+    loads.import_csv_export(spark, shop, output)
+    for table in TABLES:
+        (tmp_path / table.name).mkdir()
+        records = "not,an,order\n" if table is ORDERS else ""
+        (tmp_path / table.name / "part.csv").write_text(",".join(table.columns) + "\n" + records)
+    with pytest.raises(Exception, match="MALFORMED"):
+        loads.import_csv(spark, str(tmp_path), output)
+    assert stored_keys(spark, output) == [[1], [10], [100]]
+
+
 def test_a_plain_insert_stores_all_rows_or_none(spark, output):
     def insert(table, *rows):
         as_text = ", ".join(f"{name} string" for name in table.columns)
-        return loads.append_rows(Warehouse(spark, output), table, frame(spark, as_text, rows))
+        return loading.append_rows(Warehouse(spark, output), table, frame(spark, as_text, rows))
 
     insert(CUSTOMERS, ("1", "Ann"))
     assert rows_of(insert(ORDERS, ("10", "1", None, "2.345"))) == [
         (10, 1, None, Decimal("2.35"), None)
     ]
     for faulty in [("10",), ("11",), (None,), ("12", "2")]:
-        with pytest.raises(loads.KeyViolation):
+        with pytest.raises(loading.KeyViolation):
             insert(ORDERS, ("11",), faulty)
     with pytest.raises(Exception, match="misfit order_date"):
         insert(ORDERS, ("11", "1", "never"))

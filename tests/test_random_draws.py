@@ -63,6 +63,12 @@ def test_only_the_seed_decides_the_lines(spark):
     assert lines(orders.coalesce(1), 42) == lines(orders.repartition(7), 42) != lines(orders, 43)
 
 
+def test_the_seed_can_choose_the_number_of_lines(spark):
+    orders = spark.range(4).toDF("order_id")
+    sizes = {generators.generate_order_items(orders, None, seed).count() for seed in range(6)}
+    assert sizes == {4, 8, 12}
+
+
 def test_line_ids_are_unique_for_any_order_ids(spark, as_if_large):
     orders = frame(spark, "order_id long", [(-(2**63),), (-1,), (0,), (2**62,), (2**63 - 1,)])
     lines = generators.generate_order_items(orders).collect()

@@ -8,9 +8,11 @@ from datetime import date
 from decimal import Decimal
 
 from tillscope.plans.catalog import JOBS, Job
+from tillscope.plans.loads import import_csv
 from tillscope.plans.stand_ins import create_demo_shop
 from tillscope.session import start_session
 
+_COMMANDS = {"create_demo_shop": create_demo_shop, "import_csv": import_csv, **JOBS}
 _READERS = {str: str, int: int, Decimal: Decimal, date: date.fromisoformat}
 
 
@@ -32,7 +34,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillscope")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {"create_demo_shop": create_demo_shop, **JOBS}.items():
+    for name, job in _COMMANDS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

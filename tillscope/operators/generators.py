@@ -3,7 +3,9 @@
 Every value is a function of the seed and the row's id, so one seed always gives the same rows.
 """
 
+import random
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +26,10 @@ CITIES = ("Delhi", "Mumbai", "Bangalore", "Pune", "Hyderabad")
 PAYMENT_METHODS = {"UPI": 45, "Card": 44, "Wallet": 10.45, "COD": 0.55}
 CATEGORIES = {"Electronics": 40, "Fashion": 42, "Home": 15.3, "Beauty": 2.565, "Sports": 0.135}
 QUANTITIES = {1: 25, 2: 50, 3: 25}
+LINES_PER_ORDER = {1: 25, 2: 50, 3: 25}
 ORDER_AMOUNTS = (700, 5700)
 PRICES = (300, 3300)
 
-# With fewer, no customer would be a power user.
-FEWEST_CUSTOMERS = 5
-
 _ROWS_PER_TASK = 5_000_000
 _LARGEST_ID = 2**63 - 1
 
@@ -55,18 +55,19 @@ def generate_orders(
     spark: SparkSession,
     count: int,
     customer_count: int,
+    power_fraction: Fraction = Fraction(1, 5),
     power_share: float = 0.6,
     days: int = 180,
     seed: int = SEED,
 ) -> DataFrame:
-    """Orders 1 to `count`, of which the first fifth of the customers place `power_share`."""
-    if customer_count < FEWEST_CUSTOMERS:
-        raise ValueError(f"orders need at least {FEWEST_CUSTOMERS} customers")
+    """Orders 1 to `count`, `power_share` of them by the first `power_fraction` of customers."""
+    power_users = int(customer_count * power_fraction)
+    if not 0 < power_users < customer_count:
+        raise ValueError("there must be both power users and other customers")
 
     def draw(name: str) -> Column:
         return uniform(seed, name, "order_id")
 
-    power_users = customer_count // 5
     power_user = integer_between(draw("customer"), 1, power_users)
     other_user = integer_between(draw("customer"), power_users + 1, customer_count)
     day = integer_between(draw("day"), 0, days).cast("int")
@@ -94,10 +95,15 @@ def _with_slots(order_ids: DataFrame, lines_per_order: int) -> DataFrame:
 
 
 def generate_order_items(
-    orders: DataFrame, lines_per_order: int = 2, seed: int = SEED
+    orders: DataFrame, lines_per_order: int | None = 2, seed: int = SEED
 ) -> DataFrame:
-    """One to three lines for every order, drawn independently of the order's amount."""
-    if lines_per_order not in (1, 2, 3):
+    """The same number of lines for every order, drawn independently of the order's amount.
+
+    Without `lines_per_order`, the seed decides that number too.
+    """
+    if lines_per_order is None:
+        (lines_per_order,) = random.Random(seed).choices(*zip(*LINES_PER_ORDER.items()))
+    if lines_per_order not in LINES_PER_ORDER:
         raise ValueError("lines_per_order must be 1, 2 or 3")
 
     def draw(name: str) -> Column:

@@ -36,7 +36,7 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
 
     def violations(table: Table) -> DataFrame:
-        stored, incoming = shop.stored(table).read(), shop.incoming(table).read()
+        stored, incoming = shop.read(table), shop.incoming(table).read()
         keys = integrity.primary_key_violations(stored, incoming, table.key)
         return keys.select(F.lit(table.name).alias("table_name"), "*")
 
@@ -49,14 +49,12 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def orphans(table: Table) -> DataFrame:
         key = table.parent.key
-        parents = [shop.stored(table.parent).read(), shop.incoming(table.parent).read()]
+        parents = [shop.read(table.parent), shop.incoming(table.parent).read()]
+        incoming = shop.incoming(table)
+        sources = {shop.stored(table).name: shop.read(table), incoming.name: incoming.read()}
         children = union_all(
-            source.read().select(
-                F.lit(source.name).alias("source_table"),
-                F.col(source.schema.names[0]).alias("row_id"),
-                key,
-            )
-            for source in (shop.stored(table), shop.incoming(table))
+            rows.select(F.lit(name).alias("source_table"), rows[0].alias("row_id"), key)
+            for name, rows in sources.items()
         )
         found = integrity.foreign_key_violations(children, parents, key, "row_id")
         return found.withColumnRenamed(key, "missing_id")
@@ -74,6 +72,6 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     labels = {CUSTOMERS: "city", ORDERS: "payment_method", ORDER_ITEMS: "product_category"}
     return union_all(
-        hygiene.spelling_variants(shop.stored(table).read(), column)
+        hygiene.spelling_variants(shop.read(table), column)
         for table, column in labels.items()
     )

@@ -4,19 +4,16 @@ Where the warehouse does not have a table yet, it starts as a copy of the shop's
 the shop's files instead of duplicating them, and never changes them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import MONEY, total
-from tillscope.operators import admission, changes, integrity
+from tillscope.operators import changes, loading
 from tillscope.operators.cohorts import monthly_load_figures
-from tillscope.operators.conform import conform, typed_rows
 from tillscope.operators.customers import account_totals
-from tillscope.operators.relational import filled, union_all
-from tillscope.operators.skew import Lookup
+from tillscope.operators.relational import union_all
 from tillscope.session import side_by_side
 from tillscope.sources.csv_export import read_csv, write_csv
 from tillscope.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Table
@@ -28,33 +25,6 @@ from tillscope.streaming.change_log import record_changes
 ROLLUP = "customer_months"
 
 
-class KeyViolation(ValueError):
-    """Rows break a primary or a foreign key."""
-
-
-class Audit(NamedTuple):
-    input_rows: int
-    bad_rows: int
-
-
-class Admitted(NamedTuple):
-    """The rows that a load added to a table, and the `status` of every row that it was given."""
-
-    loaded: DataFrame
-    statuses: DataFrame
-
-
-def quarantine_of(table: Table) -> str:
-    """The table of refused rows: as they were sent, with their `status`."""
-    return f"{table.name}_quarantine"
-
-
-def _define_tables(transaction: Transaction) -> None:
-    for table in TABLES:
-        if table.name not in transaction:
-            transaction.create(table.name, table.schema)
-
-
 def _open(
     spark: SparkSession, shop: Shop, output_dir: str | None, tables: Sequence[Table]
 ) -> Warehouse:
@@ -78,29 +48,6 @@ def _once(
     return warehouse.read(log).where(F.col("delivery") == delivery).drop("delivery")
 
 
-def _parents(transaction: Transaction, table: Table, incoming: DataFrame) -> list[DataFrame]:
-    if table.parent is None:
-        return []
-    return [integrity.keys_in_use(incoming, transaction.read(table.parent.name), table.parent.key)]
-
-
-def audit_tables(spark: SparkSession, inputs: Mapping[Table, DataFrame]) -> dict[Table, Audit]:
-    """Check whole tables for keys, parents and lengths, each against its parent among them."""
-
-    def audit(table: Table) -> Audit:
-        parents = [inputs[table.parent]] if table.parent else []
-        return Audit(*integrity.audit(inputs[table], table, parents).first())
-
-    return dict(zip(inputs, side_by_side(spark, audit, inputs)))
-
-
-def _store_tables(warehouse: Warehouse, inputs: Mapping[Table, DataFrame]) -> None:
-    with warehouse.transaction() as transaction:
-        side_by_side(
-            warehouse.spark, lambda table: transaction.replace(table.name, inputs[table]), inputs
-        )
-
-
 def replace_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
@@ -111,13 +58,13 @@ def replace_tables(
     """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
     with warehouse.transaction() as transaction:
-        _define_tables(transaction)
+        loading.define_tables(transaction)
 
     inputs = {table: shop.stored(table).read_checked() for table in TABLES}
-    audits = audit_tables(spark, inputs)
+    audits = loading.audit_tables(spark, inputs)
     if not any(audit.bad_rows for audit in audits.values()):
         for _ in range(loads):
-            _store_tables(warehouse, inputs)
+            loading.store_tables(warehouse, inputs)
 
     amounts = {ORDERS: total("order_amount"), ORDER_ITEMS: total("price")}
     return union_all(
@@ -132,42 +79,13 @@ def replace_tables(
     )
 
 
-def append_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Insert any DataFrame with the table's columns, all rows or none, and return the table."""
-    with scratch_block(warehouse.spark), warehouse.transaction() as transaction:
-        _define_tables(transaction)
-        typed = materialize(typed_rows(conform(rows, table, strict=True), table))
-        parents = _parents(transaction, table, typed)
-        bad_rows = integrity.audit(typed, table, parents).first().bad_rows
-        taken = integrity.keys_in_use(typed, transaction.read(table.name), table.key).count()
-        if bad_rows or taken:
-            raise KeyViolation(
-                f"{table.name}: {bad_rows} rows have a null or repeated key or an unknown parent, "
-                f"and {taken} keys are stored already"
-            )
-        transaction.append(table.name, typed)
-    return warehouse.read(table.name)
-
-
-def admit_batches(transaction: Transaction, table: Table, incoming: DataFrame) -> DataFrame:
-    """Append the batches that have no bad row, and return the verdict on every batch."""
-    stored, parents = transaction.read(table.name), _parents(transaction, table, incoming)
-    verdicts = Lookup(admission.batch_verdicts(incoming, table, stored, parents))
-    accepted = verdicts.join(incoming, ["batch_id"], "arrival_id").where("accepted")
-    transaction.append(table.name, typed_rows(accepted, table))
-    stored_rows = F.when(F.col("accepted"), F.col("row_count")).otherwise(0)
-    return verdicts.table.select(
-        F.lit(table.name).alias("table_name"), "*", stored_rows.alias("stored_rows")
-    )
-
-
 def append_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert incoming batches, parents first, refusing whole any batch that has a bad row."""
     shop = Shop(spark, data_dir)
 
     def load(transaction: Transaction) -> DataFrame:
         return union_all(
-            admit_batches(transaction, table, shop.incoming(table).read_checked())
+            loading.admit_batches(transaction, table, shop.incoming(table).read_checked())
             for table in TABLES
         )
 
@@ -175,27 +93,6 @@ def append_batches(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _once(_open(spark, shop, output_dir, TABLES), "batch_log", delivery, load)
 
 
-def admit_rows(transaction: Transaction, table: Table, incoming: DataFrame) -> Admitted:
-    """Append the sound, new rows to the table and all others to its quarantine."""
-    stored, parents = transaction.read(table.name), _parents(transaction, table, incoming)
-    checked = materialize(admission.row_statuses(incoming, table, stored, parents))
-    is_loaded = F.col("status") == admission.LOADED
-    writes = {
-        table.name: typed_rows(checked.where(is_loaded), table),
-        quarantine_of(table): checked.where(~is_loaded),
-    }
-    loaded, _ = side_by_side(
-        transaction.spark, lambda name: transaction.append(name, writes[name]), writes
-    )
-    statuses = checked.select(
-        F.lit(table.name).alias("table_name"),
-        "arrival_id",
-        F.col(table.key).alias("row_key"),
-        "status",
-    )
-    return Admitted(loaded, statuses)
-
-
 def load_with_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -204,7 +101,7 @@ def load_with_quarantine(
 
     def load(transaction: Transaction) -> DataFrame:
         return union_all(
-            admit_rows(transaction, table, shop.incoming(table).read_checked()).statuses
+            loading.admit_rows(transaction, table, shop.incoming(table).read_checked()).statuses
             for table in TABLES
         )
 
@@ -217,8 +114,8 @@ def load_and_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     shop, tables = Shop(spark, data_dir), (CUSTOMERS, ORDERS)
 
     def load(transaction: Transaction) -> DataFrame:
-        admit_rows(transaction, CUSTOMERS, shop.incoming(CUSTOMERS).read_checked())
-        orders = admit_rows(transaction, ORDERS, shop.incoming(ORDERS).read_checked())
+        loading.admit_rows(transaction, CUSTOMERS, shop.incoming(CUSTOMERS).read_checked())
+        orders = loading.admit_rows(transaction, ORDERS, shop.incoming(ORDERS).read_checked())
         return monthly_load_figures(transaction.read(ORDERS.name), orders.loaded)
 
     delivery = fingerprint(*map(shop.incoming, tables))
@@ -233,13 +130,7 @@ def upsert_customers(
     warehouse = _open(spark, shop, output_dir, [CUSTOMERS])
 
     def load(transaction: Transaction) -> DataFrame:
-        incoming, stored = shop.incoming(CUSTOMERS).read_checked(), transaction.read(CUSTOMERS.name)
-        screened = incoming.withColumn("status", admission.own_fault(incoming, CUSTOMERS))
-        transaction.append(quarantine_of(CUSTOMERS), filled(screened, "status"))
-        changed = materialize(admission.upserts(incoming, CUSTOMERS, stored))
-        merged = stored.join(changed, key, "left_anti").unionByName(changed.drop("outcome"))
-        transaction.replace(CUSTOMERS.name, merged)
-        return changed.select(key, "outcome")
+        return loading.upsert_rows(transaction, CUSTOMERS, shop.incoming(CUSTOMERS).read_checked())
 
     outcomes = _once(warehouse, "upsert_log", fingerprint(shop.incoming(CUSTOMERS)), load)
     accounts = warehouse.read(CUSTOMERS.name)
@@ -249,7 +140,10 @@ def upsert_customers(
 def merge_order_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the change log's inserts, corrections and cancellations to the stored orders."""
+    """Apply the change log's inserts, corrections and cancellations to the stored orders.
+
+    Successive logs must be merged oldest first, because the orders do not record their last change.
+    """
     shop = Shop(spark, data_dir)
     warehouse = _open(spark, shop, output_dir, [ORDERS])
     log = shop.change_log().read_checked()
@@ -279,24 +173,26 @@ def refresh_customer_months(
     return _once(warehouse, "restatement_log", fingerprint(shop.change_log()), load)
 
 
-def import_csv(warehouse: Warehouse, export_dir: str) -> None:
-    """Replace the three stored tables by the CSV folders of the same names, or none of them."""
-    folders = {table: f"{export_dir}/{table.name}" for table in TABLES}
-    _store_tables(
-        warehouse, {table: read_csv(warehouse.spark, folders[table], table) for table in TABLES}
-    )
+def import_csv(spark: SparkSession, export_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the stored tables by a database's CSV export, and return totals per account.
+
+    The export has the folders `customers`, `orders` and `order_items`. One malformed record leaves
+    all three tables as they were. Keys are taken on trust.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    inputs = {table: read_csv(spark, f"{export_dir}/{table.name}", table) for table in TABLES}
+    loading.store_tables(warehouse, inputs)
+    return account_totals(*(warehouse.read(table.name) for table in TABLES))
 
 
 def import_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Move the shop tables into the warehouse by way of CSV and return totals per account."""
-    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    export_dir = scratch_path(spark, "csv")
+    shop, export_dir = Shop(spark, data_dir), scratch_path(spark, "csv")
 
     def export(table: Table) -> None:
-        write_csv(shop.stored(table).read(), f"{export_dir}/{table.name}")
+        write_csv(shop.read(table), f"{export_dir}/{table.name}")
 
     side_by_side(spark, export, TABLES)
-    import_csv(warehouse, export_dir)
-    return account_totals(*(warehouse.read(table.name) for table in TABLES))
+    return import_csv(spark, export_dir, output_dir)

@@ -24,7 +24,8 @@ def generate_orders(
 ) -> DataFrame:
     """Store as many stand-in orders as the shop has real ones, skewed towards power users."""
     shop = Shop(spark, data_dir)
-    customers = max(shop.customers().count(), generators.FEWEST_CUSTOMERS)
+    # With fewer than five customers, none would be a power user.
+    customers = max(shop.customers().count(), 5)
     rows = generators.generate_orders(spark, shop.orders().count(), customers, seed=seed)
     return Warehouse(spark, output_dir).publish("stand_in_orders", rows)
 

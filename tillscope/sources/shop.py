@@ -13,6 +13,7 @@ from tillscope.sources.schemas import (
     SchemaMismatch,
     Table,
 )
+from tillscope.sources.warehouse import Warehouse
 
 # A long backlog is worked off in micro-batches of at most this size.
 BATCH_BYTES = 256 * 2**30
@@ -52,11 +53,15 @@ class Source:
 
 
 class Shop:
-    """A folder with the stored tables, the deliveries that wait to be loaded and the change log."""
+    """A folder with the stored tables, the deliveries that wait to be loaded and the change log.
+
+    The folder may also be a warehouse, whose tables are then read as they were on opening it.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._folder = str(data_dir).rstrip("/")
+        self._warehouse = Warehouse(spark, self._folder)
 
     def stored(self, table: Table) -> Source:
         return Source(self._spark, self._folder, f"shop_{table.name}", table.schema)
@@ -67,19 +72,24 @@ class Shop:
     def change_log(self) -> Source:
         return Source(self._spark, self._folder, "order_changes", ORDER_CHANGES)
 
+    def read(self, table: Table) -> DataFrame:
+        if table.name in self._warehouse:
+            return self._warehouse.read(table.name)
+        return self.stored(table).read()
+
     def customers(self) -> DataFrame:
-        return self.stored(CUSTOMERS).read()
+        return self.read(CUSTOMERS)
 
     def orders(self) -> DataFrame:
-        return self.stored(ORDERS).read()
+        return self.read(ORDERS)
 
     def order_items(self) -> DataFrame:
-        return self.stored(ORDER_ITEMS).read()
+        return self.read(ORDER_ITEMS)
 
     def create_views(self) -> None:
         """Make `customers`, `orders` and `order_items` available to `spark.sql`."""
         for table in TABLES:
-            self.stored(table).read().createOrReplaceTempView(table.name)
+            self.read(table).createOrReplaceTempView(table.name)
 
 
 def fingerprint(*sources: Source) -> str:
