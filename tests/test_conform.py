@@ -13,6 +13,7 @@ from tillscope.functions.parsing import parse
 from tillscope.operators.conform import conform
 from tillscope.plans.checks import conform_orders
 from tillscope.sources.schemas import ORDER_ITEMS, ORDERS, SchemaMismatch
+from tillscope.sources.shop import Shop
 
 DATES = {
     " 2024-02-29  ": date(2024, 2, 29),
@@ -81,3 +82,11 @@ def test_a_file_with_a_missing_column_fails(spark, tmp_path):
     pq.write_table(pa.table({"arrival_id": [1]}), tmp_path / "incoming_orders.parquet")
     with pytest.raises(SchemaMismatch, match="batch_id:bigint is missing"):
         conform_orders(spark, str(tmp_path))
+
+
+def test_narrower_ids_and_zoned_timestamps_are_readable(spark, delivery, tmp_path):
+    delivery.withColumns(
+        {"order_id": delivery.order_id.cast("int"), "received_at": delivery[2].cast("timestamp")}
+    ).write.parquet(str(tmp_path / "incoming_orders.parquet"))
+    rows = Shop(spark, tmp_path).incoming(ORDERS).read_checked().collect()
+    assert sorted(row.order_id for row in rows if row.received_at) == [10, 11]

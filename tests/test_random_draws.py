@@ -4,9 +4,12 @@ import math
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from tests.support import SQL, frame, in_order, rows_of, run_sql
 from tillscope.operators import generators, win_back
 from tillscope.plans import AS_OF, reports, stand_ins
+from tillscope.sources.warehouse import Warehouse
 
 ROWS = 200_000
 
@@ -81,17 +84,30 @@ def test_stand_ins_are_as_large_as_the_shop(spark, small_shop):
     assert stand_ins.generate_order_items(spark, small_shop).count() == 2 * order_count
 
 
-def test_a_tenth_of_each_city_is_held_back(spark, as_if_large, medium_shop):
-    rows = reports.win_back_holdout(spark, medium_shop).collect()
+@pytest.mark.parametrize("shop", ["awkward_shop", "medium_shop"])
+def test_a_tenth_of_each_city_is_held_back(spark, as_if_large, request, shop):
+    folder = request.getfixturevalue(shop)
+    rows = reports.win_back_holdout(spark, folder).collect()
     at_risk = SQL["at_risk_customers"]
     audience = f"SELECT customer_id, city FROM ({at_risk}) NATURAL JOIN shop_customers"
-    assert in_order(row[:2] for row in rows) == in_order(rows_of(run_sql(medium_shop, audience)))
+    assert in_order(row[:2] for row in rows) == in_order(rows_of(run_sql(folder, audience)))
     sizes = Counter(row.city for row in rows)
     controls = Counter(row.city for row in rows if row.is_control)
     assert all(row.city_size == sizes[row.city] for row in rows)
     assert all(abs(controls[city] - size / 10) < 1 for city, size in sizes.items())
 
 
+def test_the_readout_follows_the_stored_groups(spark, awkward_shop, tmp_path):
+    groups = spark.range(60).selectExpr("id AS customer_id", "id < 20 AS is_control")
+    Warehouse(spark, str(tmp_path)).publish("win_back_holdout", groups)
+    readout = reports.win_back_readout(spark, awkward_shop, str(tmp_path), date(2025, 8, 2)).first()
+    spend = f"""SELECT sum(order_amount) FILTER (customer_id BETWEEN 20 AND 59) / 40
+            - sum(order_amount) FILTER (customer_id BETWEEN 0 AND 19) / 20
+        FROM ({SQL["merge_order_changes"]}) WHERE order_date - DATE '2025-08-02' BETWEEN 1 AND 90"""
+    assert (readout.contacted_customers, readout.control_customers) == (40, 20)
+    assert [(pytest.approx(readout.gain_per_customer),)] == rows_of(run_sql(awkward_shop, spend))
+
+
 def test_everyone_has_the_same_chance_even_in_tiny_cities(spark):
     customers = spark.range(30_000).selectExpr("id AS customer_id", "string(id div 3) AS city")
     orders = spark.range(30_001).selectExpr(

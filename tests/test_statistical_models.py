@@ -24,9 +24,12 @@ def histories(folder):
     return own
 
 
-@pytest.mark.parametrize("shop", ["awkward_shop", "small_shop"])
-def test_frequent_sets_equal_counting_by_hand(spark, request, shop):
-    folder = request.getfixturevalue(shop)
+@pytest.fixture(params=["awkward_shop", "medium_shop"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_frequent_sets_equal_counting_by_hand(spark, folder):
     holders = defaultdict(set)
     for _, order, category, _, _ in read_shop(folder)["shop_order_items"]:
         if order is not None and category is not None:
@@ -69,13 +72,13 @@ def test_state_values_solve_their_equations(spark, awkward_shop):
         assert row.state_value == pytest.approx(np.mean(gains) if gains else 0)
 
 
-def test_the_bootstrap_agrees_with_the_textbook_error(spark, medium_shop):
-    orders = Shop(spark, medium_shop).orders()
+def test_the_bootstrap_agrees_with_the_textbook_error(spark, folder):
+    orders = Shop(spark, folder).orders()
     result = bootstrap.retention_uplift_interval(orders).first()
-    profiles = rows_of(run_sql(medium_shop, SQL["customer_profile"]))
+    profiles = rows_of(run_sql(folder, SQL["customer_profile"]))
     revenues = [float(row[2]) for row in profiles if row[1] > 1 and row[2] is not None]
     error = 0.05 * len(profiles) * np.std(revenues) / math.sqrt(len(revenues))
-    assert result.revenue_uplift == rows_of(run_sql(medium_shop, SQL["retention_uplift"]))[0][-1]
+    assert result.revenue_uplift == rows_of(run_sql(folder, SQL["retention_uplift"]))[0][-1]
     assert result.standard_error == pytest.approx(error, rel=0.1)
     assert result.lower_bound < result.revenue_uplift < result.upper_bound
     assert 2.5 < (result.upper_bound - result.lower_bound) / result.standard_error < 5
@@ -83,9 +86,9 @@ def test_the_bootstrap_agrees_with_the_textbook_error(spark, medium_shop):
     assert again[1:] == pytest.approx(result[1:])
 
 
-def test_segments_are_tight_and_numbered_by_revenue(spark, medium_shop):
-    rows = predictions.customer_segments(spark, medium_shop).toPandas()
-    facts = rows_of(run_sql(medium_shop, SQL["rfm_scores"]).select(range(4)))
+def test_segments_are_tight_and_numbered_by_revenue(spark, folder):
+    rows = predictions.customer_segments(spark, folder).toPandas()
+    facts = rows_of(run_sql(folder, SQL["rfm_scores"]).select(range(4)))
     assert in_order(map(tuple, rows.values[:, :4])) == in_order(facts)
     revenue, segment = rows.revenue.astype(float).to_numpy(), rows.segment.to_numpy() - 1
     points = np.log([1 + rows.recency_days, rows.order_count, 1 + revenue.clip(0)]).T
@@ -130,10 +133,10 @@ def log_likelihood(rhythms, r, alpha, a, b):
     return result
 
 
-def test_the_purchase_model_is_at_its_maximum(spark, medium_shop):
-    result = predictions.still_active_probability(spark, medium_shop)
+def test_the_purchase_model_is_at_its_maximum(spark, folder):
+    result = predictions.still_active_probability(spark, folder)
     rhythms = {}
-    for customer, orders in histories(medium_shop).items():
+    for customer, orders in histories(folder).items():
         days = sorted({day for day, _ in orders})
         rhythms[customer] = (len(days) - 1, (days[-1] - days[0]).days, (AS_OF - days[0]).days)
     rows = rows_of(result)
@@ -191,3 +194,18 @@ def test_a_planted_effect_is_recovered_despite_confounding(spark):
     assert revenue.raw_difference > 700
     assert 185 < revenue.lower_bound < 200 < revenue.upper_bound < 215
     assert effects["returned"].causal_effect == pytest.approx(0, abs=1e-9)
+
+
+def test_the_raw_difference_covers_every_complete_cohort(spark, awkward_shop):
+    later = {True: [], False: []}
+    for orders in histories(awkward_shop).values():
+        first = min(day for day, _ in orders)
+        ages = [((day.year - first.year) * 12 + day.month - first.month, a) for day, a in orders]
+        if first.year < AS_OF.year:
+            is_high = sum(amount for age, amount in ages if age == 0) > 3000
+            later[is_high].append(float(sum(amount for age, amount in ages if 1 <= age <= 12)))
+    result = predictions.first_spend_causal_effect(spark, awkward_shop)
+    row = result.where("outcome = 'later_revenue'").first()
+    assert (row.high_spenders, row.other_customers) == (len(later[True]), len(later[False]))
+    assert row.raw_difference == pytest.approx(np.mean(later[True]) - np.mean(later[False]))
+    assert row.lower_bound < row.causal_effect < row.upper_bound

@@ -151,13 +151,20 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
         query.stop()
 
 
-def test_a_checkpoint_that_lags_its_warehouse_is_an_error(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    with warehouse.transaction() as transaction:
-        transaction.set_mark(f"{CustomerProfiles.name}:next_batch", 5)
+@pytest.mark.parametrize(
+    "mark, value, complaint",
+    [("next_batch", 5, "checkpoint is at batch 1"), ("query", "other", "another checkpoint")],
+)
+def test_a_checkpoint_must_match_its_warehouse(spark, tmp_path, mark, value, complaint):
+    warehouse, view = Warehouse(spark, str(tmp_path / "warehouse")), CustomerProfiles()
     deliver(tmp_path, "shop_orders", [(1, 1)])
-    with pytest.raises(StreamingQueryException, match="checkpoint is at batch 0"):
-        CustomerProfiles().catch_up(orders(Shop(spark, tmp_path)), warehouse)
+    view.catch_up(orders(Shop(spark, tmp_path)), warehouse)
+    assert warehouse.mark(f"{view.name}:{mark}")
+    with warehouse.transaction() as transaction:
+        transaction.set_mark(f"{view.name}:{mark}", value)
+    deliver(tmp_path, "shop_orders", [(2, 1)])
+    with pytest.raises(StreamingQueryException, match=complaint):
+        view.catch_up(orders(Shop(spark, tmp_path)), warehouse)
 
 
 def test_compaction_spares_a_large_old_folder(spark, tmp_path, monkeypatch):

@@ -70,6 +70,7 @@ def lifecycle_state_value(orders: DataFrame, as_of: date, discount: float = 0.95
     moves = materialize(state_moves(orders, as_of))
     size = LAST_STAGE * (LAST_IDLE + 1)
     counts, earnings = np.zeros((size, size)), np.zeros(size)
+    # A few rows per state.
     for move in filled(moves, "next_state").collect():
         counts[move.state, move.next_state] = move.customers
         earnings[move.state] += float(move.earnings)

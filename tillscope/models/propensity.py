@@ -124,6 +124,7 @@ def repeat_purchase_model(
 
 def _habit_numbers() -> Mapping[str, Column]:
     recency, orders = F.col("recency_days"), F.col("order_count")
+    # The mean gap between orders, with one assumed gap of 60 days so that everyone has one.
     usual_gap = (F.col("tenure_days") - recency + 60) / orders
     return {
         "log_recency": _log(recency),

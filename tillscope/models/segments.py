@@ -15,6 +15,7 @@ from tillscope.sources.scratch import materialize
 # sought. The grid is refined if that leaves too few cells to place the centres well.
 _CELL_WIDTH = 1 / 32
 _FEWEST_CELLS = 500
+_MOST_GRIDS = 12
 
 
 def _standard_scores(buyers: DataFrame) -> list[Column]:
@@ -35,7 +36,7 @@ def _pool(buyers: DataFrame, point: list[Column]) -> DataFrame:
     """The mean point and number of customers of each cell of the coarsest grid that will do."""
     mean_point = F.array(*(F.round(F.avg(axis), 12) for axis in point))
     width = _CELL_WIDTH
-    while True:
+    for _ in range(_MOST_GRIDS):
         cell = F.xxhash64(*(F.floor(axis / width) for axis in point))
         cells = materialize(
             buyers.groupBy(cell.alias("cell"))
@@ -48,8 +49,9 @@ def _pool(buyers: DataFrame, point: list[Column]) -> DataFrame:
         )
         count, extent = cells.agg(F.count("*"), F.max("extent")).first()
         if count >= _FEWEST_CELLS or not extent:
-            return cells
+            break
         width = extent / 8
+    return cells
 
 
 def _centres(buyers: DataFrame, point: list[Column], k: int, seed: int) -> list[list[float]]:

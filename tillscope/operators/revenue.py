@@ -1,4 +1,7 @@
-"""How much the shop earns: in all, by month and by city."""
+"""How much the shop earns: in all, by month and by city.
+
+The windows without a partition run after the aggregate, over one row per month.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

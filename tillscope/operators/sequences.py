@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.money import MONEY, mean, or_zero, percent, total
 from tillscope.operators.ordering import SLICE, cut_into_slices, one_task_per_slice
-from tillscope.operators.relational import union_all
-from tillscope.operators.rollups import dated_purchases, purchases
+from tillscope.operators.relational import overall, union_all
+from tillscope.operators.rollups import dated_purchases, purchases, roll_up
+from tillscope.session import shuffle_partitions
+
+
+def _busy_customers(orders: DataFrame) -> list[int]:
+    """The customers whose orders would fill over a quarter of a task: four per task at most."""
+    counts = roll_up(orders, "customer_id").select("customer_id", "order_count")
+    everyone = overall(counts, orders=F.sum("order_count"))
+    per_task = everyone.orders / shuffle_partitions(orders.sparkSession)
+    return [row.customer_id for row in counts.where(F.col("order_count") > per_task / 4).collect()]
 
 
 def _earlier_days(sliced: DataFrame) -> DataFrame:
@@ -33,12 +42,19 @@ def _earlier_days(sliced: DataFrame) -> DataFrame:
 def order_sequence(orders: DataFrame, lookback_days: int = 60) -> DataFrame:
     """Every order with its number, the gap before it, the spend so far and recent orders.
 
-    One account may hold a large part of all orders, so histories are cut into slices of even
-    size. Each slice is given daily totals of what came before it, which makes its windows exact.
+    One account may hold a large part of all orders. Such histories are cut into slices of even
+    size, and each slice is given daily totals of what came before it, which makes its windows
+    exact. All other histories stay whole and are shuffled once.
     """
     keys = ["customer_id", "order_date", "order_id"]
-    sliced = cut_into_slices(purchases(orders).select(*keys, "order_amount"), keys)
-    rows = union_all([sliced.withColumn("orders", F.lit(1)), _earlier_days(sliced)])
+    known = purchases(orders).select(*keys, "order_amount")
+    busy = _busy_customers(known)
+    known, is_busy = known.withColumn("orders", F.lit(1)), F.col("customer_id").isin(busy)
+    any_slice = F.pmod(F.hash("customer_id"), F.lit(shuffle_partitions(orders.sparkSession)))
+    rows = known.where(~is_busy).withColumn(SLICE, any_slice)
+    if busy:
+        sliced = cut_into_slices(known.where(is_busy), keys)
+        rows = union_all([rows, sliced, _earlier_days(sliced)])
     rows = one_task_per_slice(rows).withColumn("day", F.unix_date("order_date"))
 
     history = Window.partitionBy(SLICE, "customer_id")
@@ -101,6 +117,7 @@ def second_order_survival(orders: DataFrame, as_of: date) -> DataFrame:
     durations = customers.groupBy(duration.alias("duration_days")).agg(
         F.count("*").alias("customers"), F.count("second_day").alias("returned_customers")
     )
+    # From here on there is one row per number of days.
     waiting = F.sum("customers").over(Window.orderBy(F.desc("duration_days")))
     stays = 1 - F.col("returned_customers") / F.col("still_waiting")
     return (

@@ -13,17 +13,21 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. The library itself works on any classic session."""
     defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
     builder = SparkSession.builder.appName("tillscope")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -60,5 +60,6 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    # Dictionaries would slow the write and make the files understate the size in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZType, TimestampType
 
 from tillscope.sources.schemas import (
     CUSTOMERS,
@@ -18,6 +18,8 @@ from tillscope.sources.warehouse import Warehouse
 # A long backlog is worked off in micro-batches of at most this size.
 BATCH_BYTES = 256 * 2**30
 
+_ALSO_READABLE_AS = {IntegerType(): LongType(), TimestampType(): TimestampNTZType()}
+
 
 class Source:
     """One Parquet file, or a folder of them, and the schema that it is declared to have."""
@@ -38,8 +40,7 @@ class Source:
         found = {f.name: f.dataType for f in self.spark.read.parquet(self.path).schema}
         for field in self.schema:
             actual = found.get(field.name)
-            widened = (actual, field.dataType) == (IntegerType(), LongType())
-            if actual != field.dataType and not widened:
+            if field.dataType not in (actual, _ALSO_READABLE_AS.get(actual)):
                 problem = "is missing" if actual is None else f"is {actual.simpleString()}"
                 raise SchemaMismatch(f"{self.path}: {field.simpleString()} {problem}")
         return self.read()

@@ -100,12 +100,16 @@ class LiveView(ABC):
         return self.read(warehouse)
 
     def _commit(self, batch: DataFrame, number: int, warehouse: Warehouse) -> None:
-        progress = f"{self.name}:next_batch"
-        expected = warehouse.mark(progress) or 0
+        # Batch numbers only mean something within one checkpoint, which the query id stands for.
+        query = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        expected = warehouse.mark(f"{self.name}:next_batch") or 0
+        if expected and warehouse.mark(f"{self.name}:query") != query:
+            raise RuntimeError(f"{self.name}: the tables were built from another checkpoint")
         if number == expected:
             with scratch_block(warehouse.spark), warehouse.transaction() as transaction:
                 self.update(batch, transaction)
-                transaction.set_mark(progress, number + 1)
+                transaction.set_mark(f"{self.name}:query", query)
+                transaction.set_mark(f"{self.name}:next_batch", number + 1)
         elif number == expected - 1:
             # Stateful steps save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
