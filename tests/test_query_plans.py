@@ -49,7 +49,6 @@ def scans(plan):
         ("at_risk_customers", "customer_id order_date order_amount", 1),
         ("cohort_matrix", "customer_id order_date order_amount", 2),
         ("value_by_first_spend", "customer_id order_date order_amount", 2),
-        ("retention_uplift_interval", "customer_id order_amount", 2),
     ],
 )
 def test_one_narrow_scan(spark, as_if_large, small_shop, name, columns, shuffles_by_customer):
@@ -62,6 +61,17 @@ def test_one_narrow_scan(spark, as_if_large, small_shop, name, columns, shuffles
     assert not re.search("Cartesian|NestedLoop|Python", text)
 
 
+def test_the_bootstrap_hands_python_only_distinct_revenues(spark, small_shop):
+    plan = final_plan(JOBS["retention_uplift_interval"](spark, small_shop))
+    (scan,) = scans(plan)
+    assert list(scan.requiredSchema().fieldNames()) == ["customer_id", "order_amount"]
+    (python,) = (node for node in plan if re.search("Python|Arrow", node.nodeName()))
+    assert list(python.child().schema().fieldNames()) == ["cents", "customers"]
+    text = "\n".join(node.simpleString(100) for node in plan)
+    assert text.count("Exchange hashpartitioning(customer_id") == 1
+    assert not re.search("Cartesian|NestedLoop", text)
+
+
 def test_the_executive_summary_scans_the_orders_once(spark, small_shop):
     summary = retention.executive_summary(Shop(spark, small_shop).orders())
     assert len(scans(final_plan(summary))) == 1

@@ -4,7 +4,6 @@ A draw is a hash of a seed, a name and the row's key. Unlike `rand(seed)`, it do
 the row order, the partitioning or a task retry.
 """
 
-import math
 from collections.abc import Mapping
 from decimal import Decimal
 from itertools import accumulate
@@ -41,8 +40,3 @@ def weighted_choice(draw: Column, weights: Mapping[object, float]) -> Column:
     return F.coalesce(
         *(F.when(draw < bound / whole, F.lit(value)) for value, bound in earlier), F.lit(last)
     )
-
-
-def poisson_one(draw: Column) -> Column:
-    """Turn an even draw into a Poisson count with mean 1."""
-    return weighted_choice(draw, {count: 1 / math.factorial(count) for count in range(13)})

@@ -1,11 +1,14 @@
 """How uncertain the projected retention uplift is."""
 
+from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.draws import SEED, poisson_one, uniform
+from tillscope.functions.draws import SEED
 from tillscope.functions.labels import has_reordered
 from tillscope.functions.money import total, uplift
 from tillscope.operators.relational import filled, overall
@@ -14,38 +17,53 @@ from tillscope.operators.rollups import roll_up
 from tillscope.session import shuffle_partitions
 
 
+def _resampled_means(tiers: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """The `mean` revenue in each resample, given the number of `customers` with each `revenue`."""
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn, worth = np.zeros(resamples), np.zeros(resamples)
+        for batch in batches:
+            for cents, customers in zip(batch["cents"].to_pylist(), batch["customers"].to_pylist()):
+                # Seeding by the tier makes the draws independent of how the work is split.
+                times = np.random.default_rng([seed, cents % 2**64]).poisson(customers, resamples)
+                drawn += times
+                worth += times * float(cents)
+        yield pa.record_batch({"resample": np.arange(resamples), "drawn": drawn, "cents": worth})
+
+    return (
+        tiers.select((F.col("revenue") * 100).cast("bigint").alias("cents"), "customers")
+        # These rows are few in bytes but heavy in work, so they are not left to be coalesced.
+        .repartition(shuffle_partitions(tiers.sparkSession), "cents")
+        .mapInArrow(resample, "resample bigint, drawn double, cents double")
+        .groupBy("resample")
+        .agg((F.try_divide(F.sum("cents"), F.sum("drawn")) / 100).alias("mean"))
+    )
+
+
 def retention_uplift_interval(
     orders: DataFrame, lift: Decimal = LIFT, resamples: int = 1000, seed: int = SEED
 ) -> DataFrame:
     """The retention uplift with its bootstrap standard error and 95% percentile interval.
 
     This is the Poisson bootstrap: each customer enters each resample a Poisson(1) number of times,
-    which needs no coordination between tasks. The draws are summed where they are made, so a task
-    shuffles only one row per resample.
+    which needs no coordination between tasks. For k customers with equal revenue that is a single
+    Poisson(k) draw, so the draws grow with the distinct revenues and not with the customers.
     """
-    customers = roll_up(orders, "customer_id").select(
-        "customer_id", F.when(has_reordered(), F.col("revenue")).alias("revenue")
-    )
-    base = overall(customers, buyers=F.count("*"), valued=F.count("revenue"), sum=total("revenue"))
-    times = F.col("times")
-    means = (
-        filled(customers, "revenue")
-        .withColumn("revenue", F.col("revenue").cast("double"))
-        # These rows are few in bytes but heavy in work, so they are not left to be coalesced.
-        .repartition(shuffle_partitions(orders.sparkSession), F.xxhash64("customer_id"))
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("draw", uniform(seed, "bootstrap", "customer_id", "resample"))
-        .withColumn("times", poisson_one(F.col("draw")))
-        .groupBy("resample")
-        .agg(F.try_divide(F.sum(times * F.col("revenue")), F.sum(times)).alias("mean"))
+    revenue, customers = F.col("revenue"), F.col("customers")
+    tiers = (
+        roll_up(orders, "customer_id")
+        .groupBy(F.when(has_reordered(), revenue).alias("revenue"))
+        .agg(F.count("*").alias("customers"))
     )
-    spread = means.agg(
+    spread = _resampled_means(filled(tiers, "revenue"), resamples, seed).agg(
         F.stddev("mean").alias("standard_error"),
         F.percentile("mean", 0.025).alias("lower_bound"),
         F.percentile("mean", 0.975).alias("upper_bound"),
     )
-    figures = F.col("base")
-    return spread.withColumn("base", base).select(
-        uplift(lift, figures.buyers, figures.sum, figures.valued).alias("revenue_uplift"),
-        *((F.col(name) * figures.buyers * float(lift)).alias(name) for name in spread.columns),
+    valued = F.sum(F.when(revenue.isNotNull(), customers))
+    estimate = uplift(lift, F.sum(customers), total(revenue * customers), valued)
+    base = F.col("base")
+    return spread.withColumn("base", overall(tiers, buyers=F.sum(customers), gain=estimate)).select(
+        base.gain.alias("revenue_uplift"),
+        *((F.col(name) * base.buyers * float(lift)).alias(name) for name in spread.columns),
     )
