@@ -72,16 +72,16 @@ def test_one_customer_on_one_day_is_sequenced_by_all_tasks(spark, as_if_large):
     assert busiest_task_share(result) < 0.25
 
 
-@pytest.mark.parametrize("finish_at", [0, 1000, 100_000])
-def test_components_of_a_long_chain_and_a_large_star(spark, finish_at):
+def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(2).sample(range(2000), 2000)
     links = [*zip(chain, chain[1:]), *((-1, -leaf) for leaf in range(2, 2000)), (5000, 5001)]
     members = {}
-    labels = connected_components(frame(spark, "x long, y long", links), finish_at)
+    labels = connected_components(frame(spark, "x long, y long", links))
     for node, component in rows_of(labels):
         members.setdefault(component, []).append(node)
     groups = sorted(map(sorted, members.values()))
     assert groups == [list(range(-1999, 0)), list(range(2000)), [5000, 5001]]
+    assert sorted(members) == [-1999, 0, 5000]
 
 
 def test_a_crowd_of_similar_accounts_makes_few_links(spark):

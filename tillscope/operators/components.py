@@ -1,13 +1,13 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020)."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.skew import Lookup
 from tillscope.sources.scratch import materialize
 
-FINISH_AT = 100_000
+# Steps that share an order of the nodes. Two of them collapse a star of any size.
+_STEPS_PER_ORDER = 3
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -17,48 +17,39 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _choose_hosts(links: DataFrame, step: int) -> Lookup:
-    """For each node, the one among itself and its neighbours that draws the smallest lot."""
-    choices = F.stack(F.lit(4), "a", "a", "a", "b", "b", "a", "b", "b").alias("node", "host")
-    lot = F.xxhash64(F.lit(step), "host")
-    return Lookup(links.select(choices).groupBy("node").agg(F.min_by("host", lot).alias("host")))
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    """Give each `node` of a small graph the `host` of its whole component, by union-find."""
-    hosts: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while hosts.setdefault(node, node) != node:
-            hosts[node] = hosts[hosts[node]]
-            node = hosts[node]
-        return node
+    """For each node, the first among itself and its neighbours.
 
-    for a, b in links.collect():
-        first, second = sorted((root(a), root(b)))
-        hosts[second] = first
-    columns = {"node": list(hosts), "host": [root(node) for node in hosts]}
-    table = pa.table({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
-    return links.sparkSession.createDataFrame(table)
+    The first steps go by id, which ends shallow graphs. Later ones draw lots, which halve chains.
+    """
+    choices = F.stack(F.lit(4), "a", "a", "a", "b", "b", "a", "b", "b").alias("node", "host")
+    draw = step // _STEPS_PER_ORDER
+    order = F.xxhash64(F.lit(draw), "host") if draw else F.col("host")
+    return Lookup(links.select(choices).groupBy("node").agg(F.min_by("host", order).alias("host")))
 
 
-def connected_components(links: DataFrame, finish_at: int = FINISH_AT) -> DataFrame:
-    """Label each `node` of a two-column table of links with its `component`, one of its members.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label each `node` of a two-column table of links with its `component`'s smallest node.
 
     In every step each node merges into a neighbour, which shrinks the graph by a constant factor
-    on average, so even one long chain takes a logarithmic number of steps. The last `finish_at`
-    links are not worth further passes over the cluster and are resolved in memory.
+    on average, so even one long chain takes a logarithmic number of steps. A node that is linked
+    only to itself is left out.
     """
     links = _distinct_links(links)
     merges = []
-    while links.count() > finish_at:
+    while not links.isEmpty():
         hosts = _choose_hosts(links, len(merges))
-        merges.append(hosts.table)
+        merges.append(hosts)
         moved = hosts.join(links, ["a"], "b", columns=["a", "host_a"])
         moved = hosts.join(moved, ["b"], "a", columns=["b", "host_b"])
         links = _distinct_links(moved.select("host_a", "host_b"))
-
-    labels = _finish(links)
-    for merged in reversed(merges):
-        traced = Lookup(labels.toDF("host", "last_host")).join(merged, ["host"], "node", "left")
-        labels = traced.select("node", F.coalesce("last_host", "host"))
-    return labels.toDF("node", "component")
+    if not merges:
+        return links.toDF("node", "component")
+
+    labels = merges[-1]
+    for merged in reversed(merges[:-1]):
+        traced = labels.join(merged.table, ["host"], "node", "left", ["host", "last_host"])
+        labels = Lookup(traced.select("node", F.coalesce("last_host", "host").alias("host")))
+    if len(merges) <= _STEPS_PER_ORDER:
+        return labels.table.toDF("node", "component")
+    smallest = Lookup(labels.table.groupBy("host").agg(F.min("node").alias("component")))
+    return smallest.join(labels.table, ["host"], "node").select("node", "component")
