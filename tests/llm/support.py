@@ -31,6 +31,13 @@ def prose(draw: random.Random, sentences: int) -> str:
     return "".join(part + draw.choice([". ", ". ", ".\n"]) for part in parts).strip()
 
 
+def junk(draw: random.Random) -> str:
+    """Deliberately bad text: shouting, a menu, symbols or a stutter."""
+    some = words(draw, draw.randint(30, 150))
+    stutter = " ".join(word for word in some[:6] for _ in range(20))
+    return draw.choice(["!! ".join(some).upper(), " | ".join(some), "### ".join(some), stutter])
+
+
 def write_corpus(folder, **tables) -> str:
     """Write a corpus folder. Tables that are not given are empty."""
     for name, schema in SCHEMAS.items():

@@ -21,6 +21,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(rows: DataFrame) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    return "x" * (1 + max(map(len, rows.columns)))
+
+
 def arrow_schema(rows: DataFrame, schema: StructType | str) -> pa.Schema:
     """The Arrow schema in which the session of `rows` expects batches of `schema`."""
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
@@ -71,14 +76,16 @@ def derive(
     replaced = {name.lower() for name in added.names}
     wanted = rows.columns if keep is None else keep
     kept = [name for name in wanted if name.lower() not in replaced]
-    schema = StructType([*(rows.schema[name] for name in kept), *added])
+    # Columns travel under their numbers, since mapInArrow cannot take every name.
+    alias = {name: f"_{number}" for number, name in enumerate([*kept, *reads])}
+    sent = rows.select(*(named(name).alias(number) for name, number in alias.items()))
+    schema = StructType([*(sent.schema[alias[name]] for name in kept), *added])
     types, names = arrow_schema(rows, added).types, schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, reads[0]):
-            results = compute(*(chunk[name] for name in reads))
+        for chunk in chunks(batches, alias[reads[0]]):
+            results = compute(*(chunk[alias[name]] for name in reads))
             columns = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
-            yield pa.record_batch([*(chunk[name] for name in kept), *columns], names=names)
+            yield pa.record_batch([*(chunk[alias[name]] for name in kept), *columns], names=names)
 
-    sent = [named(name).alias(name) for name in dict.fromkeys([*kept, *reads])]
-    return rows.select(*sent).mapInArrow(run, schema)
+    return sent.mapInArrow(run, schema).toDF(*kept, *added.names)

@@ -1,14 +1,31 @@
 """Whole jobs over a corpus folder: each takes a session and the folder and returns its result."""
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import pieces, sharding, warc
+from tillscope.llm import (
+    decontamination,
+    near_duplicates,
+    personal_data,
+    pieces,
+    quality,
+    sharding,
+    urls,
+    warc,
+)
 from tillscope.sources.scratch import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = (
+    urls.Rule("allow", "org", "/"),
+    urls.Rule("block", "example.org", "/es/"),
+    urls.Rule("block", "example.org", "/en/1"),
+    urls.Rule("allow", "com", "/fr/"),
+    urls.Rule("block", "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +48,56 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: Sequence[urls.Rule] = URL_RULES
+) -> DataFrame:
+    """Allow or block every page by its URL, splitting names with the words of all pages."""
+    pages = read_table(spark, data_dir, "pages")
+    word_counts = urls.count_words(pages, F.col("html"))
+    return urls.judge_urls(pages.select("page_id", "url"), word_counts, rules).drop("url")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, by each view and both, and whether to keep it."""
+    documents = read_table(spark, data_dir, "documents")
+    model = quality.fit_quality_model(documents, read_table(spark, data_dir, "labels"))
+    scored = quality.score_quality(documents, model, keep=["doc_id"])
+    return scored.withColumn("kept", F.col("score") >= quality.LEAST_SCORE)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 2) -> DataFrame:
+    """Every document with the smallest id among its near copies, and whether it is that one."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicates.find_near_duplicates(documents, shingle_words)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it holds, verbatim or edited."""
+    documents, benchmark = (read_table(spark, data_dir, n) for n in ("documents", "benchmark"))
+    return decontamination.find_leaks(documents, benchmark).drop("text_hash")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data as `kind:start:stop`, with counts and a digest of the spans
+    that patterns alone find."""
+    documents = read_table(spark, data_dir, "documents")
+    tagger = personal_data.train_tagger(documents)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: str) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop))
+        return F.array_join(each, ",")
+
+    return personal_data.find_personal_data(documents, tagger, keep=["doc_id"]).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in personal_data.PATTERN_KINDS),
+        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def piece_encoding(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document as SentencePiece ids, each checked by decoding it again."""
     documents = read_table(spark, data_dir, "documents")

@@ -179,8 +179,8 @@ def decode_tokens(
 ) -> DataFrame:
     """Add, or replace, the `text` of each row's `token_ids`.
 
-    A null list gives an empty text. Control ids give nothing, a null or unknown id gives " ⁇ ", and
-    bytes that form no character give U+FFFD.
+    A null list gives an empty text. Control ids give nothing, a null or unknown id gives " ⁇ ",
+    and bytes that form no character give U+FFFD.
     """
 
     def decode(lists: pa.Array) -> tuple:

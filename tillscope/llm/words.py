@@ -52,7 +52,8 @@ class Words:
         self.text = row_numbers(np.diff(self.firsts))
 
         self._powers = np.cumprod(np.broadcast_to(np.uint64(_BASE), len(points)))
-        self._sums = self._powers * _LOWERED.take(points, mode="clip")
+        self._lowered = _LOWERED.take(points, mode="clip")
+        self._sums = self._powers * self._lowered
         np.cumsum(self._sums, out=self._sums)
         self.hashes = self._hash(self.starts, self.stops)
 
@@ -70,6 +71,11 @@ class Words:
         following = np.append(self.starts, len(self.kinds))[1:]
         return self._hash(self.stops, np.minimum(following, self.origins[self.text + 1] - 1))
 
+    def stems(self, chosen: np.ndarray) -> np.ndarray:
+        """The hashes of the chosen words without a final s."""
+        stops = self.stops[chosen]
+        return self._hash(self.starts[chosen], stops - (self._lowered[stops - 1] == ord("s")))
+
     def shapes(self) -> np.ndarray:
         """The kinds of characters in each word, and in the high four bits that of its first."""
         if not len(self):
