@@ -8,11 +8,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import frame, in_order, read_shop, rows_of, run_sql, write_shop
+from tests.support import area_under_roc, frame, in_order, read_shop, rows_of, run_sql, write_shop
 from tillscope.models import affinity, forecasts, propensity
 from tillscope.plans import predictions
 from tillscope.plans.catalog import JOBS
-from tillscope.plans.predictions import HALF_YEAR_AGO, QUARTER_AGO
+from tillscope.plans.predictions import HALF_YEAR_AGO, QUARTER_AGO, YEAR_AGO
 from tillscope.sources.schemas import ORDER_ITEMS, ORDERS
 from tillscope.sources.shop import Shop
 from tillscope.sources.warehouse import Warehouse
@@ -51,12 +51,6 @@ def predicted(spark, medium_shop):
     return {name: JOBS[name](spark, medium_shop).toArrow() for name in FACTS}
 
 
-def area_under_roc(scores, outcomes):
-    positives = outcomes.sum()
-    wins = scores.astype(float).rank()[outcomes].sum() - positives * (positives + 1) / 2
-    return wins / (positives * (len(outcomes) - positives))
-
-
 @pytest.mark.parametrize("name", FACTS)
 def test_facts_are_exact_and_predictions_finite(spark, awkward_shop, name):
     rows = rows_of(JOBS[name](spark, awkward_shop))
@@ -129,6 +123,29 @@ def test_later_orders_change_no_prediction(
     assert [row[-1] for row in blind] == pytest.approx([knowing[row[:key_width]] for row in blind])
 
 
+def test_the_repeat_model_learns_every_city_and_nothing_from_later_orders(spark, medium_shop):
+    shop = Shop(spark, medium_shop)
+
+    def coefficients(orders):
+        scored = propensity.repeat_purchase_model(shop.customers(), orders, YEAR_AGO, HALF_YEAR_AGO)
+        encoder, assembler, regression = scored.model.stages
+        names = [*assembler.getInputCols()[:-1], *encoder.vocabulary, "intercept"]
+        return dict(zip(names, [*regression.coefficients, regression.intercept], strict=True))
+
+    knowing = coefficients(shop.orders())
+    blind = coefficients(shop.orders().where(F.col("order_date") <= F.lit(YEAR_AGO)))
+    assert blind == pytest.approx(knowing, abs=1e-9)
+    cities = f"""SELECT DISTINCT city FROM {PURCHASES} LEFT JOIN shop_customers USING (customer_id)
+        WHERE cohort <= '2024-06-01'"""
+    assert sum(name.startswith("city") for name in knowing) == len(run_sql(medium_shop, cities))
+
+
+def test_a_logistic_fit_sees_small_differences(spark):
+    examples = spark.range(400).selectExpr("id % 2 / 100 AS x", "id % 2 = 1 AS y")
+    model = propensity.fit_logistic(examples, "y", ["x"], precision=1e-6)
+    assert model.transform(examples).where("y = (prediction = 1)").count() == 400
+
+
 def test_the_stored_model_gives_the_same_scores(spark, small_shop, tmp_path):
     scores = predictions.churn_risk_model(spark, small_shop, str(tmp_path))
     (folder,) = Warehouse(spark, str(tmp_path)).folders("churn_risk_model")
@@ -190,15 +207,21 @@ def test_recommendations_beat_the_best_sellers(spark, medium_shop):
     assert hits(checked_suggestions(result, histories)) > 1.5 * hits(best_sellers)
 
 
-@pytest.mark.parametrize("modelled", [2, 1024])
-def test_suggestions_only_run_out_with_the_catalogue(spark, awkward_shop, modelled):
-    shop = Shop(spark, awkward_shop)
-    result = affinity.category_recommendations(
-        shop.orders(), shop.order_items(), HALF_YEAR_AGO, modelled_categories=modelled
-    )
+def test_suggestions_only_run_out_with_the_catalogue(spark, as_if_large, awkward_shop):
+    result = predictions.category_recommendations(spark, awkward_shop)
     checked_suggestions(result, categories_by_customer(awkward_shop, "<="))
 
 
+def test_the_rarest_of_many_categories_finds_its_companion(spark):
+    bought = [(n, f"Common {n % 1500:04}") for n in range(4502)]
+    bought += [(9001, "Lutes"), (9001, "Strings"), (9002, "Lutes")]
+    orders = frame(spark, ORDERS.schema, [(n, n, "2025-01-01") for n in dict(bought)])
+    items = frame(spark, ORDER_ITEMS.schema, [(i, *line) for i, line in enumerate(bought)])
+    result = affinity.category_recommendations(orders, items, HALF_YEAR_AGO)
+    suggested = [row[2] for row in in_order(rows_of(result.where("customer_id = 9002")))]
+    assert suggested == ["Strings", "Common 0000", "Common 0001"]
+
+
 def test_later_purchases_shape_no_suggestion(spark):
     orders = [(1, 1, "2025-06-30"), (2, 2, "2025-06-30"), (3, 1, "2025-07-01")]
     items = [(1, 1, "Tea"), (2, 2, "Tea"), (3, 2, "Rugs"), (4, 3, "Rugs"), (5, 3, "Maps")]

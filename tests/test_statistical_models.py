@@ -151,6 +151,12 @@ def test_the_purchase_model_is_at_its_maximum(spark, folder):
         assert probability == pytest.approx(1 / (1 + odds))
 
 
+def test_an_unsettled_purchase_model_is_reported(spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr(still_active, "_MAX_PASSES", 1)
+    with pytest.warns(UserWarning, match="not settled"):
+        predictions.still_active_probability(spark, awkward_shop)
+
+
 @pytest.mark.parametrize("days", [["2025-03-01"], ["2025-03-01", "2025-12-31"]])
 def test_the_purchase_model_copes_without_a_maximum(spark, days):
     orders = frame(spark, ORDERS.schema, [(n, 1, day) for n, day in enumerate(days)])
@@ -196,6 +202,21 @@ def test_a_planted_effect_is_recovered_despite_confounding(spark):
     assert effects["returned"].causal_effect == pytest.approx(0, abs=1e-9)
 
 
+def test_a_planted_effect_is_recovered_among_thousands_of_small_cities(spark):
+    # Made-up cities of five customers. In a rich one four start high, and in a poor one only one.
+    people = spark.range(25_000).selectExpr("id", "id div 5 AS city", "city % 2 AS rich")
+    people = people.selectExpr("*", "int(id % 5 <= 3 * rich) AS high")
+    customers = people.selectExpr("id AS customer_id", "string(city) AS city")
+    purchases = """stack(2, 2 * id, DATE '2024-01-10', 100 + 4000 * high,
+        2 * id + 1, DATE '2024-05-10', int(500 + 1000 * rich + 200 * high))
+        AS (order_id, order_date, order_amount)"""
+    orders = people.selectExpr("id AS customer_id", purchases).to(ORDERS.schema)
+    items = frame(spark, ORDER_ITEMS.schema, [])
+    result = first_spend.first_spend_causal_effect(customers, orders, items, AS_OF)
+    revenue = result.where("outcome = 'later_revenue'").first()
+    assert (revenue.raw_difference, revenue.causal_effect) == pytest.approx((800, 200), abs=2)
+
+
 def test_the_raw_difference_covers_every_complete_cohort(spark, awkward_shop):
     later = {True: [], False: []}
     for orders in histories(awkward_shop).values():

@@ -1,25 +1,21 @@
 """Which categories go together: in one basket, and in one customer's history."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.operators.ordering import running_totals
 from tillscope.operators.products import baskets, lines_with_orders
-from tillscope.operators.relational import filled
+from tillscope.operators.relational import filled, union_all
 from tillscope.operators.rollups import dated_purchases
+from tillscope.operators.skew import Lookup
+from tillscope.session import shuffle_partitions
 from tillscope.sources.scratch import materialize
 
-# The similarity matrix, which every task holds, covers this many categories: 8 MB at most.
-MODELLED_CATEGORIES = 1024
-
 
 def frequent_category_sets(
     items: DataFrame, min_share: Fraction = Fraction(1, 1000), min_baskets: int = 5
@@ -53,88 +49,67 @@ def frequent_category_sets(
     )
 
 
-def _suggester(histories: DataFrame, modelled: Sequence[str], count: int) -> Callable:
-    """Learn a column function from a history to the `count` untried categories most like it.
-
-    The functions that run in tasks are nested here, so executors need not have this package.
-    """
-    names, size = pa.array(modelled, pa.string()), len(modelled)
-
-    def bought(known: pa.Array) -> np.ndarray:
-        matrix = np.zeros((len(known), size + 1))
-        columns = pc.index_in(known.flatten(), names).fill_null(size)
-        matrix[known.value_parent_indices().to_numpy(), columns.to_numpy()] = 1
-        return matrix[:, :size]
-
-    def count_shared_buyers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((size, size))
-        for batch in batches:
-            matrix = bought(batch.column("known"))
-            counts += matrix.T @ matrix
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "buyers": counts.ravel()[cells]})
-
-    parts = histories.select("known").mapInArrow(count_shared_buyers, "cell long, buyers double")
-    summed = parts.groupBy("cell").agg(F.sum("buyers").alias("buyers")).toArrow()
-    shared = np.zeros((size, size))
-    shared.flat[summed["cell"].to_numpy()] = summed["buyers"].to_numpy()
-    norms = np.sqrt(np.diag(shared))
-    # Whole numbers add up alike in any order, so equal histories get equal suggestions.
-    similarity = np.round(shared / np.outer(norms, norms) * 2**30)
+def _catalogue(tastes: DataFrame) -> DataFrame:
+    """Each `category` with its `buyers` and its `place` among the best sellers, from 1."""
+    bought = tastes.select(F.explode("known").alias("category"), "buyers")
+    counts = bought.groupBy("category").agg(F.sum("buyers").alias("buyers"), F.lit(1).alias("n"))
+    ranked = running_totals(counts, [], [F.desc("buyers"), "category"], ["n"])
+    return ranked.select("category", "buyers", F.col("running_n").alias("place"))
 
-    @F.arrow_udf("array<string>")
-    def suggest(known: pa.Array) -> pa.Array:
-        matrix = bought(known)
-        costs = np.where(matrix, np.inf, -(matrix @ similarity))
-        picks = np.argsort(costs, axis=1, kind="stable")[:, :count]
-        untried = np.take_along_axis(matrix, picks, axis=1) == 0
-        offsets = np.append(0, untried.sum(axis=1).cumsum()).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, names.take(picks[untried]))
 
-    return suggest
+def _similarities(entries: DataFrame, catalogue: Lookup) -> DataFrame:
+    """For each `category`, the cosine `score` of every `other` one that shares a buyer with it."""
+    shared = (
+        entries.select("category", F.explode("known").alias("other"), "buyers")
+        .groupBy("category", "other")
+        .agg(F.sum("buyers").alias("shared"))
+    )
+    pairs = catalogue.join(materialize(shared), ["category"], "other").drop("place")
+    pairs = catalogue.join(pairs, ["other"], "category", columns=["other", "theirs", "place"])
+    cosine = F.col("shared") / F.sqrt("buyers") / F.sqrt("theirs")
+    # Whole numbers add up alike in any order, so the suggestions do not depend on the partitioning.
+    return pairs.select("category", "other", "place", F.floor(cosine * 2**30).alias("score"))
 
 
 def category_recommendations(
-    orders: DataFrame,
-    items: DataFrame,
-    cutoff: date,
-    count: int = 3,
-    modelled_categories: int = MODELLED_CATEGORIES,
+    orders: DataFrame, items: DataFrame, cutoff: date, count: int = 3
 ) -> DataFrame:
     """For each buyer, `count` categories that they had not tried by the cutoff, best first.
 
-    A category scores its summed cosine similarity with those the customer has bought. In a
-    catalogue larger than the model, the rarest categories follow the others by number of buyers.
+    A category scores its summed cosine similarity with those the customer has bought, and ties go
+    to the better seller. Buyers of the same categories have one taste, which is scored once.
     """
     buyers = dated_purchases(orders, cutoff).select("order_id", "customer_id")
     histories = materialize(
         lines_with_orders(filled(items, "product_category"), buyers)
         .groupBy("customer_id")
-        .agg(F.collect_set("product_category").alias("known"))
+        .agg(F.sort_array(F.collect_set("product_category")).alias("known"))
     )
-    by_popularity = (
-        histories.select(F.explode("known").alias("category"))
-        .groupBy("category")
-        .count()
-        .orderBy(F.desc("count"), "category")
+    figures = F.min("customer_id").alias("taste"), F.count("*").alias("buyers")
+    tastes = materialize(histories.groupBy("known").agg(*figures))
+    catalogue = Lookup(_catalogue(tastes))
+
+    # These rows are few in bytes but heavy in work, so they are not left to be coalesced.
+    spread = tastes.repartition(shuffle_partitions(orders.sparkSession), "taste")
+    entries = spread.withColumn("category", F.explode("known"))
+    similar = Lookup(_similarities(entries, catalogue)).join(entries, ["category"], "taste")
+    # Without similar categories, nobody needs more best sellers than their history is long.
+    places = spread.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("known") + count)))
+    is_tried = F.col("category") == F.col("other")
+    best_first = Window.partitionBy("taste").orderBy(F.desc("score"), "place")
+    chosen = (
+        union_all([similar, places])
+        .groupBy("taste", "place")
+        .agg(F.sum("score").alias("score"), F.count_if(is_tried).alias("tried"))
+        .where(F.col("tried") == 0)
+        .select("taste", "place", F.row_number().over(best_first).alias("suggestion_rank"))
+        .where(F.col("suggestion_rank") <= count)
     )
-    modelled = [row.category for row in by_popularity.take(modelled_categories)]
-    rare = []
-    if len(modelled) == modelled_categories:
-        # Nobody needs to look further down the list than their own history is long.
-        longest = histories.agg(F.max(F.size("known"))).first()[0]
-        rare = [row.category for row in by_popularity.take(longest + count)[len(modelled) :]]
-
-    suggest = _suggester(histories, modelled, count)
-    fallback = F.array_except(F.lit(rare).cast("array<string>"), "known")
-    suggestions = F.slice(F.concat("similar", fallback), 1, count)
-    return (
-        histories.withColumn("similar", suggest("known"))
-        .select("customer_id", F.size("known").alias("known_categories"), F.posexplode(suggestions))
-        .select(
-            "customer_id",
-            (F.col("pos") + 1).alias("suggestion_rank"),
-            F.col("col").alias("product_category"),
-            "known_categories",
-        )
+    named = catalogue.join(materialize(chosen), ["place"], "taste").join(tastes, "taste")
+    suggestions = Lookup(named.select("known", "suggestion_rank", "category"))
+    return suggestions.join(histories, ["known"], "customer_id").select(
+        "customer_id",
+        "suggestion_rank",
+        F.col("category").alias("product_category"),
+        F.size("known").alias("known_categories"),
     )

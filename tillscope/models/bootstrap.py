@@ -1,5 +1,6 @@
 """How uncertain the projected retention uplift is."""
 
+import math
 from collections.abc import Iterator
 from decimal import Decimal
 
@@ -16,24 +17,52 @@ from tillscope.operators.retention import LIFT
 from tillscope.operators.rollups import roll_up
 from tillscope.session import shuffle_partitions
 
+# A Poisson draw is one of this many equally likely quantiles, so one 64-bit hash gives four draws.
+_QUANTILES = 2**16
+_TIERS_PER_BLOCK = 256
+
 
 def _resampled_means(tiers: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """The `mean` revenue in each resample, given the number of `customers` with each `revenue`."""
+    """The `mean` revenue in each resample, given the number of `customers` with each `revenue`.
+
+    A draw is a hash of the seed, the revenue and the resample, so the split of the work does not
+    matter. The functions that run in tasks are nested, so executors need not have this package.
+    """
+
+    def scramble(words: np.ndarray) -> np.ndarray:
+        """The SplitMix64 finaliser."""
+        words = (words ^ words >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        words = (words ^ words >> 27) * np.uint64(0x94D049BB133111EB)
+        return words ^ words >> 31
+
+    def poisson_quantiles(mean: int) -> np.ndarray:
+        reach = 6 * math.isqrt(mean) + 12
+        counts = np.arange(max(mean - reach, 0), mean + reach, dtype=float)
+        logs = np.cumsum(np.log(mean / np.maximum(counts, 1)))
+        below = np.cumsum(np.exp(logs - logs.max()))
+        ends = np.rint(below / below[-1] * _QUANTILES).astype(int)
+        return counts.repeat(np.diff(ends, prepend=0))
+
+    salts = np.random.default_rng(seed).integers(2**64, size=resamples // 4 + 1, dtype=np.uint64)
 
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn, worth = np.zeros(resamples), np.zeros(resamples)
         for batch in batches:
-            for cents, customers in zip(batch["cents"].to_pylist(), batch["customers"].to_pylist()):
-                # Seeding by the tier makes the draws independent of how the work is split.
-                times = np.random.default_rng([seed, cents % 2**64]).poisson(customers, resamples)
-                drawn += times
-                worth += times * float(cents)
+            sizes, firsts = np.unique(batch["customers"].to_numpy(), return_index=True)
+            for size, alike in zip(sizes, np.split(batch["cents"].to_numpy(), firsts[1:])):
+                quantiles = poisson_quantiles(size)
+                for cents in np.array_split(alike, len(alike) // _TIERS_PER_BLOCK + 1):
+                    lots = scramble(scramble(cents.view(np.uint64))[:, None] + salts)
+                    times = quantiles.take(lots.view(np.uint16)[:, :resamples])
+                    drawn += times.sum(axis=0)
+                    worth += cents.astype(float) @ times
         yield pa.record_batch({"resample": np.arange(resamples), "drawn": drawn, "cents": worth})
 
     return (
         tiers.select((F.col("revenue") * 100).cast("bigint").alias("cents"), "customers")
         # These rows are few in bytes but heavy in work, so they are not left to be coalesced.
         .repartition(shuffle_partitions(tiers.sparkSession), "cents")
+        .sortWithinPartitions("customers")
         .mapInArrow(resample, "resample bigint, drawn double, cents double")
         .groupBy("resample")
         .agg((F.try_divide(F.sum("cents"), F.sum("drawn")) / 100).alias("mean"))

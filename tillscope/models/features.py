@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,11 +47,21 @@ def days_before(cutoff: date) -> Column:
     return F.when(age >= 0, age)
 
 
+def log_scale(value: Column) -> Column:
+    """ln(1 + value), with negative and missing values taken as 0."""
+    return F.log1p(F.greatest(value.cast("double"), F.lit(0.0)))
+
+
 def levels(*labels: str) -> Column:
     """The values of categorical columns as an array of tokens. Null is a level of its own."""
     return F.array(*(F.concat_ws("=", F.lit(name), name) for name in labels))
 
 
+def level_encoder(output: str) -> CountVectorizer:
+    """Gives each of the `levels` that it is fitted on a column of its own, however rare it is."""
+    return CountVectorizer(inputCol="levels", outputCol=output, vocabSize=2**31 - 1)
+
+
 def chance() -> Column:
     """The probability of the outcome, in rows that a logistic model has transformed."""
     return vector_to_array(F.col("probability"))[1]

@@ -3,15 +3,15 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope.functions.labels import MID_SPEND
 from tillscope.functions.money import or_zero
-from tillscope.models.features import chance, first_month_facts, levels
+from tillscope.models.features import chance, first_month_facts, level_encoder, levels
 from tillscope.operators.products import main_categories
 from tillscope.operators.relational import union_all
 from tillscope.operators.rollups import cohort_months, purchases
@@ -20,9 +20,6 @@ from tillscope.sources.warehouse import no_rows
 
 _CONFOUNDERS = ("city", "first_month", "main_category", "payment_method")
 
-# The commonest values of the confounders get a coefficient each; the rest share the baseline.
-_LEVELS = 2048
-
 # Propensities are kept this far from 0 and 1, so that no customer stands for more than fifty.
 _LEAST_PROPENSITY = 0.02
 
@@ -66,7 +63,9 @@ def first_spend_regression(orders: DataFrame, as_of: date, horizon_months: int =
 def _doubly_robust_effect(cells: DataFrame, outcome: str, penalty: float) -> DataFrame:
     """The regression estimate of the effect, corrected by its propensity-weighted residuals."""
     cells = VectorAssembler(inputCols=["treated", "traits"], outputCol="features").transform(cells)
-    regression = GeneralizedLinearRegression(labelCol=outcome, weightCol="n", regParam=penalty)
+    regression = LinearRegression(
+        labelCol=outcome, weightCol="n", regParam=penalty, solver="l-bfgs"
+    )
     model = regression.fit(cells)
 
     n, y, treated, propensity = F.col("n"), F.col(outcome), F.col("treated"), F.col("propensity")
@@ -124,8 +123,7 @@ def first_spend_causal_effect(
         return no_rows(cells.sparkSession, StructType.fromDDL(_EFFECTS))
 
     cells = cells.withColumn("levels", levels(*_CONFOUNDERS))
-    encoder = CountVectorizer(inputCol="levels", outputCol="traits", vocabSize=_LEVELS)
-    cells = encoder.fit(cells).transform(cells)
+    cells = level_encoder("traits").fit(cells).transform(cells)
     selection = LogisticRegression(
         featuresCol="traits", labelCol="treated", weightCol="n", regParam=1e-3, tol=1e-3
     )

@@ -7,25 +7,27 @@ from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import month_end
 from tillscope.functions.labels import MID_SPEND
-from tillscope.models.features import chance, days_before, first_month_facts, levels, snapshots
+from tillscope.models.features import (
+    chance,
+    days_before,
+    first_month_facts,
+    level_encoder,
+    levels,
+    log_scale,
+    snapshots,
+)
 from tillscope.operators.relational import union_all
 from tillscope.sources.scratch import materialize
 
 # Precision of the normal prior on each coefficient. It keeps small groups from being overfitted.
 _PRIOR_PRECISION = 30
 
-# A level gets a coefficient if it is in this share of the pooled rows; the rest share the baseline.
-_RAREST_LEVEL = 0.01
-
-# For fitting, examples whose numbers agree to this many places are pooled into one weighted row.
-_POOLED_PLACES = 1
-
 
 class Scored(NamedTuple):
     """A fitted model and the customers that it has scored."""
@@ -34,13 +36,14 @@ class Scored(NamedTuple):
     scores: DataFrame
 
 
-def _fit_logistic(examples: DataFrame, outcome: str, numbers: Sequence[str]) -> PipelineModel:
+def fit_logistic(
+    examples: DataFrame, outcome: str, numbers: Sequence[str], precision: float = _PRIOR_PRECISION
+) -> PipelineModel:
     """Fit to the `numbers` and, if the examples have them, their `levels`.
 
-    The examples are pooled first, so the iterations hardly grow with the number of customers.
+    Equal examples become one weighted row. Every level gets a coefficient, which the prior shrinks.
     """
-    keys = [F.round(name, _POOLED_PLACES).alias(name) for name in numbers]
-    keys += [F.col(outcome).cast("double").alias("label")]
+    keys = [*numbers, F.col(outcome).cast("double").alias("label")]
     # Laplace's rule: one neutral example of each outcome keeps a short history's odds finite.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"),
@@ -51,13 +54,13 @@ def _fit_logistic(examples: DataFrame, outcome: str, numbers: Sequence[str]) ->
     if "levels" in examples.columns:
         keys += ["levels"]
         prior = prior.withColumn("levels", F.array(F.lit("neutral")))
-        stages += [CountVectorizer(inputCol="levels", outputCol="dummies", minDF=_RAREST_LEVEL)]
+        stages += [level_encoder("dummies")]
         inputs += ["dummies"]
 
     training = union_all([materialize(examples.groupBy(*keys).count()), prior])
     regression = LogisticRegression(
         weightCol="count",
-        regParam=_PRIOR_PRECISION / training.agg(F.sum("count")).first()[0],
+        regParam=precision / training.agg(F.sum("count")).first()[0],
         standardization=False,
         tol=1e-4,
     )
@@ -65,11 +68,6 @@ def _fit_logistic(examples: DataFrame, outcome: str, numbers: Sequence[str]) ->
     return Pipeline(stages=stages).fit(training)
 
 
-def _log(value: Column) -> Column:
-    """ln(1 + value), with negative and missing values taken as 0."""
-    return F.log1p(F.greatest(value.cast("double"), F.lit(0.0)))
-
-
 def _first_month_numbers() -> Mapping[str, Column]:
     """Spend is measured against a middling one, which also stands in where there is none."""
     spend = F.col("first_month_spend")
@@ -110,7 +108,7 @@ def repeat_purchase_model(
     buyers = materialize(new_buyer_features(customers, orders, horizon_months))
     cohort = F.col("first_month")
     known = buyers.where(cohort <= F.lit(month_end(learn_through, -horizon_months)))
-    model = _fit_logistic(known, "returned", list(_first_month_numbers()))
+    model = fit_logistic(known, "returned", list(_first_month_numbers()))
     newer = buyers.where((cohort > F.lit(learn_through)) & (cohort <= F.lit(score_through)))
     scores = model.transform(newer).select(
         "customer_id",
@@ -127,14 +125,14 @@ def _habit_numbers() -> Mapping[str, Column]:
     # The mean gap between orders, with one assumed gap of 60 days so that everyone has one.
     usual_gap = (F.col("tenure_days") - recency + 60) / orders
     return {
-        "log_recency": _log(recency),
+        "log_recency": log_scale(recency),
         "root_recency": F.sqrt(recency / 30),
-        "log_overdue": _log(recency / usual_gap),
+        "log_overdue": log_scale(recency / usual_gap),
         "log_orders": F.log(orders),
         "ordered_once": (orders == 1).cast("double"),
-        "log_tenure": _log(F.col("tenure_days")),
-        "log_orders_90d": _log(F.col("orders_90d")),
-        "log_orders_365d": _log(F.col("orders_365d")),
+        "log_tenure": log_scale(F.col("tenure_days")),
+        "log_orders_90d": log_scale(F.col("orders_90d")),
+        "log_orders_365d": log_scale(F.col("orders_365d")),
     }
 
 
@@ -160,7 +158,7 @@ def churn_risk_model(orders: DataFrame, cutoff: date, horizon_days: int = 60) ->
     earlier = {cutoff - timedelta(days) for days in (horizon_days, max(horizon_days, 365))}
     buyers = materialize(churn_features(orders, [*sorted(earlier), cutoff], horizon_days))
     is_current = F.col("cutoff") == F.lit(cutoff)
-    model = _fit_logistic(buyers.where(~is_current), "churned", list(_habit_numbers()))
+    model = fit_logistic(buyers.where(~is_current), "churned", list(_habit_numbers()))
     scores = model.transform(buyers.where(is_current)).select(
         "customer_id",
         "recency_days",

@@ -11,12 +11,6 @@ from tillscope.functions.draws import SEED
 from tillscope.operators.customers import recency_frequency_spend
 from tillscope.sources.scratch import materialize
 
-# Customers are pooled in cells of this many standard deviations a side while the centres are
-# sought. The grid is refined if that leaves too few cells to place the centres well.
-_CELL_WIDTH = 1 / 32
-_FEWEST_CELLS = 500
-_MOST_GRIDS = 12
-
 
 def _standard_scores(buyers: DataFrame) -> list[Column]:
     """The logarithms of the three measures, scaled to mean 0 and variance 1, or 0 if constant."""
@@ -32,36 +26,15 @@ def _standard_scores(buyers: DataFrame) -> list[Column]:
     ]
 
 
-def _pool(buyers: DataFrame, point: list[Column]) -> DataFrame:
-    """The mean point and number of customers of each cell of the coarsest grid that will do."""
-    mean_point = F.array(*(F.round(F.avg(axis), 12) for axis in point))
-    width = _CELL_WIDTH
-    for _ in range(_MOST_GRIDS):
-        cell = F.xxhash64(*(F.floor(axis / width) for axis in point))
-        cells = materialize(
-            buyers.groupBy(cell.alias("cell"))
-            .agg(
-                mean_point.alias("point"),
-                F.count("*").alias("customers"),
-                F.greatest(*(F.max(axis) - F.min(axis) for axis in point)).alias("extent"),
-            )
-            .sortWithinPartitions("cell")
-        )
-        count, extent = cells.agg(F.count("*"), F.max("extent")).first()
-        if count >= _FEWEST_CELLS or not extent:
-            break
-        width = extent / 8
-    return cells
-
-
 def _centres(buyers: DataFrame, point: list[Column], k: int, seed: int) -> list[list[float]]:
-    """Up to `k` centres. The grid, not the number of customers, bounds the cost of an iteration."""
-    cells = _pool(buyers, point)
-    if cells.isEmpty():
+    """Up to `k` centres of the distinct points, each weighted by its number of customers."""
+    points = buyers.groupBy(F.array(*point).alias("point")).count()
+    points = materialize(points.sortWithinPartitions("point"))
+    if points.isEmpty():
         return [[0.0] * len(point)]
     # The default solver fails when there are fewer distinct points than centres.
-    k_means = KMeans(k=k, seed=seed, weightCol="customers", solver="row", maxIter=200, tol=2e-3)
-    model = k_means.fit(cells.withColumn("features", array_to_vector(F.col("point"))))
+    k_means = KMeans(k=k, seed=seed, weightCol="count", solver="row", maxIter=200, tol=2e-3)
+    model = k_means.fit(points.withColumn("features", array_to_vector(F.col("point"))))
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -4,6 +4,7 @@ While active, a customer orders at their own rate, drawn from Gamma(r, alpha). A
 order they leave with their own chance, drawn from Beta(a, b).
 """
 
+import warnings
 from datetime import date
 from itertools import combinations_with_replacement
 from typing import NamedTuple
@@ -153,6 +154,8 @@ def fit_parameters(rhythms: DataFrame) -> Parameters:
             point, here, step = point + step, there, _newton_step(there)
         else:
             step = step / 2
+    else:
+        warnings.warn(f"the fit had not settled after {_MAX_PASSES} passes", stacklevel=2)
     return Parameters(*np.exp(point + step).tolist())
 
 
