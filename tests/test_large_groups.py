@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, rows_of, settings
 from tillscope.operators.components import connected_components
 from tillscope.operators.identity import account_links, linked_customer_accounts
-from tillscope.operators.ordering import running_totals
-from tillscope.operators.sequences import order_sequence
+from tillscope.operators.ordering import SLICE, running_totals
+from tillscope.operators.sequences import carried_over, order_sequence
 from tillscope.operators.skew import Lookup, salted_join
 from tillscope.sources.schemas import CUSTOMERS, ORDERS
 
@@ -48,6 +48,13 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, lopsided, request, c
     assert "Broadcast" not in plan()
 
 
+def test_a_lookup_with_small_files_but_many_rows_is_not_broadcast(spark, lopsided, capsys):
+    table = spark.range(200_000, numPartitions=1).select(F.lit(1).cast("long").alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"}):
+        Lookup(table).join(lopsided, ["key"], "id").explain(extended=True)
+    assert "strategy=broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_running_totals_equal_a_window_but_are_balanced(as_if_large, lopsided, by):
     rows = lopsided.withColumn("value", F.col("id") % 7 - 3)
@@ -72,6 +79,19 @@ def test_one_customer_on_one_day_is_sequenced_by_all_tasks(spark, as_if_large):
     assert busiest_task_share(result) < 0.25
 
 
+def test_what_slices_carry_over_grows_only_with_their_number(spark):
+    sliced = spark.range(ROWS).selectExpr(
+        "1L AS customer_id",
+        "date_add(DATE '2023-01-01', int(id div 30)) AS order_date",
+        "CAST(1 AS DECIMAL(10, 2)) AS order_amount",
+        f"int(id div 75) AS {SLICE}",
+    )
+    carried = carried_over(sliced, 60).groupBy(SLICE).agg(F.count("*"), F.sum("orders"))
+    slices = sorted(rows_of(carried))
+    assert [(n, orders) for n, _, orders in slices] == [(n, 75 * n) for n in range(1, 400)]
+    assert max(rows for _, rows, _ in slices) == 62
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(2).sample(range(2000), 2000)
     links = [*zip(chain, chain[1:]), *((-1, -leaf) for leaf in range(2, 2000)), (5000, 5001)]

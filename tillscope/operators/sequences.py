@@ -2,59 +2,75 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import MONEY, mean, or_zero, percent, total
 from tillscope.operators.ordering import SLICE, cut_into_slices, one_task_per_slice
-from tillscope.operators.relational import overall, union_all
+from tillscope.operators.relational import filled, overall, union_all
 from tillscope.operators.rollups import dated_purchases, purchases, roll_up
 from tillscope.session import shuffle_partitions
+from tillscope.sources.scratch import materialize
 
 
-def _busy_customers(orders: DataFrame) -> list[int]:
+def _busy_customers(orders: DataFrame) -> DataFrame:
     """The customers whose orders would fill over a quarter of a task: four per task at most."""
     counts = roll_up(orders, "customer_id").select("customer_id", "order_count")
     everyone = overall(counts, orders=F.sum("order_count"))
     per_task = everyone.orders / shuffle_partitions(orders.sparkSession)
-    return [row.customer_id for row in counts.where(F.col("order_count") > per_task / 4).collect()]
+    return counts.where(F.col("order_count") > per_task / 4)
 
 
-def _earlier_days(sliced: DataFrame) -> DataFrame:
-    """For each slice that begins inside a customer's history, that history as daily totals."""
-    # Only a slice's first customer can have orders in an earlier one: one row a slice at most.
-    continued = (
-        sliced.groupBy(SLICE)
-        .agg(F.min("customer_id").alias("customer_id"))
-        .groupBy("customer_id")
-        .agg(F.max(SLICE).alias("last_slice"))
+def carried_over(sliced: DataFrame, lookback_days: int) -> DataFrame:
+    """For each slice that begins inside a customer's history, totals of the part before it.
+
+    There is one row for the day on which the slice begins, one for each day of the lookback, and
+    one for everything older. The windows here see one row for each day and slice of a customer.
+    """
+    figures = ["orders", "order_amount"]
+
+    def summed(frame: WindowSpec) -> Column:
+        sums = (F.sum(name).over(frame).alias(name) for name in figures)
+        return F.struct(F.max("order_date").over(frame).alias("order_date"), *sums)
+
+    parts = sliced.groupBy("customer_id", "order_date", SLICE).agg(
+        F.count("*").alias("orders"), total("order_amount").alias("order_amount")
     )
-    return (
-        sliced.join(F.broadcast(continued), "customer_id")
-        .where(F.col(SLICE) < F.col("last_slice"))
-        .groupBy("customer_id", "order_date", SLICE, "last_slice")
-        .agg(F.count("*").alias("orders"), total("order_amount").alias("order_amount"))
-        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "last_slice")))
-        .drop("last_slice")
+    in_turn = Window.partitionBy("customer_id").orderBy("order_date", SLICE)
+    that_day = Window.partitionBy("customer_id", "order_date").orderBy(SLICE)
+    earlier = summed(that_day.rowsBetween(Window.unboundedPreceding, -1)).alias("that_day")
+    begins = F.when(F.lag(SLICE).over(in_turn) < F.col(SLICE), F.struct(SLICE, earlier))
+    days = parts.withColumn("begins", begins).groupBy("customer_id", "order_date")
+    days = days.agg(F.collect_list("begins").alias("begins"), *(F.sum(n).alias(n) for n in figures))
+
+    by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date"))
+    recent = F.collect_list(F.struct("order_date", *figures))
+    pasts = days.select(
+        "customer_id",
+        "begins",
+        summed(by_day.rangeBetween(Window.unboundedPreceding, -lookback_days - 1)).alias("older"),
+        recent.over(by_day.rangeBetween(-lookback_days, -1)).alias("recent"),
     )
+    rows = F.inline(F.concat(F.array("older", "that_day"), "recent"))
+    slices = pasts.select("customer_id", "older", "recent", F.inline("begins"))
+    return filled(slices.select("customer_id", SLICE, rows), "orders")
 
 
 def order_sequence(orders: DataFrame, lookback_days: int = 60) -> DataFrame:
     """Every order with its number, the gap before it, the spend so far and recent orders.
 
     One account may hold a large part of all orders. Such histories are cut into slices of even
-    size, and each slice is given daily totals of what came before it, which makes its windows
-    exact. All other histories stay whole and are shuffled once.
+    size, and each slice is given totals of what came before it, which makes its windows exact.
+    All other histories stay whole and are shuffled once.
     """
     keys = ["customer_id", "order_date", "order_id"]
     known = purchases(orders).select(*keys, "order_amount")
-    busy = _busy_customers(known)
-    known, is_busy = known.withColumn("orders", F.lit(1)), F.col("customer_id").isin(busy)
+    busy = F.broadcast(materialize(_busy_customers(known)))
+    known = known.withColumn("orders", F.lit(1))
     any_slice = F.pmod(F.hash("customer_id"), F.lit(shuffle_partitions(orders.sparkSession)))
-    rows = known.where(~is_busy).withColumn(SLICE, any_slice)
-    if busy:
-        sliced = cut_into_slices(known.where(is_busy), keys)
-        rows = union_all([rows, sliced, _earlier_days(sliced)])
+    whole = known.join(busy, "customer_id", "left_anti").withColumn(SLICE, any_slice)
+    sliced = cut_into_slices(known.join(busy, "customer_id", "left_semi"), keys)
+    rows = union_all([whole, sliced, carried_over(sliced, lookback_days)])
     rows = one_task_per_slice(rows).withColumn("day", F.unix_date("order_date"))
 
     history = Window.partitionBy(SLICE, "customer_id")

@@ -10,13 +10,17 @@ from tillscope.session import broadcast_limit, shuffle_partitions
 from tillscope.sources.files import Location
 from tillscope.sources.scratch import materialize, scratch_path
 
-# With this many counters, a count is off by less than 0.025% of all rows.
-_COUNTERS = 10_000
-SMALLEST_SHARE = 0.0005
+# A count is off by less than 2.5 / counters of all rows. Spark allows a million counters.
+_FEWEST_COUNTERS = 10_000
+SMALLEST_SHARE = 1e-5
 
 _MERGE_GROUPS = 64
 _SALTS_PER_PARTITION = 4
 
+# How much smaller a table's files can be than its rows in memory, where a field takes eight bytes.
+_BEST_COMPRESSION = 32
+_FIELD_BYTES = 8
+
 
 def merge_group() -> Column:
     """A grouping key that lets many tasks merge the sketches of a scan before one task ends it."""
@@ -31,7 +35,7 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     """
     if not SMALLEST_SHARE <= share <= 1:
         raise ValueError(f"share must lie between {SMALLEST_SHARE} and 1")
-    counters = F.lit(_COUNTERS)
+    counters = F.lit(max(_FEWEST_COUNTERS, round(5 / share)))
     partial = rows.groupBy(merge_group()).agg(
         F.call_function("approx_top_k_accumulate", value, counters).alias("sketch"),
         F.count("*").alias("rows"),
@@ -57,8 +61,8 @@ def salted_join(
 ) -> DataFrame:
     """A `join_on` that spreads the hot keys of `rows` over all tasks.
 
-    A first scan of the keys finds the hot ones, at most a few thousand. Their rows are salted by
-    the column `spread_by`, and only their partners in `table` are copied to every salt.
+    A first scan of the keys finds the hot ones, a few for each task at most. Their rows are salted
+    by the column `spread_by`, and only their partners in `table` are copied to every salt.
     """
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
@@ -75,15 +79,18 @@ def salted_join(
 class Lookup:
     """A derived table, usually small, that is joined back to many rows.
 
-    It is written out and measured. Within the session's broadcast limit it is broadcast and the
-    rows are not shuffled at all; beyond the limit the join is salted.
+    It is written out and measured, in bytes and rows. Within the session's broadcast limit it is
+    broadcast and the rows are not shuffled at all; beyond the limit the join is salted.
     """
 
     def __init__(self, table: DataFrame):
         spark = table.sparkSession
         path = scratch_path(spark, "lookup")
         self.table = materialize(table, path)
-        self._is_small = Location(spark, path).size() <= broadcast_limit(spark)
+        size, limit = Location(spark, path).size(), broadcast_limit(spark)
+        self._is_small = size * _BEST_COMPRESSION <= limit or (
+            size <= limit and self.table.count() * _FIELD_BYTES * len(table.columns) <= limit
+        )
 
     def join(
         self,
