@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.labels import comparable
 from tillscope.functions.money import MONEY
 from tillscope.operators.relational import filled
 
@@ -26,11 +25,12 @@ def double_submitted_orders(orders: DataFrame) -> DataFrame:
 
 
 def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
-    """The values that differ from a commoner one only in the case of A to Z or in outer spaces.
+    """The values that differ from a commoner one only in case, Unicode form or outer spaces.
 
     The reports keep such spellings apart; this lists what would have to be corrected to join them.
     """
-    alike = Window.partitionBy(comparable("spelling")).orderBy(F.desc("row_count"), "spelling")
+    plain = F.collate(F.trim("spelling"), "UNICODE_CI")
+    alike = Window.partitionBy(plain).orderBy(F.desc("row_count"), "spelling")
     return (
         filled(rows, column)
         .groupBy(F.lit(column).alias("column_name"), F.col(column).alias("spelling"))

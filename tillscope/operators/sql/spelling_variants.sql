@@ -6,8 +6,7 @@ WITH labels (column_name, spelling) AS (
 ),
 counted AS (
     SELECT column_name, spelling, count(*) AS row_count,
-        translate(trim(spelling, ' '),
-            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain
+        nfc_normalize(lower(trim(spelling, ' '))) AS plain
     FROM labels
     GROUP BY column_name, spelling
 )
