@@ -122,8 +122,30 @@ def _change_log(draw, customer_ids, order_ids):
     return draw.sample(changes, len(changes))
 
 
+def _campaign_tables(draw, customer_ids):
+    def day(*offsets):
+        return _or_null(draw, date(2026, 4, 1) + timedelta(draw.choice(offsets)))
+
+    members = []
+    for customer in customer_ids[:180] + customer_ids[-3:]:
+        campaign = draw.choice(["Spring", "Spring", "spring ", "", None, "No controls"])
+        is_control = _or_null(draw, campaign != "No controls" and draw.random() < 0.3)
+        members.append((customer, campaign, day(0, 1), is_control))
+
+    def events(count):
+        for number in range(count):
+            customer, _, amount, _ = _order_values(draw, customer_ids)
+            yield number, customer, day(-1, 0, 1, 2, 45, 90, 91, 92), amount
+
+    return {
+        "campaign_members": members,
+        "campaign_contacts": list(events(300)),
+        "followup_orders": list(events(300)),
+    }
+
+
 def awkward_tables(seed=1):
-    """The rows of all seven tables, by table name."""
+    """The rows of all tables, by table name."""
     draw = random.Random(seed)
     customer_ids = [-(2**63), *range(220), 2**63 - 1]
     order_ids = [-(2**63), *range(HOT_ORDER, HOT_ORDER + 800), 2**63 - 1]
@@ -150,4 +172,5 @@ def awkward_tables(seed=1):
         "shop_order_items": items,
         **_incoming_tables(draw, customers, order_ids),
         "order_changes": _change_log(draw, buyers, order_ids),
+        **_campaign_tables(draw, buyers),
     }

@@ -13,13 +13,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillscope.definitions import sql_definitions
-from tillscope.sources.schemas import ORDER_CHANGES, TABLES
+from tillscope.sources.schemas import (
+    CAMPAIGN_CONTACTS,
+    CAMPAIGN_MEMBERS,
+    ORDER_CHANGES,
+    ORDERS,
+    TABLES,
+)
 
 SQL = sql_definitions()
 SCHEMAS = {
     **{f"shop_{table.name}": table.schema for table in TABLES},
     **{f"incoming_{table.name}": table.incoming_schema for table in TABLES},
     "order_changes": ORDER_CHANGES,
+    "campaign_members": CAMPAIGN_MEMBERS,
+    "campaign_contacts": CAMPAIGN_CONTACTS,
+    "followup_orders": ORDERS.schema,
 }
 NOON = datetime(2026, 1, 5, 12)
 
@@ -61,12 +70,30 @@ def write_shop(folder, **tables):
     return str(folder)
 
 
+def deliver(folder, name, rows):
+    """Add one file to a table that is a folder of files."""
+    feed = folder / f"{name}.parquet"
+    feed.mkdir(parents=True, exist_ok=True)
+    number = len(list(feed.iterdir()))
+    pq.write_table(arrow_table(SCHEMAS[name], rows), feed / f"part-{number}.parquet")
+
+
 def rows_of(table):
     """The rows of a DataFrame or an Arrow table, as tuples in their order."""
     table = table if isinstance(table, pa.Table) else table.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def lines(result):
+    return [" ".join(map(str, row)) for row in rows_of(result)]
+
+
+def area_under_roc(scores, outcomes):
+    positives = outcomes.sum()
+    wins = scores.astype(float).rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * (len(outcomes) - positives))
+
+
 def read_shop(folder):
     return {name: rows_of(pq.read_table(f"{folder}/{name}.parquet")) for name in SCHEMAS}
 
@@ -111,3 +138,13 @@ def settings(spark, values):
     finally:
         for key, value in former.items():
             spark.conf.set(key, value)
+
+
+def rows_read(spark):
+    """How many rows each of the latest stages has read from files."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    newest = (stages.apply(i) for i in range(min(stages.size(), 300)))
+    return {stage.stageId(): stage.inputRecords() for stage in newest}

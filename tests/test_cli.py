@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from tillscope.cli import build_parser, main
@@ -9,6 +11,15 @@ def test_the_help_lists_every_job():
     assert all(name in listing for name in JOBS)
 
 
+def test_today_is_a_date():
+    options = build_parser().parse_args(["at_risk_customers", "shop", "--as-of", "today"])
+    assert options.as_of == date.today()
+
+
+def test_a_routine_reload_loads_once():
+    assert build_parser().parse_args(["reload_tables", "shop"]).loads == 1
+
+
 def test_from_a_demo_shop_to_results(spark, tmp_path, capsys):
     shop, saved = str(tmp_path / "shop"), str(tmp_path / "saved")
     main(["create_demo_shop", shop, "--orders", "321"])

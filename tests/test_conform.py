@@ -88,5 +88,5 @@ def test_narrower_ids_and_zoned_timestamps_are_readable(spark, delivery, tmp_pat
     delivery.withColumns(
         {"order_id": delivery.order_id.cast("int"), "received_at": delivery[2].cast("timestamp")}
     ).write.parquet(str(tmp_path / "incoming_orders.parquet"))
-    rows = Shop(spark, tmp_path).incoming(ORDERS).read_checked().collect()
+    rows = Shop(spark, tmp_path).incoming(ORDERS).read().collect()
     assert sorted(row.order_id for row in rows if row.received_at) == [10, 11]

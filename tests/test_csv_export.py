@@ -1,23 +1,26 @@
+import csv
 import random
 from datetime import date
 
 import pytest
 
 from tests.support import frame, in_order, rows_of
-from tillscope.sources.csv_export import read_csv, write_csv
+from tillscope.sources.csv_export import CRLF, read_csv, write_csv
 from tillscope.sources.schemas import CUSTOMERS, ORDER_ITEMS
 
 HEADER = "customer_id,customer_name,signup_date,city\n"
+EITHER_LINE_END = pytest.mark.parametrize("line_end", ["\n", CRLF], ids=["LF", "CRLF"])
 
 
-def assert_round_trip(spark, folder, table, rows):
+def assert_round_trip(spark, folder, table, rows, line_end=CRLF):
     original = frame(spark, table.schema, rows)
-    write_csv(original, f"{folder}/export")
-    imported = read_csv(spark, f"{folder}/export", table)
+    write_csv(original, f"{folder}/export", line_end)
+    imported = read_csv(spark, f"{folder}/export", table.schema)
     assert in_order(rows_of(imported)) == in_order(rows_of(original))
 
 
-def test_any_text_survives(spark, tmp_path):
+@EITHER_LINE_END
+def test_any_text_survives(spark, tmp_path, line_end):
     # Made-up text from the characters that CSV parsers stumble over.
     pieces = [*' ,"\\\n\r\t#\'\0﻿￿ \u0085a', "\r\n", "é", "\U0001f98a", "\\N"]
     draw = random.Random(5)
@@ -26,7 +29,7 @@ def test_any_text_survives(spark, tmp_path):
     days = [None, date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
     rows = [(i, text, draw.choice(days), draw.choice(texts)) for i, text in enumerate(texts)]
     rows += [(-1 - i, None, None, text) for i, text in enumerate(texts[:40])]
-    assert_round_trip(spark, tmp_path, CUSTOMERS, rows)
+    assert_round_trip(spark, tmp_path, CUSTOMERS, rows, line_end)
 
 
 def test_any_number_survives(spark, tmp_path):
@@ -38,11 +41,16 @@ def test_any_number_survives(spark, tmp_path):
     assert_round_trip(spark, tmp_path, ORDER_ITEMS, rows)
 
 
-def test_a_database_style_export_is_understood(spark, tmp_path):
-    (tmp_path / "part.csv").write_text(HEADER + '1,"",2024-01-02,\n2," a ""b"", c",,Rye\n')
-    assert rows_of(read_csv(spark, str(tmp_path), CUSTOMERS)) == [
+@EITHER_LINE_END
+def test_a_database_style_export_is_understood(spark, tmp_path, line_end):
+    records = '1,"",2024-01-02,\n"2"," a ""b"", c",,Rye\n,,,\n3, bare ,, Rye \n4,,,""'
+    (tmp_path / "part.csv").write_text(HEADER + records, newline=line_end)
+    assert rows_of(read_csv(spark, str(tmp_path), CUSTOMERS.schema)) == [
         (1, "", date(2024, 1, 2), None),
         (2, ' a "b", c', None, "Rye"),
+        (None, None, None, None),
+        (3, " bare ", None, " Rye "),
+        (4, None, None, ""),
     ]
 
 
@@ -60,7 +68,25 @@ def test_a_database_style_export_is_understood(spark, tmp_path):
     ],
     ids=["no column", "swapped", "short", "long", "bad number", "bad day", "part of a date"],
 )
-def test_a_broken_export_fails(spark, tmp_path, content):
-    (tmp_path / "part.csv").write_text(content)
+@EITHER_LINE_END
+def test_a_broken_export_fails(spark, tmp_path, content, line_end):
+    (tmp_path / "part.csv").write_text(content, newline=line_end)
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
-        read_csv(spark, str(tmp_path), CUSTOMERS).collect()
+        read_csv(spark, str(tmp_path), CUSTOMERS.schema).collect()
+
+
+def test_a_missing_file_fails(spark, tmp_path):
+    for path in (tmp_path, tmp_path / "absent"):
+        with pytest.raises(FileNotFoundError):
+            read_csv(spark, str(path), CUSTOMERS.schema)
+
+
+def test_every_written_file_is_standard_csv_with_a_header(spark, tmp_path):
+    rows = spark.range(120_000, numPartitions=1).selectExpr("id", "'a\\nb' AS text")
+    write_csv(rows, f"{tmp_path}/export")
+    records = []
+    for file in (tmp_path / "export").glob("part-*"):
+        assert file.read_bytes().startswith(b"id,text\r\n") and file.read_bytes().endswith(b"\r\n")
+        with file.open(newline="") as lines:
+            records += [(int(row["id"]), row["text"]) for row in csv.DictReader(lines)]
+    assert sorted(records) == rows_of(rows)

@@ -12,6 +12,7 @@ from tests.support import (
     NOON,
     SQL,
     assert_matches_sql,
+    deliver,
     frame,
     in_order,
     read_shop,
@@ -130,7 +131,7 @@ def test_a_reload_replaces_everything_or_nothing(spark, shop, output, empty_shop
     assert dict(rows_of(report)) == {"customers": 0, "orders": 0, "order_items": 1}
     assert stored_keys(spark, output) == [[1], [10], [100]]
 
-    loads.replace_tables(spark, empty_shop, output, loads=1)
+    loads.reload_tables(spark, empty_shop, output)
     assert stored_keys(spark, output) == [[], [], []]
 
 
@@ -169,6 +170,60 @@ def test_a_stop_and_two_reruns_equal_one_run(spark, shop, output, monkeypatch, n
     assert {table: len(stored(spark, output, table)) for table in row_counts} == row_counts
 
 
+@pytest.mark.parametrize(
+    "name", ["append_batches", "load_with_quarantine", "load_and_report", "upsert_customers"]
+)
+def test_copied_and_added_files_store_no_arrival_twice(spark, shop, output, tmp_path, name):
+    def contents():
+        names = [name for name in Warehouse(spark, output).names() if name != "monthly_report"]
+        return {table: stored(spark, output, table) for table in names}
+
+    first, before = in_order(rows_of(JOBS[name](spark, shop, output))), contents()
+    for table, rows in [*DELIVERY.items()] * 2:
+        deliver(tmp_path, table, rows)
+    assert in_order(rows_of(JOBS[name](spark, str(tmp_path), output))) == first
+    assert contents() == before
+
+    for _ in range(2):
+        deliver(tmp_path, "incoming_customers", [(9, 9, NOON, 9, "Ivy")])
+    assert set(first) <= set(rows_of(JOBS[name](spark, str(tmp_path), output)))
+    assert stored(spark, output, "customers") == [*before["customers"], (9, "Ivy", None, None)]
+
+
+def test_an_older_arrival_in_a_later_file_overwrites_nothing(spark, shop, output, tmp_path):
+    loads.upsert_customers(spark, shop, output)
+    late = write_shop(tmp_path / "late", incoming_customers=[(0, 0, NOON, 2, "Outdated")])
+    assert loads.upsert_customers(spark, late, output).where("customer_name = 'Bo'").count() == 1
+
+
+def test_stored_tables_do_not_follow_the_files_that_they_came_from(spark, shop, output):
+    loads.load_with_quarantine(spark, shop, output)
+    write_shop(shop)
+    assert stored_keys(spark, output) == [[1, 2, 3], [10, 11, 12], [100, 101]]
+
+
+def test_a_csv_import_checks_keys_unless_told_not_to(spark, output, tmp_path):
+    for table, records in zip(TABLES, ["1,Ann,,\n", "10,2,,,\n", ""]):
+        (tmp_path / table.name).mkdir()
+        content = ",".join(table.columns) + "\n" + records
+        (tmp_path / table.name / "part.csv").write_text(content, newline="\r\n")
+    with pytest.raises(ValueError, match="orphans=1"):
+        loads.import_csv(spark, str(tmp_path), output)
+    assert Warehouse(spark, output).names() == []
+    loads.import_csv(spark, str(tmp_path), output, unchecked=True)
+    assert stored_keys(spark, output) == [[1], [10], []]
+
+
+def test_a_faultless_extended_export_replaces_the_current_one(spark, output, tmp_path):
+    sound = {name: rows[:1] for name, rows in DELIVERY.items()}
+    report = loads.checked_csv_import(spark, write_shop(tmp_path, **STORED, **sound), output)
+    assert {row[:1] + row[2:] for row in rows_of(report)} == {
+        ("current", 1, 0, 0, 0, 1),
+        ("extended", 2, 0, 0, 0, 2),
+    }
+    assert stored(spark, output, "orders")[1] == (11, 2, date(2026, 1, 2), Decimal("7.01"), "card")
+
+
 def test_a_rollup_refreshed_in_steps_equals_one_built_anew(spark, awkward_shop, output, tmp_path):
     tables = awkward_tables()
     log = tables.pop("order_changes")
@@ -206,5 +261,32 @@ def test_the_win_back_export_has_one_folder_per_city(spark, awkward_shop, output
     result = reports.win_back_list(spark, awkward_shop, output)
     cities = {row.city for row in result.collect()}
     assert {"", None, "Northwick", "northwick "} <= cities
-    (export,) = Path(output, "win_back_list").iterdir()
+    export = Path(output, "win_back_list")
     assert len({folder.name.lower() for folder in export.glob("city_folder=*")}) == len(cities)
+
+
+def test_a_rerun_leaves_only_its_own_win_back_export(spark, awkward_shop, output):
+    first = reports.win_back_list(spark, awkward_shop, output).count()
+    second = rows_of(reports.win_back_list(spark, awkward_shop, output, date(2026, 6, 1)))
+    on_disk = spark.read.parquet(f"{output}/win_back_list").drop("city_folder")
+    assert first != len(second) and in_order(rows_of(on_disk)) == in_order(second)
+
+
+def test_an_export_leaves_a_foreign_folder_alone(spark, shop, output):
+    Path(output, "win_back_list").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        reports.win_back_list(spark, shop, output)
+    assert [path.name for path in Path(output).iterdir()] == ["win_back_list"]
+
+
+def test_a_stopped_and_repeated_report_is_on_disk_once(spark, shop, output, monkeypatch):
+    def stop(manifest, text):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "publish_text", stop)
+        reports.analysis_report(spark, shop, output)
+    for _ in range(2):
+        reports.analysis_report(spark, shop, output)
+    assert len(list(Path(output).rglob("_SUCCESS"))) == 23
+    assert stored(spark, output, "total_revenue") == [(Decimal("5.00"),)]

@@ -8,12 +8,18 @@ from datetime import date
 from decimal import Decimal
 
 from tillscope.plans.catalog import JOBS, Job
-from tillscope.plans.loads import import_csv
+from tillscope.plans.loads import import_csv, reload_tables
 from tillscope.plans.stand_ins import create_demo_shop
 from tillscope.session import start_session
 
-_COMMANDS = {"create_demo_shop": create_demo_shop, "import_csv": import_csv, **JOBS}
-_READERS = {str: str, int: int, Decimal: Decimal, date: date.fromisoformat}
+
+def day(text: str) -> date:
+    """A date written as YYYY-MM-DD, or `today`."""
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
+_COMMANDS = {job.__name__: job for job in (create_demo_shop, import_csv, reload_tables)} | JOBS
+_READERS = {str: str, int: int, Decimal: Decimal, date: day}
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:

@@ -1,30 +1,43 @@
 """Deciding which delivered rows may be stored. The rows themselves stay as they were sent."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.conform import bad_columns, typed_rows
+from tillscope.operators.conform import bad_columns, conform, typed_rows
 from tillscope.operators.integrity import flag_orphans, keys_in_use
 from tillscope.operators.relational import filled, greatest_per_key, union_all
 from tillscope.operators.skew import Lookup
 from tillscope.sources.schemas import Table
+from tillscope.sources.scratch import materialize
 
 LOADED = "loaded"
 DUPLICATE = "duplicate"
 
 
+class Admission(NamedTuple):
+    """The `loaded` rows, typed and with their `arrival_id`, and the `refused` rows as they were
+    sent, with the `status` `null_key`, `bad_value`, `orphan` or `duplicate`."""
+
+    loaded: DataFrame
+    refused: DataFrame
+
+
+def _fault(table: Table, misfits: Column) -> Column:
+    return F.when(F.col(table.key).isNull(), "null_key").when(misfits != "", "bad_value")
+
+
 def own_fault(rows: DataFrame, table: Table) -> Column:
     """What is wrong with a row taken by itself: `null_key`, `bad_value` or null for nothing."""
-    has_misfit = bad_columns(rows, table) != ""
-    return F.when(F.col(table.key).isNull(), "null_key").when(has_misfit, "bad_value")
+    return _fault(table, bad_columns(rows, table))
 
 
-def _flag_duplicates(rows: DataFrame, claims: DataFrame, taken: DataFrame, key: str) -> DataFrame:
-    """Add `is_duplicate`: whether the key is `taken`, or claimed by an earlier row of `claims`."""
-    contested = Lookup(
-        union_all([filled(claims, key).select(key, "arrival_id"), taken])
+def _contested_keys(rows: DataFrame, stored: DataFrame, key: str) -> Lookup:
+    """The keys with several claims: whether each `is_stored`, and its `first_arrival`."""
+    return Lookup(
+        union_all([filled(rows, key).select(key, "arrival_id"), keys_in_use(rows, stored, key)])
         .groupBy(key)
         .agg(
             F.count("*").alias("claims"),
@@ -34,52 +47,55 @@ def _flag_duplicates(rows: DataFrame, claims: DataFrame, taken: DataFrame, key:
         .where(F.col("claims") > 1)
         .drop("claims")
     )
-    is_duplicate = F.col("is_stored") | (F.col("arrival_id") > F.col("first_arrival"))
-    return contested.join(rows, [key], "arrival_id", "left").select(
-        *rows.columns, F.coalesce(is_duplicate, F.lit(False)).alias("is_duplicate")
-    )
 
 
-def row_statuses(
-    incoming: DataFrame, table: Table, stored: DataFrame, parents: Sequence[DataFrame]
-) -> DataFrame:
-    """Add each row's `status`: `null_key`, `bad_value`, `orphan`, `duplicate` or `loaded`.
+def sort_out(flagged: DataFrame, table: Table, taken: DataFrame) -> Admission:
+    """Of rows from `flag_orphans`, load the earliest sound one of each key that is not `taken`.
 
-    Only sound rows claim a key, so a refused row never blocks its corrected copy.
+    Only sound rows claim a key, so a refused row never blocks its corrected copy. The text is
+    parsed once, and the claims on a much repeated key are settled before the shuffle.
     """
-    fault = own_fault(incoming, table).when(F.col("is_orphan"), "orphan")
-    screened = flag_orphans(incoming, table, parents, "arrival_id").withColumn("fault", fault)
-    sound = screened.where(F.col("fault").isNull())
-    flagged = _flag_duplicates(screened, sound, keys_in_use(incoming, stored, table.key), table.key)
-    status = F.coalesce("fault", F.when(F.col("is_duplicate"), DUPLICATE).otherwise(LOADED))
-    return flagged.select(*incoming.columns, status.alias("status"))
+    key, status = table.key, F.col("status")
+    as_sent = F.struct(*flagged.drop("is_orphan").columns)
+    fault = _fault(table, F.col("bad_columns")).when(F.col("is_orphan"), "orphan")
+    parsed = conform(flagged.withColumn("as_sent", as_sent), table)
+    screened = materialize(
+        parsed.select(*table.columns, "arrival_id", "as_sent", fault.alias("status"))
+    )
+    sound = screened.where(status.isNull()).drop("as_sent", "status")
+    # A stored key enters without an arrival, and beats every row.
+    claims = union_all([sound, taken])
+    precedence = F.struct(F.col("arrival_id").isNull(), F.bitwise_not("arrival_id"))
+    loaded = materialize(filled(greatest_per_key(claims, [key], precedence), "arrival_id"))
+    others = screened.join(loaded.select("arrival_id"), "arrival_id", "left_anti")
+    refused = others.select("as_sent.*", F.coalesce(status, F.lit(DUPLICATE)).alias("status"))
+    return Admission(loaded, refused)
 
 
-def batch_verdicts(
+def flag_bad_rows(
     incoming: DataFrame, table: Table, stored: DataFrame, parents: Sequence[DataFrame]
 ) -> DataFrame:
-    """Per batch, its `row_count`, its `bad_rows` and whether it is `accepted`, having none.
+    """Each row's `arrival_id`, `batch_id` and whether it `is_bad`, which spoils its batch.
 
     Every row claims its key, even in a batch that is refused.
     """
     screened = flag_orphans(incoming, table, parents, "arrival_id")
-    is_bad = own_fault(incoming, table).isNotNull() | F.col("is_orphan") | F.col("is_duplicate")
-    return (
-        _flag_duplicates(screened, incoming, keys_in_use(incoming, stored, table.key), table.key)
-        .groupBy("batch_id")
-        .agg(F.count("*").alias("row_count"), F.count_if(is_bad).alias("bad_rows"))
-        .withColumn("accepted", F.col("bad_rows") == 0)
+    contested = _contested_keys(incoming, stored, table.key)
+    is_duplicate = F.col("is_stored") | (F.col("arrival_id") > F.col("first_arrival"))
+    is_bad = own_fault(incoming, table).isNotNull() | F.col("is_orphan") | is_duplicate
+    return contested.join(screened, [table.key], "arrival_id", "left").select(
+        "arrival_id", "batch_id", F.coalesce(is_bad, F.lit(False)).alias("is_bad")
     )
 
 
-def upserts(incoming: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
+def upserts(sound: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
     """The latest sound row of each key, typed, where its `outcome` is `inserted` or `updated`."""
-    sound = typed_rows(incoming.where(own_fault(incoming, table).isNull()), table, "arrival_id")
+    sound = typed_rows(sound, table, "arrival_id")
     values, before = F.struct(*table.columns[1:]), F.col("before")
     outcome = F.when(before.isNull(), "inserted").when(before != values, "updated")
     return (
         greatest_per_key(sound, [table.key], "arrival_id")
         .join(stored.select(table.key, values.alias("before")), table.key, "left")
-        .select(*table.columns, outcome.alias("outcome"))
+        .select(*table.columns, "arrival_id", outcome.alias("outcome"))
         .where(F.col("outcome").isNotNull())
     )

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.conform import bad_columns
 from tillscope.operators.relational import filled, union_all
 from tillscope.operators.skew import Lookup
 from tillscope.sources.schemas import Table
@@ -64,16 +63,18 @@ def flag_orphans(
 
 
 def audit(rows: DataFrame, table: Table, parents: Sequence[DataFrame]) -> DataFrame:
-    """One row with the table's `input_rows` and its `bad_rows`, those that break a constraint."""
+    """One row of counts over `conform`ed rows: `input_rows`, `bad_keys`, `orphans`, `misfits`, and
+    `bad_rows`, those with any of these faults. All copies of a repeated key are bad."""
     repeated = Lookup(rows.groupBy(table.key).count().where(F.col("count") > 1))
     hashed = rows.withColumn("row_hash", F.xxhash64(*table.columns))
     flagged = repeated.join(
         flag_orphans(hashed, table, parents, "row_hash"), [table.key], "row_hash", "left"
     )
-    is_bad = (
-        F.col(table.key).isNull()
-        | F.col("count").isNotNull()
-        | F.col("is_orphan")
-        | (bad_columns(rows, table) != "")
-    )
-    return flagged.agg(F.count("*").alias("input_rows"), F.count_if(is_bad).alias("bad_rows"))
+    faults = {
+        "bad_keys": F.col(table.key).isNull() | F.col("count").isNotNull(),
+        "orphans": F.col("is_orphan"),
+        "misfits": F.col("bad_columns") != "",
+    }
+    faults["bad_rows"] = F.greatest(*faults.values())
+    counts = (F.count_if(fault).alias(name) for name, fault in faults.items())
+    return flagged.agg(F.count("*").alias("input_rows"), *counts)

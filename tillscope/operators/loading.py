@@ -1,19 +1,26 @@
-"""Writing the shop tables into a warehouse, with the checks that a database would make."""
+"""Writing the shop tables into a warehouse, with the checks that a database would make.
 
-from collections.abc import Mapping
+Each way of loading deliveries logs the `arrival_id`s that it has handled and skips them afterwards.
+So files may be touched, copied or added to without any row being stored or refused twice.
+"""
+
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators import admission, integrity
 from tillscope.operators.conform import conform, typed_rows
-from tillscope.operators.relational import filled
+from tillscope.operators.relational import filled, union_all
 from tillscope.operators.skew import Lookup
 from tillscope.session import side_by_side
 from tillscope.sources.schemas import TABLES, Table
 from tillscope.sources.scratch import materialize, scratch_block
-from tillscope.sources.warehouse import Transaction, Warehouse
+from tillscope.sources.warehouse import Snapshot, Transaction, Warehouse
+
+_ROW_LOG, _BATCH_LOG, _UPSERT_LOG = "row_arrivals", "batch_arrivals", "upsert_arrivals"
 
 
 class KeyViolation(ValueError):
@@ -22,16 +29,12 @@ class KeyViolation(ValueError):
 
 class Audit(NamedTuple):
     input_rows: int
+    bad_keys: int
+    orphans: int
+    misfits: int
     bad_rows: int
 
 
-class Admitted(NamedTuple):
-    """The rows that a load added to a table, and the `status` of every row that it was given."""
-
-    loaded: DataFrame
-    statuses: DataFrame
-
-
 def quarantine_of(table: Table) -> str:
     """The table of refused rows: as they were sent, with their `status`."""
     return f"{table.name}_quarantine"
@@ -45,7 +48,7 @@ def define_tables(transaction: Transaction) -> None:
 
 
 def audit_tables(spark: SparkSession, inputs: Mapping[Table, DataFrame]) -> dict[Table, Audit]:
-    """Check whole tables for keys, parents and lengths, each against its parent among them."""
+    """Count the faults of whole `conform`ed tables, each against its parent among them."""
 
     def audit(table: Table) -> Audit:
         parents = [inputs[table.parent]] if table.parent else []
@@ -62,6 +65,14 @@ def store_tables(warehouse: Warehouse, inputs: Mapping[Table, DataFrame]) -> Non
         )
 
 
+def store_if_sound(warehouse: Warehouse, inputs: Mapping[Table, DataFrame]) -> dict[Table, Audit]:
+    """Replace all these `conform`ed tables if none of them has a fault, and return their audits."""
+    audits = audit_tables(warehouse.spark, inputs)
+    if not any(audit.bad_rows for audit in audits.values()):
+        store_tables(warehouse, {table: rows.drop("bad_columns") for table, rows in inputs.items()})
+    return audits
+
+
 def _parents(transaction: Transaction, table: Table, incoming: DataFrame) -> list[DataFrame]:
     if table.parent is None:
         return []
@@ -72,7 +83,7 @@ def append_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFram
     """Insert any DataFrame with the table's columns, all rows or none, and return the table."""
     with scratch_block(warehouse.spark), warehouse.transaction() as transaction:
         define_tables(transaction)
-        typed = materialize(typed_rows(conform(rows, table, strict=True), table))
+        typed = materialize(typed_rows(conform(rows, table, strict=True), table, "bad_columns"))
         parents = _parents(transaction, table, typed)
         bad_rows = integrity.audit(typed, table, parents).first().bad_rows
         taken = integrity.keys_in_use(typed, transaction.read(table.name), table.key).count()
@@ -81,52 +92,116 @@ def append_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFram
                 f"{table.name}: {bad_rows} rows have a null or repeated key or an unknown parent, "
                 f"and {taken} keys are stored already"
             )
-        transaction.append(table.name, typed)
+        transaction.append(table.name, typed.drop("bad_columns"))
     return warehouse.read(table.name)
 
 
-def admit_batches(transaction: Transaction, table: Table, incoming: DataFrame) -> DataFrame:
-    """Append the batches that have no bad row, and return the verdict on every batch."""
-    stored, parents = transaction.read(table.name), _parents(transaction, table, incoming)
-    verdicts = Lookup(admission.batch_verdicts(incoming, table, stored, parents))
-    accepted = verdicts.join(incoming, ["batch_id"], "arrival_id").where("accepted")
-    transaction.append(table.name, typed_rows(accepted, table))
-    stored_rows = F.when(F.col("accepted"), F.col("row_count")).otherwise(0)
-    return verdicts.table.select(
-        F.lit(table.name).alias("table_name"), "*", stored_rows.alias("stored_rows")
-    )
+def _name(table: Table) -> Column:
+    return F.lit(table.name).alias("table_name")
 
 
-def admit_rows(transaction: Transaction, table: Table, incoming: DataFrame) -> Admitted:
-    """Append the sound, new rows to the table and all others to its quarantine."""
-    stored, parents = transaction.read(table.name), _parents(transaction, table, incoming)
-    checked = materialize(admission.row_statuses(incoming, table, stored, parents))
-    is_loaded = F.col("status") == admission.LOADED
-    writes = {
-        table.name: typed_rows(checked.where(is_loaded), table),
-        quarantine_of(table): checked.where(~is_loaded),
-    }
-    loaded, _ = side_by_side(
-        transaction.spark, lambda name: transaction.append(name, writes[name]), writes
-    )
-    statuses = checked.select(
-        F.lit(table.name).alias("table_name"),
-        "arrival_id",
-        F.col(table.key).alias("row_key"),
-        "status",
-    )
-    return Admitted(loaded, statuses)
+def _entries(store: Snapshot, log: str, table: Table) -> DataFrame:
+    return store.read(log).where(F.col("table_name") == table.name)
+
 
+def _unhandled(store: Snapshot, log: str, table: Table, incoming: DataFrame) -> DataFrame:
+    """The arrivals that the log does not have, each once even if a file was copied."""
+    if log in store:
+        incoming = incoming.join(_entries(store, log, table), "arrival_id", "left_anti")
+    return incoming.dropDuplicates(["arrival_id"])
 
-def upsert_rows(transaction: Transaction, table: Table, incoming: DataFrame) -> DataFrame:
+
+def _record(
+    transaction: Transaction,
+    log: str,
+    entries: Sequence[DataFrame],
+    delivery: Mapping[Table, DataFrame],
+) -> DataFrame:
+    """Log the new arrivals, and return the entries of the whole delivery, old and new."""
+    is_first = log not in transaction
+    added = transaction.append(log, union_all(entries))
+    if is_first:
+        return added
+    sent = union_all(rows.select(_name(table), "arrival_id") for table, rows in delivery.items())
+    return transaction.read(log).join(sent, ["table_name", "arrival_id"], "left_semi")
+
+
+def _quarantine(transaction: Transaction, table: Table, refused: DataFrame) -> None:
+    """Set rows aside, unless another way of loading has done so already."""
+    name = quarantine_of(table)
+    if name in transaction:
+        refused = refused.join(transaction.read(name), "arrival_id", "left_anti")
+    transaction.append(name, refused)
+
+
+def admit_batches(transaction: Transaction, delivery: Mapping[Table, DataFrame]) -> DataFrame:
+    """Append, table by table, the batches that have no bad row. Returns every batch's verdict."""
+    entries = []
+    for table, sent in delivery.items():
+        incoming = materialize(_unhandled(transaction, _BATCH_LOG, table, sent))
+        stored, parents = transaction.read(table.name), _parents(transaction, table, incoming)
+        judged = materialize(admission.flag_bad_rows(incoming, table, stored, parents))
+        spoilt = Lookup(judged.where("is_bad").select("batch_id").distinct())
+        accepted = spoilt.join(incoming, ["batch_id"], "arrival_id", "left_anti")
+        transaction.append(table.name, typed_rows(accepted, table))
+        entries.append(judged.select(_name(table), "*", F.lit(transaction.version).alias("load")))
+
+    counts = F.count("*").alias("row_count"), F.count_if("is_bad").alias("bad_rows")
+    logged = _record(transaction, _BATCH_LOG, entries, delivery)
+    inserts = logged.groupBy("table_name", "batch_id", "load").agg(*counts).drop("load")
+    is_accepted = F.col("bad_rows") == 0
+    stored_rows = F.when(is_accepted, F.col("row_count")).otherwise(0)
+    return inserts.withColumns({"accepted": is_accepted, "stored_rows": stored_rows})
+
+
+def admit_rows(transaction: Transaction, delivery: Mapping[Table, DataFrame]) -> DataFrame:
+    """Append, table by table, the sound, new rows, and put all others in the table's quarantine.
+
+    Returns the `table_name`, `arrival_id`, `row_key` and `status` of every delivered row.
+    """
+    entries, writes, admitted = [], [], {}
+    for table, sent in delivery.items():
+        parents = _parents(transaction, table, sent) + admitted.get(table.parent, [])
+        flagged = integrity.flag_orphans(sent, table, parents, "arrival_id")
+        incoming = _unhandled(transaction, _ROW_LOG, table, flagged)
+        taken = integrity.keys_in_use(sent, transaction.read(table.name), table.key)
+        loaded, refused = admission.sort_out(incoming, table, taken)
+        admitted[table] = [loaded]
+        writes += [
+            partial(transaction.append, table.name, loaded.drop("arrival_id")),
+            partial(_quarantine, transaction, table, refused),
+        ]
+        row_key = F.col(table.key).alias("row_key")
+        entries += [
+            rows.select(_name(table), "arrival_id", row_key, "status")
+            for rows in (loaded.withColumn("status", F.lit(admission.LOADED)), refused)
+        ]
+    writes.append(partial(_record, transaction, _ROW_LOG, entries, delivery))
+    return side_by_side(transaction.spark, lambda write: write(), writes)[-1]
+
+
+def upsert_rows(transaction: Transaction, table: Table, sent: DataFrame) -> DataFrame:
     """Merge in each key's latest sound row and quarantine the unsound. Parents are not checked.
 
-    Returns the keys that were `inserted` or `updated`, with that `outcome`.
+    Returns the keys that the delivery has `inserted` or `updated`, with that `outcome`.
     """
-    screened = incoming.withColumn("status", admission.own_fault(incoming, table))
-    transaction.append(quarantine_of(table), filled(screened, "status"))
+    incoming, key = _unhandled(transaction, _UPSERT_LOG, table, sent), table.key
+    screened = materialize(incoming.withColumn("status", admission.own_fault(incoming, table)))
+    _quarantine(transaction, table, filled(screened, "status"))
     stored = transaction.read(table.name)
-    changed = materialize(admission.upserts(incoming, table, stored))
-    untouched = stored.join(changed, table.key, "left_anti")
-    transaction.replace(table.name, untouched.unionByName(changed.drop("outcome")))
-    return changed.select(table.key, "outcome")
+    changed = admission.upserts(screened.where(F.col("status").isNull()), table, stored)
+    if _UPSERT_LOG in transaction:
+        merged = _entries(transaction, _UPSERT_LOG, table).where(F.col("status").isNull())
+        newest = merged.groupBy(F.col("row_key").alias(key)).agg(F.max("arrival_id").alias("last"))
+        is_news = F.col("last").isNull() | (F.col("arrival_id") > F.col("last"))
+        changed = changed.join(newest, key, "left").where(is_news)
+    changed = materialize(changed)
+    untouched = stored.join(changed, key, "left_anti")
+    transaction.replace(table.name, untouched.unionByName(changed.select(*table.columns)))
+
+    outcomes = screened.join(changed.select("arrival_id", "outcome"), "arrival_id", "left").select(
+        _name(table), "arrival_id", F.col(key).alias("row_key"), "status", "outcome"
+    )
+    logged = filled(_record(transaction, _UPSERT_LOG, [outcomes], {table: sent}), "outcome")
+    first_outcome = F.min_by("outcome", "arrival_id").alias("outcome")
+    return logged.groupBy(F.col("row_key").alias(key)).agg(first_outcome)

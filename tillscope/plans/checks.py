@@ -12,7 +12,7 @@ from tillscope.sources.shop import Shop
 
 
 def _conformed(shop: Shop, table: Table, strict: bool) -> DataFrame:
-    typed = conform(shop.incoming(table).read_checked(), table, strict)
+    typed = conform(shop.incoming(table).read(), table, strict)
     return typed.select("arrival_id", *table.columns, "bad_columns")
 
 

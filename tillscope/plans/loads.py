@@ -1,17 +1,20 @@
 """Jobs that fill the warehouse's tables and keep them current. Each is safe to run again.
 
-Where the warehouse does not have a table yet, it starts as a copy of the shop's. The copy borrows
-the shop's files instead of duplicating them, and never changes them.
+Where the warehouse does not have a table yet, it starts as a copy of the shop's. Only a trial run
+without `output_dir`, whose warehouse ends with the application, borrows the shop's files instead.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import MONEY, total
-from tillscope.operators import changes, loading
+from tillscope.operators import changes, city_history, loading
+from tillscope.operators.admission import LOADED
 from tillscope.operators.cohorts import monthly_load_figures
+from tillscope.operators.conform import conform
 from tillscope.operators.customers import account_totals
 from tillscope.operators.relational import union_all
 from tillscope.session import side_by_side
@@ -25,53 +28,31 @@ from tillscope.streaming.change_log import record_changes
 ROLLUP = "customer_months"
 
 
-def _open(
-    spark: SparkSession, shop: Shop, output_dir: str | None, tables: Sequence[Table]
-) -> Warehouse:
-    warehouse = Warehouse(spark, output_dir)
-    missing = [table for table in tables if table.name not in warehouse]
-    if missing:
-        with warehouse.transaction() as transaction:
-            for table in missing:
+@contextmanager
+def _loading(shop: Shop, output_dir: str | None, tables: Sequence[Table]) -> Iterator[Transaction]:
+    """A transaction on a warehouse that has these tables."""
+    warehouse = Warehouse(shop.spark, output_dir)
+    missing = {table: shop.read(table) for table in tables if table.name not in warehouse}
+    if missing and output_dir:
+        loading.store_tables(warehouse, missing)
+    with scratch_block(shop.spark), warehouse.transaction() as transaction:
+        for table in tables:
+            if table.name not in transaction:
                 transaction.create(table.name, table.schema, borrow=shop.stored(table).path)
-    return warehouse
+        yield transaction
 
 
-def _once(
-    warehouse: Warehouse, log: str, delivery: str, load: Callable[[Transaction], DataFrame]
-) -> DataFrame:
-    """Run a load unless this delivery is in already, and return its report from the table `log`."""
-    if not warehouse.mark(f"{log}:{delivery}"):
-        with scratch_block(warehouse.spark), warehouse.transaction() as transaction:
-            transaction.append(log, load(transaction).withColumn("delivery", F.lit(delivery)))
-            transaction.set_mark(f"{log}:{delivery}", transaction.version)
-    return warehouse.read(log).where(F.col("delivery") == delivery).drop("delivery")
-
+def _delivery(shop: Shop, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+    return {table: shop.incoming(table).read() for table in tables}
 
-def replace_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
-) -> DataFrame:
-    """Replace all three stored tables by the shop's, or none of them if any row is bad.
-
-    By default the tables are loaded and then reloaded, so the counts that come back also prove
-    that a load replaces the rows instead of adding to them. A routine reload passes `loads=1`.
-    """
-    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    with warehouse.transaction() as transaction:
-        loading.define_tables(transaction)
-
-    inputs = {table: shop.stored(table).read_checked() for table in TABLES}
-    audits = loading.audit_tables(spark, inputs)
-    if not any(audit.bad_rows for audit in audits.values()):
-        for _ in range(loads):
-            loading.store_tables(warehouse, inputs)
 
+def _store_report(warehouse: Warehouse, audits: Mapping[Table, loading.Audit]) -> DataFrame:
+    """For each table, the counts of its audit beside what the warehouse now holds."""
     amounts = {ORDERS: total("order_amount"), ORDER_ITEMS: total("price")}
     return union_all(
         warehouse.read(table.name).agg(
             F.lit(table.name).alias("table_name"),
-            F.lit(audit.input_rows).cast("bigint").alias("input_rows"),
-            F.lit(audit.bad_rows).cast("bigint").alias("bad_rows"),
+            *(F.lit(count).cast("bigint").alias(name) for name, count in audit._asdict().items()),
             F.count("*").alias("stored_rows"),
             amounts.get(table, F.lit(None).cast(MONEY)).alias("stored_amount"),
         )
@@ -79,18 +60,39 @@ def replace_tables(
     )
 
 
+def _with_tables(spark: SparkSession, output_dir: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.transaction() as transaction:
+        loading.define_tables(transaction)
+    return warehouse
+
+
+def reload_tables(
+    spark: SparkSession, shop_dir: str, output_dir: str | None = None, loads: int = 1
+) -> DataFrame:
+    """Replace all three stored tables by the shop's, or none of them if any row is bad."""
+    shop, warehouse = Shop(spark, shop_dir), _with_tables(spark, output_dir)
+    inputs = {table: shop.read(table) for table in TABLES}
+    audits = loading.audit_tables(spark, {t: conform(rows, t) for t, rows in inputs.items()})
+    if not any(audit.bad_rows for audit in audits.values()):
+        for _ in range(loads):
+            loading.store_tables(warehouse, inputs)
+    return _store_report(warehouse, audits).drop("bad_keys", "orphans", "misfits")
+
+
+def replace_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the three tables and load them again, to prove that a load replaces what is stored.
+
+    For a routine reload, which writes once, use `reload_tables`.
+    """
+    return reload_tables(spark, data_dir, output_dir, loads=2)
+
+
 def append_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert incoming batches, parents first, refusing whole any batch that has a bad row."""
     shop = Shop(spark, data_dir)
-
-    def load(transaction: Transaction) -> DataFrame:
-        return union_all(
-            loading.admit_batches(transaction, table, shop.incoming(table).read_checked())
-            for table in TABLES
-        )
-
-    delivery = fingerprint(*map(shop.incoming, TABLES))
-    return _once(_open(spark, shop, output_dir, TABLES), "batch_log", delivery, load)
+    with _loading(shop, output_dir, TABLES) as transaction:
+        return loading.admit_batches(transaction, _delivery(shop, TABLES))
 
 
 def load_with_quarantine(
@@ -98,43 +100,41 @@ def load_with_quarantine(
 ) -> DataFrame:
     """Load every valid incoming row, parents first, and set the others aside with a reason."""
     shop = Shop(spark, data_dir)
-
-    def load(transaction: Transaction) -> DataFrame:
-        return union_all(
-            loading.admit_rows(transaction, table, shop.incoming(table).read_checked()).statuses
-            for table in TABLES
-        )
-
-    delivery = fingerprint(*map(shop.incoming, TABLES))
-    return _once(_open(spark, shop, output_dir, TABLES), "row_log", delivery, load)
+    with _loading(shop, output_dir, TABLES) as transaction:
+        return loading.admit_rows(transaction, _delivery(shop, TABLES))
 
 
 def load_and_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Define the tables, load incoming customers and orders, and report the months afresh."""
     shop, tables = Shop(spark, data_dir), (CUSTOMERS, ORDERS)
-
-    def load(transaction: Transaction) -> DataFrame:
-        loading.admit_rows(transaction, CUSTOMERS, shop.incoming(CUSTOMERS).read_checked())
-        orders = loading.admit_rows(transaction, ORDERS, shop.incoming(ORDERS).read_checked())
-        return monthly_load_figures(transaction.read(ORDERS.name), orders.loaded)
-
-    delivery = fingerprint(*map(shop.incoming, tables))
-    return _once(_open(spark, shop, output_dir, tables), "monthly_report", delivery, load)
+    with _loading(shop, output_dir, tables) as transaction:
+        statuses = loading.admit_rows(transaction, _delivery(shop, tables))
+        loaded = statuses.where((F.col("table_name") == ORDERS.name) & (F.col("status") == LOADED))
+        orders = transaction.read(ORDERS.name)
+        delivered = orders.join(loaded, orders.order_id == loaded.row_key, "left_semi")
+        return transaction.replace("monthly_report", monthly_load_figures(orders, delivered))
 
 
 def upsert_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge new and changed accounts into the stored customers, and say what happened to each."""
-    shop, key = Shop(spark, data_dir), CUSTOMERS.key
-    warehouse = _open(spark, shop, output_dir, [CUSTOMERS])
+    shop = Shop(spark, data_dir)
+    with _loading(shop, output_dir, [CUSTOMERS]) as transaction:
+        outcomes = loading.upsert_rows(transaction, CUSTOMERS, shop.incoming(CUSTOMERS).read())
+        accounts = transaction.read(CUSTOMERS.name)
+    return accounts.join(outcomes, CUSTOMERS.key, "left").fillna({"outcome": "unchanged"})
 
-    def load(transaction: Transaction) -> DataFrame:
-        return loading.upsert_rows(transaction, CUSTOMERS, shop.incoming(CUSTOMERS).read_checked())
 
-    outcomes = _once(warehouse, "upsert_log", fingerprint(shop.incoming(CUSTOMERS)), load)
-    accounts = warehouse.read(CUSTOMERS.name)
-    return accounts.join(outcomes, key, "left").fillna({"outcome": "unchanged"})
+def customer_city_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each account's cities with their periods, and the orders placed in each period."""
+    shop = Shop(spark, data_dir)
+    orders = changes.merge_order_changes(shop.orders(), shop.change_log().read())
+    incoming = shop.incoming(CUSTOMERS).read()
+    history = city_history.customer_city_history(shop.customers(), incoming, orders)
+    return Warehouse(spark, output_dir).publish("customer_city_history", history)
 
 
 def merge_order_changes(
@@ -145,10 +145,9 @@ def merge_order_changes(
     Successive logs must be merged oldest first, because the orders do not record their last change.
     """
     shop = Shop(spark, data_dir)
-    warehouse = _open(spark, shop, output_dir, [ORDERS])
-    log = shop.change_log().read_checked()
-    merged = changes.merge_order_changes(warehouse.read(ORDERS.name), log)
-    return warehouse.publish(ORDERS.name, merged)
+    with _loading(shop, output_dir, [ORDERS]) as transaction:
+        orders, log = transaction.read(ORDERS.name), shop.change_log().read()
+        return transaction.replace(ORDERS.name, changes.merge_order_changes(orders, log))
 
 
 def refresh_customer_months(
@@ -163,36 +162,79 @@ def refresh_customer_months(
     if ROLLUP not in warehouse:
         warehouse.publish(ROLLUP, changes.initial_rollup(shop.orders()))
 
-    def load(transaction: Transaction) -> DataFrame:
-        rollup, log = transaction.read(ROLLUP), shop.change_log().read_checked()
-        moves = record_changes(transaction, f"{ROLLUP}_changes", shop.orders(), log)
-        restated = materialize(changes.restated_months(rollup, moves))
-        transaction.replace(ROLLUP, changes.apply_restatements(rollup, restated))
-        return restated
+    delivery, log = fingerprint(spark, [shop.change_log().path]), "restatement_log"
+    if not warehouse.mark(f"{log}:{delivery}"):
+        with scratch_block(spark), warehouse.transaction() as transaction:
+            rollup, news = transaction.read(ROLLUP), shop.change_log().read()
+            moves = record_changes(transaction, f"{ROLLUP}_changes", shop.orders(), news)
+            restated = changes.restated_months(rollup, moves)
+            restated = transaction.append(log, restated.withColumn("delivery", F.lit(delivery)))
+            transaction.replace(ROLLUP, changes.apply_restatements(rollup, restated))
+            transaction.set_mark(f"{log}:{delivery}", transaction.version)
+    return warehouse.read(log).where(F.col("delivery") == delivery).drop("delivery")
 
-    return _once(warehouse, "restatement_log", fingerprint(shop.change_log()), load)
 
+def _import_if_sound(warehouse: Warehouse, export_dir: str) -> dict[Table, loading.Audit]:
+    def parse(table: Table) -> DataFrame:
+        text = read_csv(warehouse.spark, f"{export_dir}/{table.name}", table.text_schema)
+        return materialize(conform(text, table))
 
-def import_csv(spark: SparkSession, export_dir: str, output_dir: str | None = None) -> DataFrame:
+    inputs = dict(zip(TABLES, side_by_side(warehouse.spark, parse, TABLES)))
+    return loading.store_if_sound(warehouse, inputs)
+
+
+def import_csv(
+    spark: SparkSession, export_dir: str, output_dir: str | None = None, unchecked: bool = False
+) -> DataFrame:
     """Replace the stored tables by a database's CSV export, and return totals per account.
 
-    The export has the folders `customers`, `orders` and `order_items`. One malformed record leaves
-    all three tables as they were. Keys are taken on trust.
+    The export has the folders `customers`, `orders` and `order_items`. One malformed record, or one
+    row that breaks a key, reference, type or length, leaves all three tables as they were. With
+    `unchecked`, keys, references and lengths are taken on trust.
     """
     warehouse = Warehouse(spark, output_dir)
-    inputs = {table: read_csv(spark, f"{export_dir}/{table.name}", table) for table in TABLES}
-    loading.store_tables(warehouse, inputs)
+    if unchecked:
+        inputs = {t: read_csv(spark, f"{export_dir}/{t.name}", t.schema) for t in TABLES}
+        loading.store_tables(warehouse, inputs)
+    else:
+        audits = _import_if_sound(warehouse, export_dir)
+        if faulty := {table.name: audit for table, audit in audits.items() if audit.bad_rows}:
+            raise ValueError(f"the export was refused: {faulty}")
     return account_totals(*(warehouse.read(table.name) for table in TABLES))
 
 
+def _export(spark: SparkSession, tables: Mapping[Table, DataFrame]) -> str:
+    folder = scratch_path(spark, "csv")
+    side_by_side(spark, lambda table: write_csv(tables[table], f"{folder}/{table.name}"), tables)
+    return folder
+
+
 def import_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Move the shop tables into the warehouse by way of CSV and return totals per account."""
-    shop, export_dir = Shop(spark, data_dir), scratch_path(spark, "csv")
+    shop = Shop(spark, data_dir)
+    export_dir = _export(spark, {table: shop.read(table) for table in TABLES})
+    return import_csv(spark, export_dir, output_dir, unchecked=True)
 
-    def export(table: Table) -> None:
-        write_csv(shop.read(table), f"{export_dir}/{table.name}")
 
-    side_by_side(spark, export, TABLES)
-    return import_csv(spark, export_dir, output_dir)
+def checked_csv_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Restore the tables from CSV, then try the same with the incoming rows, and count the faults.
+
+    The export `current` holds the shop tables, and `extended` also every incoming row as it was
+    sent. An export without a fault replaces all three tables; any other changes nothing.
+    """
+    shop, warehouse = Shop(spark, data_dir), _with_tables(spark, output_dir)
+    current = {table: shop.read(table) for table in TABLES}
+    extended = {
+        table: current[table].to(table.text_schema).union(incoming.select(*table.columns))
+        for table, incoming in _delivery(shop, TABLES).items()
+    }
+    reports = []
+    for name, tables in (("current", current), ("extended", extended)):
+        audits = _import_if_sound(warehouse, _export(spark, tables))
+        report = _store_report(warehouse, audits).drop("bad_rows", "stored_amount")
+        reports.append(report.select(F.lit(name).alias("export_name"), "*"))
+    return union_all(reports)

@@ -1,49 +1,93 @@
 """CSV in the dialect of database exports, written and read without changing any value.
 
-Quotes are doubled, a null is an empty field and empty text is `""`.
+Quotes are doubled, a null is an empty field and empty text is `""`. Records end with CRLF or LF.
+
+Given a line end of two characters, Spark's CSV reader and writer also rewrite the line breaks
+inside values. So records are put together as text, and parsed with a line end of one character.
 """
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tillscope.sources.files import Location
 
-from tillscope.sources.schemas import Table
+CRLF = "\r\n"
 
 _DIALECT = {
     "header": True,
+    "enforceSchema": False,
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
     "dateFormat": "yyyy-MM-dd",
-    # Left to itself, the parser would turn carriage returns inside values into line feeds.
-    "lineSep": "\n",
+    "enableDateTimeParsingFallback": False,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "columnNameOfCorruptRecord": "_malformed",
 }
 
 _FEWEST_ROWS_PER_FILE = 50_000
 _MOST_ROWS_PER_FILE = 2_000_000
+_LONGEST_HEADER = 4096
+
 
+def _field(field: StructField) -> Column:
+    text = F.col(field.name).cast("string")
+    if isinstance(field.dataType, StringType):
+        text = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(text, F.lit(""))
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows to a new folder of CSV files.
+
+def write_csv(rows: DataFrame, path: str, line_end: str = CRLF) -> None:
+    """Write the rows to a new folder of CSV files, each with a header.
 
     A file with line breaks inside values can only be read by one task, so files are cut small
     enough to give every core one.
     """
-    per_core = rows.count() // rows.sparkSession.sparkContext.defaultParallelism + 1
+    spark, count, header = rows.sparkSession, rows.count(), ",".join(rows.columns)
+    per_core = count // spark.sparkContext.defaultParallelism + 1
     per_file = min(max(per_core, _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
-    rows.write.options(**_DIALECT, maxRecordsPerFile=per_file).csv(path)
+    # The low 33 bits of this id count the rows of a task. `coalesce` merges no tasks here, but
+    # keeps Spark from numbering a local table before it is dealt out.
+    rows = rows.coalesce(2**31 - 1)
+    opens_a_file = F.monotonically_increasing_id() % 2**33 % per_file == 0
+    record = F.concat_ws(",", *map(_field, rows.schema))
+    lines = rows.select(F.concat_ws(line_end, F.when(opens_a_file, header), record))
+    if not count:
+        lines = spark.range(1, numPartitions=1).select(F.lit(header))
+    lines.toDF("line").write.option("maxRecordsPerFile", per_file).text(path, lineSep=line_end)
+
 
+def _ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
+    heads = (file.read_bytes(0, _LONGEST_HEADER) for file in Location(spark, path).outer_files())
+    for head in filter(None, heads):
+        return head.partition(b"\n")[0].endswith(b"\r")
+    raise FileNotFoundError(f"{path} has no file with a header")
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read an export of the table. A wrong header or a malformed record fails the job."""
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an export whose first column is an id. A wrong header or malformed record fails the job.
+
+    All files must have the line ends of the first. CRLF files are split at the CR, and the LF that
+    is left over is taken off the next record's id.
+    """
+    is_crlf, (key, *others) = _ends_lines_with_crlf(spark, path), schema
+    parsed = StructType([StructField(key.name, StringType()), *others]).add("_malformed", "string")
     # The reader turns every value equal to `nullValue` into null, quoted or not. With a marker
     # that is in no file, only fields without any content are null.
-    null_marker = uuid.uuid4().hex
-    return (
-        spark.read.schema(table.schema)
-        .options(**_DIALECT, multiLine=True, nullValue=null_marker)
-        .options(mode="FAILFAST", enforceSchema=False, enableDateTimeParsingFallback=False)
-        .csv(path)
-    )
+    reader = spark.read.schema(parsed).options(**_DIALECT, nullValue=uuid.uuid4().hex)
+    rows = reader.csv(path, lineSep="\r" if is_crlf else "\n")
+
+    text = F.col(key.name)
+    if is_crlf:
+        text = F.regexp_replace(F.nullif(text, F.lit("\n")), r'(?s)\A\n("?)(.*)\1\z', "$2")
+        rows = rows.where(F.col("_malformed").isNull() | F.col("_malformed").rlike(r"[^\r\n]"))
+    typed = text.try_cast(key.dataType)
+    fault = F.coalesce("_malformed", F.when(typed.isNull(), text))
+    complaint = F.raise_error(F.concat(F.lit(f"MALFORMED record in {path}: "), fault))
+    checked = F.when(fault.isNull(), typed).otherwise(complaint).alias(key.name)
+    return rows.select(checked, *(field.name for field in others))

@@ -16,6 +16,9 @@ class Location:
     def __str__(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def size(self) -> int:
         """Bytes in the file, or in everything below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -29,13 +32,33 @@ class Location:
         found = self._fs.globStatus(self._path)
         return Location(self._spark, found[-1].getPath().toString()) if found else None
 
-    def read_text(self) -> str:
+    def outer_files(self) -> list["Location"]:
+        """This file, or the first and last data file of this folder. The path must exist."""
+        if not self.exists():
+            raise FileNotFoundError(str(self))
+        if self._fs.isFile(self._path):
+            return [self]
+        found = self._fs.globStatus(self._path.suffix("/[^_.]*"))
+        ends = sorted({found[end].getPath().toString() for end in (0, -1) if found})
+        return [file for end in ends for file in Location(self._spark, end).outer_files()]
+
+    def read_bytes(self, start: int, count: int) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.seek(start)
+            return bytes(stream.readNBytes(count))
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes(0, self.size()).decode()
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a path that is not in use."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"{self} cannot be moved to {target}")
+
     def publish_text(self, text: str) -> None:
         """Create this file in one step, so that no reader sees a part of it."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -49,11 +50,15 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.schema.names)
 
+    @property
+    def text_schema(self) -> StructType:
+        """The table's columns before they are checked: dates and numbers but ids come as text."""
+        return _schema(**{f.name: _ID if f.dataType == _ID else _TEXT for f in self.schema})
+
     @property
     def incoming_schema(self) -> StructType:
-        """The table's rows as they are delivered: dates and numbers come as text."""
-        types = {field.name: _ID if field.dataType == _ID else _TEXT for field in self.schema}
-        return StructType([*ENVELOPE, *_schema(**types)])
+        """The table's rows as they are delivered."""
+        return StructType([*ENVELOPE, *self.text_schema])
 
 
 CUSTOMERS = Table(
@@ -93,3 +98,9 @@ TABLES = (CUSTOMERS, ORDERS, ORDER_ITEMS)
 ORDER_CHANGES = StructType(
     [*_schema(change_id=_ID, changed_at=TimestampNTZType(), change_type=_TEXT), *ORDERS.schema]
 )
+
+# Who was assigned to which win-back campaign, and the calls, gifts and letters that went out.
+CAMPAIGN_MEMBERS = _schema(
+    customer_id=_ID, campaign=_TEXT, assigned_on=DateType(), is_control=BooleanType()
+)
+CAMPAIGN_CONTACTS = _schema(contact_id=_ID, customer_id=_ID, contacted_on=DateType(), cost=_AMOUNT)

@@ -1,10 +1,16 @@
 """Reading a shop's data folder, as tables or as streams, with declared schemas."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZType, TimestampType
 
+from tillscope.sources.files import Location
 from tillscope.sources.schemas import (
+    CAMPAIGN_CONTACTS,
+    CAMPAIGN_MEMBERS,
     CUSTOMERS,
     ORDER_CHANGES,
     ORDER_ITEMS,
@@ -18,6 +24,7 @@ from tillscope.sources.warehouse import Warehouse
 # A long backlog is worked off in micro-batches of at most this size.
 BATCH_BYTES = 256 * 2**30
 
+_TRAILER_BYTES = 8
 _ALSO_READABLE_AS = {IntegerType(): LongType(), TimestampType(): TimestampNTZType()}
 
 
@@ -33,25 +40,38 @@ class Source:
         self._glob = f"{folder}/{{{name}.parquet}}"
 
     def read(self) -> DataFrame:
+        self._check()
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def read_checked(self) -> DataFrame:
-        """Like `read`, but a missing column is an error instead of a column of nulls."""
-        found = {f.name: f.dataType for f in self.spark.read.parquet(self.path).schema}
-        for field in self.schema:
-            actual = found.get(field.name)
-            if field.dataType not in (actual, _ALSO_READABLE_AS.get(actual)):
-                problem = "is missing" if actual is None else f"is {actual.simpleString()}"
-                raise SchemaMismatch(f"{self.path}: {field.simpleString()} {problem}")
-        return self.read()
-
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The files that are there now and those that are added later."""
+        self._check()
         reader = self.spark.readStream.schema(self.schema)
         if files_per_batch:
             return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self._glob)
         return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(self._glob)
 
+    def _check(self) -> None:
+        """Fail where Spark would read no rows or a column of nulls.
+
+        The first and the last file by name stand for all, which catches a change of schema.
+        """
+        for file in Location(self.spark, self.path).outer_files():
+            found = _footer_schema(file)
+            for field in self.schema:
+                if field.name not in found.names:
+                    raise SchemaMismatch(f"{file}: {field.simpleString()} is missing")
+                actual = from_arrow_type(found.field(field.name).type, prefer_timestamp_ntz=True)
+                if field.dataType not in (actual, _ALSO_READABLE_AS.get(actual)):
+                    raise SchemaMismatch(f"{file}: {field.simpleString()} is {actual.typeName()}")
+
+
+def _footer_schema(file: Location) -> pa.Schema:
+    """A Parquet file's schema, without the job that Spark would start to infer it."""
+    end = file.size() - _TRAILER_BYTES
+    length = int.from_bytes(file.read_bytes(end, 4), "little")
+    return pq.read_schema(pa.BufferReader(file.read_bytes(end - length, length + _TRAILER_BYTES)))
+
 
 class Shop:
     """A folder with the stored tables, the deliveries that wait to be loaded and the change log.
@@ -60,18 +80,18 @@ class Shop:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark = spark
+        self.spark = spark
         self._folder = str(data_dir).rstrip("/")
         self._warehouse = Warehouse(spark, self._folder)
 
     def stored(self, table: Table) -> Source:
-        return Source(self._spark, self._folder, f"shop_{table.name}", table.schema)
+        return Source(self.spark, self._folder, f"shop_{table.name}", table.schema)
 
     def incoming(self, table: Table) -> Source:
-        return Source(self._spark, self._folder, f"incoming_{table.name}", table.incoming_schema)
+        return Source(self.spark, self._folder, f"incoming_{table.name}", table.incoming_schema)
 
     def change_log(self) -> Source:
-        return Source(self._spark, self._folder, "order_changes", ORDER_CHANGES)
+        return Source(self.spark, self._folder, "order_changes", ORDER_CHANGES)
 
     def read(self, table: Table) -> DataFrame:
         if table.name in self._warehouse:
@@ -87,15 +107,37 @@ class Shop:
     def order_items(self) -> DataFrame:
         return self.read(ORDER_ITEMS)
 
+    def order_feed(self) -> DataFrame:
+        """The orders as a stream. A warehouse rewrites its files, so it cannot serve as a feed."""
+        if ORDERS.name in self._warehouse:
+            raise ValueError(f"{self._folder} is a warehouse; streams read a data folder")
+        return self.stored(ORDERS).stream()
+
+    def campaign_members(self) -> DataFrame:
+        return Source(self.spark, self._folder, "campaign_members", CAMPAIGN_MEMBERS).read()
+
+    def campaign_contacts(self) -> DataFrame:
+        return Source(self.spark, self._folder, "campaign_contacts", CAMPAIGN_CONTACTS).read()
+
+    def followup_orders(self) -> DataFrame:
+        return Source(self.spark, self._folder, "followup_orders", ORDERS.schema).read()
+
+    def fingerprint(self) -> str:
+        """A short name for the present files of the three stored tables."""
+        paths = []
+        for table in TABLES:
+            is_loaded = table.name in self._warehouse
+            paths += self._warehouse.folders(table.name) if is_loaded else [self.stored(table).path]
+        return fingerprint(self.spark, paths)
+
     def create_views(self) -> None:
         """Make `customers`, `orders` and `order_items` available to `spark.sql`."""
         for table in TABLES:
             self.read(table).createOrReplaceTempView(table.name)
 
 
-def fingerprint(*sources: Source) -> str:
-    """A short name for the sources' present files, by which a rerun is recognised."""
-    reader = sources[0].spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([source.path for source in sources])
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short name for the present files at these paths, by which unchanged input is recognised."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return f"{(digest or 0) % 2**64:016x}"

@@ -8,7 +8,7 @@ a rerun knows what is done already. One writer at a time is assumed.
 
 import copy
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.ml.util import MLWritable
@@ -81,36 +81,48 @@ class Transaction(Snapshot):
         entry = {"schema": schema.jsonValue(), "borrowed": borrowed, "folders": []}
         self._manifest["tables"][name] = entry
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, **options: int | str) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as stored."""
         if name not in self:
             self.create(name, rows.schema)
         declared, given = self.schema(name).simpleString(), rows.schema.simpleString()
         if given != declared:
             raise SchemaMismatch(f"{name} holds {declared}, not {given}")
-        rows.write.parquet(self._add_folder(name), partitionBy=list(partition_by) or None)
+        rows.write.options(**options).parquet(self._add_folder(name))
         return self.read(name, newest=1)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table and return them as stored. They may derive from it."""
         self.create(name, rows.schema)
-        return self.append(name, rows, partition_by)
+        return self.append(name, rows)
 
-    def replace_newest(self, name: str, folder_count: int, rows: DataFrame) -> None:
-        """Put these rows in the place of the table's latest `folder_count` appends."""
+    def replace_once(self, name: str, rows: DataFrame, edition: str) -> None:
+        """Like `replace`, for rows that `edition` identifies. A complete copy of that edition, be
+        it the current one or one that a stopped run left, is taken over and not written again."""
+        current = self.folders(name) if name in self else []
+        self.create(name, rows.schema)
+        for marker in Location(self.spark, f"{self.root}/{name}/*-{edition}-*/_SUCCESS").matches():
+            path = marker.rpartition("/")[0]
+            folder = path.rpartition("/")[2]
+            if path in current or folder.startswith(f"v{self.version:08d}"):
+                self._manifest["tables"][name]["folders"].append(folder)
+                return
+        rows.write.parquet(self._add_folder(name, f"-{edition}"))
+
+    def retire_newest(self, name: str, folder_count: int) -> None:
+        """Take the table's latest `folder_count` appends out of it. Their files stay."""
         del self._manifest["tables"][name]["folders"][-folder_count:]
-        self.append(name, rows)
 
     def save_model(self, name: str, model: MLWritable) -> None:
         """Store a fitted Spark ML model, to be loaded from `folders(name)[0]`."""
         self.create(name, StructType())
         model.save(self._add_folder(name))
 
-    def set_mark(self, key: str, value: str | int) -> None:
+    def set_mark(self, key: str, value: str | int | None) -> None:
         self._manifest["marks"][key] = value
 
-    def _add_folder(self, name: str) -> str:
-        folder = OwnFolder(self.spark, f"{self.root}/{name}", f"v{self.version:08d}")
+    def _add_folder(self, name: str, suffix: str = "") -> str:
+        folder = OwnFolder(self.spark, f"{self.root}/{name}", f"v{self.version:08d}{suffix}")
         self._staged.append(folder)
         self._manifest["tables"][name]["folders"].append(folder.name)
         return str(folder)
@@ -142,10 +154,27 @@ class Warehouse(Snapshot):
         manifest.publish_text(json.dumps(transaction._manifest))
         self._manifest = transaction._manifest
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
         with self.transaction() as transaction:
-            return transaction.replace(name, rows, partition_by)
+            return transaction.replace(name, rows)
+
+    def export(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
+        """Make these rows all that the folder `name` holds, for tools that know no manifest.
+
+        The export is written aside and then takes the folder's name. An earlier export is kept
+        whole below `_earlier_exports`; a folder that no export wrote is left alone and refused.
+        """
+        target = Location(self.spark, f"{self.root}/{name}")
+        if target.exists() and not Location(self.spark, f"{target}/_EXPORT").exists():
+            raise FileExistsError(f"{target} holds something other than an export")
+        draft = OwnFolder(self.spark, f"{self.root}/_drafts", name)
+        rows.write.parquet(str(draft), partitionBy=partition_by)
+        Location(self.spark, f"{draft}/_EXPORT").publish_text(draft.name)
+        if target.exists():
+            target.move_to(Location(self.spark, f"{self.root}/_earlier_exports/{draft.name}"))
+        draft.move_to(target)
+        return self.spark.read.schema(rows.schema).parquet(str(target))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of killed runs, but none that may be being written.
