@@ -1,20 +1,21 @@
 """Streams end with the batch result whatever the order, the batch sizes and the stops."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
-    SCHEMAS,
-    arrow_table,
+    NOON,
     assert_matches_sql,
+    deliver,
     in_order,
     read_shop,
     rows_of,
+    rows_read,
 )
+from tillscope.plans.catalog import JOBS
 from tillscope.sources.files import Location
 from tillscope.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillscope.sources.shop import Shop
@@ -66,14 +67,6 @@ VIEWS = {
 }
 
 
-def deliver(folder, name, rows):
-    """Add one file to a feed."""
-    feed = folder / f"{name}.parquet"
-    feed.mkdir(parents=True, exist_ok=True)
-    number = len(list(feed.iterdir()))
-    pq.write_table(arrow_table(SCHEMAS[name], rows), feed / f"part-{number}.parquet")
-
-
 @pytest.mark.parametrize("name", VIEWS)
 def test_shuffled_batches_with_stops(spark, awkward_shop, tmp_path, monkeypatch, name):
     monkeypatch.setattr(live, "MAX_FOLDERS", 2)
@@ -121,6 +114,44 @@ def test_shuffled_batches_with_stops(spark, awkward_shop, tmp_path, monkeypatch,
         assert in_order(rows_of(quarantine.drop("status"))) == in_order(others)
 
 
+def growing_shop(numbers):
+    """Made-up rows for each table. A number gives a customer with one order, line and change."""
+    day = date(2025, 1, 1)
+    return {
+        "shop_customers": [(n,) for n in numbers],
+        "shop_orders": [(n, n, day + timedelta(n % 300), "1.00") for n in numbers],
+        "incoming_customers": [(n, n, NOON, n) for n in numbers],
+        "incoming_orders": [(n, n, NOON, -n, n) for n in numbers],
+        "incoming_order_items": [(n, n, NOON, n, -n) for n in numbers],
+        "order_changes": [(n, NOON, "update", n, n, day, "2.00") for n in numbers],
+    }
+
+
+@pytest.mark.parametrize(
+    "name, feeds",
+    [
+        ("stream_checked_ingest", ["incoming_orders"]),
+        ("stream_monthly_revenue", ["order_changes"]),
+        ("stream_order_item_match", ["incoming_orders", "incoming_order_items"]),
+        ("stream_cohort_retention", ["shop_orders"]),
+        ("stream_lapse_alerts", ["shop_orders"]),
+    ],
+)
+def test_a_small_batch_reads_a_small_part_of_the_history(spark, tmp_path, name, feeds):
+    size, files = 120_000, 12
+    for file in range(files):
+        for table, rows in growing_shop(range(file, size, files)).items():
+            deliver(tmp_path, table, rows)
+    JOBS[name](spark, str(tmp_path), str(tmp_path / "warehouse"))
+
+    scattered = growing_shop(range(5, size, size // 10))
+    for feed in feeds:
+        deliver(tmp_path, feed, [(row[0] + size, *row[1:]) for row in scattered[feed]])
+    last_stage = max(rows_read(spark))
+    JOBS[name](spark, str(tmp_path), str(tmp_path / "warehouse"))
+    assert 10 < sum(n for stage, n in rows_read(spark).items() if stage > last_stage) < size / 5
+
+
 def test_alerts_come_with_the_clock_and_go_with_late_orders(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
 

@@ -59,14 +59,14 @@ def stream_city_revenue(
     """Keep each city's monthly revenue and share current as orders arrive."""
     shop = Shop(spark, data_dir)
     view = CityRevenue(shop.customers())
-    return view.catch_up(shop.stored(ORDERS).stream(), Warehouse(spark, output_dir))
+    return view.catch_up(shop.order_feed(), Warehouse(spark, output_dir))
 
 
 def stream_customer_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep every customer's lifetime value, last order and first-month spend current."""
-    orders = Shop(spark, data_dir).stored(ORDERS).stream()
+    orders = Shop(spark, data_dir).order_feed()
     return CustomerProfiles().catch_up(orders, Warehouse(spark, output_dir))
 
 
@@ -74,7 +74,7 @@ def stream_cohort_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the cohort table current, moving customers whose true first order comes late."""
-    orders = Shop(spark, data_dir).stored(ORDERS).stream()
+    orders = Shop(spark, data_dir).order_feed()
     return CohortRetention().catch_up(orders, Warehouse(spark, output_dir))
 
 
@@ -82,7 +82,7 @@ def stream_lapse_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert whenever a run of purchases is followed by more than 60 idle days."""
-    orders = Shop(spark, data_dir).stored(ORDERS).stream()
+    orders = Shop(spark, data_dir).order_feed()
     return LapseAlerts().catch_up(orders, Warehouse(spark, output_dir))
 
 

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.functions.money import mean, total
-from tillscope.operators.changes import (
-    changed_ids,
-    net_effect,
-    newest_states,
-    order_states,
-    transitions,
-)
+from tillscope.operators.changes import net_effect, newest_states, order_states, transitions
 from tillscope.operators.rollups import roll_up
 from tillscope.session import default_setting
 from tillscope.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -33,8 +27,8 @@ def record_changes(
 
     The journal lies over `orders`, which stay as they were before the first change.
     """
-    applied = LiveTable(journal, f"{_STATE}, before struct<{_VALUES}>", newest_states)
-    earlier = applied.read(transaction, only=changed_ids(changes))
+    applied = LiveTable(journal, f"{_STATE}, before struct<{_VALUES}>", newest_states, "order_id")
+    earlier = applied.read(transaction, only=changes)
     return applied.add(transaction, transitions(orders, earlier, changes))
 
 
@@ -69,6 +63,7 @@ class MonthlyRevenue(LiveView):
     """Orders, revenue and order value per month, starting from `orders` and following the log.
 
     A change takes the order's former values out of their month and puts the new ones into theirs.
+    The former values come from a copy of `orders` in key order, which the first start makes.
     """
 
     name = "live_monthly_revenue"
@@ -78,6 +73,7 @@ class MonthlyRevenue(LiveView):
         "avg_order_value decimal(20,2)",
         _add_up_months,
     )
+    _originals = LiveTable(f"{name}_originals", f"order_id bigint, {_VALUES}", key="order_id")
 
     def __init__(self, orders: DataFrame):
         self._orders = orders
@@ -87,11 +83,13 @@ class MonthlyRevenue(LiveView):
     ) -> StreamingQuery:
         if self.name not in warehouse:
             with warehouse.transaction() as transaction:
-                self._add(roll_up(self._orders, "month"), transaction)
+                originals = self._originals.add(transaction, self._orders)
+                self._add(roll_up(originals, "month"), transaction)
         return super().start(stream, warehouse, interval)
 
     def update(self, batch: DataFrame, transaction: Transaction) -> None:
-        moves = record_changes(transaction, f"{self.name}_changes", self._orders, batch)
+        originals = self._originals.near(transaction, batch)
+        moves = record_changes(transaction, f"{self.name}_changes", originals, batch)
         self._add(net_effect(moves, "month"), transaction)
 
     def read(self, warehouse: Snapshot) -> DataFrame:

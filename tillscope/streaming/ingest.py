@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tillscope.operators.admission import DUPLICATE, LOADED, row_statuses
-from tillscope.operators.conform import typed_rows
-from tillscope.operators.integrity import keys_in_use
-from tillscope.operators.relational import greatest_per_key
+from tillscope.operators.admission import DUPLICATE, sort_out
+from tillscope.operators.integrity import flag_orphans
+from tillscope.operators.relational import greatest_per_key, union_all
 from tillscope.sources.schemas import ORDERS
-from tillscope.sources.scratch import materialize
-from tillscope.sources.warehouse import Snapshot, Transaction
+from tillscope.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillscope.streaming.live import LiveTable, LiveView
 
 _AS_SENT = (
@@ -22,6 +21,7 @@ ACCEPTED = LiveTable(
     "order_id bigint, customer_id bigint, order_date date, order_amount decimal(10,2), "
     f"payment_method string, arrival_id bigint, as_sent struct<{_AS_SENT}>",
     lambda rows: greatest_per_key(rows, ["order_id"], F.bitwise_not("arrival_id")),
+    key="order_id",
 )
 QUARANTINE = LiveTable("ingest_quarantine", f"{_AS_SENT}, status string")
 
@@ -31,30 +31,40 @@ class CheckedIngest(LiveView):
 
     "Earliest" goes by `arrival_id`, not by when the stream sees the row. An accepted order is
     therefore kept as it was sent too, so that it can move to the quarantine if it is displaced.
+    The keys of the static tables are copied in order at the start, and again if their files change.
     """
 
     name = "checked_ingest"
+    _order_ids = LiveTable(f"{name}_order_ids", "order_id bigint", key="order_id")
+    _customer_ids = LiveTable(f"{name}_customer_ids", "customer_id bigint", key="customer_id")
 
     def __init__(self, orders: DataFrame, customers: DataFrame, incoming_customers: DataFrame):
-        self._stored_orders = orders
-        self._stored_customers = customers
-        self._incoming_customers = incoming_customers
+        self._orders = orders.select("order_id")
+        self._buyers = union_all(c.select("customer_id") for c in (customers, incoming_customers))
+
+    def start(
+        self, stream: DataFrame, warehouse: Warehouse, interval: str | None = None
+    ) -> StreamingQuery:
+        self._order_ids.mirror(warehouse, self._orders)
+        self._customer_ids.mirror(warehouse, self._buyers.distinct())
+        return super().start(stream, warehouse, interval)
 
     def update(self, batch: DataFrame, transaction: Transaction) -> None:
-        buyers = keys_in_use(batch, self._stored_customers, "customer_id")
-        parents = [buyers, self._incoming_customers]
-        checked = materialize(row_statuses(batch, ORDERS, self._stored_orders, parents))
-        is_loaded = F.col("status") == LOADED
-        sound = checked.where(is_loaded).withColumn("as_sent", F.struct(*batch.columns))
-        holders = ACCEPTED.read(transaction, only=batch.select("order_id").distinct())
-        arrivals = ACCEPTED.add(transaction, typed_rows(sound, ORDERS, "arrival_id", "as_sent"))
+        buyers = self._customer_ids.read(transaction, only=batch)
+        taken = self._order_ids.read(transaction, only=batch)
+        flagged = flag_orphans(batch, ORDERS, [buyers], "arrival_id")
+        loaded, refused = sort_out(flagged, ORDERS, taken)
+        as_sent = batch.select("arrival_id", F.struct(*batch.columns).alias("as_sent"))
+        sound = loaded.join(as_sent, "arrival_id").select(*loaded.columns, "as_sent")
+        holders = ACCEPTED.read(transaction, only=loaded)
+        arrivals = ACCEPTED.add(transaction, sound)
 
         displaced = (
             arrivals.join(holders.select("order_id", F.col("as_sent").alias("held")), "order_id")
             .select(F.greatest("as_sent", "held").alias("later"))
             .select("later.*", F.lit(DUPLICATE).alias("status"))
         )
-        QUARANTINE.add(transaction, checked.where(~is_loaded).unionByName(displaced))
+        QUARANTINE.add(transaction, refused.unionByName(displaced))
 
     def read(self, warehouse: Snapshot) -> DataFrame:
         return ACCEPTED.read(warehouse).select("order_id", "arrival_id", *ORDERS.columns[1:])

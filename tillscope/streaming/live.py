@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 from tillscope.operators.relational import union_all
 from tillscope.sources.files import Location
 from tillscope.sources.scratch import scratch_block
+from tillscope.sources.shop import fingerprint
 from tillscope.sources.warehouse import Snapshot, Transaction, Warehouse, no_rows
+from tillscope.streaming.pruning import SMALL_PAGES, around, in_key_order
 
 MAX_FOLDERS = 8
 
@@ -21,30 +23,38 @@ class LiveTable:
     """A warehouse table to which each micro-batch adds only its own rows.
 
     `merge` combines what several batches wrote about one key. It is applied on reading, and to the
-    files when too many have piled up, so a batch never has to rewrite a large table.
+    files when too many have piled up, so a batch never has to rewrite a large table. A table in
+    which batches look rows up is kept in the order of its `key`, so they read little of it.
     """
 
     name: str
     columns: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    key: str | None = None
 
     def unmerged(self, store: Snapshot) -> DataFrame:
         if self.name in store:
             return store.read(self.name)
         return no_rows(store.spark, StructType.fromDDL(self.columns))
 
+    def near(self, store: Snapshot, batch: DataFrame) -> DataFrame:
+        """The unmerged rows that have a key of the batch, and some of their neighbours."""
+        rows = self.unmerged(store)
+        return rows.where(around(batch, self.key)) if self.name in store else rows
+
     def read(self, store: Snapshot, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match the distinct keys in `only`."""
+        """The current rows, or just those whose key is on a row of `only`."""
         rows = self.unmerged(store)
         if self.name not in store:
             return rows
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
+            wanted = only.select(self.key).distinct()
+            rows = self.near(store, only).join(wanted, self.key, "left_semi").select(*rows.columns)
         return self.merge(rows) if len(store.folders(self.name)) > 1 else rows
 
     def add(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
         """Add rows that need no merging among themselves, and return them as stored."""
-        added = transaction.append(self.name, rows)
+        added = self._append(transaction, rows)
         if len(transaction.folders(self.name)) > MAX_FOLDERS:
             self._compact(transaction)
         return added
@@ -53,6 +63,21 @@ class LiveTable:
         """Merge rows in at once. This suits totals, whose size does not grow with the orders."""
         transaction.replace(self.name, self.merge(union_all([self.unmerged(transaction), rows])))
 
+    def mirror(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """Make the table a copy of static rows, unless it is one of the same files already."""
+        files = rows.inputFiles()
+        edition = fingerprint(warehouse.spark, files) if files else None
+        if edition is None or warehouse.mark(f"{self.name}:edition") != edition:
+            with warehouse.transaction() as transaction:
+                transaction.create(self.name, rows.schema)
+                self._append(transaction, rows)
+                transaction.set_mark(f"{self.name}:edition", edition)
+
+    def _append(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
+        if self.key is None:
+            return transaction.append(self.name, rows)
+        return transaction.append(self.name, in_key_order(rows, self.key), **SMALL_PAGES)
+
     def _compact(self, transaction: Transaction) -> None:
         """Merge the folders, sparing old ones that outweigh everything written after them."""
         folders = transaction.folders(self.name)
@@ -60,7 +85,8 @@ class LiveTable:
         while len(sizes) > 2 and sizes[0] > sum(sizes[1:]):
             sizes.pop(0)
         merged = self.merge(transaction.read(self.name, newest=len(sizes)))
-        transaction.replace_newest(self.name, len(sizes), merged)
+        transaction.retire_newest(self.name, len(sizes))
+        self._append(transaction, merged)
 
 
 class LiveView(ABC):

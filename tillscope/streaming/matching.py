@@ -46,10 +46,12 @@ class OrderItemMatch(LiveView):
     _orders = LiveTable(
         f"{name}_orders",
         "order_id bigint, order_arrival_id bigint, order_at bigint, customer_id bigint",
+        key="order_id",
     )
     _lines = LiveTable(
         f"{name}_lines",
         "order_id bigint, item_arrival_id bigint, item_at bigint, product_category string",
+        key="order_id",
     )
     _matches = LiveTable(
         name,
@@ -73,11 +75,12 @@ class OrderItemMatch(LiveView):
         )
         if self._matches.name in transaction:
             named = lines.select("order_id").distinct()
+            nearby = self._orders.near(transaction, lines)
             earlier_orders = salted_join(
-                self._orders.read(transaction), named, ["order_id"], "order_arrival_id", "left_semi"
+                nearby, named, ["order_id"], "order_arrival_id", "left_semi"
             )
             of_new_lines = self._match(lines, orders.unionByName(earlier_orders), "left")
-            of_earlier_lines = self._match(self._lines.read(transaction), orders, "inner")
+            of_earlier_lines = self._match(self._lines.near(transaction, orders), orders, "inner")
             matches = of_new_lines.unionByName(of_earlier_lines)
         else:
             matches = self._match(lines, orders, "left")

@@ -9,6 +9,7 @@ from tillscope.operators.cohorts import active_months, cohort_cells
 from tillscope.operators.relational import greatest_per_key, union_all
 from tillscope.operators.rollups import dated_purchases, purchases, roll_up, with_first_month
 from tillscope.operators.win_back import IDLE_DAYS
+from tillscope.sources.scratch import materialize
 from tillscope.sources.warehouse import Snapshot, Transaction
 from tillscope.streaming.live import LiveTable, LiveView
 
@@ -101,11 +102,12 @@ class CohortRetention(LiveView):
         f"{name}_customers",
         "customer_id bigint, months array<date>, former_months array<date>",
         lambda rows: greatest_per_key(rows, ["customer_id"], F.size("months")),
+        key="customer_id",
     )
 
     def update(self, batch: DataFrame, transaction: Transaction) -> None:
         orders = dated_purchases(batch)
-        known = self._customers.read(transaction, only=orders.select("customer_id").distinct())
+        known = self._customers.read(transaction, only=orders)
         known = known.select("customer_id", F.col("months").alias("former_months"))
         former = F.col("former_months")
         moved = self._customers.add(
@@ -143,25 +145,27 @@ def join_spells(pieces: DataFrame, idle_days: int) -> DataFrame:
 
 
 def _latest_revisions(spells: DataFrame) -> DataFrame:
+    """Each customer's latest statement of their spells, as lapsed where an alert has followed."""
     latest = F.max("revision").over(Window.partitionBy("customer_id"))
-    return spells.withColumn("latest", latest).where("revision = latest").drop("latest")
+    current = spells.withColumn("latest", latest).where("revision = latest").drop("latest")
+    return greatest_per_key(current, ["customer_id", "spell_start"], F.col("lapsed_on").isNotNull())
 
 
 class LapseAlerts(LiveView):
     """An alert for every run of purchases that is followed by more than `idle_days` without one.
 
     The clock is the latest order date seen. A batch restates all spells of the customers who
-    ordered in it and of those whose deadline the clock has just passed, so alerts that a late
-    order supersedes disappear.
+    ordered in it, so alerts that a late order supersedes disappear. Spells that are still open
+    also wait in a table in order of their deadline, from which the clock takes those that are due.
     """
 
     name = "lapse_alerts"
-    _spells = LiveTable(
-        name,
+    _columns = (
         "customer_id bigint, spell_start date, spell_end date, order_count bigint, "
-        "revenue decimal(20,2), lapsed_on date, revision int",
-        _latest_revisions,
+        "revenue decimal(20,2), lapsed_on date, revision int"
     )
+    _spells = LiveTable(name, _columns, _latest_revisions, key="customer_id")
+    _waiting = LiveTable(f"{name}_waiting", _columns, key="lapsed_on")
 
     def __init__(self, idle_days: int = IDLE_DAYS):
         self._idle_days = idle_days
@@ -176,24 +180,24 @@ class LapseAlerts(LiveView):
         clock = max(former, latest)
         transaction.set_mark(f"{self.name}:clock", clock)
 
-        deadline = F.date_add("spell_end", self._idle_days + 1)
-        due = self._spells.unmerged(transaction).where(
-            F.unix_date(deadline).between(former + 1, clock)
-        )
-        affected = orders.select("customer_id").union(due.select("customer_id")).distinct()
         days = (
             orders.groupBy("customer_id", F.col("order_date").alias("spell_start"))
             .agg(F.count("*").alias("order_count"), total("order_amount").alias("revenue"))
             .withColumn("spell_end", F.col("spell_start"))
         )
-        pieces = union_all([days, self._spells.read(transaction, only=affected)])
-        spells = join_spells(pieces, self._idle_days).withColumns(
-            {
-                "lapsed_on": F.when(F.unix_date(deadline) <= clock, deadline),
-                "revision": F.lit(transaction.version),
-            }
-        )
-        self._spells.add(transaction, spells)
+        pieces = union_all([days, self._spells.read(transaction, only=orders)])
+        stamps = {
+            "lapsed_on": F.date_add("spell_end", self._idle_days + 1),
+            "revision": F.lit(transaction.version),
+        }
+        spells = materialize(join_spells(pieces, self._idle_days).withColumns(stamps))
+
+        then, now = (F.date_from_unix_date(F.lit(day)) for day in (former, clock))
+        deadline = F.col("lapsed_on")
+        due = self._waiting.unmerged(transaction).where((deadline > then) & (deadline <= now))
+        restated = spells.withColumn("lapsed_on", F.when(deadline <= now, deadline))
+        self._spells.add(transaction, restated.unionByName(due))
+        self._waiting.add(transaction, spells.where(deadline > now))
 
     def read(self, warehouse: Snapshot) -> DataFrame:
         alerts = self._spells.read(warehouse).where(F.col("lapsed_on").isNotNull())
