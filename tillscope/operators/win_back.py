@@ -1,13 +1,13 @@
 """Valuable customers who have gone quiet: who they are, whom to contact, and whether it works."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import month_from_number, month_number
 from tillscope.functions.draws import SEED, integer_between, uniform
-from tillscope.functions.money import mean, mean_rounded_down, or_zero, percent, total
+from tillscope.functions.money import mean_rounded_down, or_zero, percent, total
 from tillscope.operators.ordering import running_totals
 from tillscope.operators.products import main_categories
 from tillscope.operators.relational import join_null_safe, overall, union_all
@@ -125,32 +125,9 @@ def win_back_holdout(
     )
 
 
-def win_back_readout(
-    assignment: DataFrame, orders: DataFrame, started: date, days: int = 90
-) -> DataFrame:
-    """Compare the contacted and the control customers over the `days` after a campaign `started`.
-
-    `assignment` is a `win_back_holdout`. The gain is the difference in revenue per customer.
-    """
-    first_day, last_day = started + timedelta(days=1), started + timedelta(days=days)
-    during = orders.where(F.col("order_date").between(first_day, last_day))
-    outcomes = assignment.join(roll_up(during, "customer_id"), "customer_id", "left")
-    figures, means, variances = [], [], []
-    for arm, is_member in (("contacted", ~F.col("is_control")), ("control", F.col("is_control"))):
-        spend = F.when(is_member, or_zero("revenue"))
-        returned = F.count_if(is_member & F.col("order_count").isNotNull())
-        figures += [
-            F.count(spend).alias(f"{arm}_customers"),
-            percent(returned, F.count(spend)).alias(f"{arm}_return_percent"),
-            mean(F.sum(spend), F.count(spend)).alias(f"{arm}_avg_revenue"),
-        ]
-        means.append(F.avg(spend.cast("double")))
-        variances.append(F.try_divide(F.var_samp(spend), F.count(spend)))
-    return outcomes.agg(
-        *figures,
-        (means[0] - means[1]).alias("gain_per_customer"),
-        F.sqrt(variances[0] + variances[1]).alias("standard_error"),
-    )
+def win_back_send_list(listed: DataFrame, holdout: DataFrame) -> DataFrame:
+    """The rows of a `win_back_list` that a `win_back_holdout` has not drawn as controls."""
+    return listed.join(holdout.where(~F.col("is_control")), "customer_id", "left_semi")
 
 
 def _known_at_cutoffs(known: DataFrame, first: Column, last: Column) -> DataFrame:

@@ -18,8 +18,10 @@ from tillscope.models import (
     propensity,
     segments,
     still_active,
+    targeting,
 )
 from tillscope.plans import AS_OF
+from tillscope.session import side_by_side
 from tillscope.sources.shop import Shop
 from tillscope.sources.warehouse import Warehouse
 
@@ -90,6 +92,20 @@ def churn_risk_model(
     return _keep_model(Warehouse(spark, output_dir), "churn_risk_model", scored)
 
 
+def win_back_targeting(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store models of how much a campaign raises the chance of returning, and score its members."""
+    shop = Shop(spark, data_dir)
+    models, scores = targeting.win_back_targeting(
+        shop.campaign_members(), shop.followup_orders(), shop.orders()
+    )
+    named = {f"win_back_targeting_{fold}": model for fold, model in enumerate(models)}
+    with Warehouse(spark, output_dir).transaction() as transaction:
+        side_by_side(spark, lambda name: transaction.save_model(name, named[name]), named)
+    return scores
+
+
 def future_value_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = HALF_YEAR_AGO
 ) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
+from tillscope import __version__
 from tillscope.functions.money import or_zero
 from tillscope.operators import (
-    changes,
+    campaigns,
     cohorts,
     concentration,
     customers,
@@ -77,16 +78,18 @@ def analysis_report(
     """Publish the 23 standard analyses together and return control figures for each.
 
     The orders are scanned once. Their rollup is kept partitioned by customer, so none of the
-    analyses has to shuffle it by customer again.
+    analyses has to shuffle it by customer again. A rerun on the same files and day takes over the
+    results that are complete, so each is on disk once, wherever the earlier run stopped.
     """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
+    edition = f"{as_of:%Y%m%d}_{shop.fingerprint()}_{__version__}"
     months = roll_up(shop.orders(), "customer_id", "month").repartition("customer_id").persist()
     buyers = roll_up(months, "customer_id").persist()
     try:
         buyers.count()
         results = standard_analyses(shop.customers(), months, buyers, shop.order_items(), as_of)
         with warehouse.transaction() as transaction:
-            side_by_side(spark, lambda name: transaction.replace(name, results[name]), results)
+            side_by_side(spark, lambda n: transaction.replace_once(n, results[n], edition), results)
     finally:
         buyers.unpersist()
         months.unpersist()
@@ -115,17 +118,20 @@ def customer_mart(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return Warehouse(spark, output_dir).publish("customer_mart", mart)
 
 
+def _export_by_city(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    # Partitioning by the city itself would put null and empty text into one folder.
+    filed = rows.withColumn("city_folder", win_back.city_folder(F.col("city")))
+    filed = filed.repartition(shuffle_partitions(warehouse.spark), "city_folder")
+    return warehouse.export(name, filed, "city_folder").drop("city_folder")
+
+
 def win_back_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Export each city's hundred most valuable at-risk customers, one folder per city."""
     shop = Shop(spark, data_dir)
     chosen = win_back.win_back_list(shop.customers(), shop.orders(), shop.order_items(), as_of)
-    # Partitioning by the city itself would put null and empty text into one folder.
-    filed = chosen.withColumn("city_folder", win_back.city_folder(F.col("city")))
-    filed = filed.repartition(shuffle_partitions(spark), "city_folder")
-    export = Warehouse(spark, output_dir).publish("win_back_list", filed, ["city_folder"])
-    return export.drop("city_folder")
+    return _export_by_city(Warehouse(spark, output_dir), "win_back_list", chosen)
 
 
 def win_back_holdout(
@@ -137,20 +143,26 @@ def win_back_holdout(
     return Warehouse(spark, output_dir).publish("win_back_holdout", assignment)
 
 
-def win_back_readout(
+def win_back_send_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Publish what contacted customers spent beyond the control group in the following 90 days.
+    """Export the win-back list without its control group: the customers to contact."""
+    shop = Shop(spark, data_dir)
+    listed = win_back.win_back_list(shop.customers(), shop.orders(), shop.order_items(), as_of)
+    holdout = win_back.win_back_holdout(shop.customers(), shop.orders(), as_of)
+    to_contact = win_back.win_back_send_list(listed, holdout)
+    return _export_by_city(Warehouse(spark, output_dir), "win_back_send_list", to_contact)
 
-    The groups are the warehouse's `win_back_holdout`, which is drawn first if there is none.
-    """
-    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    if "win_back_holdout" not in warehouse:
-        drawn = win_back.win_back_holdout(shop.customers(), shop.orders(), as_of)
-        warehouse.publish("win_back_holdout", drawn)
-    orders = changes.merge_order_changes(shop.orders(), shop.change_log().read())
-    readout = win_back.win_back_readout(warehouse.read("win_back_holdout"), orders, as_of)
-    return warehouse.publish("win_back_readout", readout)
+
+def win_back_readout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish what each campaign's members spent beyond its controls, before and after costs."""
+    shop = Shop(spark, data_dir)
+    readout = campaigns.win_back_readout(
+        shop.campaign_members(), shop.campaign_contacts(), shop.followup_orders()
+    )
+    return Warehouse(spark, output_dir).publish("win_back_readout", readout)
 
 
 def approx_active_buyers(
