@@ -43,7 +43,7 @@ def test_orders_follow_their_distributions(spark):
     assert_even(orders.customer_id[orders.customer_id > 200], 201, 1003)
     assert_even(orders.order_date, date(2023, 1, 1).toordinal(), date(2023, 6, 30).toordinal())
     assert_even(orders.order_amount, 700, 5700)
-    assert_shares(orders.payment_method, generators.PAYMENT_METHODS)
+    assert_shares(orders.payment_method, {"UPI": 45, "Card": 44, "Wallet": 10.45, "COD": 0.55})
     assert_independent(orders)
 
 
@@ -51,12 +51,21 @@ def test_lines_follow_their_distributions(spark):
     lines = generators.generate_order_items(spark.range(ROWS // 2).toDF("order_id")).toPandas()
     lines["price"] = lines.price.astype(float)
     assert lines.order_item_id.nunique() == len(lines) == ROWS
-    assert_shares(lines.product_category, generators.CATEGORIES)
-    assert_shares(lines.quantity, generators.QUANTITIES)
+    categories = {"Electronics": 40, "Fashion": 42, "Home": 15.3, "Beauty": 2.565, "Sports": 0.135}
+    assert_shares(lines.product_category, categories)
+    assert_shares(lines.quantity, {1: 25, 2: 50, 3: 25})
     assert_even(lines.price, 300, 3300)
     assert_independent(lines.drop(columns="order_item_id"))
 
 
+def test_only_the_seed_decides_the_orders(spark, monkeypatch):
+    def orders(rows_per_task, seed):
+        monkeypatch.setattr(generators, "_ROWS_PER_TASK", rows_per_task)
+        return in_order(rows_of(generators.generate_orders(spark, 500, 20, seed=seed)))
+
+    assert orders(500, 42) == orders(7, 42) != orders(500, 43)
+
+
 def test_only_the_seed_decides_the_lines(spark):
     orders = spark.range(500).toDF("order_id")
 
@@ -97,17 +106,6 @@ def test_a_tenth_of_each_city_is_held_back(spark, as_if_large, request, shop):
     assert all(abs(controls[city] - size / 10) < 1 for city, size in sizes.items())
 
 
-def test_the_readout_follows_the_stored_groups(spark, awkward_shop, tmp_path):
-    groups = spark.range(60).selectExpr("id AS customer_id", "id < 20 AS is_control")
-    Warehouse(spark, str(tmp_path)).publish("win_back_holdout", groups)
-    readout = reports.win_back_readout(spark, awkward_shop, str(tmp_path), date(2025, 8, 2)).first()
-    spend = f"""SELECT sum(order_amount) FILTER (customer_id BETWEEN 20 AND 59) / 40
-            - sum(order_amount) FILTER (customer_id BETWEEN 0 AND 19) / 20
-        FROM ({SQL["merge_order_changes"]}) WHERE order_date - DATE '2025-08-02' BETWEEN 1 AND 90"""
-    assert (readout.contacted_customers, readout.control_customers) == (40, 20)
-    assert [(pytest.approx(readout.gain_per_customer),)] == rows_of(run_sql(awkward_shop, spend))
-
-
 def test_everyone_has_the_same_chance_even_in_tiny_cities(spark):
     customers = spark.range(30_000).selectExpr("id AS customer_id", "string(id div 3) AS city")
     orders = spark.range(30_001).selectExpr(

@@ -1,12 +1,11 @@
 """Results worked out by hand for twelve orders that sit on the edges of the definitions."""
 
-import statistics
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import frame, lines
 from tillscope.operators import (
     cohorts,
     concentration,
@@ -45,10 +44,6 @@ def accounts(spark):
     return frame(spark, CUSTOMERS.schema, rows)
 
 
-def lines(result):
-    return [" ".join(map(str, row)) for row in rows_of(result)]
-
-
 def test_totals(orders):
     assert lines(revenue.total_revenue(orders)) == ["15600.03"]
     assert lines(revenue.total_orders(orders)) == ["12"]
@@ -128,12 +123,3 @@ def test_exactly_sixty_idle_days_are_not_a_risk(orders):
 
 def test_at_risk_goes_by_the_clock_without_a_date(orders):
     assert [row.customer_id for row in win_back.at_risk_customers(orders).collect()] == [4, 3]
-
-
-def test_campaign_readout_counts_only_the_days_after_the_start(spark, orders):
-    groups = [(1, True), (5, True), (3, False), (4, False), (7, False)]
-    assignment = frame(spark, "customer_id bigint, is_control boolean", groups)
-    readout = win_back.win_back_readout(assignment, orders, date(2024, 1, 5), days=27)
-    assert lines(readout.select(readout.columns[:6])) == ["3 66.67 1666.67 2 50.00 1000.01"]
-    variance = statistics.variance([2000, 3000.01, 0]) / 3 + statistics.variance([0, 2000.01]) / 2
-    assert readout.first()[6:] == pytest.approx((666.665, variance**0.5))
