@@ -58,7 +58,7 @@ def test_no_passage_is_closer_than_the_closest():
 def test_items_with_the_most_edits_reach_the_target_recall(length):
     draw = random.Random(length)
     items = [words(draw, length) for _ in range(100)]
-    index = BenchmarkIndex([" ".join(item) for item in items], edit_percent=20, recall=0.95)
+    index = BenchmarkIndex([" ".join(item) for item in items], edit_percent=20, recall=0.99)
 
     def hidden(item, edits):
         copy = list(item)
@@ -70,8 +70,8 @@ def test_items_with_the_most_edits_reach_the_target_recall(length):
     assert [(list(leaks), leaks[i][0]) for i, leaks in enumerate(verbatim)] == [
         ([i], 0) for i in range(100)
     ]
-    edited = index.search([hidden(item, length // 5) for item in items * 4])
-    assert np.mean([i % 100 in leaks for i, leaks in enumerate(edited)]) >= 0.95
+    edited = index.search([hidden(item, length // 5) for item in items * 10])
+    assert np.mean([i % 100 in leaks for i, leaks in enumerate(edited)]) >= 0.99
     assert not any(index.search([" ".join(item[: length * 2 // 3]) for item in items]))
 
 
@@ -81,7 +81,8 @@ def test_leaks_are_located_among_odd_rows_in_any_number_of_blocks(spark):
     edited = "😀 WHICH stream runs through the old\ntown of Tarnow and where! More."
     long = prose(random.Random(3), 20_000) + " "
     clean = [(1, None), (2, ""), (None, "Which river runs"), (5, "through the old town of Tarnow")]
-    leaking = [(6, edited), (6, edited), (None, "One, two, three, four, five."), (7, long + question)]
+    leaking = [(6, edited), (6, edited), (None, "One, two, three, four, five.")]
+    leaking += [(7, long + question)]
     documents = frame(spark, DOCUMENTS, clean + leaking).withColumn("text_hash", F.lit("mine"))
     benchmark = frame(spark, BENCHMARK, items)
     for block_bytes in (2**20, 40):
@@ -98,5 +99,6 @@ def test_leaks_are_located_among_odd_rows_in_any_number_of_blocks(spark):
 
 
 def test_empty_tables(spark):
-    assert drop_contaminated(frame(spark, DOCUMENTS, [(1, "a")]), frame(spark, BENCHMARK, [])).count()
+    documents = frame(spark, DOCUMENTS, [(1, "a")])
+    assert drop_contaminated(documents, frame(spark, BENCHMARK, [])).count() == 1
     assert not find_leaks(frame(spark, DOCUMENTS, []), frame(spark, BENCHMARK, [(1, "a")])).count()

@@ -174,7 +174,7 @@ def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     edit_percent: int = 20,
-    recall: float = 0.95,
+    recall: float = 0.99,
     block_bytes: int = 2**22,
 ) -> DataFrame:
     """For each document: doc_id, `text_hash`, `contaminated` and its `leaks`.
