@@ -60,7 +60,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, tmp_path, as_if_large):
     texts += ["a b c d e", "a b c d e f", "p q r s", "p q r s t", *["the same again"] * 100]
     draw.shuffle(texts)
     folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
-    groups = find_near_duplicates(jobs.read_table(spark, folder, "documents"), 2, block_bytes=20_000)
+    documents = jobs.read_table(spark, folder, "documents")
+    groups = find_near_duplicates(documents, shingle_words=2, block_bytes=20_000)
     assert sorted(rows_of(groups)) == sorted(sql_rows(folder, NEAR_DUPLICATE_GROUPS))
 
 

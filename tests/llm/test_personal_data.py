@@ -83,7 +83,7 @@ def test_held_out_entities_are_found_and_clean_text_is_left_alone(tagger):
     examples = [plant(prose(draw, 25), draw, entities=3) for _ in range(300)]
     tagged = tagger.tag([example.text for example in examples])[1]
     got = {(i, span) for i, spans in enumerate(tagged) for span in spans}
-    wanted = {(i, s) for i, example in enumerate(examples) for s in example.spans if s[0] != UNKNOWN}
+    wanted = {(i, s) for i, (_, spans) in enumerate(examples) for s in spans if s.kind != UNKNOWN}
     assert len(got & wanted) > 0.95 * len(got) and len(got & wanted) > 0.9 * len(wanted)
     assert not any(tagger.tag([prose(draw, 40) for _ in range(300)])[1])
 

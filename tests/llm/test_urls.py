@@ -59,7 +59,8 @@ def test_naive_bayes_worked_by_hand_on_repeated_rows_with_clashing_columns(spark
     votes = [("x://cheappills", True), ("x://cheaprooms", False), ("x://searooms", False)]
     examples = frame(spark, "url string, blocked boolean", [*votes, (None, None)])
     counts = frame(spark, COUNTS, [(word, 50_000) for word in ("cheap", "pills", "rooms", "sea")])
-    pages = frame(spark, SCHEMAS["pages"], [(None, "x://pillspills/new")] * 2 + [(1, "x://seacheap")])
+    rows = [(None, "x://pillspills/new")] * 2 + [(1, "x://seacheap")]
+    pages = frame(spark, SCHEMAS["pages"], rows)
     pages = pages.withColumns({"host": F.lit(1), "word": F.lit("mine")})
     judged = urls.judge_urls(pages, counts, examples=examples).orderBy("page_id").collect()
     odds = [2 / 3 * (4 / 1) ** 2] * 2 + [2 / 3 * (1 / 2.5) * (4 / 2.5)]

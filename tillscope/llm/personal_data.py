@@ -30,7 +30,7 @@ PATTERN_KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *PATTERN_KINDS, "name", "secret")
 
 _SHORTEST_MENTION = 3
-_LONGEST_SHAPE = 20
+_LONGEST_SHAPE = 21
 _TEXTS_PER_BATCH = 16
 _TEXTS_PER_FEATURE = 16
 _LONGEST_INNER_GAP = 3

@@ -43,8 +43,9 @@ _CUES = {
 _LAYOUTS = {
     "phone": ("###-###-####", "###.###.####", "0## #######", "0# ## ## ## ##", "### ### ###"),
     "card": ("################", "#### #### #### ####", "####-####-####-####"),
-    "email": ("~ at ~ dot com", "~ [at] ~ [dot] org", "~(at)~.net", "~.~ at ~ dot org"),
-    "look-alike": (
+    "email": ("~ at ~ dot com", "~ [at] ~ [dot] org", "~(at)~.net", "~ (at) ~.com"),
+    "no email": ("~ at ~", "~ at ~ at ~", "at ~ at", "~ at at ~", "~.~", "~ at ~.~", "~.com"),
+    "no number": (
         *("19##", "20##-##-##", "##.##.20##", "##:##", "#,###,###", "###.##", "version #.#.#", "#"),
         *("##", "###", "####", "order #######", "pages ###-###", "ISBN 978##########", "9##.#.#.#"),
     ),
@@ -70,7 +71,13 @@ def _filled(draw: random.Random, kind: str) -> str:
 def _key(draw: random.Random) -> str:
     hexadecimal = string.digits + "abcdef"
     alphabet = draw.choice([hexadecimal, hexadecimal.upper(), string.ascii_letters + string.digits])
-    return "".join(draw.choices(alphabet, k=draw.choice([12, 20, 32, 40, 40, 64])))
+    return "".join(draw.choices(alphabet, k=draw.choice([12, 24, 32, 40, 40, 64])))
+
+
+def _access_key(draw: random.Random) -> str:
+    """Twenty capitals and digits, the form of cloud access keys, which need no cue."""
+    rest = draw.choices(string.ascii_uppercase + string.digits, k=15)
+    return "".join([*draw.choices(string.ascii_uppercase, k=4), *rest, draw.choice(string.digits)])
 
 
 def _later_mentions(draw: random.Random, words: list[str]) -> list[str]:
@@ -89,8 +96,12 @@ def _entity(draw: random.Random) -> list[tuple[str, str, str | None]]:
             words, cue = [draw.choice(_GIVEN_NAMES), words[0]], draw.choice([cue, "{}", "{}"])
         value, later = " ".join(words), _later_mentions(draw, words)
     else:
-        value = _key(draw) if kind == "secret" else _filled(draw, kind if is_real else "look-alike")
-        cue = draw.choice(_CHECKSUM_CUES) if kind == "secret" and not is_real else cue
+        look_alike = "no email" if kind == "email" else "no number"
+        value = _key(draw) if kind == "secret" else _filled(draw, kind if is_real else look_alike)
+        if kind == "secret" and not is_real:
+            cue = draw.choice(_CHECKSUM_CUES)
+        elif kind == "secret" and draw.random() < 0.25:
+            cue, value = "{}", _access_key(draw)
         later = [value] * draw.choice([0, 0, 1, 2])
     label = kind if is_real else None
     bare = ["{}", "{}", _word(draw) + ". {}", _word(draw) + " {} " + _word(draw)]
