@@ -9,7 +9,6 @@ import pytest
 from tests.support import SQL, frame, in_order, rows_of, run_sql
 from tillscope.operators import generators, win_back
 from tillscope.plans import AS_OF, reports, stand_ins
-from tillscope.sources.warehouse import Warehouse
 
 ROWS = 200_000
 

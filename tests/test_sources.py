@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import SCHEMAS, arrow_table, write_shop
+from tests.support import NOON, SCHEMAS, arrow_table, deliver, frame, lines, write_shop
 from tillscope.plans import loads
 from tillscope.plans.catalog import JOBS
 from tillscope.sources.schemas import SchemaMismatch
@@ -46,3 +46,14 @@ def test_a_warehouse_is_refused_as_a_feed(spark, tmp_path):
     loads.merge_order_changes(spark, write_shop(tmp_path, shop_orders=[(1,)]), output)
     with pytest.raises(ValueError, match="is a warehouse"):
         JOBS["stream_customer_profile"](spark, output)
+
+
+def test_partition_folders_and_spaces_in_paths_are_fine(spark, tmp_path):
+    folder = tmp_path / "my shop"
+    orders = frame(spark, SCHEMAS["shop_orders"], [(1, None, "2025-01-01", "2.00")])
+    orders.write.partitionBy("order_date").parquet(f"{folder}/shop_orders.parquet")
+    for name in ("shop_customers", "incoming_customers"):
+        deliver(folder, name, [])
+    deliver(folder, "incoming_orders", [(1, 1, NOON, 1), (2, 1, NOON, 2)])
+    assert lines(JOBS["monthly_revenue"](spark, folder)) == ["2025-01-01 2.00"]
+    assert lines(JOBS["stream_checked_ingest"](spark, folder).select("order_id")) == ["2"]

@@ -5,7 +5,6 @@ So files may be touched, copied or added to without any row being stored or refu
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,11 +103,15 @@ def _entries(store: Snapshot, log: str, table: Table) -> DataFrame:
     return store.read(log).where(F.col("table_name") == table.name)
 
 
-def _unhandled(store: Snapshot, log: str, table: Table, incoming: DataFrame) -> DataFrame:
-    """The arrivals that the log does not have, each once even if a file was copied."""
-    if log in store:
-        incoming = incoming.join(_entries(store, log, table), "arrival_id", "left_anti")
-    return incoming.dropDuplicates(["arrival_id"])
+def _unhandled(store: Snapshot, log: str, table: Table, sent: DataFrame) -> DataFrame:
+    if log not in store:
+        return sent
+    return sent.join(_entries(store, log, table), "arrival_id", "left_anti")
+
+
+def _each_once(rows: DataFrame) -> DataFrame:
+    """A file that was copied brings its arrivals a second time."""
+    return rows.dropDuplicates(["arrival_id"])
 
 
 def _record(
@@ -126,19 +129,37 @@ def _record(
     return transaction.read(log).join(sent, ["table_name", "arrival_id"], "left_semi")
 
 
-def _quarantine(transaction: Transaction, table: Table, refused: DataFrame) -> None:
-    """Set rows aside, unless another way of loading has done so already."""
+def _quarantine(transaction: Transaction, table: Table, refused: DataFrame) -> DataFrame:
+    """Set rows aside, unless another way of loading has done so already, and return them all."""
     name = quarantine_of(table)
-    if name in transaction:
-        refused = refused.join(transaction.read(name), "arrival_id", "left_anti")
-    transaction.append(name, refused)
+    if name not in transaction:
+        return transaction.append(name, refused)
+    transaction.append(name, refused.join(transaction.read(name), "arrival_id", "left_anti"))
+    return refused
+
+
+def _named_keys(store: Snapshot, delivery: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """For each table, the stored keys that delivered rows name as their own or their parent's.
+
+    The stored tables are scanned once, and are not shuffled if the delivery is small.
+    """
+
+    def tagged(rows: DataFrame, table: Table) -> DataFrame:
+        return rows.select(F.lit(TABLES.index(table)).alias("tag"), F.col(table.key).alias("key"))
+
+    uses = [(rows, named) for t, rows in delivery.items() for named in (t, t.parent) if named]
+    tables = dict.fromkeys(table for _, table in uses)
+    stored = union_all(tagged(store.read(table.name), table) for table in tables)
+    wanted = union_all(tagged(*use) for use in uses).distinct()
+    found = materialize(stored.join(wanted, ["tag", "key"], "left_semi"))
+    return {t: found.where(found.tag == TABLES.index(t)).select("key").toDF(t.key) for t in tables}
 
 
 def admit_batches(transaction: Transaction, delivery: Mapping[Table, DataFrame]) -> DataFrame:
     """Append, table by table, the batches that have no bad row. Returns every batch's verdict."""
     entries = []
     for table, sent in delivery.items():
-        incoming = materialize(_unhandled(transaction, _BATCH_LOG, table, sent))
+        incoming = materialize(_each_once(_unhandled(transaction, _BATCH_LOG, table, sent)))
         stored, parents = transaction.read(table.name), _parents(transaction, table, incoming)
         judged = materialize(admission.flag_bad_rows(incoming, table, stored, parents))
         spoilt = Lookup(judged.where("is_bad").select("batch_id").distinct())
@@ -159,25 +180,24 @@ def admit_rows(transaction: Transaction, delivery: Mapping[Table, DataFrame]) ->
 
     Returns the `table_name`, `arrival_id`, `row_key` and `status` of every delivered row.
     """
-    entries, writes, admitted = [], [], {}
+    stored, admissions = _named_keys(transaction, delivery), {}
     for table, sent in delivery.items():
-        parents = _parents(transaction, table, sent) + admitted.get(table.parent, [])
+        parents = [stored[table.parent]] if table.parent else []
+        if table.parent in admissions:
+            parents.append(admissions[table.parent].loaded)
         flagged = integrity.flag_orphans(sent, table, parents, "arrival_id")
         incoming = _unhandled(transaction, _ROW_LOG, table, flagged)
-        taken = integrity.keys_in_use(sent, transaction.read(table.name), table.key)
-        loaded, refused = admission.sort_out(incoming, table, taken)
-        admitted[table] = [loaded]
-        writes += [
-            partial(transaction.append, table.name, loaded.drop("arrival_id")),
-            partial(_quarantine, transaction, table, refused),
-        ]
-        row_key = F.col(table.key).alias("row_key")
-        entries += [
-            rows.select(_name(table), "arrival_id", row_key, "status")
-            for rows in (loaded.withColumn("status", F.lit(admission.LOADED)), refused)
-        ]
-    writes.append(partial(_record, transaction, _ROW_LOG, entries, delivery))
-    return side_by_side(transaction.spark, lambda write: write(), writes)[-1]
+        admissions[table] = admission.sort_out(incoming, table, stored[table])
+
+    def store(table: Table) -> DataFrame:
+        loaded, refused = admissions[table]
+        transaction.append(table.name, loaded.drop("arrival_id"))
+        refused = _quarantine(transaction, table, _each_once(refused))
+        rows = union_all([loaded.withColumn("status", F.lit(admission.LOADED)), refused])
+        return rows.select(_name(table), "arrival_id", F.col(table.key).alias("row_key"), "status")
+
+    entries = side_by_side(transaction.spark, store, delivery)
+    return _record(transaction, _ROW_LOG, entries, delivery)
 
 
 def upsert_rows(transaction: Transaction, table: Table, sent: DataFrame) -> DataFrame:
@@ -185,7 +205,7 @@ def upsert_rows(transaction: Transaction, table: Table, sent: DataFrame) -> Data
 
     Returns the keys that the delivery has `inserted` or `updated`, with that `outcome`.
     """
-    incoming, key = _unhandled(transaction, _UPSERT_LOG, table, sent), table.key
+    incoming, key = _each_once(_unhandled(transaction, _UPSERT_LOG, table, sent)), table.key
     screened = materialize(incoming.withColumn("status", admission.own_fault(incoming, table)))
     _quarantine(transaction, table, filled(screened, "status"))
     stored = transaction.read(table.name)

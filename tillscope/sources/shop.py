@@ -54,11 +54,14 @@ class Source:
     def _check(self) -> None:
         """Fail where Spark would read no rows or a column of nulls.
 
-        The first and the last file by name stand for all, which catches a change of schema.
+        The first and the last file by name stand for all, which catches a change of schema. A
+        column may also be a partition folder.
         """
         for file in Location(self.spark, self.path).outer_files():
-            found = _footer_schema(file)
+            found, path = _footer_schema(file), str(file)
             for field in self.schema:
+                if f"/{field.name}=" in path:
+                    continue
                 if field.name not in found.names:
                     raise SchemaMismatch(f"{file}: {field.simpleString()} is missing")
                 actual = from_arrow_type(found.field(field.name).type, prefer_timestamp_ntz=True)

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -65,7 +66,7 @@ class LiveTable:
 
     def mirror(self, warehouse: Warehouse, rows: DataFrame) -> None:
         """Make the table a copy of static rows, unless it is one of the same files already."""
-        files = rows.inputFiles()
+        files = [unquote(file) for file in rows.inputFiles()]
         edition = fingerprint(warehouse.spark, files) if files else None
         if edition is None or warehouse.mark(f"{self.name}:edition") != edition:
             with warehouse.transaction() as transaction:
