@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -23,7 +23,7 @@ _READERS = {str: str, int: int, Decimal: Decimal, date: day}
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
-    """Offer each of the job's parameters after the session, with the job's own default."""
+    """Offer the job's plain parameters after the session, each with the job's own default."""
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         option = "--" + parameter.name.replace("_", "-")
@@ -31,19 +31,19 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(parameter.name, type=_READERS[kind])
         elif kind is bool:
             command.add_argument(option, action="store_true")
-        else:
+        elif kind in _READERS:
             command.add_argument(
                 option, type=_READERS[kind], default=parameter.default, help="default: %(default)s"
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Job] = _COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillscope")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in _COMMANDS.items():
+    choices = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in commands.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = choices.add_parser(name, help=summary, description=description)
         _add_parameters(command, job)
         command.add_argument("--show", type=int, default=20, help="rows to print; default: 20")
         command.add_argument("--save", help="a new folder to write the whole result to as Parquet")
@@ -51,8 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Job] = _COMMANDS) -> None:
+    options = vars(build_parser(commands).parse_args(arguments))
     job, show, save = options.pop("job"), options.pop("show"), options.pop("save")
     result = job(start_session(), **options)
     if save:

@@ -51,6 +51,14 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     )
 
 
+def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A filter for the keys whose rows would fill a quarter of a task; None if there are none."""
+    share = 1 / (_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    key_hash = F.xxhash64(*keys)
+    hot = frequent_values(rows, key_hash, max(share, SMALLEST_SHARE)).collect()
+    return key_hash.isin([row.value for row in hot]) if hot else None
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -65,11 +73,9 @@ def salted_join(
     by the column `spread_by`, and only their partners in `table` are copied to every salt.
     """
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    hot = frequent_values(rows, key_hash, max(1 / salts, SMALLEST_SHARE)).collect()
-    if not hot:
+    is_hot = hot_key_filter(rows, keys)
+    if is_hot is None:
         return join_on(rows, table, keys, how, also)
-    is_hot = key_hash.isin([row.value for row in hot])
     salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted, copied = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +14,14 @@ Job = Callable[..., DataFrame]
 def _is_job(name: str, member: object) -> bool:
     if name.startswith("_") or not inspect.isfunction(member):
         return False
-    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    parameters = inspect.signature(member).parameters.values()
+    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
 
 
-JOBS: dict[str, Job] = {
-    name: member
-    for module in (checks, loads, analyses, reports, streams, predictions, stand_ins)
-    for name, member in vars(module).items()
-    if _is_job(name, member)
-}
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' public functions that need only a session and a data folder."""
+    members = (item for module in modules for item in vars(module).items())
+    return {name: member for name, member in members if _is_job(name, member)}
+
+
+JOBS = jobs_of(checks, loads, analyses, reports, streams, predictions, stand_ins)
