@@ -4,16 +4,18 @@ A turn is written as `<|im_start|>ROLE\\nTEXT<|im_end|>\\n`. Prefix sums of the
 where windows begin and end. Every window opens with the system turn and repeats a little history,
 and only the first appearance of an assistant's text counts towards the loss.
 
-No task holds a whole long conversation: the prefix sums are taken over range slices, and windows
-are packed within stretches of a few budgets' length.
+Windows are packed within stretches of a few budgets' length, so no row holds a long conversation.
+The texts are shuffled once. Only a conversation that would overload a task is cut into range slices
+for its prefix sums, which changes no result.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.operators.ordering import running_totals
+from tillscope.operators.skew import hot_key_filter
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -21,7 +23,8 @@ TURN_END = "<|im_end|>\n"
 TOKENS_PER_TURN = 5
 
 _BUDGETS_PER_STRETCH = 16
-_STRETCHES_PER_TASK = 64
+_STRETCHES_PER_COPY = 64
+_MEASURES = ["turns", "tokens", "chars"]
 
 
 def escape(text: Column) -> Column:
@@ -38,52 +41,71 @@ def estimate_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\p{L}{1,6}|\S|\s{2,16}|\n"))
 
 
-def _place_turns(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each turn rendered, with its place in the conversation in turns, tokens and code points."""
+def _render(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     rendered = F.concat(
         F.lit(TURN_START), F.url_encode(role), F.lit("\n"), escape(text), F.lit(TURN_END)
     )
-    measured = turns.select(
+    return turns.select(
         "conv_id",
         "turn",
         role.alias("role"),
         rendered.alias("rendered"),
-        F.md5(text).alias("digest"),
-        F.spark_partition_id().alias("origin"),
+        F.unhex(F.md5(text)).alias("digest"),
         F.lit(1).alias("turns"),
         (F.coalesce(count_tokens(text), F.lit(0)) + TOKENS_PER_TURN).alias("tokens"),
     ).withColumn("chars", F.length("rendered"))
-    order = [F.asc_nulls_last("turn"), "role", "digest", "origin"]
-    summed = running_totals(measured, ["conv_id"], order, ["turns", "tokens", "chars"])
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "digest"]
+
+
+def _place(summed: DataFrame, length: int, history: int) -> DataFrame:
+    """Each `turn` with its offsets, and the `first` and `last` stretch that may show it."""
+    start = F.col("running_tokens") - F.col("tokens")
+    is_system = (F.col("role") == "system") & (F.col("running_turns") == 1)
     turn = F.struct(
         (F.col("running_turns") - 1).alias("number"),
-        (F.col("running_tokens") - F.col("tokens")).alias("start"),
+        start.alias("start"),
         F.col("running_tokens").alias("stop"),
         F.col("running_chars").alias("char_stop"),
         "chars",
         (F.col("role") == "assistant").alias("is_target"),
-        ((F.col("role") == "system") & (F.col("running_turns") == 1)).alias("is_system"),
+        is_system.alias("is_system"),
         "rendered",
     )
-    return summed.select("conv_id", turn.alias("turn"), "total_tokens")
-
-
-def _gather_stretches(placed: DataFrame, length: int, history: int) -> DataFrame:
-    """The `turns` that start in each `stretch` of tokens, after those that it may repeat."""
-    turn = F.col("turn")
-    last_needed = F.when(turn.is_system, F.col("total_tokens") - 1).otherwise(turn.start + history)
-    first, last = F.floor(turn.start / length), F.floor(last_needed / length)
-    # The system turn of a huge conversation is copied in two steps, the second in many tasks.
-    lots = F.sequence(F.floor(first / _STRETCHES_PER_TASK), F.floor(last / _STRETCHES_PER_TASK))
-    dealt = placed.withColumn("lot", F.explode(lots)).repartition("conv_id", "lot")
-    lot_start = F.col("lot") * _STRETCHES_PER_TASK
-    stretches = F.sequence(
-        F.greatest(first, lot_start), F.least(last, lot_start + _STRETCHES_PER_TASK - 1)
-    )
-    copied = dealt.withColumn("stretch", F.explode(stretches))
-    gathered = F.sort_array(F.collect_list("turn")).alias("turns")
-    return copied.groupBy("conv_id", "lot", "stretch").agg(gathered)
+    needed_until = F.when(is_system, F.col("total_tokens") - 1).otherwise(start + history)
+    first, last = F.floor(start / length), F.floor(needed_until / length)
+    return summed.select("conv_id", turn.alias("turn"), first.alias("first"), last.alias("last"))
+
+
+def _gather(placed: DataFrame) -> DataFrame:
+    """The `turns` that start in each `stretch`, after those that it may repeat."""
+    copied = placed.withColumn("stretch", F.explode(F.sequence("first", "last")))
+    turns = F.sort_array(F.collect_list("turn")).alias("turns")
+    return copied.groupBy("conv_id", "stretch").agg(turns)
+
+
+def _stretches_of_ordinary(rendered: DataFrame, length: int, history: int) -> DataFrame:
+    """One shuffle serves the prefix sums and the gathering."""
+    whole = Window.partitionBy("conv_id").orderBy(*_turn_order())
+    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {f"running_{name}": F.sum(name).over(so_far) for name in _MEASURES}
+    summed = rendered.withColumns(sums | {"total_tokens": F.sum("tokens").over(whole)})
+    return _gather(_place(summed, length, history))
+
+
+def _stretches_of_huge(rendered: DataFrame, length: int, history: int) -> DataFrame:
+    """The same stretches from range slices. The system turn is copied in two steps, of which the
+    second runs in many tasks."""
+    spread = rendered.withColumn("origin", F.spark_partition_id())
+    summed = running_totals(spread, ["conv_id"], [*_turn_order(), "origin"], _MEASURES)
+    steps = F.explode(F.sequence("first", "last", F.lit(_STRETCHES_PER_COPY)))
+    dealt = _place(summed, length, history).withColumn("first", steps).repartition("first")
+    last = F.least("last", F.col("first") + _STRETCHES_PER_COPY - 1)
+    return _gather(dealt.withColumn("last", last))
 
 
 def _pack(turns: Column, stretch_start: Column, budget: int, history: int) -> Column:
@@ -132,7 +154,11 @@ def format_windows(
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than the budget")
     length = budget * _BUDGETS_PER_STRETCH
-    stretches = _gather_stretches(_place_turns(turns, count_tokens), length, history)
+    rendered, is_huge = _render(turns, count_tokens), hot_key_filter(turns, ["conv_id"])
+    ordinary = rendered if is_huge is None else rendered.where(~is_huge)
+    stretches = _stretches_of_ordinary(ordinary, length, history)
+    if is_huge is not None:
+        stretches = stretches.union(_stretches_of_huge(rendered.where(is_huge), length, history))
 
     def window(span: Column) -> Column:
         def is_shown(turn: Column) -> Column:
