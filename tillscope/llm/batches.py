@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,18 @@ from pyspark.sql.types import StructType
 _CHUNK_BYTES = 2**19
 _BYTES_PER_ROW = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to a few megabytes, unless it has a limit of its own.
+
+    A batch is buffered several times outside the JVM's heap, where Spark does not count it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -72,6 +84,7 @@ def derive(
     one sequence for each added column. The result starts with the columns in `keep`, by default
     all. An added column replaces one of the same name.
     """
+    use_small_batches(rows.sparkSession)
     added = StructType.fromDDL(adds)
     replaced = {name.lower() for name in added.names}
     wanted = rows.columns if keep is None else keep

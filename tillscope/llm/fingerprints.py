@@ -15,11 +15,11 @@ from hashlib import blake2b
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillscope.llm.batches import strings_of
+from tillscope.llm.batches import strings_of, use_small_batches
 
 _DIGEST_BYTES = 16
 _PARAGRAPHS_PER_SECTION = 8
@@ -124,6 +124,7 @@ def merkle_tree(text: Column | str) -> Column:
         trees = (list(map(_build, strings_of(some))) for some in _slices(texts))
         return pa.concat_arrays([pa.array(some, _TREE) for some in trees])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(build, from_arrow_type(_TREE))(text)
 
 

@@ -73,7 +73,7 @@ def _skip_edges(words: Words) -> np.ndarray:
 
 
 def _graph(words: Words, features: pd.Index) -> Graph:
-    rows = np.array([features.get_indexer(keys) + 1 for keys in _feature_keys(words)])
+    rows = np.array([features.get_indexer(keys) + 1 for keys in _feature_keys(words)], np.int32)
     return Graph(rows, np.unique(words.firsts[words.firsts < len(words)]), _skip_edges(words))
 
 
@@ -116,21 +116,25 @@ class Tagger:
         return matched, [sorted(a + b, key=lambda span: span.start) for a, b in zip(matched, added)]
 
 
+def _common_features(groups: Sequence[Sequence[Example]]) -> pd.Index:
+    """The features that many examples have. With rarer ones, names would be learnt by heart."""
+    seen = []
+    for group in groups:
+        words = Words([example.text for example in group])
+        text = words.text.astype(np.uint64)
+        seen.append([k[~pd.Index(combine(k, text)).duplicated()] for k in _feature_keys(words)])
+    counted = (np.unique(np.concatenate(template), return_counts=True) for template in zip(*seen))
+    common = [keys[texts >= _TEXTS_PER_FEATURE] for keys, texts in counted]
+    return pd.Index(np.unique(np.concatenate(common)))
+
+
 def fit_tagger(examples: Sequence[Example], epochs: int = 8, seed: int = 0) -> Tagger:
-    """Train on annotated texts. Features seen in very few of them are left out, or the field would
-    learn those examples' names by heart."""
+    """Train on annotated texts. A span's kind is one of `LABELS`, or `UNKNOWN`."""
     groups = [examples[i : i + _TEXTS_PER_BATCH] for i in range(0, len(examples), _TEXTS_PER_BATCH)]
-    split = [Words([example.text for example in group]) for group in groups]
-    seen = [
-        keys[~pd.Index(combine(keys, words.text.astype(np.uint64))).duplicated()]
-        for words in split
-        for keys in _feature_keys(words)
-    ]
-    keys, texts = np.unique(np.concatenate(seen), return_counts=True)
-    features = pd.Index(keys[texts >= _TEXTS_PER_FEATURE])
-
+    features = _common_features(groups)
     batches = []
-    for group, words in zip(groups, split):
+    for group in groups:
+        words = Words([example.text for example in group])
         given = _labels(words, [pattern_spans(example.text) for example in group], -1)
         truth = _labels(words, [example.spans for example in group], 0)
         batches.append((_graph(words, features), given, np.where(given < 0, truth, given)))

@@ -18,7 +18,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillscope.llm.batches import arrow_schema, batch_of, chunks
+from tillscope.llm.batches import arrow_schema, batch_of, chunks, use_small_batches
 from tillscope.llm.warc_format import Record, pack, unpack
 from tillscope.operators.skew import Lookup, salted_join
 from tillscope.session import shuffle_partitions
@@ -88,6 +88,7 @@ def write_archives(
     pages give an empty index.
     """
     spark = pages.sparkSession
+    use_small_batches(spark)
     uri = str(Location(spark, f"{folder}/records"))
     moment = (captured_at or datetime.now()).astimezone(timezone.utc)
     date = moment.strftime("%Y-%m-%dT%H:%M:%SZ")
