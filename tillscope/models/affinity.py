@@ -4,7 +4,6 @@ import math
 from datetime import date
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +16,28 @@ from tillscope.session import shuffle_partitions
 from tillscope.sources.scratch import materialize
 
 
+def _frequent_sets(distinct: DataFrame, needed: int) -> DataFrame:
+    """The sorted `items` and `freq` of each set that enough baskets contain, one size at a time.
+
+    A row is a set within a basket, with the `rest` of the basket after its last member. Only
+    frequent sets are extended. Counting starts before the shuffle, so no category is too common.
+    """
+    found = []
+    rows = distinct.withColumn("items", F.array().cast("array<string>"))
+    while True:
+        longer = rows.select("*", F.posexplode("rest")).select(
+            F.array_append("items", F.col("col")).alias("items"),
+            F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
+            "count",
+        )
+        counts = longer.groupBy("items").agg(F.sum("count").alias("freq"))
+        frequent = Lookup(counts.where(F.col("freq") >= needed))
+        found.append(frequent.table)
+        if frequent.table.isEmpty():
+            return union_all(found)
+        rows = materialize(frequent.join(longer, ["items"], "rest", "left_semi"))
+
+
 def frequent_category_sets(
     items: DataFrame, min_share: Fraction = Fraction(1, 1000), min_baskets: int = 5
 ) -> DataFrame:
@@ -24,12 +45,9 @@ def frequent_category_sets(
 
     Lift is how much more often the set occurs than it would if its members were independent.
     """
-    orders = materialize(baskets(items).select("categories"))
-    basket_total = max(orders.count(), 1)
-    needed = max(math.ceil(min_share * basket_total), min_baskets)
-    # FP-growth turns the share back into a count by rounding up; the half keeps that exact.
-    miner = FPGrowth(itemsCol="categories", minSupport=min((needed - 0.5) / basket_total, 1.0))
-    frequent = materialize(miner.fit(orders).freqItemsets.where(F.col("freq") >= needed))
+    distinct = materialize(baskets(items).groupBy(F.sort_array("categories").alias("rest")).count())
+    basket_total = distinct.agg(F.sum("count")).first()[0] or 1
+    frequent = _frequent_sets(distinct, max(math.ceil(min_share * basket_total), min_baskets))
 
     shares = frequent.where(F.size("items") == 1).select(
         F.get("items", 0).alias("category"), (F.col("freq") / basket_total).alias("share")
@@ -41,7 +59,7 @@ def frequent_category_sets(
         .groupBy("items", "freq")
         .agg(F.product("share").alias("expected_share"))
         .select(
-            F.array_join(F.sort_array("items"), "|").alias("categories"),
+            F.array_join("items", "|").alias("categories"),
             F.size("items").alias("set_size"),
             F.col("freq").alias("basket_count"),
             (F.col("freq") / basket_total / F.col("expected_share")).alias("lift"),
