@@ -139,20 +139,16 @@ def _quarantine(transaction: Transaction, table: Table, refused: DataFrame) -> D
 
 
 def _named_keys(store: Snapshot, delivery: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-    """For each table, the stored keys that delivered rows name as their own or their parent's.
+    """For each table, its stored keys among all the ids that the delivered rows hold.
 
     The stored tables are scanned once, and are not shuffled if the delivery is small.
     """
-
-    def tagged(rows: DataFrame, table: Table) -> DataFrame:
-        return rows.select(F.lit(TABLES.index(table)).alias("tag"), F.col(table.key).alias("key"))
-
     uses = [(rows, named) for t, rows in delivery.items() for named in (t, t.parent) if named]
+    ids = union_all(rows.select(table.key).toDF("id") for rows, table in uses).distinct()
     tables = dict.fromkeys(table for _, table in uses)
-    stored = union_all(tagged(store.read(table.name), table) for table in tables)
-    wanted = union_all(tagged(*use) for use in uses).distinct()
-    found = materialize(stored.join(wanted, ["tag", "key"], "left_semi"))
-    return {t: found.where(found.tag == TABLES.index(t)).select("key").toDF(t.key) for t in tables}
+    keys = union_all(store.read(t.name).select(_name(t), F.col(t.key).alias("id")) for t in tables)
+    found = materialize(keys.join(ids, "id", "left_semi"))
+    return {t: found.where(found.table_name == t.name).select("id").toDF(t.key) for t in tables}
 
 
 def admit_batches(transaction: Transaction, delivery: Mapping[Table, DataFrame]) -> DataFrame:
