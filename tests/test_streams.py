@@ -10,6 +10,7 @@ from tests.support import (
     NOON,
     assert_matches_sql,
     deliver,
+    frame,
     in_order,
     read_shop,
     rows_of,
@@ -198,6 +199,18 @@ def test_a_checkpoint_must_match_its_warehouse(spark, tmp_path, mark, value, com
         view.catch_up(orders(Shop(spark, tmp_path)), warehouse)
 
 
+def test_a_stream_removes_only_what_it_wrote_and_replaced_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "KEPT_VERSIONS", 1)
+    for numbers in ([1], [2, 3, 4, 5]):
+        for number in numbers:
+            deliver(tmp_path, "shop_orders", [(number, 1, "2025-01-01")])
+        view = CityRevenue(frame(spark, CUSTOMERS.schema, [(1,)]))
+        warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+        result = view.catch_up(orders(Shop(spark, tmp_path)), warehouse)
+    versions = [int(folder.name[1:9]) for folder in (tmp_path / "warehouse" / view.name).iterdir()]
+    assert sorted(versions) == [1, 4, 5] and result.first().order_count == 5
+
+
 def test_compaction_spares_a_large_old_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(live, "MAX_FOLDERS", 3)
     table, warehouse = live.LiveTable("numbers", "id bigint"), Warehouse(spark, str(tmp_path))

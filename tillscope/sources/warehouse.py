@@ -139,6 +139,7 @@ class Warehouse(Snapshot):
         newest = Location(spark, f"{root}/_manifests/*.json").last_match()
         empty = {"version": 0, "tables": {}, "marks": {}}
         super().__init__(spark, root, json.loads(newest.read_text()) if newest else empty)
+        self._last_used: dict[OwnFolder, int] = {}
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -153,6 +154,17 @@ class Warehouse(Snapshot):
         manifest = Location(self.spark, f"{self.root}/_manifests/{transaction.version:012d}.json")
         manifest.publish_text(json.dumps(transaction._manifest))
         self._manifest = transaction._manifest
+        listed = {name for table in self._manifest["tables"].values() for name in table["folders"]}
+        in_use = [folder for folder in self._last_used if folder.name in listed]
+        self._last_used |= dict.fromkeys([*in_use, *transaction._staged], self.version)
+
+    def remove_own_leftovers(self, earlier_versions: int) -> None:
+        """Remove the folders that this very object wrote, unless the current version or one of the
+        `earlier_versions` before it lists them."""
+        for folder, version in list(self._last_used.items()):
+            if version < self.version - earlier_versions:
+                folder.remove()
+                del self._last_used[folder]
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -179,7 +191,7 @@ class Warehouse(Snapshot):
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of killed runs, but none that may be being written.
 
-        They are never removed here, because only the owner knows whether a reader still needs them.
+        Only the owner knows whether a reader still needs them, so they are merely listed.
         """
         used = {folder for name in self.names() for folder in self.folders(name)}
         written = Location(self.spark, f"{self.root}/[^_]*/v[0-9]*-*").matches()

@@ -18,6 +18,9 @@ from tillscope.streaming.pruning import SMALL_PAGES, around, in_key_order
 
 MAX_FOLDERS = 8
 
+# For this many batches, a running stream keeps the files that it has replaced, for slow readers.
+KEPT_VERSIONS = 100
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -137,6 +140,7 @@ class LiveView(ABC):
                 self.update(batch, transaction)
                 transaction.set_mark(f"{self.name}:query", query)
                 transaction.set_mark(f"{self.name}:next_batch", number + 1)
+            warehouse.remove_own_leftovers(KEPT_VERSIONS)
         elif number == expected - 1:
             # Stateful steps save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
