@@ -1,5 +1,7 @@
 """Converting delivered rows to a table's declared types."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,25 +24,33 @@ def _conversions(rows: DataFrame, table: Table) -> dict[str, Column]:
     return conversions
 
 
-def bad_columns(rows: DataFrame, table: Table) -> Column:
-    """The names of a row's misfit columns, joined by commas; empty if all fit. Null always fits."""
+def _misfits(conversions: Mapping[str, Column]) -> Column:
     misfits = [
         F.when(F.col(name).isNotNull() & converted.isNull(), name)
-        for name, converted in _conversions(rows, table).items()
+        for name, converted in conversions.items()
     ]
     return F.concat_ws(",", *misfits)
 
 
+def bad_columns(rows: DataFrame, table: Table) -> Column:
+    """The names of a row's misfit columns, joined by commas; empty if all fit. Null always fits."""
+    return _misfits(_conversions(rows, table))
+
+
 def conform(rows: DataFrame, table: Table, strict: bool = False) -> DataFrame:
     """Convert the table's columns and add `bad_columns`. Other columns pass unchanged.
 
     A misfit becomes null, never a shortened value. With `strict`, it fails the job instead.
     """
-    misfits = bad_columns(rows, table)
+    conversions = _conversions(rows, table)
+    # In columns of their own, the values are parsed once although they are used twice.
+    parsed = rows.withColumns({f"_typed_{name}": value for name, value in conversions.items()})
+    typed = {name: F.col(f"_typed_{name}") for name in conversions}
+    misfits = _misfits(typed)
     if strict:
         message = F.format_string(f"{table.name} row %s has misfit %s", table.key, misfits)
-        rows = rows.where(F.assert_true(misfits == "", message).isNull())
-    return rows.withColumns({**_conversions(rows, table), "bad_columns": misfits})
+        parsed = parsed.where(F.assert_true(misfits == "", message).isNull())
+    return parsed.withColumns({**typed, "bad_columns": misfits}).drop(*typed.values())
 
 
 def typed_rows(rows: DataFrame, table: Table, *also: str) -> DataFrame:
