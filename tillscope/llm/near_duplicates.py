@@ -3,7 +3,7 @@
 1. Each document is sketched, and documents with equal sets get one representative.
 2. Bands of compressed registers put the representatives into buckets.
 3. Within buckets, the corrected Jaccard estimate connects those that may be similar enough.
-4. Only within the candidate groups that result are texts brought together and compared exactly.
+4. Only within the candidate groups that result are full sets brought together and compared.
 
 A pair with a similarity of 0.8 shares no band about three times in a million; at 0.85, twice in a
 billion. Texts are shuffled once, and no step lists the pairs of a bucket or group.
@@ -27,22 +27,18 @@ from tillscope.operators.skew import Lookup
 from tillscope.sources.scratch import materialize, scratch_block, scratch_path
 
 _MISSED_AT_THRESHOLD = 1e-5
-_SKETCH_WEIGHT = 1024
-_WEIGHT_PER_TEXT = 512
-
-
-def _words(text: bytes) -> list[bytes]:
-    """On bytes, only A to Z are lower-cased and only ASCII white space separates words."""
-    return text.lower().split()
 
+# What a sketch, and a set beyond its hashes, count towards the bytes of a block.
+_SKETCH_WEIGHT = 1024
+_SET_OVERHEAD = 512
 
-def _shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
-    words = _words(text)
-    return set(zip(*(words[i:] for i in range(min(width, len(words))))))
 
+def _shingle_set(text: bytes, width: int) -> np.ndarray:
+    """The distinct shingles as 64-bit hashes, in ascending order.
 
-def _shingle_hashes(text: bytes, width: int) -> np.ndarray:
-    words = np.fromiter(map(xxh3_64_intdigest, _words(text)), np.uint64)
+    On bytes, only A to Z are lower-cased and only ASCII white space separates words.
+    """
+    words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
     if not len(words):
         return words
     count = max(len(words) - width + 1, 1)
@@ -55,20 +51,24 @@ def _by_estimate(percent: int, sketches: Sequence[bytes]) -> Callable:
     return partial(Sketches(sketches).may_reach, similarity=percent / 100)
 
 
-def _by_full_sets(width: int, percent: int, texts: Sequence[bytes]) -> Callable:
-    """Exact comparisons, on bit sets of the shingles that more than one of these texts has."""
-    numbers: dict[tuple, int] = {}
-    sets = [[numbers.setdefault(s, len(numbers)) for s in _shingles(t, width)] for t in texts]
-    sizes, flat = np.array(list(map(len, sets))), np.concatenate(sets).astype(np.intp)
-    is_shared = np.bincount(flat) > 1
-    owners, places = row_numbers(sizes)[is_shared[flat]], is_shared.cumsum()[flat[is_shared[flat]]]
-    bits = np.zeros((len(texts), is_shared.sum() // 64 + 1), np.uint64)
-    np.add.at(bits, (owners, places // 64), np.uint64(1) << (places % 64).astype(np.uint64))
+def _by_full_sets(percent: int, packed: Sequence[bytes]) -> Callable:
+    """Exact comparisons, on bit sets of the shingles that more than one of these sets has."""
+    sets = [np.frombuffer(shingles, np.uint64) for shingles in packed]
+    sizes = np.array([len(shingles) for shingles in sets])
+    numbers = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
+    is_shared = np.bincount(numbers) > 1
+    owners = row_numbers(sizes)[is_shared[numbers]]
+    places = is_shared.cumsum(dtype=np.uint64)[numbers[is_shared[numbers]]]
+    bits = np.zeros((len(sets), is_shared.sum() // 64 + 1), np.uint64)
+    np.add.at(bits, (owners, places // 64), 1 << places % 64)
+    has_a_chance = 100 * np.bincount(owners, minlength=len(sets)) >= np.maximum(percent * sizes, 1)
 
     def is_like(one: int, others: np.ndarray) -> np.ndarray:
+        if not has_a_chance[one]:
+            return np.zeros(len(others), bool)
         used = bits[one].nonzero()[0]
         common = np.bitwise_count(bits[np.ix_(others, used)] & bits[one, used]).sum(1, np.int64)
-        return (100 * common >= percent * (sizes[one] + sizes[others] - common)) & (common > 0)
+        return 100 * common >= percent * (sizes[one] + sizes[others] - common)
 
     return is_like
 
@@ -83,15 +83,14 @@ def band_width(similarity: float) -> int:
 
 
 def sketch_documents(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """Each row's doc_id, `n_bytes`, `n_shingles`, the `digest` of its set and its `sketch`."""
+    """Each row's doc_id, `n_shingles`, the `digest` of its set and its `sketch`."""
 
-    def summarize(column: pa.Array) -> tuple:
-        texts = bytes_of(column)
-        sets = [_shingle_hashes(text, shingle_words) for text in texts]
-        sizes = [list(map(len, values)) for values in (texts, sets)]
-        return *sizes, [xxh3_128_digest(hashes.tobytes()) for hashes in sets], sketch(sets)
+    def summarize(texts: pa.Array) -> tuple:
+        sets = [_shingle_set(text, shingle_words) for text in bytes_of(texts)]
+        digests = [xxh3_128_digest(shingles.tobytes()) for shingles in sets]
+        return [len(shingles) for shingles in sets], digests, sketch(sets)
 
-    added = "n_bytes long, n_shingles long, digest binary, sketch binary"
+    added = "n_shingles long, digest binary, sketch binary"
     return derive(documents, ["text"], summarize, added, keep=["doc_id"])
 
 
@@ -116,6 +115,26 @@ def _shared_buckets(sketches: DataFrame, width: int) -> DataFrame:
     return members.withColumn("weight", F.lit(_SKETCH_WEIGHT).cast("long"))
 
 
+def _candidate_groups(sketches: DataFrame, percent: int, block_bytes: int) -> DataFrame:
+    """The `id` and `group` of each sketch that the estimate connects with another in a bucket."""
+    buckets = materialize(_shared_buckets(sketches, band_width(percent / 100)).distinct())
+    likely = link_within_groups(buckets, sketches, partial(_by_estimate, percent), block_bytes)
+    return connected_components(likely).toDF("id", "group")
+
+
+def _confirmed_links(
+    documents: DataFrame, candidates: DataFrame, shingle_words: int, percent: int, block_bytes: int
+) -> DataFrame:
+    def full_sets(texts: pa.Array) -> tuple:
+        return ([_shingle_set(text, shingle_words).tobytes() for text in bytes_of(texts)],)
+
+    texts = candidates.hint("shuffle_hash").join(documents.toDF("id", "text"), "id")
+    sets = derive(texts, ["text"], full_sets, "payload binary", keep=["group", "id"])
+    sets = materialize(sets.withColumn("weight", F.length("payload").cast("long") + _SET_OVERHEAD))
+    members, payloads = sets.drop("payload").distinct(), sets.select("id", "payload")
+    return link_within_groups(members, payloads, partial(_by_full_sets, percent), block_bytes)
+
+
 def find_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, percent: int = 80, block_bytes: int = 2**20
 ) -> DataFrame:
@@ -123,7 +142,7 @@ def find_near_duplicates(
 
     Documents are linked if their sets of `shingle_words` consecutive words have a Jaccard
     similarity of `percent` or more. A text with fewer words is one shingle. A null or blank text
-    has none and is linked with nothing. A task compares about twice `block_bytes` of text at once.
+    has none and is linked with nothing. A task compares about twice `block_bytes` of sets at once.
 
     Rows with the same doc_id are one document, which has the size of their largest set. Rows
     without a doc_id are left out. Other columns are ignored, and no rows give no rows.
@@ -136,22 +155,15 @@ def find_near_duplicates(
     with scratch_block(spark):
         sketches = sketch_documents(documents, shingle_words)
         sketches = materialize(sketches.withColumnsRenamed({"doc_id": "id", "sketch": "payload"}))
-        sizes = sketches.groupBy("id").agg(*(F.max(n).alias(n) for n in ("n_bytes", "n_shingles")))
+        sizes = sketches.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
         sizes = materialize(sizes, sizes_path)
         sketches = sketches.where(F.col("n_shingles") > 0)
         copies = materialize(_copy_links(sketches), copies_path)
         distinct = sketches.join(copies, ["id", "digest"], "left_anti").select("id", "payload")
-        distinct = materialize(distinct)
-
-        buckets = materialize(_shared_buckets(distinct, band_width(percent / 100)).distinct())
-        likely = link_within_groups(buckets, distinct, partial(_by_estimate, percent), block_bytes)
-        groups = connected_components(likely).toDF("id", "group").join(sizes, "id")
-        weight = (F.col("n_bytes") + _WEIGHT_PER_TEXT).alias("weight")
-        candidates = materialize(groups.select("group", "id", weight), candidates_path)
+        candidates = _candidate_groups(materialize(distinct), percent, block_bytes)
+        candidates = materialize(candidates, candidates_path)
 
-    texts = documents.select("doc_id", F.col("text").cast("binary")).toDF("id", "payload")
-    judge = partial(_by_full_sets, shingle_words, percent)
-    links = link_within_groups(candidates, texts, judge, block_bytes)
+    links = _confirmed_links(documents, candidates, shingle_words, percent, block_bytes)
     links = links.union(copies.select("a", "id"))
     components = connected_components(links).toDF("id", "component_id")
     component_id = F.coalesce("component_id", "id")
