@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.batches import arrow_schema, batch_of, chunks
+from tillscope.operators.skew import salted_join
 from tillscope.session import shuffle_partitions
 from tillscope.sources.scratch import materialize
 
@@ -83,7 +84,7 @@ def _first_blocks(members: DataFrame, payloads: DataFrame, capacity: int) -> Dat
     is_pivot = F.array_contains("pivots", F.col("id"))
     home = F.pmod(F.xxhash64("id"), F.col("blocks"))
     visited = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(home))
-    placed = members.join(groups, "group").select(
+    placed = salted_join(members, groups, ["group"], "id").select(
         *members.columns,
         F.col("id").alias("label"),
         is_pivot.alias("pivot"),
@@ -108,8 +109,8 @@ def _remaining_blocks(unsettled: DataFrame, capacity: int) -> DataFrame:
     is_inner, lot = F.col("camp") == F.col("main_camp"), F.xxhash64("id")
     part = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    members = unsettled.join(layout.where(outer > 0), "group").withColumn("part", part)
-    return members.withColumn("partner", F.explode(partners)).withColumns(
+    members = salted_join(unsettled, layout.where(outer > 0), ["group"], "id")
+    return members.withColumn("part", part).withColumn("partner", F.explode(partners)).withColumns(
         {
             "block": F.least("part", "partner") * (outer + inner) + F.greatest("part", "partner"),
             "label": F.col("root"),
@@ -124,10 +125,9 @@ def link_within_groups(
 ) -> DataFrame:
     """Links (a, b) that connect exactly what all similar pairs within a group would connect.
 
-    `members` has group, id and weight, and is read twice. `payloads` has id and payload. A block
-    holds about `capacity` of weight, or twice that. Adaptive execution splits the joins on a large
-    group. The work grows with a group's size times the number of its members that stay apart from
-    its largest cluster.
+    `members` has group, id and weight, and is read several times. `payloads` has id and payload.
+    A block holds about `capacity` of weight, or twice that. The work grows with a group's size
+    times the number of its members that stay apart from its largest cluster.
     """
     first = materialize(_search(_first_blocks(members, payloads, capacity), judge))
     second = _search(_remaining_blocks(first.where(F.col("payload").isNotNull()), capacity), judge)

@@ -23,7 +23,7 @@ from tillscope.llm.batches import bytes_of, derive, unused_name
 from tillscope.llm.hyperminhash import BUCKETS, Sketches, sketch
 from tillscope.llm.linking import link_within_groups
 from tillscope.operators.components import connected_components
-from tillscope.operators.skew import Lookup
+from tillscope.operators.skew import Lookup, salted_join
 from tillscope.sources.scratch import materialize, scratch_block, scratch_path
 
 _MISSED_AT_THRESHOLD = 1e-5
@@ -110,8 +110,8 @@ def _shared_buckets(sketches: DataFrame, width: int) -> DataFrame:
         for band in range(BUCKETS // width)
     ]
     banded = sketches.select(F.explode(F.array(*keys)).alias("group"), "id")
-    shared = banded.groupBy("group").count().where(F.col("count") > 1)
-    members = banded.join(materialize(shared).hint("shuffle_hash"), "group", "left_semi")
+    shared = materialize(banded.groupBy("group").count().where(F.col("count") > 1))
+    members = salted_join(banded, shared.hint("shuffle_hash"), ["group"], "id", "left_semi")
     return members.withColumn("weight", F.lit(_SKETCH_WEIGHT).cast("long"))
 
 
