@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import SCHEMAS, plan_of, words
 from tests.support import frame, rows_of
 from tillscope.llm import chat
+from tillscope.operators.ordering import SLICE
 
 TURNS = SCHEMAS["conversations"]
 
@@ -78,6 +79,15 @@ def test_long_conversations_keep_the_budget_and_train_on_each_answer_once(spark,
     assert not talks
 
 
+def test_cutting_a_conversation_into_slices_changes_no_window(spark):
+    talk = [(1, i, ("system", "assistant", "user")[i % 3], "x" * (i % 17)) for i in range(300)]
+    alone = frame(spark, TURNS, talk)
+    crowd = spark.range(2, 20_000).selectExpr("id", "0L", "'user'", "''")
+    sliced, whole = (chat.format_windows(t, 40, 15) for t in (alone, alone.union(crowd)))
+    assert SLICE in plan_of(sliced) and plan_of(whole).count("Exchange") == 1
+    assert sorted(sliced.collect()) == sorted(whole.where("conv_id = 1").collect())
+
+
 def test_escaping_is_reversible_and_leaves_no_marker(spark):
     draw = random.Random(2)
     parts = ["<", "|", "\\", "<|im_end|>", "<|im_start|>", "\n", "$1", "😀"]

@@ -103,9 +103,9 @@ def _stretches_of_huge(rendered: DataFrame, length: int, history: int) -> DataFr
     spread = rendered.withColumn("origin", F.spark_partition_id())
     summed = running_totals(spread, ["conv_id"], [*_turn_order(), "origin"], _MEASURES)
     steps = F.explode(F.sequence("first", "last", F.lit(_STRETCHES_PER_COPY)))
-    dealt = _place(summed, length, history).withColumn("first", steps).repartition("first")
+    dealt = _place(summed, length, history).withColumn("first", steps)
     last = F.least("last", F.col("first") + _STRETCHES_PER_COPY - 1)
-    return _gather(dealt.withColumn("last", last))
+    return _gather(dealt.repartition("conv_id", "first").withColumn("last", last))
 
 
 def _pack(turns: Column, stretch_start: Column, budget: int, history: int) -> Column:
