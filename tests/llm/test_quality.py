@@ -8,7 +8,13 @@ from tests.llm.support import DOCUMENTS, SCHEMAS, prose
 from tests.support import frame, in_order, rows_of
 from tillscope.llm import logistic
 from tillscope.llm.jobs import read_table
-from tillscope.llm.quality import drop_low_quality, fit_quality_model, score_quality
+from tillscope.llm.quality import (
+    Training,
+    drop_low_quality,
+    fit_and_score,
+    fit_quality_model,
+    score_quality,
+)
 
 LABELS = SCHEMAS["labels"]
 
@@ -28,6 +34,13 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(sample):
         assert ((scored[view] - scored.quality) ** 2).mean() < 0.02
 
 
+def test_one_scan_gives_the_same_scores_on_any_partitioning(spark, medium_shop, sample):
+    documents, _, model = sample
+    labels = read_table(spark, medium_shop, "labels").where("doc_id % 2 = 0")
+    at_once = fit_and_score(documents.repartition(5), labels)
+    assert sorted(rows_of(at_once)) == sorted(rows_of(score_quality(documents, model, ["doc_id"])))
+
+
 def test_pseudo_labels_teach_the_content_view_words_that_no_label_shows(spark):
     # Made-up spam on two topics. Only the first is labelled, but both come from the same source.
     draw, topics = random.Random(1), {"pills": 0, "lottery": 0, "harvest": 1, "sailing": 1}
@@ -45,8 +58,9 @@ def test_pseudo_labels_teach_the_content_view_words_that_no_label_shows(spark):
     labels = frame(spark, LABELS, [(number, number % 4 // 2) for number in range(0, 600, 2)])
     unseen = frame(spark, DOCUMENTS, [document(0, "lottery", "new"), document(1, "sailing", "new")])
 
-    alone = score_quality(unseen, fit_quality_model(documents, labels, passes=0)).collect()
-    model = fit_quality_model(documents, labels, confidence=0.9)
+    unaided = fit_quality_model(documents, labels, Training(passes=0))
+    alone = score_quality(unseen, unaided).collect()
+    model = fit_quality_model(documents, labels, Training(confidence=0.9))
     lottery, sailing = score_quality(unseen, model).collect()
     assert all(0.2 < row.content_score < 0.8 for row in alone)
     assert model.pseudo_labels[0][0] > 200 and lottery.score < 0.1 and sailing.score > 0.9

@@ -60,8 +60,7 @@ def url_verdicts(
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good, by each view and both, and whether to keep it."""
     documents = read_table(spark, data_dir, "documents")
-    model = quality.fit_quality_model(documents, read_table(spark, data_dir, "labels"))
-    scored = quality.score_quality(documents, model, keep=["doc_id"])
+    scored = quality.fit_and_score(documents, read_table(spark, data_dir, "labels"))
     return scored.withColumn("kept", F.col("score") >= quality.LEAST_SCORE)
 
 

@@ -6,7 +6,6 @@ documents, and each gives the other pseudo-labels for documents that it alone is
 are calibrated on held-out labels, and their log odds are added and calibrated once more.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -30,6 +29,8 @@ LEAST_SCORE = 0.5
 
 _READS = ["text", "source", "lang"]
 _VIEWS = ["content", "metadata"]
+_KEY = ["doc_id", "text_hash"]
+_SCORES = "content_score double, metadata_score double, score double"
 _RIDGE = 0.05
 _HELD_OUT_EVERY = 4
 _LEVELS = 12
@@ -73,6 +74,18 @@ def _views(texts: pa.Array, *categories: pa.Array) -> tuple[list[bytes], list[by
     return _content_view(words), _metadata_view(words, *map(strings_of, categories))
 
 
+@dataclass(frozen=True)
+class Training:
+    """The classifiers are fitted on at most `max_labelled` labelled documents, drawn at random, and
+    on at most `per_pass` more with pseudo-labels in each of the `passes`. The search for those
+    covers all documents. A view is sure if it gives one class a probability of `confidence`."""
+
+    max_labelled: int = 5000
+    passes: int = 3
+    per_pass: int = 500
+    confidence: float = 0.98
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """The calibrated `weights` of both views, and the `line` that calibrates their sum.
@@ -89,6 +102,9 @@ class QualityModel:
         each = [SparseRows(view).times(weights) for view, weights in zip(views, self.weights)]
         return [*each, self.line[0] * sum(each) + self.line[1]]
 
+    def scores(self, *views: Sequence[bytes]) -> list[np.ndarray]:
+        return [sigmoid(odds) for odds in self.log_odds(*views)]
+
 
 class _Learner:
     """One view's growing training set. Held-out rows only ever calibrate."""
@@ -114,74 +130,81 @@ class _Learner:
         return slope * self._weights + intercept * (np.arange(COLUMNS) == CONSTANT)
 
 
-def _offers(
-    views: DataFrame, known: DataFrame, model: QualityModel, confidence: float, size: int, seed: int
-) -> pa.Table:
-    """Unlabelled documents on which one view is sure, and the `learner` unsure but not opposed."""
+def _score_views(views: DataFrame, model: QualityModel) -> DataFrame:
+    def score(*columns: pa.Array) -> list[np.ndarray]:
+        return model.scores(*(column.to_pylist() for column in columns))
+
+    return derive(views, _VIEWS, score, _SCORES, _KEY)
 
-    def judge(*columns: pa.Array) -> list[np.ndarray]:
-        return model.log_odds(*(column.to_pylist() for column in columns))
 
-    odds = derive(views, _VIEWS, judge, "content double, metadata double, joint double")
+def _offers(views: DataFrame, model: QualityModel, confidence: float) -> DataFrame:
+    """The documents on which one view is sure, and the `learner` unsure but not opposed."""
     content, metadata, joint = (
-        F.abs(name) >= math.log(confidence / (1 - confidence)) for name in (*_VIEWS, "joint")
+        F.greatest(name, 1 - F.col(name)) >= confidence
+        for name in ("content_score", "metadata_score", "score")
     )
-    offers = odds.where((content != metadata) & joint).select(
-        "doc_id",
-        "text_hash",
-        F.when(content, "metadata").otherwise("content").alias("learner"),
-        (F.col("joint") > 0).cast("int").alias("good"),
+    return (
+        _score_views(views, model)
+        .where((content != metadata) & joint)
+        .select(
+            *_KEY,
+            F.when(content, "metadata").otherwise("content").alias("learner"),
+            (F.col("score") > 0.5).cast("int").alias("good"),
+        )
     )
-    unlabelled = materialize(offers.join(known, "doc_id", "left_anti"))
-    return _with_views(bounded_sample(unlabelled, size, "doc_id", seed), views)
 
 
 def _with_views(sample: DataFrame, views: DataFrame) -> pa.Table:
-    key = ["doc_id", "text_hash"]
-    rows = views.join(F.broadcast(sample), key).dropDuplicates(key).toArrow()
-    return rows.sort_by([("good", "ascending"), ("text_hash", "ascending")])
+    rows = views.join(F.broadcast(sample), _KEY).dropDuplicates(_KEY).toArrow()
+    return rows.sort_by([(name, "ascending") for name in ("good", "text_hash", "doc_id")])
+
+
+def _stored_views(documents: DataFrame) -> DataFrame:
+    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), *_READS)
+    return materialize(derive(keyed, _READS, _views, "content binary, metadata binary", _KEY))
+
+
+def _co_train(views: DataFrame, labels: DataFrame, training: Training) -> QualityModel:
+    votes = labels.groupBy("doc_id").agg(F.avg("quality").alias("good"))
+    known = votes.where(F.col("good").isin(0, 1)).withColumn("good", F.col("good").cast("int"))
+    known = materialize(known.join(views.select(*_KEY), "doc_id"))
+    labelled = _with_views(bounded_sample(known, training.max_labelled, "doc_id"), views)
+    if len(labelled["good"].unique()) < 2:
+        return QualityModel((np.zeros(COLUMNS),) * len(_VIEWS))
+
+    learners, received = [_Learner(view, labelled) for view in _VIEWS], []
+    model = QualityModel(tuple(learner.calibrated_weights() for learner in learners))
+    for seed in range(1, training.passes + 1):
+        offers = _offers(views, model, training.confidence).join(known, "doc_id", "left_anti")
+        taken = bounded_sample(materialize(offers), training.per_pass, "doc_id", seed)
+        if not len(taken := _with_views(taken, views)):
+            break
+        received.append(tuple(learner.accept(taken) for learner in learners))
+        model = QualityModel(tuple(learner.calibrated_weights() for learner in learners))
+
+    joint = model.log_odds(*(learner.held_out[0].to_pylist() for learner in learners))[-1]
+    line = logistic.platt_scale(joint, learners[0].held_out["good"].to_numpy())
+    return QualityModel(model.weights, tuple(line), tuple(received))
 
 
 def fit_quality_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_labelled: int = 5000,
-    passes: int = 3,
-    per_pass: int = 500,
-    confidence: float = 0.98,
+    documents: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> QualityModel:
     """Co-train on `documents` (doc_id, text, source, lang) and `labels` (doc_id, quality 0 or 1).
 
-    The classifiers are fitted on at most `max_labelled` labelled documents, drawn at random, and on
-    at most `per_pass` more with pseudo-labels in each of the `passes`. The search for those covers
-    all documents. A view is sure if it gives one class a probability of `confidence` or more.
-
     Labels that are null, that contradict each other or that name no document are ignored. Without
     labels of both classes nothing can be learnt, and the model gives every document 0.5.
     """
     with scratch_block(documents.sparkSession):
-        keyed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), *_READS)
-        key = ["doc_id", "text_hash"]
-        views = materialize(derive(keyed, _READS, _views, "content binary, metadata binary", key))
-        votes = labels.groupBy("doc_id").agg(F.avg("quality").alias("good"))
-        known = votes.where(F.col("good").isin(0, 1)).withColumn("good", F.col("good").cast("int"))
-        known = materialize(known.join(views.select(*key), "doc_id"))
-        labelled = _with_views(bounded_sample(known, max_labelled, "doc_id"), views)
-        if len(labelled["good"].unique()) < 2:
-            return QualityModel((np.zeros(COLUMNS),) * len(_VIEWS))
-
-        learners, received = [_Learner(view, labelled) for view in _VIEWS], []
-        model = QualityModel(tuple(learner.calibrated_weights() for learner in learners))
-        for seed in range(1, passes + 1):
-            offers = _offers(views, known, model, confidence, per_pass, seed)
-            if not len(offers):
-                break
-            received.append(tuple(learner.accept(offers) for learner in learners))
-            model = QualityModel(tuple(learner.calibrated_weights() for learner in learners))
+        return _co_train(_stored_views(documents), labels, training)
 
-    joint = model.log_odds(*(learner.held_out[0].to_pylist() for learner in learners))[-1]
-    line = logistic.platt_scale(joint, learners[0].held_out["good"].to_numpy())
-    return QualityModel(model.weights, tuple(line), tuple(received))
+
+def fit_and_score(
+    documents: DataFrame, labels: DataFrame, training: Training = Training()
+) -> DataFrame:
+    """Each row's doc_id and scores, as by `fit_quality_model` and `score_quality`, in one scan."""
+    views = _stored_views(documents)
+    return _score_views(views, _co_train(views, labels, training)).drop("text_hash")
 
 
 def score_quality(
@@ -194,10 +217,9 @@ def score_quality(
     """
 
     def score(*columns: pa.Array) -> list[np.ndarray]:
-        return [sigmoid(odds) for odds in model.log_odds(*_views(*columns))]
+        return model.scores(*_views(*columns))
 
-    added = "content_score double, metadata_score double, score double"
-    return derive(documents, _READS, score, added, keep)
+    return derive(documents, _READS, score, _SCORES, keep)
 
 
 def drop_low_quality(
@@ -206,7 +228,7 @@ def drop_low_quality(
     """The rows, unchanged, to which `score_quality` gives a score of `least` or more."""
 
     def passes(*columns: pa.Array) -> list[np.ndarray]:
-        return [sigmoid(model.log_odds(*_views(*columns))[-1]) >= least]
+        return [model.scores(*_views(*columns))[-1] >= least]
 
     flag = unused_name(documents)
     return derive(documents, _READS, passes, f"{flag} boolean").where(flag).drop(flag)
