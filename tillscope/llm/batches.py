@@ -62,6 +62,8 @@ def strings_of(texts: pa.Array) -> list[str]:
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about the same amount of a text, binary or list column."""
+    # After freeing a block this large, glibc reuses working arrays instead of mapping new ones.
+    np.empty(32 * _CHUNK_BYTES, np.uint8)
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
