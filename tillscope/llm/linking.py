@@ -23,6 +23,7 @@ from tillscope.sources.scratch import materialize
 Judge = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
 _PIVOTS = 4
+_SMALLEST_BLOCK = 1 / 16
 _BATCH_ROWS = 512
 _SEARCHED = "group long, id long, label long, root long, camp long, weight long, payload binary"
 
@@ -73,7 +74,13 @@ def _search(blocks: DataFrame, judge: Judge) -> DataFrame:
 
 
 def _first_blocks(members: DataFrame, payloads: DataFrame, capacity: int) -> DataFrame:
-    """The members in their blocks. Of groups with the very same members, one is enough."""
+    """The members in their blocks. Of groups with the very same members, one is enough.
+
+    Blocks are made smaller than the capacity where a full one would outweigh a task's share.
+    """
+    whole = members.agg(F.sum("weight")).first()[0] or 0
+    share = whole / shuffle_partitions(members.sparkSession)
+    capacity = min(capacity, max(share, capacity * _SMALLEST_BLOCK))
     pivots = (F.min_by("id", F.xxhash64(F.lit(draw), "id")) for draw in range(_PIVOTS))
     groups = members.groupBy("group").agg(
         F.bit_xor(F.xxhash64("id")).alias("signature"),
