@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import DOCUMENTS, SCHEMAS, prose
+from tests.llm.support import DOCUMENTS, SCHEMAS, prose, words
 from tests.support import frame, in_order, rows_of
 from tillscope.llm import logistic
 from tillscope.llm.jobs import read_table
@@ -83,6 +83,13 @@ def test_without_usable_labels_of_both_classes_everything_stays(spark, rows):
     assert drop_low_quality(documents, fit_quality_model(documents, labels)).count() == len(rows)
 
 
+def test_two_labels_are_enough(spark):
+    draw = random.Random(5)
+    rows = [(i, prose(draw, 9) if i % 2 else " | ".join(words(draw, 80))) for i in range(6)]
+    scored = fit_and_score(frame(spark, DOCUMENTS, rows), frame(spark, LABELS, [(0, 0), (1, 1)]))
+    assert [row.score > 0.5 for row in sorted(scored.collect())] == [False, True] * 3
+
+
 def test_calibration_undoes_a_known_distortion():
     draw = np.random.default_rng(4)
     log_odds = draw.normal(size=50_000) * 2

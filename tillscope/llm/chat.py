@@ -21,6 +21,8 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 # The two markers, the role and the two line feeds.
 TOKENS_PER_TURN = 5
+BUDGET = 2048
+HISTORY = 256
 
 _BUDGETS_PER_STRETCH = 16
 _STRETCHES_PER_COPY = 64
@@ -134,8 +136,8 @@ def _pack(turns: Column, stretch_start: Column, budget: int, history: int) -> Co
 
 def format_windows(
     turns: DataFrame,
-    budget: int = 2048,
-    history: int = 256,
+    budget: int = BUDGET,
+    history: int = HISTORY,
     count_tokens: Callable[[Column], Column] = estimate_tokens,
 ) -> DataFrame:
     """Turn rows of (conv_id, turn, role, text) into one row for each window.

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm import (
+    chat,
     decontamination,
+    fingerprints,
     near_duplicates,
     personal_data,
     pieces,
@@ -77,8 +79,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's personal data as `kind:start:stop`, with counts and a digest of the spans
-    that patterns alone find."""
+    """Every document's personal data, as a list of `kind:start:stop`.
+
+    The counts and the digest cover only the spans that patterns find.
+    """
     documents = read_table(spark, data_dir, "documents")
     tagger = personal_data.train_tagger(documents)
 
@@ -97,6 +101,19 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Merkle tree, to be stored and compared with that of a later version."""
+    documents = read_table(spark, data_dir, "documents")
+    return documents.select("doc_id", fingerprints.merkle_tree("text").alias("tree"))
+
+
+def chat_windows(
+    spark: SparkSession, data_dir: str, budget: int = chat.BUDGET, history: int = chat.HISTORY
+) -> DataFrame:
+    """All conversations as training windows within a token budget, each with its loss mask."""
+    return chat.format_windows(read_table(spark, data_dir, "conversations"), budget, history)
+
+
 def piece_encoding(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document as SentencePiece ids, each checked by decoding it again."""
     documents = read_table(spark, data_dir, "documents")
