@@ -91,6 +91,29 @@ def test_a_large_group_of_near_copies_takes_linear_work_in_small_blocks(spark):
     assert len(links) < 22_000 and comparisons.value < 6 * 20_000 and large_blocks.value == 0
 
 
+def test_overlapping_groups_in_tiny_blocks_lose_no_link(spark):
+    draw = random.Random(3)
+    points = dict(enumerate(draw.sample(range(1500), 400) + draw.choices(range(5), k=200)))
+    members = [(group, i, 1) for i in points for group in range(4) if draw.random() < 0.5**group]
+
+    def judge(payloads):
+        values = np.array([int(payload) for payload in payloads])
+        return lambda one, others: abs(values[others] - values[one]) <= 3
+
+    def classes(links):
+        owner = {i: frozenset([i]) for i in points}
+        for a, b in links:
+            if b not in owner[a]:
+                owner |= dict.fromkeys(owner[a] | owner[b], owner[a] | owner[b])
+        return set(owner.values())
+
+    payloads = frame(spark, "id long, payload binary", [(i, b"%d" % x) for i, x in points.items()])
+    table = frame(spark, "group long, id long, weight long", members)
+    links = rows_of(link_within_groups(table, payloads, judge, capacity=25))
+    close = [(a, b) for a in points for b in range(a) if abs(points[a] - points[b]) <= 3]
+    assert classes(links) == classes(close)
+
+
 def test_one_row_of_each_group_stays_whatever_else_it_holds(spark):
     draw = random.Random(2)
     long = words(draw, 100_000)

@@ -8,6 +8,7 @@ the rest must still meet the other blocks. No member or partner is ever left out
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,23 @@ Judge = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 _PIVOTS = 4
 _SMALLEST_BLOCK = 1 / 16
 _BATCH_ROWS = 512
-_SEARCHED = "group long, id long, label long, root long, camp long, weight long, payload binary"
+_SEARCHED = (
+    "group long, id long, label long, root long, pivots array<long>, weight long, payload binary"
+)
+
+
+class _Member(NamedTuple):
+    """A member in one block. Those with equal labels are known to be connected. An open member
+    may still have to meet members of other blocks."""
+
+    group: int
+    block: int
+    id: int
+    label: int
+    is_pivot: bool
+    is_open: bool
+    weight: int
+    payload: bytes
 
 
 def _roots(labels: np.ndarray, is_like: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -43,32 +60,39 @@ def _roots(labels: np.ndarray, is_like: Callable[[int, np.ndarray], np.ndarray])
     return roots
 
 
+def _search_block(members: Sequence[_Member], judge: Judge) -> Iterator[tuple]:
+    is_like = judge([member.payload for member in members])
+    roots = _roots(np.array([member.label for member in members]), is_like).tolist()
+    pivots = {member.id: root for member, root in zip(members, roots) if member.is_pivot}
+    for member, root in zip(members, roots):
+        found = member.group, member.id, member.label, root
+        if member.is_open:
+            reached = [pivot for pivot, its_root in pivots.items() if its_root == root]
+            yield *found, reached, member.weight, member.payload
+        elif root != member.label:
+            yield *found, None, None, None
+
+
 def _search(blocks: DataFrame, judge: Judge) -> DataFrame:
-    """The `root` of each member within its block, and its `camp`, the first pivot that it reaches.
+    """The `root` of each member within its block.
 
-    Members that are `open` keep their payload. Of the others only those with a link are returned.
+    Open members keep their weight and payload, and get the `pivots` that they reach. Of the other
+    members only those with a link are returned.
     """
     schema = arrow_schema(blocks, _SEARCHED)
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         columns = (chunk.to_pydict().values() for chunk in chunks(batches, "payload"))
-        rows = (row for values in columns for row in zip(*values))
-        for (group, _), members in groupby(rows, lambda row: row[:2]):
-            _, _, ids, labels, is_pivot, is_open, weights, payloads = zip(*dict.fromkeys(members))
-            roots = _roots(np.array(labels), judge(payloads)).tolist()
-            pivots = sorted((i, root) for i, root, pivot in zip(ids, roots, is_pivot) if pivot)
-            camps = {root: pivot for pivot, root in reversed(pivots)}
-            for i, root in enumerate(roots):
-                if is_open[i] or root != labels[i]:
-                    payload = payloads[i] if is_open[i] else None
-                    yield group, ids[i], labels[i], root, camps.get(root), weights[i], payload
+        members = (_Member(*row) for values in columns for row in zip(*values))
+        for _, block in groupby(members, lambda member: (member.group, member.block)):
+            yield from _search_block(list(dict.fromkeys(block)), judge)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = results(batches)
         while some := list(islice(rows, _BATCH_ROWS)):
             yield batch_of(some, schema)
 
-    dealt = blocks.select("group", "block", "id", "label", "pivot", "open", "weight", "payload")
+    dealt = blocks.select(*_Member._fields)
     dealt = dealt.repartition(shuffle_partitions(blocks.sparkSession), "group", "block")
     return dealt.sortWithinPartitions("group", "block").mapInArrow(search, _SEARCHED)
 
@@ -94,8 +118,8 @@ def _first_blocks(members: DataFrame, payloads: DataFrame, capacity: int) -> Dat
     placed = salted_join(members, groups, ["group"], "id").select(
         *members.columns,
         F.col("id").alias("label"),
-        is_pivot.alias("pivot"),
-        (~is_pivot & (F.col("blocks") > 1)).alias("open"),
+        is_pivot.alias("is_pivot"),
+        (~is_pivot & (F.col("blocks") > 1)).alias("is_open"),
         visited.alias("visited"),
     )
     loaded = placed.hint("shuffle_hash").join(payloads, "id")
@@ -103,26 +127,32 @@ def _first_blocks(members: DataFrame, payloads: DataFrame, capacity: int) -> Dat
 
 
 def _remaining_blocks(unsettled: DataFrame, capacity: int) -> DataFrame:
-    """Blocks in which the members outside their group's largest camp meet all other members."""
-    camps = unsettled.groupBy("group", "camp").agg(F.sum("weight").alias("weight"))
-    largest = F.max(F.when(F.col("camp").isNotNull(), F.struct("weight", "camp")))
-    inside = F.coalesce(largest["weight"], F.lit(0))
-    layout = camps.groupBy("group").agg(
-        largest["camp"].alias("main_camp"),
-        F.ceil((F.sum("weight") - inside) / capacity).alias("outer_parts"),
+    """Blocks in which the outer members of a group meet all others.
+
+    The inner members, those who reach the most reached pivot, need not meet each other.
+    """
+    # The null pivot stands for the whole group.
+    reaching = unsettled.withColumn("pivot", F.explode(F.array_append("pivots", None)))
+    weights = reaching.groupBy("group", "pivot").agg(F.sum("weight").alias("weight"))
+    most_reached = F.max(F.when(F.col("pivot").isNotNull(), F.struct("weight", "pivot")))
+    inside = F.coalesce(most_reached["weight"], F.lit(0))
+    layout = weights.groupBy("group").agg(
+        most_reached["pivot"].alias("main_pivot"),
+        F.ceil((F.max("weight") - inside) / capacity).alias("outer_parts"),
         F.ceil(inside / capacity).alias("inner_parts"),
     )
+
     outer, inner = F.col("outer_parts"), F.col("inner_parts")
-    is_inner, lot = F.col("camp") == F.col("main_camp"), F.xxhash64("id")
+    is_inner, lot = F.array_contains("pivots", F.col("main_pivot")), F.xxhash64("id")
     part = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     members = salted_join(unsettled, layout.where(outer > 0), ["group"], "id")
-    return members.withColumn("part", part).withColumn("partner", F.explode(partners)).withColumns(
+    return members.withColumn("partner", F.explode(partners)).withColumns(
         {
-            "block": F.least("part", "partner") * (outer + inner) + F.greatest("part", "partner"),
+            "block": F.least(part, "partner") * (outer + inner) + F.greatest(part, "partner"),
             "label": F.col("root"),
-            "pivot": F.lit(False),
-            "open": F.lit(False),
+            "is_pivot": F.lit(False),
+            "is_open": F.lit(False),
         }
     )
 
