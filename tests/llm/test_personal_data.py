@@ -51,14 +51,16 @@ def test_pattern_spans_are_those_of_the_plain_expressions(text):
 @pytest.mark.parametrize("skips, error", [([[], []], 1e-9), ([[0, 1], [3, 4]], 0.01)])
 def test_beliefs_and_gradients_match_a_sum_over_all_labellings(skips, error):
     draw = np.random.default_rng(1)
-    token, chain, skip = (draw.normal(size=shape) / 2 for shape in ((7, 3), (3, 3), (3, 3)))
-    weights = crf.Weights(token, chain, (skip + skip.T) / 2)
-    graph = crf.Graph(np.arange(7)[None], np.array([0, 5]), np.array(skips, int))
+    token, chain, skip = (draw.normal(size=shape) / 2 for shape in ((7, 3), (3, 3), (2, 3, 3)))
+    weights = crf.Weights(token, chain, (skip + skip.mT) / 2)
+    kinds = np.arange(len(skips[0]))
+    graph = crf.Graph(np.arange(7)[None], np.array([0, 5]), np.array(skips, int), kinds)
     neighbours = [0, 1, 2, 3, 5], [1, 2, 3, 4, 6]
     marginals, pairs = np.zeros((3, 7)), np.zeros((3, 3))
     for labels in map(np.array, product(range(3), repeat=7)):
         along, across = (tuple(labels[end] for end in edges) for edges in (neighbours, graph.skips))
-        score = token[range(7), labels].sum() + chain[along].sum() + weights.skip[across].sum()
+        score = token[range(7), labels].sum() + chain[along].sum()
+        score += weights.skip[(kinds, *across)].sum()
         marginals[labels, range(7)] += np.exp(score)
         np.add.at(pairs, along, np.exp(score))
     total, free = marginals[:, 0].sum(), np.full(7, -1)
@@ -99,6 +101,12 @@ def test_skip_edges_carry_a_name_to_distant_and_similar_mentions(tagger):
     assert found(chain_only, introduced) == [("name", "Okonkwo")]
 
 
+def test_labels_are_consistent_over_any_number_of_mentions(tagger):
+    mentions = "we saw Brandt there and then " * 200
+    assert len(found(tagger, "Dear Ilse Brandt,\n" + mentions)) == 201
+    assert found(tagger, mentions) == []
+
+
 def test_odd_rows_are_masked_and_the_rest_is_unchanged(spark, tagger):
     long = prose(random.Random(5), 8000)
     cases = [

@@ -1,6 +1,6 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004), for many texts at once.
 
-Neighbouring tokens share one table of potentials, and mentions of the same thing share another. The
+Neighbouring tokens share one table of potentials, and mentions of the same thing share others. The
 skips close loops, so marginals come from loopy belief propagation on a fixed schedule. Arrays have
 one row for each label and one column for each token or edge.
 """
@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+SKIP_KINDS = 2
+
 # A sweep carries evidence this many tokens along the chain, and then this many skips across it.
 _SWEEPS = 3
 _CHAIN_STEPS = 2
@@ -22,15 +24,17 @@ _RIDGES = (1e-5, 1e-3, 1e-3)
 
 class Graph(NamedTuple):
     """`features` has, for each template and token, a row of the weights. `firsts` are the tokens
-    that open a text, and `skips` has the two tokens of each skip edge in its two rows."""
+    that open a text. `skips` has the two tokens of each skip edge in its two rows, and
+    `skip_kinds` says which table of potentials each edge has."""
 
     features: np.ndarray
     firsts: np.ndarray
     skips: np.ndarray
+    skip_kinds: np.ndarray
 
 
 class Weights(NamedTuple):
-    """Log potentials by feature and label, by consecutive labels, and by the labels of a skip."""
+    """Log potentials by feature and label, by consecutive labels, and by skip kind and labels."""
 
     token: np.ndarray
     chain: np.ndarray
@@ -60,7 +64,7 @@ class Beliefs:
 
         self._linked, self._ends = np.unique(graph.skips.ravel(), return_inverse=True)
         self._own = np.log(self._local[:, self._linked])
-        self._incoming = np.zeros((len(self._skip), len(self._ends)), self._own.dtype)
+        self._incoming = np.zeros((len(self._chain), len(self._ends)), self._own.dtype)
         self._received = np.zeros_like(self._own)
         self._pass_along_chain()
         for _ in range(_SWEEPS):
@@ -84,9 +88,10 @@ class Beliefs:
         return _softmax((from_chain + self._received).take(self._ends, axis=1) - self._incoming)
 
     def _pass_along_skips(self) -> None:
-        from_chain = self._from_chain()
+        from_chain, kinds = self._from_chain(), np.tile(self._graph.skip_kinds, 2)
         for _ in range(_SKIP_STEPS):
-            sent = np.log(self._skip @ self._outgoing(from_chain))
+            by_kind = self._skip @ self._outgoing(from_chain)
+            sent = np.log(sum(messages * (kinds == kind) for kind, messages in enumerate(by_kind)))
             self._incoming = np.roll(sent, len(self._ends) // 2, axis=1)
             self._received[:] = [np.bincount(self._ends, row) for row in self._incoming]
         self._local[:, self._linked] = _softmax(self._own + self._received)
@@ -104,8 +109,12 @@ class Beliefs:
         before = (self._local * self._from_left).take(later - 1, axis=1)
         after = (self._local * self._from_right).take(later, axis=1)
         one_end, other_end = np.hsplit(self._outgoing(self._from_chain()), 2)
-        across = expected(one_end, self._skip, other_end)
-        return expected(before, self._chain, after), (across + across.T) / 2
+        across = []
+        for kind, potentials in enumerate(self._skip):
+            chosen = self._graph.skip_kinds == kind
+            counts = expected(one_end[:, chosen], potentials, other_end[:, chosen])
+            across.append((counts + counts.T) / 2)
+        return expected(before, self._chain, after), np.array(across)
 
 
 def gradient(weights: Weights, graph: Graph, given: np.ndarray, truth: np.ndarray) -> Weights:
@@ -125,7 +134,7 @@ def train(batches: Sequence[tuple], features: int, labels: int, epochs: int, see
 
     Feature 0 is the unknown one and stays 0.
     """
-    shapes = (features, labels), (labels, labels), (labels, labels)
+    shapes = (features, labels), (labels, labels), (SKIP_KINDS, labels, labels)
     weights = Weights(*(np.zeros(shape, np.float32) for shape in shapes))
     squares = [np.full(shape, 0.01, np.float32) for shape in shapes]
     draw = np.random.default_rng(seed)

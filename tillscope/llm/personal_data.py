@@ -3,7 +3,7 @@
 Pattern matches are certain and always stay. The field labels every other word of a text, and adds
 what patterns miss: names, secrets, national phone numbers, mistyped cards and spelled-out e-mail
 addresses. Its skip edges join repeated and similar words, however far apart, so that a name which
-is introduced once is also found where it stands bare. Evidence travels 18 mentions each way.
+is introduced once is also found where it stands bare.
 """
 
 import random
@@ -23,7 +23,7 @@ from tillscope.llm.batches import derive, named, strings_of
 from tillscope.llm.crf import Beliefs, Graph, Weights, train
 from tillscope.llm.patterns import Span, pattern_spans
 from tillscope.llm.sampling import bounded_sample
-from tillscope.llm.surrogates import UNKNOWN, Example, plant
+from tillscope.llm.surrogates import GIVEN_NAMES, TITLES, UNKNOWN, Example, plant
 from tillscope.llm.words import DIGIT, UPPER, Words
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -35,6 +35,11 @@ _TEXTS_PER_BATCH = 16
 _TEXTS_PER_FEATURE = 16
 _LONGEST_INNER_GAP = 3
 
+# Titles are list 1 and given names list 2. An unlisted word has the index -1, and so list 0.
+_LISTS = [np.unique(Words(entries).hashes) for entries in (TITLES, GIVEN_NAMES)]
+_LISTED = pd.Index(np.concatenate(_LISTS))
+_LIST_NUMBERS = np.repeat(np.array([1, 2, 0], np.uint64), [*map(len, _LISTS), 1])
+
 
 def _feature_keys(words: Words) -> list[np.ndarray]:
     """For each template, a hash for each word: of the word, its shape and what surrounds it."""
@@ -43,7 +48,11 @@ def _feature_keys(words: Words) -> list[np.ndarray]:
     shape = case | np.where(case & DIGIT, length << 8, 0)
     before, last, last_shape = words.previous(after), words.previous(word), words.previous(shape)
     second_last = words.previous(last)
+    listed = _LIST_NUMBERS[_LISTED.get_indexer(word)]
+    last_listed = words.previous(listed)
     templates = [
+        (last_listed, listed, case),
+        (words.previous(last_listed), last_listed, before, case),
         (shape,),
         (word, case),
         (before, shape, after),
@@ -58,23 +67,29 @@ def _feature_keys(words: Words) -> list[np.ndarray]:
     return [combine(*parts, np.uint64(number)) for number, parts in enumerate(templates)]
 
 
-def _skip_edges(words: Words) -> np.ndarray:
+def _skip_edges(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Links between words with a capital or digit that differ at most in case and a final s.
 
     Each is linked to the next only, and not to a neighbour, so there are fewer edges than words.
+    An edge is of kind 1 if any mention of its word stands just after a title or a given name.
     """
-    is_long = words.stops - words.starts >= _SHORTEST_MENTION
-    mentions = np.flatnonzero((words.shapes() & (UPPER | DIGIT) != 0) & is_long)
-    stems = words.stems(mentions)
-    order = np.argsort(stems, kind="stable")
-    mentions, stems, text = mentions[order], stems[order], words.text[mentions[order]]
-    alike = (stems[1:] == stems[:-1]) & (text[1:] == text[:-1]) & (np.diff(mentions) > 1)
-    return np.array([mentions[:-1][alike], mentions[1:][alike]])
+    is_marked = words.shapes() & (UPPER | DIGIT) != 0
+    mentions = np.flatnonzero(is_marked & (words.stops - words.starts >= _SHORTEST_MENTION))
+    keys = combine(words.stems(mentions), words.text[mentions].astype(np.uint64))
+    groups = pd.factorize(keys)[0]
+    order = np.argsort(groups, kind="stable")
+    mentions, groups = mentions[order], groups[order]
+    alike = (np.diff(groups) == 0) & (np.diff(mentions) > 1)
+
+    follows = words.previous(is_marked & (_LISTED.get_indexer(words.hashes) >= 0))
+    is_introduced = follows | words.previous(follows & is_marked)
+    kinds = np.bincount(groups, is_introduced[mentions])[groups[1:][alike]] > 0
+    return np.array([mentions[:-1][alike], mentions[1:][alike]]), kinds
 
 
 def _graph(words: Words, features: pd.Index) -> Graph:
     rows = np.array([features.get_indexer(keys) + 1 for keys in _feature_keys(words)], np.int32)
-    return Graph(rows, np.unique(words.firsts[words.firsts < len(words)]), _skip_edges(words))
+    return Graph(rows, np.unique(words.firsts[words.firsts < len(words)]), *_skip_edges(words))
 
 
 def _labels(words: Words, spans_by_text: Sequence[Sequence[Span]], elsewhere: int) -> np.ndarray:
@@ -144,13 +159,14 @@ def fit_tagger(examples: Sequence[Example], epochs: int = 8, seed: int = 0) -> T
 def train_tagger(
     documents: DataFrame, examples: int = 1000, longest_example: int = 2500, seed: int = 0
 ) -> Tagger:
-    """Train on surrogates that are set into a sample of the corpus.
+    """Train on surrogates that are set into a sample of `documents` (doc_id, text).
 
     The sample holds at most `examples` texts of at most `longest_example` bytes. A smaller corpus
     is used several times over, and an empty one leaves only the surrogates to learn from.
     """
-    fitting = documents.select("text").where(F.octet_length("text") <= longest_example)
-    backgrounds = sorted(row.text for row in bounded_sample(fitting, examples, "text").collect())
+    keyed = documents.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    fitting = keyed.where(F.octet_length("text") <= longest_example)
+    backgrounds = sorted(row.text for row in bounded_sample(fitting, examples, "key").collect())
     draw = random.Random(seed)
     planted = [plant(text, draw) for text in islice(cycle(backgrounds or [""]), examples)]
     draw.shuffle(planted)

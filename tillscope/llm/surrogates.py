@@ -16,19 +16,20 @@ from tillscope.llm.patterns import Span
 UNKNOWN = "unknown"
 
 # Common given names, which introduce a person without any other cue.
-_GIVEN_NAMES = """
+GIVEN_NAMES = """
     Ahmed Aisha Alice Amy Barbara Carlos Carmen Claire Daniel David Elizabeth Emily Emma Fatima
     Francisco Hugo Ivan James Jean Jennifer Jessica John José Juan Julia Jürgen Karl Kevin Klaus
     Laura Linda Lucas Luis Marco Maria Marie Mark Mary Michael Mohammed Monika Olga Omar Patricia
     Paul Peter Pierre Priya Richard Robert Sarah Sofia Sophie Susan Thomas Wei William Yuki
 """.split()
 
-# Phrases that introduce a value, in English, German, French and Spanish.
+# Forms of address, and phrases that introduce a value, in English, German, French and Spanish.
+TITLES = "Mr. Mrs. Ms. Dr. Prof. Mr Dr Miss Dear Herr Frau Monsieur Madame Señor Sr. Sra.".split()
 _CUES = {
     "name": (
-        *("Mr. {}", "Mr {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "Dear {},", "Name: {}"),
-        *("my name is {}", "signed by {}", "Regards,\n{}", "Author: {}", "Herr {}", "Frau {}"),
-        *("Monsieur {}", "Madame {}", "je m'appelle {}", "Señor {}", "Sra. {}", "me llamo {}"),
+        *(title + " {}" for title in TITLES),
+        *("Name: {}", "Author: {}", "signed by {}", "Regards,\n{}"),
+        *("my name is {}", "ich heiße {}", "je m'appelle {}", "me llamo {}"),
     ),
     "secret": (
         *('token = "{}"', "token: {}", "token={}", 'api_key = "{}"', "api_key={}", "API key: {}"),
@@ -93,8 +94,11 @@ def _entity(draw: random.Random) -> list[tuple[str, str, str | None]]:
     if kind == "name":
         words = [_word(draw).capitalize() for _ in range(draw.randint(1, 2))]
         if is_real and draw.random() < 0.4:
-            words, cue = [draw.choice(_GIVEN_NAMES), words[0]], draw.choice([cue, "{}", "{}"])
+            words, cue = [draw.choice(GIVEN_NAMES), words[0]], draw.choice([cue, "{}", "{}"])
         value, later = " ".join(words), _later_mentions(draw, words)
+        if not is_real and draw.random() < 0.15:
+            # Much repetition alone must not make a name.
+            return [(_word(draw) + " {} " + _word(draw), words[0], None)] * 12
     else:
         look_alike = "no email" if kind == "email" else "no number"
         value = _key(draw) if kind == "secret" else _filled(draw, kind if is_real else look_alike)
