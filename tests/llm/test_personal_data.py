@@ -107,6 +107,35 @@ def test_labels_are_consistent_over_any_number_of_mentions(tagger):
     assert found(tagger, mentions) == []
 
 
+# The names and the key are made up for the test.
+@pytest.mark.parametrize(
+    "cue, kind, value",
+    [
+        ("Author: {}", "name", "Okonkwo"),
+        ("Name: {}", "name", "Okonkwo"),
+        ("my name is {}", "name", "Okonkwo"),
+        ("signed by {}", "name", "Okonkwo"),
+        ("Regards,\n{}", "name", "Okonkwo"),
+        ('token = "{}"', "secret", "0f3a9c1e5b7d2468ace013579bdf2468"),
+        ("password: {}", "secret", "0f3a9c1e5b7d2468ace013579bdf2468"),
+    ],
+)
+def test_any_cue_reaches_every_mention(tagger, cue, kind, value):
+    bare = f"we saw {value} there and then "
+    for before, after in [(0, 200), (100, 100), (200, 0), (0, 5000)]:
+        text = bare * before + cue.format(value) + "\n" + bare * after
+        assert found(tagger, text) == [(kind, value)] * (before + 1 + after)
+    assert found(tagger, bare * 200) == []
+
+
+def test_a_cue_reaches_past_an_address_and_a_doubled_mention(tagger):
+    # The name and the address are made up for the test.
+    text = "ba Okonkwo@mail.example ke\nAuthor: Okonkwo\nba Okonkwo Okonkwo ke "
+    spans = found(tagger, text + "we saw Okonkwo there and then " * 200)
+    names = ["Okonkwo", "Okonkwo Okonkwo", *["Okonkwo"] * 200]
+    assert spans == [("email", "Okonkwo@mail.example"), *(("name", name) for name in names)]
+
+
 def test_odd_rows_are_masked_and_the_rest_is_unchanged(spark, tagger):
     long = prose(random.Random(5), 8000)
     cases = [

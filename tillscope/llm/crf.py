@@ -1,8 +1,10 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004), for many texts at once.
 
 Neighbouring tokens share one table of potentials, and mentions of the same thing share others. The
-skips close loops, so marginals come from loopy belief propagation on a fixed schedule. Arrays have
-one row for each label and one column for each token or edge.
+skips join those mentions in a star, so any two are at most two skips apart. They close loops, so
+marginals come from loopy belief propagation. A centre takes the mean of its messages, so that mere
+repetition neither makes a label nor drowns one. Arrays have one row for each label and one column
+for each token or edge.
 """
 
 from collections.abc import Sequence
@@ -12,10 +14,10 @@ import numpy as np
 
 SKIP_KINDS = 2
 
-# A sweep carries evidence this many tokens along the chain, and then this many skips across it.
+# A sweep carries evidence this many tokens along the chain, and then into and out of each star.
 _SWEEPS = 3
 _CHAIN_STEPS = 2
-_SKIP_STEPS = 6
+_SKIP_STEPS = 2
 
 _LOWEST_LOG = -40
 _LEARNING_RATE = 1.2
@@ -24,8 +26,8 @@ _RIDGES = (1e-5, 1e-3, 1e-3)
 
 class Graph(NamedTuple):
     """`features` has, for each template and token, a row of the weights. `firsts` are the tokens
-    that open a text. `skips` has the two tokens of each skip edge in its two rows, and
-    `skip_kinds` says which table of potentials each edge has."""
+    that open a text. `skips` has the two tokens of each skip edge in its two rows, the star's
+    centre first, and `skip_kinds` says which table of potentials each edge has."""
 
     features: np.ndarray
     firsts: np.ndarray
@@ -64,6 +66,7 @@ class Beliefs:
 
         self._linked, self._ends = np.unique(graph.skips.ravel(), return_inverse=True)
         self._own = np.log(self._local[:, self._linked])
+        self._degrees = np.bincount(self._ends)[self._ends].astype(self._own.dtype)
         self._incoming = np.zeros((len(self._chain), len(self._ends)), self._own.dtype)
         self._received = np.zeros_like(self._own)
         self._pass_along_chain()
@@ -92,7 +95,7 @@ class Beliefs:
         for _ in range(_SKIP_STEPS):
             by_kind = self._skip @ self._outgoing(from_chain)
             sent = np.log(sum(messages * (kinds == kind) for kind, messages in enumerate(by_kind)))
-            self._incoming = np.roll(sent, len(self._ends) // 2, axis=1)
+            self._incoming = np.roll(sent, len(self._ends) // 2, axis=1) / self._degrees
             self._received[:] = [np.bincount(self._ends, row) for row in self._incoming]
         self._local[:, self._linked] = _softmax(self._own + self._received)
 
@@ -117,6 +120,33 @@ class Beliefs:
         return expected(before, self._chain, after), np.array(across)
 
 
+def _along_chain(weights: Weights, graph: Graph, given: np.ndarray) -> np.ndarray:
+    """The marginals as they would be if nothing were mentioned twice."""
+    unlinked = graph._replace(skips=graph.skips[:, :0], skip_kinds=graph.skip_kinds[:0])
+    return Beliefs(weights, unlinked, given).marginals()
+
+
+def _centred(graph: Graph, given: np.ndarray, alone: np.ndarray) -> Graph:
+    """The graph with each star around the free token that is surest of a label other than 0."""
+    centres, others = graph.skips
+    stars, tokens = np.tile(centres, 2), graph.skips.ravel()
+    certainty = np.where(given[tokens] < 0, alone[1:, tokens].max(axis=0), -1)
+    order = np.lexsort((tokens, -certainty, stars))
+    surest = tokens[order][stars[order].searchsorted(centres)]
+    return graph._replace(skips=np.array([surest, np.where(others == surest, centres, others)]))
+
+
+def predict(weights: Weights, graph: Graph, given: np.ndarray, threshold: float) -> np.ndarray:
+    """The marginals. A centre whose own surroundings give it a label other than 0, with a
+    probability of `threshold` or more, is held at it, and so tells all its mentions in full."""
+    alone = _along_chain(weights, graph, given)
+    graph, held = _centred(graph, given, alone), given.copy()
+    centres = np.unique(graph.skips[0])
+    sure = centres[(alone[1:, centres].max(axis=0) >= threshold) & (given[centres] < 0)]
+    held[sure] = alone[1:, sure].argmax(axis=0) + 1
+    return Beliefs(weights, graph, held).marginals()
+
+
 def gradient(weights: Weights, graph: Graph, given: np.ndarray, truth: np.ndarray) -> Weights:
     """The slope of the log likelihood of `truth`, in which -1 stands for an unknown label."""
     free, observed = Beliefs(weights, graph, given), Beliefs(weights, graph, truth)
@@ -141,7 +171,9 @@ def train(batches: Sequence[tuple], features: int, labels: int, epochs: int, see
     visited = []
     for _ in range(epochs):
         for batch in draw.permutation(len(batches)):
-            slopes = gradient(weights, *batches[batch])
+            graph, given, truth = batches[batch]
+            graph = _centred(graph, given, _along_chain(weights, graph, given))
+            slopes = gradient(weights, graph, given, truth)
             for table, slope, square, ridge in zip(weights, slopes, squares, _RIDGES):
                 slope = slope - ridge * table
                 square += slope * slope

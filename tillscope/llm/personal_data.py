@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import combine
 from tillscope.llm.batches import derive, named, strings_of
-from tillscope.llm.crf import Beliefs, Graph, Weights, train
+from tillscope.llm.crf import Graph, Weights, predict, train
 from tillscope.llm.patterns import Span, pattern_spans
 from tillscope.llm.sampling import bounded_sample
 from tillscope.llm.surrogates import GIVEN_NAMES, TITLES, UNKNOWN, Example, plant
@@ -70,21 +70,20 @@ def _feature_keys(words: Words) -> list[np.ndarray]:
 def _skip_edges(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Links between words with a capital or digit that differ at most in case and a final s.
 
-    Each is linked to the next only, and not to a neighbour, so there are fewer edges than words.
+    The first in a text is linked to each of the others, so there are fewer edges than words.
     An edge is of kind 1 if any mention of its word stands just after a title or a given name.
     """
     is_marked = words.shapes() & (UPPER | DIGIT) != 0
     mentions = np.flatnonzero(is_marked & (words.stops - words.starts >= _SHORTEST_MENTION))
     keys = combine(words.stems(mentions), words.text[mentions].astype(np.uint64))
     groups = pd.factorize(keys)[0]
-    order = np.argsort(groups, kind="stable")
-    mentions, groups = mentions[order], groups[order]
-    alike = (np.diff(groups) == 0) & (np.diff(mentions) > 1)
+    centres = mentions[np.unique(groups, return_index=True)[1]][groups]
+    later = mentions != centres
 
     follows = words.previous(is_marked & (_LISTED.get_indexer(words.hashes) >= 0))
     is_introduced = follows | words.previous(follows & is_marked)
-    kinds = np.bincount(groups, is_introduced[mentions])[groups[1:][alike]] > 0
-    return np.array([mentions[:-1][alike], mentions[1:][alike]]), kinds
+    kinds = np.bincount(groups, is_introduced[mentions])[groups[later]] > 0
+    return np.array([centres[later], mentions[later]]), kinds
 
 
 def _graph(words: Words, features: pd.Index) -> Graph:
@@ -116,7 +115,7 @@ class Tagger:
         matched = [pattern_spans(text) for text in texts]
         words = Words(texts)
         given = _labels(words, matched, -1)
-        chances = Beliefs(self.weights, _graph(words, self.features), given).marginals()[1:]
+        chances = predict(self.weights, _graph(words, self.features), given, self.threshold)[1:]
         marked = np.flatnonzero((chances.max(axis=0) >= self.threshold) & (given < 0))
 
         added, last_word = [[] for _ in texts], None
