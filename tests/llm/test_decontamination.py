@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -75,6 +76,27 @@ def test_items_with_the_most_edits_reach_the_target_recall(length):
     assert not any(index.search([" ".join(item[: length * 2 // 3]) for item in items]))
 
 
+@pytest.mark.parametrize("shortest, length", [(15, 20), (15, 40), (19, 20), (39, 40)])
+def test_the_shortest_items_of_a_width_reach_the_target_recall_under_any_edit(shortest, length):
+    draw = random.Random(length)
+    items = [words(draw, size) for size in [length] * 10 + list(range(shortest, 60)) * 4]
+    index = BenchmarkIndex([" ".join(item) for item in items], edit_percent=20, recall=0.99)
+
+    # The copies are made up for the test, and corrupted on purpose.
+    def hidden(item, kind, evenly):
+        copy = list(item)
+        every_fifth = range(draw.randrange(5), length, 5)
+        places = every_fifth if evenly else draw.sample(range(length), length // 5)
+        for place in sorted(places, reverse=True):
+            edits = {"delete": [], "replace": ["other"], "insert": ["extra", copy[place]]}
+            copy[place : place + 1] = edits[kind]
+        return " ".join([*words(draw, draw.choice([0, 10])), *copy, *words(draw, 10)])
+
+    for case in product(["delete", "replace", "insert"], [True, False]):
+        found = index.search([hidden(item, *case) for item in items[:10] * 100])
+        assert np.mean([i % 10 in leaks for i, leaks in enumerate(found)]) >= 0.99, case
+
+
 def test_leaks_are_located_among_odd_rows_in_any_number_of_blocks(spark):
     question = "Which river runs through the old town of Tarnow, and where?"
     items = [(1, question), (1, question), (None, "one two three four five"), (3, None), (4, "?!")]

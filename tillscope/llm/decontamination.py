@@ -2,14 +2,16 @@
 
 Texts are compared as words, without case or punctuation. An item has leaked if some passage is
 within a given word edit distance of it. Items are grouped by size, and every window of that size in
-every document is embedded by CGK walks and looked up by sampled keys. Walks are added until items
-with the most edits allowed are found often enough. Each hit is verified against the whole item.
+every document is embedded by CGK walks and looked up by sampled keys. Walks are added until even
+a group's shortest items are found often enough with the most edits allowed, of each kind and
+spread. Longer items use the walks of shorter ones too. Each hit is verified against the whole item.
 
 The documents are never shuffled. The benchmark goes to them, in blocks of bounded size.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import chain, product
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,13 @@ _LEAKS = "leaks array<struct<item_id: long, distance: int, start: int, stop: int
 _TRIALS = 1000
 _MAX_WALKS = 500
 
+# The keys of narrower windows see so few words that they would match long items everywhere.
+_NARROWEST_SHARED = 8
+
+# Kinds of edits, as the number of words that each leaves in the place of one.
+_DELETE, _REPLACE, _INSERT = _ANY_EDIT = (0, 1, 2)
+_EDIT_MIXES = (_ANY_EDIT, (_DELETE,), (_REPLACE,), (_INSERT,))
+
 
 def closest_passage(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
     """The least edit distance from the item to any passage of the region, its start and its stop.
@@ -68,7 +77,8 @@ class _KeyTable:
 
 class BenchmarkIndex:
     """Key tables for a block of items. An item's windows are as long as its shortest allowed copy,
-    rounded down to a power of two, and are entered from every word at which they fit."""
+    rounded down to a power of two. They and the narrower ones of other items are entered from every
+    word at which they fit."""
 
     def __init__(self, texts: Sequence[str], edit_percent: int, recall: float, seed: int = 0):
         words = Words(texts)
@@ -77,47 +87,98 @@ class BenchmarkIndex:
         self._edits = self._lengths * edit_percent // 100
         shortest = np.clip(self._lengths - self._edits, 1, WIDEST_WINDOW)
         self._widths = 2 ** np.log2(shortest).astype(int) * (self._lengths > 0)
-        self._word_pairs = pd.Index(self._pairs(words, np.arange(len(words)), words.text)).unique()
+        pairs = self._pairs(words.hashes, np.arange(len(words)), words.text)
+        self._word_pairs = pd.Index(pairs).unique()
 
         draw, windows = np.random.default_rng(seed), Windows(words.hashes)
-        self.tables = [
-            table
-            for width in np.unique(self._widths[self._widths > 0]).tolist()
-            for table in self._tables_for(width, windows, recall, draw)
-        ]
+        self.tables: list[_KeyTable] = []
+        for width in np.unique(self._widths[self._widths > 0]).tolist():
+            further = self._tables_for(width, windows, draw)
+            for items, kinds, evenly in self._trial_cases(width):
+                originals = draw.choice(items, _TRIALS)
+                copies = [self._edited(item, kinds, evenly, draw) for item in originals]
+                self._reach(recall, originals, copies, further)
 
     @staticmethod
-    def _pairs(words: Words, places: np.ndarray, items: np.ndarray) -> np.ndarray:
-        following = words.hashes.take(places + 1, mode="clip")
-        return combine(words.hashes[places], following, items.astype(np.uint64))
+    def _pairs(hashes: np.ndarray, places: np.ndarray, items: np.ndarray) -> np.ndarray:
+        word, following = (hashes.take(places + step, mode="clip") for step in (0, 1))
+        return combine(word, following, items.astype(np.uint64))
+
+    def _hits(
+        self, table: _KeyTable, windows: Windows, hashes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The table's hits. A window narrower than the item's own often matches by chance, so it
+        must also share word pairs with the item. Trials and searches both go through here."""
+        (items, starts), width = table.hits(windows), table.walk.width
+        pairs = (self._pairs(hashes, starts + step, items) for step in range(width - 1))
+        intact = sum(self._word_pairs.get_indexer(pair) >= 0 for pair in pairs)
+        kept = (self._widths[items] == width) | (3 * intact >= width)
+        return items[kept], starts[kept]
 
     def _item(self, item: int) -> np.ndarray:
         return self._hashes[self._firsts[item] : self._firsts[item + 1]]
 
-    def _edited(self, item: int, draw: np.random.Generator) -> np.ndarray:
+    def _trial_cases(self, width: int) -> Iterator[tuple[np.ndarray, tuple[int, ...], bool]]:
+        """The items, the kinds of edits and whether they are evenly spread, for each trial.
+
+        The shortest items have the fewest windows, and the shortest that are allowed more edits
+        can be harder still. A mean over all items of the width would hide both.
+        """
+        items = np.flatnonzero(self._widths == width)
+        yield items, _ANY_EDIT, False
+        for edits in np.setdiff1d(self._edits[items], [0])[:2]:
+            peers = items[self._edits[items] == edits]
+            shortest = peers[self._lengths[peers] == self._lengths[peers].min()]
+            yield from product([shortest], _EDIT_MIXES, (False, True))
+
+    def _edited(
+        self, item: int, kinds: tuple[int, ...], evenly: bool, draw: np.random.Generator
+    ) -> np.ndarray:
         """A copy with as many words deleted, replaced or followed by another as is allowed."""
-        copy = self._item(item).tolist()
-        for place in np.sort(draw.choice(len(copy), self._edits[item], replace=False))[::-1]:
-            other = int(draw.integers(2**64, dtype=np.uint64))
-            copy[place : place + 1] = ([], [other], [copy[place], other])[draw.integers(3)]
-        return np.array(copy, np.uint64)
+        length, edits = self._lengths[item], self._edits[item]
+        if evenly:
+            places = (np.arange(edits) * length + draw.integers(length)) // edits
+        else:
+            places = draw.choice(length, edits, replace=False)
+        counts = np.ones(length, int)
+        counts[places] = draw.choice(kinds, edits)
+        copy = np.repeat(self._item(item), counts)
+        new = counts.cumsum()[places[counts[places] > 0]] - 1
+        copy[new] = draw.integers(2**64, size=len(new), dtype=np.uint64)
+        return copy
 
     def _tables_for(
-        self, width: int, windows: Windows, recall: float, draw: np.random.Generator
+        self, width: int, windows: Windows, draw: np.random.Generator
     ) -> Iterator[_KeyTable]:
-        """Tables until trial copies are found at `recall`, with two standard errors to spare."""
-        items = np.flatnonzero(self._widths == width)
+        """Tables of new walks, over the items of this width and the longer ones that share them."""
+        shared = (self._widths > width) & (width >= _NARROWEST_SHARED)
+        items = np.flatnonzero((self._widths == width) | shared)
         counts = self._lengths[items] - width + 1
         starts, owners = ranges(self._firsts[items], counts), np.repeat(items, counts)
-        originals = draw.choice(items, _TRIALS)
-        copies = [self._edited(item, draw) for item in originals]
-        trials, trial_at = Windows(np.concatenate(copies)), row_numbers(list(map(len, copies)))
-        found = np.zeros(_TRIALS, bool)
         for _ in range(_MAX_WALKS):
             walk = draw_walk(width, draw)
-            yield (table := _KeyTable(walk, windows.keys(walk)[starts], owners))
-            hit_items, hit_starts = table.hits(trials)
-            found[trial_at[hit_starts][originals[trial_at[hit_starts]] == hit_items]] = True
+            yield _KeyTable(walk, windows.keys(walk)[starts], owners)
+
+    def _reach(
+        self,
+        recall: float,
+        originals: np.ndarray,
+        copies: Sequence[np.ndarray],
+        further: Iterator[_KeyTable],
+    ) -> None:
+        """Add tables until the copies are found at `recall`, with two standard errors to spare."""
+        # Gaps keep a window from finding its item in the next copy.
+        gap = np.zeros(WIDEST_WINDOW, np.uint64)
+        parts = [part for copy in copies for part in (copy, gap)]
+        trials = Windows(hashes := np.concatenate(parts))
+        trial_at, in_gap = np.divmod(row_numbers(list(map(len, parts))), 2)
+        item_at = np.where(in_gap, -1, originals[trial_at])
+        found = np.zeros(_TRIALS, bool)
+        for number, table in enumerate(chain(tuple(self.tables), further)):
+            if number == len(self.tables):
+                self.tables.append(table)
+            items, starts = self._hits(table, trials, hashes)
+            found[trial_at[starts[item_at[starts] == items]]] = True
             if found.mean() >= min(1, recall + 2 * math.sqrt(recall * (1 - recall) / _TRIALS)):
                 return
         raise ValueError(f"a recall of {recall} is out of reach with so many edits")
@@ -127,11 +188,11 @@ class BenchmarkIndex:
         windows = Windows(words.hashes)
         hits = np.zeros(0, np.int64)
         for table in self.tables:
-            items, starts = table.hits(windows)
+            items, starts = self._hits(table, windows, words.hashes)
             hits = np.union1d(hits, items << 32 | starts) if len(items) else hits
         items, starts = hits >> 32, hits % 2**32
         text, longest = words.text[starts], (self._lengths + self._edits)[items]
-        lows = np.maximum(starts + self._widths[items] - longest, words.firsts[text])
+        lows = np.maximum(starts + 1 - longest, words.firsts[text])
         highs = np.minimum(starts + longest, words.firsts[text + 1])
         opens = np.ones(len(hits), bool)
         opens[1:] = (items[1:] != items[:-1]) | (lows[1:] >= highs[:-1])
@@ -145,7 +206,7 @@ class BenchmarkIndex:
             return leaks
         # An edit breaks two word pairs at most, so a region with too few cannot hold the item.
         sizes = highs - lows
-        pairs = self._pairs(words, ranges(lows, sizes), np.repeat(items, sizes))
+        pairs = self._pairs(words.hashes, ranges(lows, sizes), np.repeat(items, sizes))
         intact = np.add.reduceat(self._word_pairs.get_indexer(pairs) >= 0, offsets_of(sizes)[:-1])
         possible = intact >= (self._lengths - 1 - 2 * self._edits)[items]
         for item, low, high in zip(items[possible].tolist(), lows[possible], highs[possible]):
