@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.conform import bad_columns, conform, typed_rows
 from tillscope.operators.integrity import flag_orphans, keys_in_use
+from tillscope.operators.portions import not_named_by, reduce_by_key
 from tillscope.operators.relational import filled, greatest_per_key, union_all
 from tillscope.operators.skew import Lookup
 from tillscope.sources.schemas import Table
@@ -49,7 +50,9 @@ def _contested_keys(rows: DataFrame, stored: DataFrame, key: str) -> Lookup:
     )
 
 
-def sort_out(flagged: DataFrame, table: Table, taken: DataFrame) -> Admission:
+def sort_out(
+    flagged: DataFrame, table: Table, taken: DataFrame, tasks: int | None = None
+) -> Admission:
     """Of rows from `flag_orphans`, load the earliest sound one of each key that is not `taken`.
 
     Only sound rows claim a key, so a refused row never blocks its corrected copy. The text is
@@ -66,8 +69,11 @@ def sort_out(flagged: DataFrame, table: Table, taken: DataFrame) -> Admission:
     # A stored key enters without an arrival, and beats every row.
     claims = union_all([sound, taken])
     precedence = F.struct(F.col("arrival_id").isNull(), F.bitwise_not("arrival_id"))
-    loaded = materialize(filled(greatest_per_key(claims, [key], precedence), "arrival_id"))
-    others = screened.join(loaded.select("arrival_id"), "arrival_id", "left_anti")
+    winners = reduce_by_key(
+        claims, [key], lambda rows: greatest_per_key(rows, [key], precedence), tasks
+    )
+    loaded = materialize(filled(winners, "arrival_id"))
+    others = not_named_by(screened, loaded, "arrival_id")
     refused = others.select("as_sent.*", F.coalesce(status, F.lit(DUPLICATE)).alias("status"))
     return Admission(loaded, refused)
 

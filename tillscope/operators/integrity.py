@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.operators.portions import named_by, reduce_by_key
 from tillscope.operators.relational import filled, union_all
 from tillscope.operators.skew import Lookup
 from tillscope.sources.schemas import Table
@@ -29,18 +30,24 @@ def primary_key_violations(stored: DataFrame, incoming: DataFrame, key: str) ->
 
 def keys_in_use(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The stored primary keys that the rows name. For few rows, the stored are only scanned."""
-    return stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
+    return named_by(stored.select(key), rows, key)
 
 
-def _missing_parents(children: DataFrame, parents: Sequence[DataFrame], key: str) -> Lookup:
+def _missing_parents(
+    children: DataFrame, parents: Sequence[DataFrame], key: str, tasks: int | None = None
+) -> Lookup:
     """The non-null keys that children name and no parent has.
 
     An anti join would do, but Spark may move it below the aggregate that tames a hot key.
     """
+
+    def merge(keys: DataFrame) -> DataFrame:
+        return filled(keys, key).groupBy(key).agg(F.min("is_orphan").alias("is_orphan"))
+
     named = children.select(key, F.lit(True).alias("is_orphan"))
     present = [parent.select(key, F.lit(False).alias("is_orphan")) for parent in parents]
-    keys = filled(union_all([named, *present]), key)
-    return Lookup(keys.groupBy(key).agg(F.min("is_orphan").alias("is_orphan")).where("is_orphan"))
+    keys = reduce_by_key(union_all([named, *present]), [key], merge, tasks)
+    return Lookup(keys.where("is_orphan"))
 
 
 def foreign_key_violations(
@@ -52,13 +59,17 @@ def foreign_key_violations(
 
 
 def flag_orphans(
-    rows: DataFrame, table: Table, parents: Sequence[DataFrame], row_id: str
+    rows: DataFrame,
+    table: Table,
+    parents: Sequence[DataFrame],
+    row_id: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add `is_orphan`: whether the row names a parent that is in none of the parent tables."""
     if table.parent is None:
         return rows.withColumn("is_orphan", F.lit(False))
     key = table.parent.key
-    missing = _missing_parents(rows, parents, key)
+    missing = _missing_parents(rows, parents, key, tasks)
     return missing.join(rows, [key], row_id, "left").fillna({"is_orphan": False})
 
 

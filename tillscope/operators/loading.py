@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillscope.operators import admission, integrity
 from tillscope.operators.conform import conform, typed_rows
+from tillscope.operators.portions import named_by, not_named_by, task_count
 from tillscope.operators.relational import filled, union_all
 from tillscope.operators.skew import Lookup
 from tillscope.session import side_by_side
@@ -75,7 +76,8 @@ def store_if_sound(warehouse: Warehouse, inputs: Mapping[Table, DataFrame]) -> d
 def _parents(transaction: Transaction, table: Table, incoming: DataFrame) -> list[DataFrame]:
     if table.parent is None:
         return []
-    return [integrity.keys_in_use(incoming, transaction.read(table.parent.name), table.parent.key)]
+    stored = transaction.read(table.parent.name)
+    return [materialize(integrity.keys_in_use(incoming, stored, table.parent.key))]
 
 
 def append_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def _entries(store: Snapshot, log: str, table: Table) -> DataFrame:
 def _unhandled(store: Snapshot, log: str, table: Table, sent: DataFrame) -> DataFrame:
     if log not in store:
         return sent
-    return sent.join(_entries(store, log, table), "arrival_id", "left_anti")
+    return not_named_by(sent, _entries(store, log, table), "arrival_id")
 
 
 def _each_once(rows: DataFrame) -> DataFrame:
@@ -144,10 +146,10 @@ def _named_keys(store: Snapshot, delivery: Mapping[Table, DataFrame]) -> dict[Ta
     The stored tables are scanned once, and are not shuffled if the delivery is small.
     """
     uses = [(rows, named) for t, rows in delivery.items() for named in (t, t.parent) if named]
-    ids = union_all(rows.select(table.key).toDF("id") for rows, table in uses).distinct()
+    ids = union_all(rows.select(table.key).toDF("id") for rows, table in uses)
     tables = dict.fromkeys(table for _, table in uses)
     keys = union_all(store.read(t.name).select(_name(t), F.col(t.key).alias("id")) for t in tables)
-    found = materialize(keys.join(ids, "id", "left_semi"))
+    found = materialize(named_by(keys, ids, "id"))
     return {t: found.where(found.table_name == t.name).select("id").toDF(t.key) for t in tables}
 
 
@@ -177,13 +179,14 @@ def admit_rows(transaction: Transaction, delivery: Mapping[Table, DataFrame]) ->
     Returns the `table_name`, `arrival_id`, `row_key` and `status` of every delivered row.
     """
     stored, admissions = _named_keys(transaction, delivery), {}
+    tasks = task_count(*delivery.values())
     for table, sent in delivery.items():
         parents = [stored[table.parent]] if table.parent else []
         if table.parent in admissions:
             parents.append(admissions[table.parent].loaded)
-        flagged = integrity.flag_orphans(sent, table, parents, "arrival_id")
+        flagged = integrity.flag_orphans(sent, table, parents, "arrival_id", tasks)
         incoming = _unhandled(transaction, _ROW_LOG, table, flagged)
-        admissions[table] = admission.sort_out(incoming, table, stored[table])
+        admissions[table] = admission.sort_out(incoming, table, stored[table], tasks)
 
     def store(table: Table) -> DataFrame:
         loaded, refused = admissions[table]

@@ -51,9 +51,9 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     )
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_filter(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> Column | None:
     """A filter for the keys whose rows would fill a quarter of a task; None if there are none."""
-    share = 1 / (_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    share = 1 / (_SALTS_PER_PARTITION * (tasks or shuffle_partitions(rows.sparkSession)))
     key_hash = F.xxhash64(*keys)
     hot = frequent_values(rows, key_hash, max(share, SMALLEST_SHARE)).collect()
     return key_hash.isin([row.value for row in hot]) if hot else None
@@ -82,6 +82,12 @@ def salted_join(
     return join_on(salted, copied, [*keys, "_salt"], how, also).drop("_salt")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table, going by its number of rows, is within the session's broadcast limit."""
+    limit = broadcast_limit(table.sparkSession)
+    return limit >= 0 and table.count() * _FIELD_BYTES * len(table.columns) <= limit
+
+
 class Lookup:
     """A derived table, usually small, that is joined back to many rows.
 
@@ -95,7 +101,7 @@ class Lookup:
         self.table = materialize(table, path)
         size, limit = Location(spark, path).size(), broadcast_limit(spark)
         self._is_small = size * _BEST_COMPRESSION <= limit or (
-            size <= limit and self.table.count() * _FIELD_BYTES * len(table.columns) <= limit
+            size <= limit and fits_broadcast(self.table)
         )
 
     def join(

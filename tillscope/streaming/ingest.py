@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.operators.admission import DUPLICATE, sort_out
 from tillscope.operators.integrity import flag_orphans
+from tillscope.operators.portions import task_count
 from tillscope.operators.relational import greatest_per_key, union_all
 from tillscope.sources.schemas import ORDERS
 from tillscope.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -52,8 +53,9 @@ class CheckedIngest(LiveView):
     def update(self, batch: DataFrame, transaction: Transaction) -> None:
         buyers = self._customer_ids.read(transaction, only=batch)
         taken = self._order_ids.read(transaction, only=batch)
-        flagged = flag_orphans(batch, ORDERS, [buyers], "arrival_id")
-        loaded, refused = sort_out(flagged, ORDERS, taken)
+        tasks = task_count(batch)
+        flagged = flag_orphans(batch, ORDERS, [buyers], "arrival_id", tasks)
+        loaded, refused = sort_out(flagged, ORDERS, taken, tasks)
         as_sent = batch.select("arrival_id", F.struct(*batch.columns).alias("as_sent"))
         sound = loaded.join(as_sent, "arrival_id").select(*loaded.columns, "as_sent")
         holders = ACCEPTED.read(transaction, only=loaded)
