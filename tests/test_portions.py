@@ -60,6 +60,7 @@ def most_rows_shuffled_to_a_task(spark, after_stage):
     "name",
     [
         "load_with_quarantine",
+        "customer_city_history",
     ],
 )
 def test_no_task_gets_much_more_than_a_portion(spark, small_portions, wide_shop, name):

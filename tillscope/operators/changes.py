@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import month_of
 from tillscope.functions.money import MONEY, or_zero, total
+from tillscope.operators.portions import not_named_by, reduce_by_key, task_count
 from tillscope.operators.relational import filled, greatest_per_key, join_null_safe
 from tillscope.operators.rollups import roll_up
 from tillscope.sources.schemas import ORDERS
@@ -18,18 +19,17 @@ def newest_states(states: DataFrame) -> DataFrame:
     return greatest_per_key(states, ["order_id"], "last_change_id")
 
 
-def order_states(changes: DataFrame) -> DataFrame:
+def order_states(changes: DataFrame, tasks: int = 1) -> DataFrame:
     """The state in which the log leaves each order. A deleted order stays, without values."""
     deleted = F.col("change_type") == "delete"
-    return newest_states(
-        changes.select(
-            "order_id",
-            F.col("change_id").alias("last_change_id"),
-            F.col("changed_at").alias("last_changed_at"),
-            deleted.alias("deleted"),
-            *(F.when(~deleted, F.col(name)).alias(name) for name in _VALUES),
-        )
+    states = changes.select(
+        "order_id",
+        F.col("change_id").alias("last_change_id"),
+        F.col("changed_at").alias("last_changed_at"),
+        deleted.alias("deleted"),
+        *(F.when(~deleted, F.col(name)).alias(name) for name in _VALUES),
     )
+    return reduce_by_key(states, ["order_id"], newest_states, tasks)
 
 
 def changed_ids(changes: DataFrame) -> DataFrame:
@@ -38,8 +38,8 @@ def changed_ids(changes: DataFrame) -> DataFrame:
 
 def merge_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """The orders after the log's inserts, updates and deletes. Merging twice changes nothing."""
-    untouched = orders.join(changed_ids(changes), "order_id", "left_anti")
-    changed = order_states(changes).where(~F.col("deleted"))
+    untouched = not_named_by(orders, changes, "order_id")
+    changed = order_states(changes, task_count(changes)).where(~F.col("deleted"))
     return untouched.unionByName(changed.select(*ORDERS.columns))
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import or_zero, total
+from tillscope.operators.portions import gather_by_key, reduce_by_key
 from tillscope.operators.relational import filled, greatest_per_key, union_all
 from tillscope.operators.rollups import dated_purchases
 from tillscope.sources.schemas import CUSTOMERS
+from tillscope.sources.scratch import materialize
 
 
 def _reported_cities(incoming: DataFrame) -> DataFrame:
@@ -15,7 +17,15 @@ def _reported_cities(incoming: DataFrame) -> DataFrame:
     reports = filled(incoming, "customer_id").where(fits)
     day = F.col("received_at").cast("date").alias("day")
     daily = reports.select("customer_id", day, "city", "arrival_id")
-    return greatest_per_key(daily, ["customer_id", "day"], "arrival_id").drop("arrival_id")
+    keys = ["customer_id", "day"]
+    last = reduce_by_key(daily, keys, lambda rows: greatest_per_key(rows, keys, "arrival_id"))
+    return materialize(last.drop("arrival_id"))
+
+
+def _summed_by_day(events: DataFrame) -> DataFrame:
+    return events.groupBy("customer_id", "day", "home").agg(
+        F.sum("order_count").alias("order_count"), total("revenue").alias("revenue")
+    )
 
 
 def customer_city_history(
@@ -24,15 +34,12 @@ def customer_city_history(
     """One row for each `version` of a customer's city, with the orders dated in its period.
 
     The stored city has held since always, and a delivered one that differs opens a version on the
-    day of its receipt. `valid_to` is exclusive, and null for the current version. Orders are summed
-    by day and sorted in among the cities, so no customer has more than two rows a day.
+    day of its receipt. `valid_to` is exclusive, and null for the current version. Orders are sorted
+    in among the cities. Those of a customer with very many are first summed by day.
     """
     cities = union_all([customers.select("customer_id", "city"), _reported_cities(incoming)])
-    sales = (
-        dated_purchases(orders)
-        .groupBy("customer_id", F.col("order_date").alias("day"))
-        .agg(F.count("*").alias("order_count"), total("order_amount").alias("revenue"))
-    )
+    dated = materialize(dated_purchases(orders).select("customer_id", "order_date", "order_amount"))
+    sales = dated.toDF("customer_id", "day", "revenue").withColumn("order_count", F.lit(1))
     events = union_all([cities.select("customer_id", "day", F.struct("city").alias("home")), sales])
     home = F.col("home")
     in_turn = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("day"), home.isNull())
@@ -40,7 +47,8 @@ def customer_city_history(
     has_moved = home.isNotNull() & ~home.eqNullSafe(F.last(home, ignorenulls=True).over(before))
     opening = F.min(F.when(F.col("has_moved"), F.struct("day", "home.city")))
     versions = (
-        events.withColumn("has_moved", has_moved)
+        gather_by_key(events, ["customer_id"], _summed_by_day)
+        .withColumn("has_moved", has_moved)
         .withColumn("version", F.count_if("has_moved").over(in_turn).cast("int"))
         .where(F.col("version") > 0)
         .groupBy("customer_id", "version")
