@@ -1,6 +1,7 @@
 """Jobs over many distinct keys take more tasks for more rows, with the same results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     NOON,
@@ -12,7 +13,7 @@ from tests.support import (
     settings,
     write_shop,
 )
-from tillscope.operators import portions
+from tillscope.operators import integrity, portions
 from tillscope.plans.catalog import JOBS
 
 PORTION, ORDERS = 2000, 12_000
@@ -76,3 +77,12 @@ def test_matching_ids_equals_a_semi_or_anti_join(spark, small_portions, count):
     for match, how in [(portions.named_by, "left_semi"), (portions.not_named_by, "left_anti")]:
         expected = rows.join(others, "key", how)
         assert in_order(rows_of(match(rows, others, "key"))) == in_order(rows_of(expected))
+
+
+def test_keys_are_checked_in_portions_however_often_they_repeat(spark, small_portions):
+    stored = spark.range(ORDERS)
+    incoming = stored.select(F.when(F.col("id") % 3 == 0, 7).cast("long").alias("id"))
+    last_stage = max(rows_read(spark), default=-1)
+    violations = in_order(rows_of(integrity.primary_key_violations(stored, incoming, "id")))
+    assert violations == [(7, 4001, 4000), (None, 8000, 8000)]
+    assert most_rows_shuffled_to_a_task(spark, last_stage) < 1.5 * PORTION

@@ -15,17 +15,20 @@ from tillscope.operators.skew import Lookup
 from tillscope.sources.schemas import Table
 
 
+def _tally(counts: DataFrame, key: str) -> DataFrame:
+    """For each key, the sums of all other columns."""
+    sums = [F.sum(name).alias(name) for name in counts.columns if name != key]
+    return reduce_by_key(counts, [key], lambda rows: rows.groupBy(key).agg(*sums))
+
+
 def primary_key_violations(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """The keys that would be null or repeated if the incoming rows were added to the stored."""
+    once = F.lit(1).alias("row_count")
     keys = union_all(
-        rows.select(F.col(key).alias("row_key"), F.lit(is_incoming).alias("is_incoming"))
-        for rows, is_incoming in ((stored, False), (incoming, True))
-    )
-    return (
-        keys.groupBy("row_key")
-        .agg(F.count("*").alias("row_count"), F.count_if("is_incoming").alias("incoming_rows"))
-        .where(F.col("row_key").isNull() | (F.col("row_count") > 1))
+        rows.select(F.col(key).alias("row_key"), once, F.lit(sent).alias("incoming_rows"))
+        for rows, sent in ((stored, 0), (incoming, 1))
     )
+    return _tally(keys, "row_key").where(F.col("row_key").isNull() | (F.col("row_count") > 1))
 
 
 def keys_in_use(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

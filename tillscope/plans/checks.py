@@ -40,7 +40,7 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         keys = integrity.primary_key_violations(stored, incoming, table.key)
         return keys.select(F.lit(table.name).alias("table_name"), "*")
 
-    return union_all(map(violations, TABLES))
+    return union_all(side_by_side(spark, violations, TABLES))
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
