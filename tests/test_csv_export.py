@@ -1,4 +1,5 @@
 import csv
+import gzip
 import random
 from datetime import date
 
@@ -90,3 +91,19 @@ def test_every_written_file_is_standard_csv_with_a_header(spark, tmp_path):
         with file.open(newline="") as lines:
             records += [(int(row["id"]), row["text"]) for row in csv.DictReader(lines)]
     assert sorted(records) == rows_of(rows)
+
+
+@EITHER_LINE_END
+def test_a_packed_export_is_the_same_csv_in_a_fraction_of_the_bytes(spark, tmp_path, line_end):
+    # Made-up names with every kind of line break.
+    rows = [(n, f'é "{n}"\r\n,\r\n\n', None, "" if n % 2 else "\r") for n in range(5000)]
+    original = frame(spark, CUSTOMERS.schema, rows)
+    write_csv(original, f"{tmp_path}/plain", line_end)
+    write_csv(original, f"{tmp_path}/packed", line_end, gzip=True)
+    plain, packed = (
+        b"".join(file.read_bytes() for file in sorted(tmp_path.glob(files)))
+        for files in ("plain/part-*", "packed/part-*.gz")
+    )
+    assert gzip.decompress(packed) == plain
+    assert len(packed) < len(plain) / 3
+    assert in_order(rows_of(read_csv(spark, f"{tmp_path}/packed", CUSTOMERS.schema))) == rows

@@ -224,6 +224,15 @@ def test_a_faultless_extended_export_replaces_the_current_one(spark, output, tmp
     assert stored(spark, output, "orders")[1] == (11, 2, date(2026, 1, 2), Decimal("7.01"), "card")
 
 
+def test_the_exports_of_a_checked_import_are_packed(spark, shop, tmp_path, monkeypatch):
+    folders = iter([f"{tmp_path}/csv/current", f"{tmp_path}/csv/extended"])
+    monkeypatch.setattr(loads, "scratch_path", lambda *_: next(folders))
+    assert_matches_sql(loads.checked_csv_import(spark, shop), shop, "checked_csv_import")
+    files = list(tmp_path.glob("csv/*/*/part-*"))
+    assert len({file.parent for file in files}) == 6
+    assert {file.suffix for file in files} == {".gz"}
+
+
 def test_a_rollup_refreshed_in_steps_equals_one_built_anew(spark, awkward_shop, output, tmp_path):
     tables = awkward_tables()
     log = tables.pop("order_changes")

@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.money import or_zero
 from tillscope.operators.portions import named_by, reduce_by_key
 from tillscope.operators.relational import filled, union_all
 from tillscope.operators.skew import Lookup
 from tillscope.sources.schemas import Table
+from tillscope.sources.scratch import materialize
 
 
 def _tally(counts: DataFrame, key: str) -> DataFrame:
@@ -79,16 +81,21 @@ def flag_orphans(
 def audit(rows: DataFrame, table: Table, parents: Sequence[DataFrame]) -> DataFrame:
     """One row of counts over `conform`ed rows: `input_rows`, `bad_keys`, `orphans`, `misfits`, and
     `bad_rows`, those with any of these faults. All copies of a repeated key are bad."""
-    repeated = Lookup(rows.groupBy(table.key).count().where(F.col("count") > 1))
     hashed = rows.withColumn("row_hash", F.xxhash64(*table.columns))
-    flagged = repeated.join(
-        flag_orphans(hashed, table, parents, "row_hash"), [table.key], "row_hash", "left"
+    flags = flag_orphans(hashed, table, parents, "row_hash").select(
+        table.key,
+        F.col("is_orphan").cast("int").alias("orphans"),
+        (F.col("bad_columns") != "").cast("int").alias("misfits"),
     )
-    faults = {
-        "bad_keys": F.col(table.key).isNull() | F.col("count").isNotNull(),
-        "orphans": F.col("is_orphan"),
-        "misfits": F.col("bad_columns") != "",
+    copies, is_flawed = F.col("copies"), F.greatest("orphans", "misfits") > 0
+    keys = rows.select(table.key, F.lit(1).alias("copies"))
+    per_key = _tally(union_all([keys, materialize(flags.where(is_flawed))]), table.key)
+    is_bad_key = F.col(table.key).isNull() | (copies > 1)
+    counts = {
+        "input_rows": copies,
+        "bad_keys": F.when(is_bad_key, copies),
+        "orphans": F.col("orphans"),
+        "misfits": F.col("misfits"),
+        "bad_rows": F.when(is_bad_key | is_flawed, copies),
     }
-    faults["bad_rows"] = F.greatest(*faults.values())
-    counts = (F.count_if(fault).alias(name) for name, fault in faults.items())
-    return flagged.agg(F.count("*").alias("input_rows"), *counts)
+    return per_key.agg(*(or_zero(F.sum(count)).alias(name) for name, count in counts.items()))

@@ -177,7 +177,7 @@ def refresh_customer_months(
 def _import_if_sound(warehouse: Warehouse, export_dir: str) -> dict[Table, loading.Audit]:
     def parse(table: Table) -> DataFrame:
         text = read_csv(warehouse.spark, f"{export_dir}/{table.name}", table.text_schema)
-        return materialize(conform(text, table))
+        return materialize(conform(text, table), compression="zstd")
 
     inputs = dict(zip(TABLES, side_by_side(warehouse.spark, parse, TABLES)))
     return loading.store_if_sound(warehouse, inputs)
@@ -205,7 +205,7 @@ def import_csv(
 
 def _export(spark: SparkSession, tables: Mapping[Table, DataFrame]) -> str:
     folder = scratch_path(spark, "csv")
-    side_by_side(spark, lambda table: write_csv(tables[table], f"{folder}/{table.name}"), tables)
+    side_by_side(spark, lambda t: write_csv(tables[t], f"{folder}/{t.name}", gzip=True), tables)
     return folder
 
 

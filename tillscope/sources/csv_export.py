@@ -1,12 +1,14 @@
 """CSV in the dialect of database exports, written and read without changing any value.
 
 Quotes are doubled, a null is an empty field and empty text is `""`. Records end with CRLF or LF.
+Files whose names end in `.gz` are packed with gzip.
 
 Given a line end of two characters, Spark's CSV reader and writer also rewrite the line breaks
 inside values. So records are put together as text, and parsed with a line end of one character.
 """
 
 import uuid
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "columnNameOfCorruptRecord": "_malformed",
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 _FEWEST_ROWS_PER_FILE = 50_000
 _MOST_ROWS_PER_FILE = 2_000_000
@@ -42,11 +45,11 @@ def _field(field: StructField) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def write_csv(rows: DataFrame, path: str, line_end: str = CRLF) -> None:
+def write_csv(rows: DataFrame, path: str, line_end: str = CRLF, gzip: bool = False) -> None:
     """Write the rows to a new folder of CSV files, each with a header.
 
     A file with line breaks inside values can only be read by one task, so files are cut small
-    enough to give every core one.
+    enough to give every core one. Packing them with `gzip` therefore costs no parallelism.
     """
     spark, count, header = rows.sparkSession, rows.count(), ",".join(rows.columns)
     per_core = count // spark.sparkContext.defaultParallelism + 1
@@ -59,11 +62,19 @@ def write_csv(rows: DataFrame, path: str, line_end: str = CRLF) -> None:
     lines = rows.select(F.concat_ws(line_end, F.when(opens_a_file, header), record))
     if not count:
         lines = spark.range(1, numPartitions=1).select(F.lit(header))
-    lines.toDF("line").write.option("maxRecordsPerFile", per_file).text(path, lineSep=line_end)
+    writer = lines.toDF("line").write.options(maxRecordsPerFile=per_file, **(_GZIP if gzip else {}))
+    writer.text(path, lineSep=line_end)
+
+
+def _head(file: Location) -> bytes:
+    head = file.read_bytes(0, _LONGEST_HEADER)
+    if str(file).endswith(".gz"):
+        return zlib.decompressobj(wbits=zlib.MAX_WBITS | 16).decompress(head, _LONGEST_HEADER)
+    return head
 
 
 def _ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
-    heads = (file.read_bytes(0, _LONGEST_HEADER) for file in Location(spark, path).outer_files())
+    heads = map(_head, Location(spark, path).outer_files())
     for head in filter(None, heads):
         return head.partition(b"\n")[0].endswith(b"\r")
     raise FileNotFoundError(f"{path} has no file with a header")

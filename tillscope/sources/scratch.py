@@ -52,7 +52,7 @@ def scratch_block(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
     """Compute the rows once and read them back from shared storage.
 
     This cuts the lineage and survives the loss of any executor. Unlike `checkpoint()`, a written
@@ -61,5 +61,5 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = path or scratch_path(spark, "rows")
     # Dictionaries would slow the write and make the files understate the size in memory.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
