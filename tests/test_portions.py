@@ -63,6 +63,7 @@ def most_rows_shuffled_to_a_task(spark, after_stage):
         "load_with_quarantine",
         "customer_city_history",
         "checked_csv_import",
+        "order_item_reconciliation",
     ],
 )
 def test_no_task_gets_much_more_than_a_portion(spark, small_portions, wide_shop, name):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import month_of
 from tillscope.functions.money import LINE_MONEY, line_value, or_zero, percent
+from tillscope.operators.portions import deal_out, reduce_by_key, task_count
 from tillscope.operators.relational import filled
 from tillscope.operators.skew import salted_join
 
@@ -73,13 +74,24 @@ def category_monthly_mix(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _summed_by_order(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("order_id").agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum("line_total").cast(LINE_MONEY).alias("line_total"),
+        F.bool_or("has_gaps").alias("has_gaps"),
+    )
+
+
 def order_item_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders whose amount and lines disagree, and the lines without an order, with why."""
-    lines = items.groupBy("order_id").agg(
-        F.count("*").alias("line_count"),
-        F.sum(line_value()).cast(LINE_MONEY).alias("line_total"),
-        F.bool_or(F.col("quantity").isNull() | F.col("price").isNull()).alias("has_gaps"),
+    each_line = items.select(
+        "order_id",
+        F.lit(1).alias("line_count"),
+        line_value().alias("line_total"),
+        (F.col("quantity").isNull() | F.col("price").isNull()).alias("has_gaps"),
     )
+    tasks = task_count(orders, items)
+    lines = reduce_by_key(each_line, ["order_id"], _summed_by_order, tasks)
     booked = orders.select("order_id", "order_amount", F.lit(True).alias("booked"))
     difference = (F.col("order_amount") - F.col("line_total")).cast(LINE_MONEY)
     status = (
@@ -88,7 +100,7 @@ def order_item_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
         .when(F.col("order_amount").isNull() | F.col("has_gaps"), "incomplete")
         .when(difference != 0, "mismatch")
     )
-    cases = booked.join(lines, "order_id", "full").select(
+    cases = deal_out(booked, ["order_id"], tasks).join(lines, "order_id", "full").select(
         "order_id",
         "order_amount",
         or_zero("line_count").alias("line_count"),
